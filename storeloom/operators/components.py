@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storeloom.session import shared_dir
+
 
 class ComponentsDidNotConverge(RuntimeError):
     pass
@@ -35,6 +37,7 @@ def connected_components(
     that appear with a NULL key only are alone.  Raises
     :class:`ComponentsDidNotConverge` after ``max_rounds`` rounds.
     """
+    shared_dir(memberships.sparkSession)
     edges = (
         memberships.select(F.col(node).alias("node"), F.col(key).alias("key"))
         .where(F.col("key").isNotNull())

@@ -1,0 +1,10 @@
+"""Reference SQL (DuckDB dialect) stating what selected queries return.
+
+Each statement runs over the raw tables registered as views under their
+own names, and is written independently of the Spark code, so the tests
+can compare the two.
+"""
+
+from __future__ import annotations
+
+ORACLE_SQL: dict[str, str] = {}
