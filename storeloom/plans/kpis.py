@@ -16,6 +16,7 @@ from storeloom.functions.calendar import DEFAULT_PHASES, phase_of
 from storeloom.functions.columns import MONEY_TYPE, SCORE_TYPE, has_code, money, norm_code
 from storeloom.plans.gold import Star
 from storeloom.plans import silver as S
+from storeloom.plans.sqlparts import EC_LINES_CTE, STORE_LINES_CTE, phase as _phase_sql
 
 # Classified contact events as the contact-rate KPIs define them.
 LISTING_CONTACT_CODES = ("CHAT", "PHN_REVEAL", "OFFER_ACC", "OFFER_MADE")
@@ -486,3 +487,116 @@ FINANCE_KPIS = (
 
 def run_kpi(spark: SparkSession, root: str, name: str) -> DataFrame:
     return KPIS[name](Star(spark, root))
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the raw tables
+# --------------------------------------------------------------------------
+
+
+GROSS_SALE_VALUE_SQL = f"""
+WITH {EC_LINES_CTE}, {STORE_LINES_CTE},
+vals AS (
+    SELECT 'EC' AS channel, date_iso, gross AS v FROM ec
+    UNION ALL SELECT 'STORE', date_iso, gross FROM store
+)
+SELECT channel, campaign_phase, CAST(round(sum(v), 2) AS DECIMAL(18,2)) AS gsv,
+       'CONFIRMED' AS metric_certainty_level, TRUE AS is_confirmed_transaction
+FROM (SELECT *, {_phase_sql('date_iso')} AS campaign_phase FROM vals)
+WHERE campaign_phase IS NOT NULL
+GROUP BY channel, campaign_phase
+"""
+
+NET_CONFIRMED_REVENUE_SQL = f"""
+WITH {EC_LINES_CTE}, {STORE_LINES_CTE},
+vals AS (
+    SELECT 'EC' AS channel, date_iso, ncr AS v FROM ec
+    UNION ALL SELECT 'STORE', date_iso, net FROM store
+)
+SELECT channel, campaign_phase, CAST(round(sum(v), 2) AS DECIMAL(18,2)) AS ncr,
+       'CONFIRMED' AS metric_certainty_level, TRUE AS is_confirmed_transaction
+FROM (SELECT *, {_phase_sql('date_iso')} AS campaign_phase FROM vals)
+WHERE campaign_phase IS NOT NULL
+GROUP BY channel, campaign_phase
+"""
+
+CONFIRMED_GMV_BY_PHASE_SQL = f"""
+WITH {EC_LINES_CTE}, {STORE_LINES_CTE},
+vals AS (SELECT date_iso, ncr AS v FROM ec UNION ALL SELECT date_iso, net FROM store)
+SELECT campaign_phase, CAST(round(sum(v), 2) AS DECIMAL(18,2)) AS confirmed_gmv,
+       'CONFIRMED' AS metric_certainty_level, TRUE AS is_confirmed_transaction
+FROM (SELECT *, {_phase_sql('date_iso')} AS campaign_phase FROM vals)
+WHERE campaign_phase IS NOT NULL
+GROUP BY campaign_phase
+"""
+
+REVENUE_LEAKAGE_SQL = f"""
+WITH {EC_LINES_CTE}
+SELECT 'CANCELLATION' AS leakage_type,
+       CAST(round(coalesce(sum(gross) FILTER (WHERE status = 'CANCELLED'), 0), 2) AS DECIMAL(18,2)) AS leakage_amount,
+       'CONFIRMED' AS metric_certainty_level, TRUE AS is_confirmed_transaction
+FROM ec
+UNION ALL
+SELECT 'RETURN_REFUND', CAST(round(coalesce(sum(refund_amount), 0), 2) AS DECIMAL(18,2)), 'CONFIRMED', TRUE
+FROM return_cases
+"""
+
+GROSS_MARGIN_BY_CHANNEL_SQL = f"""
+WITH {EC_LINES_CTE}, {STORE_LINES_CTE}
+SELECT 'EC' AS channel, CAST(round(sum(ncr), 2) AS DECIMAL(18,2)) AS revenue_denominator,
+       CAST(round(sum(ncr), 2) AS DECIMAL(18,2)) AS gross_margin_numerator,
+       'CONFIRMED' AS metric_certainty_level, TRUE AS is_confirmed_transaction
+FROM ec HAVING count(*) > 0
+UNION ALL
+SELECT 'STORE', CAST(round(sum(net), 2) AS DECIMAL(18,2)),
+       CAST(round(sum(net - coalesce(cogs, 0)), 2) AS DECIMAL(18,2)), 'CONFIRMED', TRUE
+FROM store HAVING count(*) > 0
+"""
+
+NET_MARGIN_SQL = f"""
+WITH {EC_LINES_CTE}, {STORE_LINES_CTE},
+m AS (
+    SELECT ncr AS rev, ncr AS margin FROM ec
+    UNION ALL SELECT net, net - coalesce(cogs, 0) FROM store
+)
+SELECT CAST(round(sum(margin), 2) AS DECIMAL(18,2)) AS net_margin_numerator,
+       CAST(round(sum(rev), 2) AS DECIMAL(18,2)) AS revenue_denominator,
+       'CONFIRMED' AS metric_certainty_level, TRUE AS is_confirmed_transaction
+FROM m
+"""
+
+ESTIMATED_CLASSIFIED_GMV_SQL = """
+WITH ev AS (
+    SELECT DISTINCT event_id, listing_id, upper(trim(event_type_code)) AS t FROM listing_events
+),
+w AS (
+    SELECT ev.event_id,
+           CASE t WHEN 'SELLER_SOLD' THEN 0.60 WHEN 'OFFER_ACC' THEN 0.30
+                  WHEN 'PHN_REVEAL' THEN 0.15 WHEN 'CHAT_START' THEN 0.08 END AS weight,
+           coalesce(l.asking_price, 0) AS price
+    FROM ev JOIN listings l USING (listing_id)
+),
+s AS (SELECT coalesce(sum(weight * price), 0) AS s FROM w WHERE weight IS NOT NULL)
+SELECT CAST(round(s, 2) AS DECIMAL(18,2)) AS gmv_point,
+       CAST(round(s * 0.65, 2) AS DECIMAL(18,2)) AS gmv_lower,
+       CAST(round(s * 1.35, 2) AS DECIMAL(18,2)) AS gmv_upper,
+       'ESTIMATED' AS metric_certainty_level, FALSE AS is_confirmed_transaction
+FROM s
+"""
+
+CAMPAIGN_INCREMENTAL_REVENUE_SQL = f"""
+WITH {EC_LINES_CTE},
+p AS (SELECT *, {_phase_sql('date_iso')} AS ph FROM ec),
+a AS (
+    SELECT sum(ncr) FILTER (WHERE ph = 'CAMPAIGN') AS nc,
+           sum(ncr) FILTER (WHERE ph = 'BASELINE') AS nb,
+           count(DISTINCT date_iso) FILTER (WHERE ph = 'CAMPAIGN') AS dc,
+           count(DISTINCT date_iso) FILTER (WHERE ph = 'BASELINE') AS db
+    FROM p
+)
+SELECT CAST(round(nc, 2) AS DECIMAL(18,2)) AS campaign_ncr,
+       CAST(round(CAST(nb AS DECIMAL(38,10)) * dc / nullif(db, 0), 2) AS DECIMAL(18,2)) AS baseline_normalised_ncr,
+       CAST(round(nc - CAST(nb AS DECIMAL(38,10)) * dc / nullif(db, 0), 2) AS DECIMAL(18,2)) AS incremental_revenue,
+       'CONFIRMED' AS metric_certainty_level, TRUE AS is_confirmed_transaction
+FROM a
+"""

@@ -25,6 +25,7 @@ from storeloom.functions.columns import (
 from storeloom.session import use_utc, warehouse_root
 from storeloom.sources.sinks import write_overwrite
 from storeloom.sources.tables import Sources
+from storeloom.plans.sqlparts import ORDER_STATUS as ORDER_STATUS_SQL, money_div_12_10 as money_div_12_10_sql
 
 GUEST_CUSTOMER_ID = 9999
 STORE_TAX_RATE = "1.2"  # store amounts include 20% tax
@@ -603,13 +604,16 @@ def repair_returns(returns: DataFrame) -> DataFrame:
     return (
         returns.withColumn("original_restocked_qty", F.col("restocked_qty"))
         .withColumn("original_restocked_as_condition", F.col("restocked_as_condition"))
+        .withColumn("_codes", codes)
+        .withColumn("_pending_restock", pending_restock)
+        .withColumn("_open_as_new", open_as_new)
         .withColumn(
             "restocked_qty",
-            F.when(pending_restock, F.lit(0).cast("long")).otherwise(F.col("restocked_qty")),
+            F.when(F.col("_pending_restock"), F.lit(0).cast("long")).otherwise(F.col("restocked_qty")),
         )
         .withColumn(
             "restocked_as_condition",
-            F.when(open_as_new, F.lit("OPEN_BOX")).otherwise(F.col("restocked_as_condition")),
+            F.when(F.col("_open_as_new"), F.lit("OPEN_BOX")).otherwise(F.col("restocked_as_condition")),
         )
         .withColumn(
             "b_classification",
@@ -631,7 +635,6 @@ def repair_returns(returns: DataFrame) -> DataFrame:
                 F.lit(False),
             ),
         )
-        .withColumn("_codes", codes)
         .withColumn("anomaly_reason_code", codes_text(F.col("_codes")))
         .withColumn("anomaly_flag", F.size("_codes") > 0)
         .withColumn("resolution_applied", F.col("anomaly_flag"))
@@ -639,7 +642,7 @@ def repair_returns(returns: DataFrame) -> DataFrame:
             "data_quality_status",
             F.when(F.col("anomaly_flag"), F.lit("RESOLVED")).otherwise(F.lit("CLEAN")),
         )
-        .drop("_codes")
+        .drop("_codes", "_pending_restock", "_open_as_new")
     )
 
 
@@ -886,3 +889,260 @@ def silver_listing_events(spark: SparkSession, root: str) -> DataFrame:
         SILVER_LISTING_EVENT_COLUMNS
     )
     return write_overwrite(out, wh, "silver", "listing_events")
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the raw tables
+# --------------------------------------------------------------------------
+
+SILVER_WEB_ORDERS_SQL = f"""
+WITH o AS (
+    SELECT *, upper(trim(order_number)) AS onum, {ORDER_STATUS_SQL} AS st FROM web_orders
+),
+c AS (
+    SELECT *, nullif(concat_ws(',',
+        CASE WHEN st = 'CANCELLED' AND subtotal_excl_tax > 0 THEN 'CANCELLED_ORDER_IN_REVENUE' END,
+        CASE WHEN customer_id = 9999 THEN 'PLACEHOLDER_CUSTOMER_ID_COLLISION' END), '') AS codes
+    FROM o
+)
+SELECT onum AS order_number,
+       CASE WHEN customer_id = 9999 THEN 'GUEST-' || coalesce(session_id, onum)
+            ELSE CAST(customer_id AS VARCHAR) END AS customer_key,
+       st AS status, placed_ts, subtotal_excl_tax,
+       CAST(CASE WHEN st = 'CANCELLED' THEN 0 ELSE subtotal_excl_tax END AS DECIMAL(18,2)) AS confirmed_revenue_excl_tax,
+       codes IS NOT NULL AS anomaly_flag, codes AS anomaly_reason_code,
+       CASE WHEN codes IS NOT NULL THEN 'RESOLVED' ELSE 'CLEAN' END AS data_quality_status
+FROM c
+"""
+
+SILVER_TILL_TRANSACTIONS_SQL = f"""
+WITH t AS (
+    SELECT *, upper(trim(status_code)) AS st,
+           CASE WHEN tax_amount IS NULL THEN {money_div_12_10_sql('total_incl_tax')}
+                ELSE CAST(total_incl_tax - tax_amount AS DECIMAL(18,2)) END AS excl
+    FROM till_transactions
+),
+c AS (
+    SELECT *, concat_ws(',',
+        CASE WHEN st IN ('CANCELLED', 'VOIDED') AND total_incl_tax > 0 THEN 'CANCELLED_ORDER_IN_REVENUE' END,
+        'TAX_SHIPPING_INCLUSION_MISMATCH') AS codes
+    FROM t
+)
+SELECT txn_id, store_id, st AS status, txn_ts, total_incl_tax, excl AS amount_excl_tax,
+       CAST(CASE WHEN st IN ('CANCELLED', 'VOIDED') THEN 0 ELSE excl END AS DECIMAL(18,2)) AS confirmed_amount_excl_tax,
+       TRUE AS anomaly_flag, codes AS anomaly_reason_code, 'RESOLVED' AS data_quality_status
+FROM c
+"""
+
+SILVER_PAYMENTS_SQL = """
+WITH orders AS (SELECT DISTINCT upper(trim(order_number)) AS onum FROM web_orders),
+hist AS (SELECT upper(trim(order_number)) AS onum, unnest(status_history) AS h FROM web_orders),
+canc AS (
+    SELECT onum, min(h.status_epoch) AS ce FROM hist
+    WHERE upper(trim(h.status)) IN ('CANCELLED', 'CANCELED') GROUP BY onum
+),
+p AS (
+    SELECT p.*, o.onum, to_timestamp(c.ce) AS cancelled_ts, to_timestamp(p.captured_epoch) AS captured_ts
+    FROM payment_captures p
+    LEFT JOIN orders o ON o.onum = upper(trim(p.order_ref))
+    LEFT JOIN canc c ON c.onum = o.onum
+)
+SELECT payment_id, onum AS order_number, onum IS NOT NULL AS matched, upper(trim(status_code)) AS status,
+       amount, to_timestamp(attempted_epoch) AS attempted_ts, captured_ts, cancelled_ts,
+       (captured_ts IS NOT NULL AND cancelled_ts IS NOT NULL) AS anomaly_flag,
+       CASE WHEN captured_ts IS NOT NULL AND cancelled_ts IS NOT NULL THEN captured_ts > cancelled_ts END AS strictly_after,
+       CASE WHEN captured_ts IS NOT NULL AND cancelled_ts IS NOT NULL THEN 'FLAGGED_REVERSAL_REQUIRED' END AS resolution_method
+FROM p
+"""
+
+SILVER_RETURNS_SQL = """
+WITH r AS (
+    SELECT *,
+        upper(trim(inspection_status)) = 'PENDING' AND restocked_qty > 0 AS a7,
+        upper(trim(condition_on_receipt)) = 'OPENED' AND upper(trim(restocked_as_condition)) = 'NEW' AS a10,
+        refund_amount < sale_amount AND date_trunc('month', refund_date) > date_trunc('month', sale_date) AS b2
+    FROM return_cases
+)
+SELECT return_id,
+       CASE WHEN a7 THEN 0 ELSE restocked_qty END AS restocked_qty,
+       CASE WHEN a10 THEN 'OPEN_BOX' ELSE restocked_as_condition END AS restocked_as_condition,
+       CASE WHEN b2 THEN 'RECOGNISE_IN_RETURN_PERIOD' END AS b_classification,
+       CAST(CASE WHEN date_trunc('month', refund_date) <> date_trunc('month', sale_date)
+                 THEN coalesce(refund_amount, 0) ELSE 0 END AS DECIMAL(18,2)) AS revenue_impact_return_period,
+       coalesce(upper(trim(origin_channel)) = 'EC' AND upper(trim(return_channel)) = 'STORE', FALSE) AS is_boris_return,
+       nullif(concat_ws(',',
+           CASE WHEN b2 THEN 'PARTIAL_REFUND_PERIOD_AMBIGUOUS' END,
+           CASE WHEN a10 THEN 'OPEN_BOX_SOLD_AS_NEW' END,
+           CASE WHEN a7 THEN 'RETURNED_STOCK_COUNTED_BEFORE_INSPECTION' END), '') AS anomaly_reason_code
+FROM r
+"""
+
+SILVER_WAREHOUSE_SNAPSHOTS_SQL = """
+WITH w AS (
+    SELECT DISTINCT node_id, sku, snapshot_date, physical_qty, atp_qty, is_third_party
+    FROM stock_snapshots WHERE upper(trim(node_type)) = 'WAREHOUSE'
+),
+f AS (
+    SELECT *, atp_qty > 0 AND physical_qty = 0 AS phantom,
+           coalesce(atp_qty < 0, FALSE) OR coalesce(physical_qty < 0, FALSE) AS neg
+    FROM w
+),
+r AS (
+    SELECT node_id, sku, snapshot_date,
+           CASE WHEN physical_qty < 0 THEN 0 ELSE physical_qty END AS physical_qty,
+           atp_qty AS original_atp_qty,
+           CASE WHEN phantom OR atp_qty < 0 THEN 0 ELSE atp_qty END AS atp_qty,
+           is_third_party,
+           nullif(concat_ws(',', CASE WHEN phantom THEN 'ATP_MISMATCH_WEBSITE_VS_WAREHOUSE' END,
+                                 CASE WHEN neg THEN 'NEGATIVE_ATP' END), '') AS anomaly_reason_code
+    FROM f
+)
+SELECT node_id, sku, snapshot_date, physical_qty, original_atp_qty, atp_qty,
+       CASE WHEN is_third_party THEN 0 ELSE atp_qty END AS core_atp_qty,
+       is_third_party, anomaly_reason_code
+FROM r
+"""
+
+SILVER_INVENTORY_MOVEMENTS_SQL = """
+WITH m AS (
+    SELECT DISTINCT upper(trim(node_type)) AS node_type, movement_id, node_id, sku, movement_type,
+           quantity, reference_number, movement_ts
+    FROM stock_movements
+),
+c AS (
+    SELECT *, CASE upper(trim(movement_type))
+        WHEN 'SALE_PICK' THEN 'PICK' WHEN 'PICK' THEN 'PICK'
+        WHEN 'RECEIPT' THEN 'RECEIPT' WHEN 'INBOUND' THEN 'RECEIPT'
+        WHEN 'RETURN' THEN 'RETURN' WHEN 'RTN' THEN 'RETURN'
+        WHEN 'DAMAGE' THEN 'DAMAGE' WHEN 'DMG' THEN 'DAMAGE'
+        WHEN 'ADJUST' THEN 'ADJUSTMENT' WHEN 'ADJ' THEN 'ADJUSTMENT'
+        WHEN 'TRANSFER_IN' THEN 'TRANSFER_IN' WHEN 'XFER_IN' THEN 'TRANSFER_IN'
+        WHEN 'TRANSFER_OUT' THEN 'TRANSFER_OUT' WHEN 'XFER_OUT' THEN 'TRANSFER_OUT'
+        ELSE 'UNMAPPED' END AS movement_class
+    FROM m
+),
+f AS (SELECT *, movement_class = 'PICK' AND coalesce(trim(reference_number), '') = '' AS noref FROM c)
+SELECT node_type, movement_id, node_id, sku, movement_class,
+       CASE WHEN movement_class IN ('PICK', 'DAMAGE', 'TRANSFER_OUT') THEN -quantity
+            WHEN movement_class IN ('RECEIPT', 'RETURN', 'TRANSFER_IN', 'ADJUSTMENT') THEN quantity END AS quantity_delta,
+       movement_ts, CAST(movement_ts AT TIME ZONE 'UTC' AS DATE) AS movement_date,
+       CASE WHEN noref THEN 'INVENTORY_MOVEMENT_NO_ORDER_REF' END AS anomaly_reason_code,
+       CASE WHEN noref THEN 'PROBABLE_MISSING_REF' END AS b_classification,
+       CASE WHEN noref THEN 'INFERRED' ELSE 'CONFIRMED' END AS metric_certainty_level
+FROM f
+"""
+
+SILVER_LISTING_EVENTS_SQL = """
+WITH e AS (
+    SELECT DISTINCT event_id, listing_id, upper(trim(event_type_code)) AS event_type, event_ts FROM listing_events
+),
+w AS (
+    SELECT e.*, CAST(CASE event_type WHEN 'SELLER_SOLD' THEN 0.60 WHEN 'OFFER_ACC' THEN 0.30
+                       WHEN 'PHN_REVEAL' THEN 0.15 WHEN 'CHAT_START' THEN 0.08 ELSE 0 END AS DECIMAL(9,6)) AS gmv_weight,
+           coalesce(l.asking_price, 0) AS price
+    FROM e LEFT JOIN listings l USING (listing_id)
+)
+SELECT event_id, listing_id, event_type, event_ts, gmv_weight,
+       CAST(round(gmv_weight * price, 2) AS DECIMAL(18,2)) AS estimated_gmv,
+       nullif(concat_ws(',', CASE WHEN event_type = 'SELLER_SOLD' THEN 'CLASSIFIED_SOLD_AS_CONFIRMED_REVENUE' END,
+                             CASE WHEN gmv_weight > 0 THEN 'ESTIMATED_CLASSIFIED_GMV' END), '') AS anomaly_reason_code,
+       CASE WHEN gmv_weight > 0 THEN 'ESTIMATED' ELSE 'CONFIRMED' END AS metric_certainty_level
+FROM w
+"""
+
+SILVER_LISTINGS_SQL = """
+WITH l AS (
+    SELECT *, lower(trim(image_hash)) AS img, upper(trim(status_code)) AS st FROM listings
+),
+earlier AS (
+    SELECT a.listing_id, count(b.listing_id) AS relist_count,
+           arg_max(b.listing_id, (b.created_at, b.listing_id)) AS last_closed
+    FROM l a LEFT JOIN l b
+      ON a.seller_id = b.seller_id AND a.img = b.img AND b.st IN ('SOLD', 'EXPIRED')
+     AND (b.created_at < a.created_at OR (b.created_at = a.created_at AND b.listing_id < a.listing_id))
+    GROUP BY a.listing_id
+),
+rings AS (SELECT img, count(DISTINCT seller_id) AS n FROM l WHERE img IS NOT NULL GROUP BY img),
+x AS (
+    SELECT l.listing_id, l.seller_id, l.st, l.asking_price, CAST(e.relist_count AS INTEGER) AS relist_count,
+           CASE WHEN l.st = 'ACTIVE' AND e.relist_count > 0 THEN e.last_closed END AS relisted_from_listing_id,
+           coalesce(r.n, 1) AS ring_seller_count
+    FROM l JOIN earlier e USING (listing_id) LEFT JOIN rings r ON r.img = l.img
+)
+SELECT listing_id, seller_id, st AS status, asking_price, relist_count, relisted_from_listing_id,
+       ring_seller_count, relisted_from_listing_id IS NOT NULL AS exclude_from_gmv,
+       relisted_from_listing_id IS NOT NULL OR ring_seller_count >= 2 AS anomaly_flag,
+       nullif(concat_ws(',', CASE WHEN ring_seller_count >= 2 THEN 'COORDINATED_FAKE_LISTING_RING' END,
+                             CASE WHEN relisted_from_listing_id IS NOT NULL THEN 'LISTING_SOLD_THEN_RELISTED' END), '')
+           AS anomaly_reason_code
+FROM x
+"""
+
+SILVER_STORE_SNAPSHOTS_SQL = """
+WITH s AS (
+    SELECT DISTINCT node_id, sku, snapshot_date, physical_qty, sellable_qty
+    FROM stock_snapshots WHERE upper(trim(node_type)) = 'STORE'
+),
+d AS (SELECT max(snapshot_date) AS last_day FROM s),
+series AS (SELECT node_id, sku, min(snapshot_date) AS first_day FROM s GROUP BY node_id, sku),
+grid AS (
+    SELECT node_id, sku, CAST(unnest(generate_series(first_day, last_day, INTERVAL 1 DAY)) AS DATE) AS snapshot_date
+    FROM series, d
+),
+j AS (
+    SELECT g.node_id, g.sku, g.snapshot_date, s.snapshot_date IS NULL AS missing,
+           CASE WHEN s.physical_qty < 0 THEN 0 ELSE s.physical_qty END AS p,
+           CASE WHEN s.sellable_qty < 0 THEN 0 ELSE s.sellable_qty END AS q,
+           coalesce(s.physical_qty < 0, FALSE) OR coalesce(s.sellable_qty < 0, FALSE) AS neg,
+           CASE WHEN s.snapshot_date IS NOT NULL THEN g.snapshot_date END AS present_day
+    FROM grid g LEFT JOIN s USING (node_id, sku, snapshot_date)
+),
+k AS (
+    SELECT *, max(present_day) OVER (PARTITION BY node_id, sku ORDER BY snapshot_date
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS src_day
+    FROM j
+)
+SELECT k.node_id, k.sku, k.snapshot_date,
+       CASE WHEN k.missing THEN src.p ELSE k.p END AS physical_qty,
+       CASE WHEN k.missing THEN src.q ELSE k.q END AS sellable_qty,
+       (NOT k.missing AND k.neg) AS oversell_flag,
+       k.missing AS is_reconstructed,
+       CASE WHEN k.missing THEN 'MISSING_INVENTORY_SNAPSHOT_DAY' WHEN k.neg THEN 'NEGATIVE_ATP' END AS anomaly_reason_code,
+       CASE WHEN k.missing THEN 'INFERRED' ELSE 'CONFIRMED' END AS metric_certainty_level
+FROM k JOIN j AS src ON src.node_id = k.node_id AND src.sku = k.sku AND src.snapshot_date = k.src_day
+"""
+
+SILVER_DELIVERIES_SQL = """
+WITH sc AS (
+    SELECT shipment_id, upper(trim(order_ref)) AS onum, upper(trim(event_type)) AS t,
+           coalesce(
+               try_strptime(trim(scan_time), '%Y-%m-%dT%H:%M:%SZ')::TIMESTAMP,
+               timezone('UTC', try_strptime(trim(scan_time), '%Y-%m-%dT%H:%M:%S%z')),
+               try_strptime(trim(scan_time), '%Y-%m-%d %H:%M:%S')::TIMESTAMP) AS ts
+    FROM courier_scans
+),
+per AS (
+    SELECT shipment_id, min(onum) AS order_number,
+           min(ts) FILTER (WHERE t = 'PICKED_UP') AS pickup_ts,
+           min(ts) FILTER (WHERE t = 'DELIVERED') AS delivered_raw_ts,
+           bool_or(t = 'BOPIS_COLLECTED') AS collected
+    FROM sc GROUP BY shipment_id
+),
+m AS (
+    SELECT upper(trim(order_number)) AS order_number, min(upper(trim(delivery_method))) AS method
+    FROM web_orders GROUP BY 1
+),
+x AS (
+    SELECT per.*, m.method,
+           delivered_raw_ts < pickup_ts AS drift,
+           delivered_raw_ts < pickup_ts AND pickup_ts - delivered_raw_ts <= INTERVAL 72 HOUR AS fixable
+    FROM per LEFT JOIN m USING (order_number)
+)
+SELECT shipment_id, order_number, pickup_ts, delivered_raw_ts,
+       CASE WHEN fixable THEN pickup_ts + INTERVAL 36 HOUR ELSE delivered_raw_ts END AS delivered_ts,
+       CASE WHEN fixable THEN 'CORRECTED_DELIVERY_TS' WHEN drift THEN 'ESCALATED_MANUAL_REVIEW' END AS resolution_method,
+       CASE WHEN fixable THEN 'INFERRED' WHEN drift THEN 'UNRELIABLE' ELSE 'CONFIRMED' END AS metric_certainty_level,
+       coalesce(method = 'BOPIS' AND delivered_raw_ts IS NOT NULL AND NOT coalesce(collected, FALSE), FALSE)
+           AS collection_unconfirmed
+FROM x
+"""
