@@ -25,6 +25,7 @@ from storeloom.functions.columns import (
 from storeloom.plans import silver as S
 from storeloom.session import use_utc
 from storeloom.sources.tables import Sources
+from storeloom.plans.sqlparts import ORDER_STATUS as ORDER_STATUS_SQL, money_div_12_10 as money_div_12_10_sql
 
 # Clickstream event type families.
 CART_TYPES = ("ADD_TO_CART", "CART_ADD", "ADD_CART")
@@ -830,3 +831,151 @@ def fact_classified_listing_snapshot(spark: SparkSession, root: str) -> DataFram
 
 def fact_seller_performance_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return Star(spark, root).fact_seller_performance_snapshot()
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the raw tables
+# --------------------------------------------------------------------------
+
+ECOMMERCE_ORDER_LINES_SQL = f"""
+WITH o AS (
+    SELECT upper(trim(order_number)) AS order_number, {ORDER_STATUS_SQL} AS status,
+           CAST(placed_ts AT TIME ZONE 'UTC' AS DATE) AS date_iso, customer_id, subtotal_excl_tax, lines
+    FROM web_orders
+),
+c AS (
+    SELECT *, nullif(concat_ws(',',
+        CASE WHEN status = 'CANCELLED' AND subtotal_excl_tax > 0 THEN 'CANCELLED_ORDER_IN_REVENUE' END,
+        CASE WHEN customer_id = 9999 THEN 'PLACEHOLDER_CUSTOMER_ID_COLLISION' END), '') AS codes
+    FROM o
+),
+x AS (
+    SELECT order_number, status, date_iso, codes,
+           unnest(range(1, len(lines) + 1)) AS pos, unnest(lines) AS l
+    FROM c
+)
+SELECT order_number, CAST(pos AS INTEGER) AS line_position, l.line_id, upper(trim(l.sku)) AS sku,
+       sha256(upper(trim(l.sku))) AS product_key, l.quantity, status,
+       l.line_subtotal_excl_tax,
+       CAST(CASE WHEN status = 'CANCELLED' THEN 0 ELSE l.line_subtotal_excl_tax END AS DECIMAL(18,2))
+           AS confirmed_revenue_excl_tax,
+       date_iso, sha256(strftime(date_iso, '%Y-%m-%d')) AS date_key,
+       codes AS anomaly_reason_code, 'CONFIRMED' AS metric_certainty_level
+FROM x
+"""
+
+STORE_SALE_LINES_SQL = f"""
+WITH t AS (
+    SELECT txn_id, upper(trim(status_code)) AS status, CAST(txn_ts AT TIME ZONE 'UTC' AS DATE) AS date_iso,
+           unnest(range(1, len(lines) + 1)) AS pos, unnest(lines) AS l
+    FROM till_transactions
+),
+a AS (
+    SELECT *, {money_div_12_10_sql('l.gross_amount_incl_tax')} AS gross,
+              {money_div_12_10_sql('coalesce(l.discount_amount, 0)')} AS disc
+    FROM t
+),
+cost AS (SELECT upper(trim(sku)) AS sku, max(unit_cost) AS unit_cost FROM catalogue GROUP BY 1)
+SELECT txn_id, CAST(pos AS INTEGER) AS line_position, l.line_no, upper(trim(l.sku)) AS sku, l.quantity,
+       status, date_iso, gross AS gross_amount, disc AS discount_amount,
+       CAST(gross - disc AS DECIMAL(18,2)) AS net_amount,
+       CAST(l.gross_amount_incl_tax - coalesce(l.discount_amount, 0) - (gross - disc) AS DECIMAL(18,2)) AS tax_amount,
+       CAST(l.quantity * cost.unit_cost AS DECIMAL(18,2)) AS cogs_amount
+FROM a LEFT JOIN cost ON cost.sku = upper(trim(a.l.sku))
+"""
+
+RETURN_LINES_SQL = """
+SELECT return_id, line_no, upper(trim(order_ref)) AS order_ref, upper(trim(sku)) AS sku,
+       request_date AS return_request_date, receipt_date AS return_receipt_date,
+       sha256(strftime(request_date, '%Y-%m-%d')) AS request_date_key,
+       sha256(strftime(receipt_date, '%Y-%m-%d')) AS receipt_date_key,
+       refund_amount,
+       CAST(CASE WHEN date_trunc('month', refund_date) <> date_trunc('month', sale_date)
+                 THEN coalesce(refund_amount, 0) ELSE 0 END AS DECIMAL(18,2)) AS revenue_impact_return_period,
+       coalesce(upper(trim(origin_channel)) = 'EC' AND upper(trim(return_channel)) = 'STORE', FALSE) AS is_boris_return,
+       CASE WHEN upper(trim(inspection_status)) = 'PENDING' AND restocked_qty > 0 THEN 0 ELSE restocked_qty END
+           AS restocked_qty,
+       'CONFIRMED' AS metric_certainty_level
+FROM return_cases
+"""
+
+WEB_SESSIONS_SQL = """
+WITH h AS (
+    SELECT DISTINCT event_id, session_id, visitor_id, customer_id, event_ts,
+           upper(trim(event_type_code)) AS t, utm_campaign
+    FROM page_events
+)
+SELECT session_id,
+       arg_min(visitor_id, (event_ts, event_id)) AS visitor_id,
+       min(customer_id) AS customer_id,
+       min(event_ts) AS session_start_ts, max(event_ts) AS session_end_ts,
+       CAST(floor(epoch_us(max(event_ts) - min(event_ts)) / 1000000) AS BIGINT) AS duration_seconds,
+       count(*) AS hit_count,
+       count(*) FILTER (WHERE t IN ('PAGE_VIEW', 'PRODUCT_VIEW', 'CLASSIFIED_VIEW')) AS page_count,
+       bool_or(t IN ('ADD_TO_CART', 'CART_ADD', 'ADD_CART')) AS has_cart,
+       bool_or(t IN ('CHECKOUT_START', 'CHECKOUT_INIT', 'CHECKOUT_INITIATED')) AS has_checkout_start,
+       bool_or(t IN ('CHECKOUT_COMPLETE', 'PURCHASE', 'ORDER_CONFIRMED', 'ORDER_PLACED')) AS has_purchase,
+       bool_or(t IN ('ADD_TO_CART', 'CART_ADD', 'ADD_CART'))
+           AND NOT bool_or(t IN ('CHECKOUT_COMPLETE', 'PURCHASE', 'ORDER_CONFIRMED', 'ORDER_PLACED')) AS cart_abandoned,
+       lower(trim(arg_min(utm_campaign, (event_ts, event_id)) FILTER (WHERE utm_campaign IS NOT NULL))) AS utm_campaign
+FROM h GROUP BY session_id
+"""
+
+INVENTORY_TRANSACTIONS_SQL = """
+WITH m AS (
+    SELECT DISTINCT upper(trim(node_type)) AS node_type, movement_id, node_id, sku, movement_type,
+           quantity, reference_number, movement_ts
+    FROM stock_movements
+),
+c AS (
+    SELECT *, CASE upper(trim(movement_type))
+        WHEN 'SALE_PICK' THEN 'PICK' WHEN 'PICK' THEN 'PICK' WHEN 'RECEIPT' THEN 'RECEIPT' WHEN 'INBOUND' THEN 'RECEIPT'
+        WHEN 'RETURN' THEN 'RETURN' WHEN 'RTN' THEN 'RETURN' WHEN 'DAMAGE' THEN 'DAMAGE' WHEN 'DMG' THEN 'DAMAGE'
+        WHEN 'ADJUST' THEN 'ADJUSTMENT' WHEN 'ADJ' THEN 'ADJUSTMENT'
+        WHEN 'TRANSFER_IN' THEN 'TRANSFER_IN' WHEN 'XFER_IN' THEN 'TRANSFER_IN'
+        WHEN 'TRANSFER_OUT' THEN 'TRANSFER_OUT' WHEN 'XFER_OUT' THEN 'TRANSFER_OUT' ELSE 'UNMAPPED' END AS cls,
+        CAST(movement_ts AT TIME ZONE 'UTC' AS DATE) AS mdate
+    FROM m
+)
+SELECT movement_id, node_type, node_id, sku AS product_code, sha256(sku) AS product_key, mdate,
+       sha256(strftime(mdate, '%Y-%m-%d')) AS date_key, cls AS movement_class,
+       CASE WHEN cls IN ('PICK', 'DAMAGE', 'TRANSFER_OUT') THEN -quantity
+            WHEN cls IN ('RECEIPT', 'RETURN', 'TRANSFER_IN', 'ADJUSTMENT') THEN quantity END AS quantity_delta,
+       CASE WHEN cls = 'PICK' AND coalesce(trim(reference_number), '') = '' THEN 'INFERRED' ELSE 'CONFIRMED' END
+           AS metric_certainty_level
+FROM c
+"""
+
+DIM_PRODUCT_SQL = f"""
+SELECT sha256(upper(trim(sku))) AS product_key, upper(trim(sku)) AS sku, trim(product_name) AS product_name,
+       trim(brand) AS brand, trim(department) AS department, trim(category) AS category,
+       trim(subcategory) AS subcategory, unit_cost, list_price,
+       {money_div_12_10_sql('list_price')} AS list_price_excl_tax, is_active
+FROM catalogue
+"""
+
+CUSTOMER_VERSIONS_SQL = """
+WITH r AS (
+    SELECT customer_id, record_id, updated_at,
+           lower(regexp_replace(trim(full_name), '\\s+', ' ', 'g')) AS name, upper(trim(loyalty_tier)) AS tier
+    FROM shoppers WHERE upper(trim(source_system)) = 'LOYALTY' AND customer_id IS NOT NULL
+),
+f AS (
+    SELECT *, CASE WHEN lag(record_id) OVER w IS NULL THEN 1
+                   WHEN lag(name) OVER w IS DISTINCT FROM name OR lag(tier) OVER w IS DISTINCT FROM tier THEN 1
+                   ELSE 0 END AS starts
+    FROM r WINDOW w AS (PARTITION BY customer_id ORDER BY updated_at, record_id)
+),
+v AS (
+    SELECT *, sum(starts) OVER (PARTITION BY customer_id ORDER BY updated_at, record_id
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS version
+    FROM f
+),
+firsts AS (SELECT * FROM v WHERE starts = 1)
+SELECT customer_id, CAST(version AS INTEGER) AS version,
+       sha256(CAST(customer_id AS VARCHAR) || '|' || CAST(version AS VARCHAR)) AS customer_key,
+       name, tier, updated_at AS valid_from,
+       lead(updated_at) OVER (PARTITION BY customer_id ORDER BY version) AS valid_to,
+       lead(updated_at) OVER (PARTITION BY customer_id ORDER BY version) IS NULL AS is_current
+FROM firsts
+"""

@@ -600,3 +600,140 @@ SELECT CAST(round(nc, 2) AS DECIMAL(18,2)) AS campaign_ncr,
        'CONFIRMED' AS metric_certainty_level, TRUE AS is_confirmed_transaction
 FROM a
 """
+
+_WAREHOUSE_ROWS = """
+w AS (
+    SELECT DISTINCT node_id, sku, snapshot_date, physical_qty, atp_qty, is_third_party
+    FROM stock_snapshots WHERE upper(trim(node_type)) = 'WAREHOUSE'
+),
+wr AS (
+    SELECT *, atp_qty > 0 AND physical_qty = 0 AS phantom,
+           CASE WHEN (atp_qty > 0 AND physical_qty = 0) OR atp_qty < 0 THEN 0 ELSE atp_qty END AS atp
+    FROM w
+)"""
+
+ATP_BY_SKU_LOCATION_DATE_SQL = f"""
+WITH {_WAREHOUSE_ROWS}
+SELECT sku, node_id AS location_id, snapshot_date, atp AS atp_qty,
+       CASE WHEN is_third_party THEN 0 ELSE atp END AS core_atp_qty, 'CONFIRMED' AS metric_certainty_level
+FROM wr
+"""
+
+STOCKOUT_RATE_SQL = f"""
+WITH {_WAREHOUSE_ROWS}
+SELECT snapshot_date, count(*) FILTER (WHERE atp = 0) AS stockout_numerator, count(*) AS sku_day_denominator,
+       'CONFIRMED' AS metric_certainty_level
+FROM wr GROUP BY snapshot_date
+"""
+
+OVERSELL_COUNT_SQL = f"""
+WITH {_WAREHOUSE_ROWS}
+SELECT snapshot_date, count(*) FILTER (WHERE phantom) AS oversell_risk_snapshots, 'CONFIRMED' AS metric_certainty_level
+FROM wr GROUP BY snapshot_date
+"""
+
+RETURN_TO_RESTOCK_CYCLE_SQL = """
+SELECT CAST(round(avg(CAST(receipt_date - request_date AS DECIMAL(18,0))), 2) AS DECIMAL(18,2)) AS avg_cycle_days,
+       count(*) AS restocked_returns, 'CONFIRMED' AS metric_certainty_level
+FROM return_cases WHERE request_date IS NOT NULL AND receipt_date IS NOT NULL
+"""
+
+OPEN_BOX_CONVERSION_SQL = """
+SELECT count(*) FILTER (WHERE date_trunc('month', refund_date) <> date_trunc('month', sale_date)
+                          AND coalesce(refund_amount, 0) > 0) AS converted_numerator,
+       count(*) AS returns_denominator, 'INFERRED' AS metric_certainty_level
+FROM return_cases
+"""
+
+BORIS_COUNT_SQL = """
+SELECT count(*) FILTER (WHERE upper(trim(origin_channel)) = 'EC' AND upper(trim(return_channel)) = 'STORE')
+           AS boris_returns,
+       'CONFIRMED' AS metric_certainty_level
+FROM return_cases
+"""
+
+_SESSION_FLAGS = """
+s AS (
+    SELECT session_id,
+           bool_or(upper(trim(event_type_code)) IN ('ADD_TO_CART', 'CART_ADD', 'ADD_CART')) AS cart,
+           bool_or(upper(trim(event_type_code)) IN ('CHECKOUT_START', 'CHECKOUT_INIT', 'CHECKOUT_INITIATED')) AS chk,
+           bool_or(upper(trim(event_type_code)) IN ('CHECKOUT_COMPLETE', 'PURCHASE', 'ORDER_CONFIRMED', 'ORDER_PLACED'))
+               AS buy
+    FROM page_events GROUP BY session_id
+)"""
+
+CART_ABANDONMENT_SQL = f"""
+WITH {_SESSION_FLAGS}
+SELECT count(*) FILTER (WHERE cart AND NOT buy) AS abandoned_numerator,
+       count(*) FILTER (WHERE cart) AS cart_sessions_denominator, 'CONFIRMED' AS metric_certainty_level
+FROM s
+"""
+
+CHECKOUT_CONVERSION_SQL = f"""
+WITH {_SESSION_FLAGS}
+SELECT count(*) FILTER (WHERE buy) AS purchase_numerator,
+       count(*) FILTER (WHERE chk) AS checkout_init_denominator, 'CONFIRMED' AS metric_certainty_level
+FROM s
+"""
+
+ACTIVE_LISTINGS_SQL = """
+SELECT count(*) FILTER (WHERE upper(trim(status_code)) = 'ACTIVE') AS active_listings,
+       'CONFIRMED' AS metric_certainty_level
+FROM listings
+"""
+
+LISTING_CONTACT_RATE_SQL = """
+SELECT (SELECT count(DISTINCT event_id) FROM listing_events
+        WHERE upper(trim(event_type_code)) IN ('CHAT', 'PHN_REVEAL', 'OFFER_ACC', 'OFFER_MADE')) AS contact_numerator,
+       (SELECT count(*) FROM listings WHERE upper(trim(status_code)) = 'ACTIVE') AS active_listing_denominator,
+       'CONFIRMED' AS metric_certainty_level
+"""
+
+BROWSE_ONLINE_BUY_IN_STORE_SQL = """
+WITH v AS (
+    SELECT DISTINCT customer_id, upper(trim(sku)) AS sku, CAST(event_ts AT TIME ZONE 'UTC' AS DATE) AS d
+    FROM page_events
+    WHERE upper(trim(event_type_code)) = 'PRODUCT_VIEW' AND customer_id IS NOT NULL AND sku IS NOT NULL
+),
+cards AS (
+    SELECT DISTINCT customer_id, upper(trim(loyalty_card_number)) AS card FROM shoppers
+    WHERE customer_id IS NOT NULL AND loyalty_card_number IS NOT NULL
+),
+b AS (
+    SELECT DISTINCT upper(trim(loyalty_card_number)) AS card, upper(trim(l.sku)) AS sku,
+           CAST(txn_ts AT TIME ZONE 'UTC' AS DATE) AS d
+    FROM (SELECT loyalty_card_number, txn_ts, unnest(lines) AS l FROM till_transactions)
+    WHERE loyalty_card_number IS NOT NULL
+),
+hit AS (
+    SELECT DISTINCT v.customer_id, v.sku FROM v
+    JOIN cards c ON c.customer_id = v.customer_id
+    JOIN b ON b.card = c.card AND b.sku = v.sku AND b.d BETWEEN v.d AND v.d + INTERVAL 0 DAY
+)
+SELECT (SELECT count(*) FROM hit) AS browse_buy_numerator,
+       (SELECT count(*) FROM (SELECT DISTINCT customer_id, sku FROM v)) AS browse_denominator,
+       'INFERRED' AS metric_certainty_level
+"""
+
+BROWSE_ONLINE_CONTACT_CLASSIFIED_SQL = """
+WITH vd AS (
+    SELECT DISTINCT customer_id, CAST(event_ts AT TIME ZONE 'UTC' AS DATE) AS d FROM page_events
+    WHERE upper(trim(event_type_code)) = 'PRODUCT_VIEW' AND customer_id IS NOT NULL
+),
+acc AS (
+    SELECT DISTINCT a.account_id, c.customer_id
+    FROM (SELECT account_id, lower(trim(email_md5)) AS h FROM shoppers
+          WHERE account_id IS NOT NULL AND email_md5 IS NOT NULL) a
+    JOIN (SELECT customer_id, md5(regexp_replace(lower(email), '\\s', '', 'g')) AS h FROM shoppers
+          WHERE customer_id IS NOT NULL AND email IS NOT NULL) c USING (h)
+),
+ct AS (
+    SELECT DISTINCT acc.customer_id, CAST(e.event_ts AT TIME ZONE 'UTC' AS DATE) AS d
+    FROM listing_events e JOIN acc ON acc.account_id = e.actor_id
+    WHERE upper(trim(e.event_type_code)) IN ('CHAT', 'PHN_REVEAL', 'OFFER_ACC')
+)
+SELECT (SELECT count(*) FROM vd WHERE EXISTS (SELECT 1 FROM ct WHERE ct.customer_id = vd.customer_id AND ct.d = vd.d))
+           AS contact_followup_numerator,
+       (SELECT count(*) FROM vd) AS product_view_days_denominator,
+       'INFERRED' AS metric_certainty_level
+"""

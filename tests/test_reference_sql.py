@@ -3,7 +3,7 @@
 import pytest
 
 from compare import assert_same
-from storeloom.plans import kpis, marts, silver
+from storeloom.plans import gold, kpis, marts, silver
 
 CASES = {
     "kpi_gsv": (marts.kpi_gsv, kpis.GROSS_SALE_VALUE_SQL),
@@ -27,6 +27,31 @@ CASES = {
     "silver_listings": (silver.silver_listings, silver.SILVER_LISTINGS_SQL),
     "silver_store_snapshots": (silver.silver_store_snapshots, silver.SILVER_STORE_SNAPSHOTS_SQL),
     "silver_deliveries": (silver.silver_deliveries, silver.SILVER_DELIVERIES_SQL),
+    "fact_ecommerce_order_line": (gold.fact_ecommerce_order_line, gold.ECOMMERCE_ORDER_LINES_SQL),
+    "fact_store_sale_line": (gold.fact_store_sale_line, gold.STORE_SALE_LINES_SQL),
+    "fact_return_line": (gold.fact_return_line, gold.RETURN_LINES_SQL),
+    "fact_web_session": (gold.fact_web_session, gold.WEB_SESSIONS_SQL),
+    "fact_inventory_transaction": (gold.fact_inventory_transaction, gold.INVENTORY_TRANSACTIONS_SQL),
+    "dim_product": (gold.dim_product, gold.DIM_PRODUCT_SQL),
+    "dim_customer_scd2": (gold.dim_customer_scd2, gold.CUSTOMER_VERSIONS_SQL),
+    "kpi_atp_sku_loc_date": (marts.kpi_atp_sku_loc_date, kpis.ATP_BY_SKU_LOCATION_DATE_SQL),
+    "kpi_stockout_rate": (marts.kpi_stockout_rate, kpis.STOCKOUT_RATE_SQL),
+    "kpi_oversell_count": (marts.kpi_oversell_count, kpis.OVERSELL_COUNT_SQL),
+    "kpi_return_to_restock_cycle_time": (marts.kpi_return_to_restock_cycle_time, kpis.RETURN_TO_RESTOCK_CYCLE_SQL),
+    "kpi_open_box_conversion_rate": (marts.kpi_open_box_conversion_rate, kpis.OPEN_BOX_CONVERSION_SQL),
+    "kpi_boris_count": (marts.kpi_boris_count, kpis.BORIS_COUNT_SQL),
+    "kpi_cart_abandonment_rate": (marts.kpi_cart_abandonment_rate, kpis.CART_ABANDONMENT_SQL),
+    "kpi_checkout_conversion_rate": (marts.kpi_checkout_conversion_rate, kpis.CHECKOUT_CONVERSION_SQL),
+    "kpi_active_listing_count": (marts.kpi_active_listing_count, kpis.ACTIVE_LISTINGS_SQL),
+    "kpi_listing_contact_rate": (marts.kpi_listing_contact_rate, kpis.LISTING_CONTACT_RATE_SQL),
+    "kpi_browse_online_buy_in_store_rate": (
+        marts.kpi_browse_online_buy_in_store_rate,
+        kpis.BROWSE_ONLINE_BUY_IN_STORE_SQL,
+    ),
+    "kpi_browse_online_contact_classified_rate": (
+        marts.kpi_browse_online_contact_classified_rate,
+        kpis.BROWSE_ONLINE_CONTACT_CLASSIFIED_SQL,
+    ),
 }
 
 
