@@ -170,3 +170,78 @@ def unreferenced_pick_candidates(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     s = Sources(spark, root)
     return nearest_order_for_picks(s.stock_movements, s.web_orders)
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the raw tables
+# --------------------------------------------------------------------------
+
+_SESSIONS_CTE = """
+s AS (
+    SELECT session_id, min(event_ts) AS session_start, min(customer_id) AS customer_id,
+           trim(arg_min(utm_campaign, (event_ts, event_id)) FILTER (WHERE utm_campaign IS NOT NULL)) AS utm_campaign
+    FROM page_events GROUP BY session_id
+)"""
+
+LAST_TOUCH_ATTRIBUTION_SQL = f"""
+WITH {_SESSIONS_CTE},
+o AS (
+    SELECT upper(trim(order_number)) AS order_number, customer_id, placed_ts FROM web_orders
+    WHERE customer_id IS NOT NULL AND customer_id <> 9999
+),
+p AS (
+    SELECT o.order_number, s.session_id, s.utm_campaign, s.session_start, o.placed_ts,
+           row_number() OVER (PARTITION BY o.order_number ORDER BY s.session_start DESC, s.session_id) AS rn
+    FROM o JOIN s ON s.customer_id = o.customer_id
+     AND s.session_start BETWEEN o.placed_ts - INTERVAL 120 MINUTE AND o.placed_ts
+)
+SELECT order_number, session_id, utm_campaign,
+       CAST(floor(epoch_us(placed_ts - session_start) / 1000000) AS BIGINT) AS lag_seconds
+FROM p WHERE rn = 1
+"""
+
+CAMPAIGN_ATTRIBUTION_SQL = f"""
+WITH {_SESSIONS_CTE},
+o AS (
+    SELECT upper(trim(order_number)) AS order_number, customer_id, placed_ts FROM web_orders
+    WHERE CAST(placed_ts AT TIME ZONE 'UTC' AS DATE) BETWEEN DATE '2024-08-08' AND DATE '2024-08-28'
+      AND coalesce(trim(promo_code), '') = ''
+),
+a AS (
+    SELECT o.*, EXISTS (
+        SELECT 1 FROM s WHERE s.customer_id = o.customer_id AND lower(s.utm_campaign) = 'aug_mega_sale'
+          AND s.session_start BETWEEN o.placed_ts - INTERVAL 120 MINUTE AND o.placed_ts
+    ) AND o.customer_id IS NOT NULL AND o.customer_id <> 9999 AS hit
+    FROM o
+)
+SELECT order_number, CASE WHEN hit THEN 'ATTRIBUTED' ELSE 'UNATTRIBUTED' END AS attribution_status,
+       CASE WHEN hit THEN CAST(0.85 AS DECIMAL(9,6)) END AS attribution_confidence,
+       CASE WHEN hit THEN 'INFERRED' END AS metric_certainty_level
+FROM a
+"""
+
+UNREFERENCED_PICKS_SQL = """
+WITH m AS (
+    SELECT DISTINCT upper(trim(node_type)) AS node_type, movement_id, sku, movement_type, reference_number, movement_ts
+    FROM stock_movements
+),
+picks AS (
+    SELECT node_type, movement_id, sku, movement_ts FROM m
+    WHERE upper(trim(movement_type)) IN ('SALE_PICK', 'PICK') AND coalesce(trim(reference_number), '') = ''
+),
+ol AS (
+    SELECT DISTINCT upper(trim(order_number)) AS order_number, placed_ts, upper(trim(l.sku)) AS sku
+    FROM (SELECT order_number, placed_ts, unnest(lines) AS l FROM web_orders)
+),
+c AS (
+    SELECT p.node_type, p.movement_id, ol.order_number, ol.placed_ts,
+           row_number() OVER (PARTITION BY p.node_type, p.movement_id
+                              ORDER BY abs(epoch_us(ol.placed_ts - p.movement_ts)), ol.placed_ts, ol.order_number) AS rn
+    FROM picks p JOIN ol ON ol.sku = upper(trim(p.sku))
+     AND ol.placed_ts BETWEEN p.movement_ts - INTERVAL 24 HOUR AND p.movement_ts + INTERVAL 24 HOUR
+)
+SELECT p.node_type, p.movement_id, p.sku, p.movement_ts, c.order_number AS nearest_order_number,
+       CAST(trunc(epoch_us(c.placed_ts - p.movement_ts) / 1000000) AS BIGINT) AS gap_seconds,
+       'PROBABLE_MISSING_REF' AS b_classification
+FROM picks p LEFT JOIN c ON c.node_type = p.node_type AND c.movement_id = p.movement_id AND c.rn = 1
+"""

@@ -979,3 +979,139 @@ SELECT customer_id, CAST(version AS INTEGER) AS version,
        lead(updated_at) OVER (PARTITION BY customer_id ORDER BY version) IS NULL AS is_current
 FROM firsts
 """
+
+SCAN_TIMES_CTE = """
+scans AS (
+    SELECT shipment_id, upper(trim(order_ref)) AS onum, upper(trim(carrier_code)) AS carrier,
+           upper(trim(event_type)) AS t,
+           coalesce(
+               try_strptime(trim(scan_time), '%Y-%m-%dT%H:%M:%SZ')::TIMESTAMP,
+               timezone('UTC', try_strptime(trim(scan_time), '%Y-%m-%dT%H:%M:%S%z')),
+               try_strptime(trim(scan_time), '%Y-%m-%d %H:%M:%S')::TIMESTAMP) AS ts
+    FROM courier_scans
+),
+ship AS (
+    SELECT shipment_id, min(onum) AS onum, min(carrier) AS carrier,
+           min(ts) FILTER (WHERE t = 'PICKED_UP') AS pickup,
+           min(ts) FILTER (WHERE t = 'DELIVERED') AS raw_delivered,
+           bool_or(t = 'BOPIS_COLLECTED') AS collected
+    FROM scans GROUP BY shipment_id
+),
+ship2 AS (
+    SELECT *, raw_delivered < pickup AS drift,
+           raw_delivered < pickup AND pickup - raw_delivered <= INTERVAL 72 HOUR AS fixable
+    FROM ship
+),
+ship3 AS (
+    SELECT *, CASE WHEN fixable THEN pickup + INTERVAL 36 HOUR ELSE raw_delivered END AS delivered,
+           CASE WHEN fixable THEN 1 WHEN drift THEN 2 ELSE 0 END AS lvl
+    FROM ship2
+)"""
+
+ORDER_FULFILMENT_SQL = f"""
+WITH {SCAN_TIMES_CTE},
+o AS (
+    SELECT upper(trim(order_number)) AS order_number, {ORDER_STATUS_SQL} AS status,
+           upper(trim(delivery_method)) AS delivery_method, placed_ts
+    FROM web_orders
+),
+pay AS (
+    SELECT upper(trim(order_ref)) AS order_number, min(to_timestamp(captured_epoch)) AS captured_ts
+    FROM payment_captures GROUP BY 1
+),
+sh AS (
+    SELECT s.onum AS order_number, min(pickup) AS picked_ts, min(delivered) AS delivered_ts, max(lvl) AS lvl,
+           bool_or(coalesce(m.delivery_method = 'BOPIS' AND raw_delivered IS NOT NULL AND NOT coalesce(collected, FALSE), FALSE))
+               AS uncollected
+    FROM ship3 s LEFT JOIN (SELECT upper(trim(order_number)) AS onum, min(upper(trim(delivery_method))) AS delivery_method
+                            FROM web_orders GROUP BY 1) m ON m.onum = s.onum
+    GROUP BY s.onum
+)
+SELECT o.order_number, o.status, o.delivery_method, o.placed_ts, pay.captured_ts, sh.picked_ts, sh.delivered_ts,
+       epoch_us(pay.captured_ts - o.placed_ts) / 1e6 / 3600 AS placed_to_captured_hours,
+       epoch_us(sh.delivered_ts - sh.picked_ts) / 1e6 / 3600 AS picked_to_delivered_hours,
+       epoch_us(sh.delivered_ts - o.placed_ts) / 1e6 / 3600 AS total_lifecycle_hours,
+       CASE sh.lvl WHEN 2 THEN 'UNRELIABLE' WHEN 1 THEN 'INFERRED' ELSE 'CONFIRMED' END AS metric_certainty_level,
+       coalesce(sh.uncollected, FALSE) AS collection_unconfirmed
+FROM o LEFT JOIN pay USING (order_number) LEFT JOIN sh USING (order_number)
+"""
+
+WEB_PAGE_EVENTS_SQL = """
+WITH h AS (
+    SELECT DISTINCT event_id, session_id, event_ts, upper(trim(event_type_code)) AS t, sku, utm_campaign
+    FROM page_events
+),
+c AS (
+    SELECT session_id,
+           lower(trim(arg_min(utm_campaign, (event_ts, event_id)) FILTER (WHERE utm_campaign IS NOT NULL))) AS utm
+    FROM h GROUP BY session_id
+)
+SELECT h.session_id, event_id, t AS event_type, event_ts, CAST(event_ts AT TIME ZONE 'UTC' AS DATE) AS date_iso,
+       sha256(upper(trim(sku))) AS product_key,
+       CAST(floor(epoch_us(lead(event_ts) OVER (PARTITION BY h.session_id ORDER BY event_ts, event_id) - event_ts)
+                  / 1000000) AS BIGINT) AS time_on_page_seconds,
+       CAST(CASE WHEN t IN ('PAGE_VIEW', 'SEARCH', 'CLASSIFIED_VIEW') THEN 1 WHEN t = 'PRODUCT_VIEW' THEN 2
+                 WHEN t IN ('ADD_TO_CART', 'CART_ADD', 'ADD_CART') THEN 3
+                 WHEN t IN ('CHECKOUT_START', 'CHECKOUT_INIT', 'CHECKOUT_INITIATED') THEN 4
+                 WHEN t IN ('CHECKOUT_COMPLETE', 'PURCHASE', 'ORDER_CONFIRMED', 'ORDER_PLACED') THEN 5 END AS INTEGER)
+           AS journey_step,
+       c.utm AS utm_campaign
+FROM h JOIN c USING (session_id)
+"""
+
+LISTING_SNAPSHOT_SQL = """
+WITH l AS (SELECT *, lower(trim(image_hash)) AS img, upper(trim(status_code)) AS st FROM listings),
+earlier AS (
+    SELECT a.listing_id, count(b.listing_id) AS relist_count,
+           arg_max(b.listing_id, (b.created_at, b.listing_id)) AS last_closed
+    FROM l a LEFT JOIN l b
+      ON a.seller_id = b.seller_id AND a.img = b.img AND b.st IN ('SOLD', 'EXPIRED')
+     AND (b.created_at < a.created_at OR (b.created_at = a.created_at AND b.listing_id < a.listing_id))
+    GROUP BY a.listing_id
+),
+rings AS (SELECT img, count(DISTINCT seller_id) AS n FROM l WHERE img IS NOT NULL GROUP BY img),
+x AS (
+    SELECT l.listing_id, l.seller_id, l.st, l.asking_price, CAST(e.relist_count AS INTEGER) AS relist_count,
+           l.st = 'ACTIVE' AND e.relist_count > 0 AS relisted, coalesce(r.n, 1) >= 2 AS ring
+    FROM l JOIN earlier e USING (listing_id) LEFT JOIN rings r ON r.img = l.img
+),
+ev AS (
+    SELECT DISTINCT e.event_id, e.listing_id, upper(trim(e.event_type_code)) AS t,
+           coalesce(li.asking_price, 0) AS price
+    FROM listing_events e LEFT JOIN listings li USING (listing_id)
+),
+agg AS (
+    SELECT listing_id, count(*) FILTER (WHERE t = 'VIEW') AS v,
+           count(*) FILTER (WHERE t IN ('CHAT_START', 'PHN_REVEAL', 'OFFER_MADE', 'OFFER_ACC')) AS c,
+           count(*) FILTER (WHERE t = 'REPORTED') AS r,
+           sum(round(CASE t WHEN 'SELLER_SOLD' THEN 0.60 WHEN 'OFFER_ACC' THEN 0.30 WHEN 'PHN_REVEAL' THEN 0.15
+                            WHEN 'CHAT_START' THEN 0.08 ELSE 0 END * price, 2)) AS g
+    FROM ev GROUP BY listing_id
+)
+SELECT x.listing_id, seller_id, st AS status, asking_price, relist_count, relisted OR ring AS anomaly_flag,
+       nullif(concat_ws(',', CASE WHEN ring THEN 'COORDINATED_FAKE_LISTING_RING' END,
+                             CASE WHEN relisted THEN 'LISTING_SOLD_THEN_RELISTED' END), '') AS anomaly_reason_code,
+       coalesce(v, 0) AS view_count, coalesce(c, 0) AS contact_count, coalesce(r, 0) AS report_count,
+       CAST(coalesce(g, 0) AS DECIMAL(18,2)) AS estimated_gmv
+FROM x LEFT JOIN agg USING (listing_id)
+"""
+
+SELLER_WEEKS_SQL = """
+WITH ev AS (
+    SELECT DISTINCT e.event_id, e.listing_id, upper(trim(e.event_type_code)) AS t, e.event_ts FROM listing_events e
+),
+v AS (
+    SELECT l.seller_id, CAST(date_trunc('week', ev.event_ts AT TIME ZONE 'UTC') AS DATE) AS week_start,
+           0 AS created, CASE WHEN t IN ('CHAT_START', 'PHN_REVEAL', 'OFFER_MADE', 'OFFER_ACC') THEN 1 ELSE 0 END AS c,
+           CASE WHEN t = 'SELLER_SOLD' THEN 1 ELSE 0 END AS s, CASE WHEN t = 'REPORTED' THEN 1 ELSE 0 END AS r,
+           round(CASE t WHEN 'SELLER_SOLD' THEN 0.60 WHEN 'OFFER_ACC' THEN 0.30 WHEN 'PHN_REVEAL' THEN 0.15
+                        WHEN 'CHAT_START' THEN 0.08 ELSE 0 END * coalesce(l.asking_price, 0), 2) AS g
+    FROM ev JOIN listings l USING (listing_id)
+    UNION ALL
+    SELECT seller_id, CAST(date_trunc('week', created_at AT TIME ZONE 'UTC') AS DATE), 1, 0, 0, 0, 0 FROM listings
+)
+SELECT seller_id, week_start, sum(created) AS listings_created, sum(c) AS contacts, sum(s) AS declared_sales,
+       sum(r) AS reports, CAST(sum(g) AS DECIMAL(18,2)) AS estimated_gmv
+FROM v GROUP BY seller_id, week_start
+HAVING sum(created) > 0 OR sum(c) > 0 OR sum(s) > 0 OR sum(r) > 0 OR sum(g) > 0
+"""

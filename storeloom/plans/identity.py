@@ -390,3 +390,50 @@ def identity_merge(spark: SparkSession, root: str, threshold: str = "0.90") -> D
     use_utc(spark)
     shoppers = Sources(spark, root).shoppers
     return merge_identity_pairs(shoppers, identity_pairs(shoppers), threshold)
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the raw tables
+# --------------------------------------------------------------------------
+
+HASHED_IDENTITY_LINKS_SQL = """
+SELECT a.account_id, c.customer_id, count(*) AS matched_records
+FROM (SELECT account_id, lower(trim(email_md5)) AS h FROM shoppers
+      WHERE account_id IS NOT NULL AND email_md5 IS NOT NULL) a
+JOIN (SELECT customer_id, md5(regexp_replace(lower(email), '\\s', '', 'g')) AS h FROM shoppers
+      WHERE customer_id IS NOT NULL AND email IS NOT NULL) c USING (h)
+GROUP BY a.account_id, c.customer_id
+"""
+
+NORMALISED_CONTACTS_SQL = """
+WITH x AS (
+    SELECT record_id, regexp_replace(lower(email), '\\s', '', 'g') AS e,
+           regexp_replace(phone, '[^0-9]', '', 'g') AS d
+    FROM shoppers
+),
+y AS (
+    SELECT record_id, e,
+           CASE WHEN d LIKE '00%' THEN substr(d, 3) WHEN d LIKE '0%' THEN '44' || substr(d, 2) ELSE d END AS d
+    FROM x
+)
+SELECT record_id,
+       CASE WHEN regexp_full_match(e, '[^@]+@[^@]+') THEN e END AS email_norm,
+       CASE WHEN length(d) BETWEEN 8 AND 15 THEN '+' || d END AS phone_e164
+FROM y
+"""
+
+CURRENT_CUSTOMER_RECORDS_SQL = """
+WITH k AS (
+    SELECT *, upper(trim(source_system)) AS system,
+           CASE WHEN upper(trim(source_system)) = 'CLASSIFIEDS' THEN account_id ELSE customer_id END AS source_key
+    FROM shoppers
+),
+g AS (
+    SELECT system, source_key,
+           arg_max({'record_id': record_id, 'full_name': full_name, 'email': email, 'phone': phone,
+                    'loyalty_tier': loyalty_tier, 'updated_at': updated_at}, (updated_at, record_id)) AS v,
+           count(*) AS versions
+    FROM k WHERE source_key IS NOT NULL GROUP BY system, source_key
+)
+SELECT system, source_key, v.record_id, v.full_name, v.email, v.phone, v.loyalty_tier, v.updated_at, versions FROM g
+"""

@@ -737,3 +737,25 @@ SELECT (SELECT count(*) FROM vd WHERE EXISTS (SELECT 1 FROM ct WHERE ct.customer
        (SELECT count(*) FROM vd) AS product_view_days_denominator,
        'INFERRED' AS metric_certainty_level
 """
+
+_FULFILMENT_CTE = """
+o AS (SELECT upper(trim(order_number)) AS order_number, placed_ts FROM web_orders),
+pay AS (
+    SELECT upper(trim(order_ref)) AS order_number, min(to_timestamp(captured_epoch)) AS captured_ts
+    FROM payment_captures GROUP BY 1
+),
+f AS (SELECT o.*, pay.captured_ts FROM o LEFT JOIN pay USING (order_number))"""
+
+BOPIS_READINESS_SQL = f"""
+WITH {_FULFILMENT_CTE}
+SELECT CAST(round(avg(epoch_us(captured_ts - placed_ts) / 1e6 / 3600), 2) AS DECIMAL(18,2)) AS avg_readiness_hours,
+       count(captured_ts) AS bopis_orders, 'CONFIRMED' AS metric_certainty_level
+FROM f
+"""
+
+PAYMENT_FAILURE_SQL = f"""
+WITH {_FULFILMENT_CTE}
+SELECT count(*) FILTER (WHERE captured_ts IS NULL) AS failed_numerator, count(*) AS attempts_denominator,
+       'CONFIRMED' AS metric_certainty_level
+FROM f
+"""

@@ -343,3 +343,59 @@ def seller_trust(spark: SparkSession, root: str) -> DataFrame:
 def listing_confidence(spark: SparkSession, root: str) -> DataFrame:
     s = _src(spark, root)
     return score_listing_confidence(s.listings, s.catalogue)
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the raw tables
+# --------------------------------------------------------------------------
+
+LISTING_RINGS_SQL = """
+SELECT lower(trim(image_hash)) AS image_hash, count(DISTINCT seller_id) AS seller_count, count(*) AS listing_count,
+       min(created_at) AS first_created_at, max(created_at) AS last_created_at,
+       epoch_us(max(created_at) - min(created_at)) / 1e6 / 3600 AS creation_span_hours
+FROM listings WHERE image_hash IS NOT NULL
+GROUP BY 1 HAVING count(DISTINCT seller_id) >= 2
+"""
+
+TOKEN_MATCH_SQL = """
+WITH lt AS (
+    SELECT listing_id, list_distinct(list_filter(regexp_split_to_array(lower(title), '[^\\p{L}\\p{N}]+'), lambda t: t <> '')) AS toks
+    FROM listings WHERE title IS NOT NULL
+),
+ct AS (
+    SELECT upper(trim(sku)) AS sku,
+           list_distinct(list_filter(regexp_split_to_array(lower(product_name), '[^\\p{L}\\p{N}]+'), lambda t: t <> '')) AS toks
+    FROM catalogue WHERE product_name IS NOT NULL
+),
+p AS (
+    SELECT lt.listing_id, ct.sku, len(list_intersect(lt.toks, ct.toks)) AS k, len(lt.toks) AS a, len(ct.toks) AS b
+    FROM lt, ct
+),
+s AS (
+    SELECT listing_id, sku, k / (a + b - k) AS score,
+           row_number() OVER (PARTITION BY listing_id ORDER BY k / (a + b - k) DESC, sku) AS rn
+    FROM p WHERE k > 0
+)
+SELECT listing_id, sku, score FROM s WHERE rn = 1
+"""
+
+EDIT_MATCH_SQL = """
+WITH lt AS (
+    SELECT listing_id, regexp_replace(trim(lower(title)), '\\s+', ' ', 'g') AS a FROM listings WHERE title IS NOT NULL
+),
+ct AS (
+    SELECT upper(trim(sku)) AS sku, regexp_replace(trim(lower(product_name)), '\\s+', ' ', 'g') AS b
+    FROM catalogue WHERE product_name IS NOT NULL
+),
+p AS (
+    SELECT listing_id, sku,
+           CASE WHEN greatest(length(a), length(b)) = 0 THEN 1.0
+                ELSE 1.0 - levenshtein(a, b) / greatest(length(a), length(b)) END AS similarity
+    FROM lt, ct
+),
+s AS (SELECT *, row_number() OVER (PARTITION BY listing_id ORDER BY similarity DESC, sku) AS rn FROM p)
+SELECT listing_id, sku, similarity,
+       CASE WHEN similarity >= 0.75 THEN 'MATCHED' WHEN similarity >= 0.65 THEN 'MANUAL_REVIEW' ELSE 'UNMATCHED' END
+           AS match_status
+FROM s WHERE rn = 1
+"""

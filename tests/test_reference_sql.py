@@ -3,7 +3,7 @@
 import pytest
 
 from compare import assert_same
-from storeloom.plans import gold, kpis, marts, silver
+from storeloom.plans import attribution, gold, identity, kpis, marketplace, marts, silver
 
 CASES = {
     "kpi_gsv": (marts.kpi_gsv, kpis.GROSS_SALE_VALUE_SQL),
@@ -52,6 +52,21 @@ CASES = {
         marts.kpi_browse_online_contact_classified_rate,
         kpis.BROWSE_ONLINE_CONTACT_CLASSIFIED_SQL,
     ),
+    "fact_order_fulfilment": (gold.fact_order_fulfilment, gold.ORDER_FULFILMENT_SQL),
+    "fact_web_page_event": (gold.fact_web_page_event, gold.WEB_PAGE_EVENTS_SQL),
+    "fact_classified_listing_snapshot": (gold.fact_classified_listing_snapshot, gold.LISTING_SNAPSHOT_SQL),
+    "fact_seller_performance_snapshot": (gold.fact_seller_performance_snapshot, gold.SELLER_WEEKS_SQL),
+    "kpi_bopis_pickup_readiness_time": (marts.kpi_bopis_pickup_readiness_time, kpis.BOPIS_READINESS_SQL),
+    "kpi_payment_failure_rate": (marts.kpi_payment_failure_rate, kpis.PAYMENT_FAILURE_SQL),
+    "attribution_bridge": (attribution.attribution_bridge, attribution.LAST_TOUCH_ATTRIBUTION_SQL),
+    "campaign_attribution": (attribution.campaign_attribution, attribution.CAMPAIGN_ATTRIBUTION_SQL),
+    "unreferenced_pick_candidates": (attribution.unreferenced_pick_candidates, attribution.UNREFERENCED_PICKS_SQL),
+    "link_hashed_identities": (identity.link_hashed_identities, identity.HASHED_IDENTITY_LINKS_SQL),
+    "normalise_contacts": (identity.normalise_contacts, identity.NORMALISED_CONTACTS_SQL),
+    "customer_record_upsert": (identity.customer_record_upsert, identity.CURRENT_CUSTOMER_RECORDS_SQL),
+    "listing_rings": (marketplace.listing_rings, marketplace.LISTING_RINGS_SQL),
+    "match_products": (marketplace.match_products, marketplace.TOKEN_MATCH_SQL),
+    "catalogue_match": (marketplace.catalogue_match, marketplace.EDIT_MATCH_SQL),
 }
 
 
