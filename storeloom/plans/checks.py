@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from storeloom.functions.calendar import phase
 from storeloom.plans.gold import GOLD_TABLES, Star, gold_table
 from storeloom.plans import kpis as K
+from storeloom.plans.gold import SCAN_TIMES_CTE as _SCANS
+from storeloom.plans.silver import SILVER_STORE_SNAPSHOTS_SQL as _STORE
+from storeloom.plans.sqlparts import STORE_LINES_CTE as _ST
 
 DEFAULT_TOLERANCE = "0.01"
 
@@ -235,3 +238,56 @@ def check_certainty_segregation(spark: SparkSession, root: str) -> DataFrame:
 
 def check_temporal(spark: SparkSession, root: str, max_h: int = 72) -> DataFrame:
     return uncorrected_drift(Star(spark, root).silver_deliveries(), max_h)
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the raw tables
+# --------------------------------------------------------------------------
+
+
+UNCORRECTED_DRIFT_SQL = f"""
+WITH {_SCANS}
+SELECT count(*) FILTER (WHERE delivered - pickup >= -INTERVAL 72 HOUR AND delivered < pickup AND lvl <> 2)
+           AS uncorrected_violations,
+       count(*) FILTER (WHERE delivered - pickup >= -INTERVAL 72 HOUR AND delivered < pickup AND lvl <> 2) = 0 AS passed
+FROM ship3 WHERE pickup IS NOT NULL AND delivered IS NOT NULL
+"""
+
+ADDITIVE_BREAKS_SQL = f"""
+WITH {_ST}
+SELECT count(*) FILTER (WHERE abs(net - (gross - disc)) > 0.01) AS broken_rows,
+       count(*) FILTER (WHERE abs(net - (gross - disc)) > 0.01) = 0 AS passed
+FROM store
+"""
+
+SEMI_ADDITIVE_ROLLUP_SQL = f"""
+WITH snap AS ({_STORE}),
+last AS (
+    SELECT node_id, sku, date_trunc('month', snapshot_date) AS m, arg_max(physical_qty, snapshot_date) AS q
+    FROM snap GROUP BY 1, 2, 3
+)
+SELECT node_id AS store_id, CAST(m AS DATE) AS month_start, sum(q) AS closing_physical_qty, count(*) AS products
+FROM last GROUP BY 1, 2
+"""
+
+INVENTORY_BALANCE_SQL = f"""
+WITH snap AS ({_STORE}),
+w AS (
+    SELECT node_id, sku, arg_min(physical_qty, snapshot_date) AS opening_qty,
+           arg_max(physical_qty, snapshot_date) AS closing_qty
+    FROM snap WHERE snapshot_date BETWEEN DATE '2024-08-01' AND DATE '2024-08-31' GROUP BY 1, 2
+),
+mv AS (
+    SELECT node_id, sku, sum(CASE WHEN upper(trim(movement_type)) IN ('SALE_PICK', 'DAMAGE', 'TRANSFER_OUT') THEN -quantity
+                                  WHEN upper(trim(movement_type)) IN ('RECEIPT', 'RETURN', 'TRANSFER_IN', 'ADJUST')
+                                  THEN quantity END) AS net
+    FROM (SELECT DISTINCT upper(trim(node_type)) AS nt, movement_id, node_id, sku, movement_type, quantity, movement_ts
+          FROM stock_movements)
+    WHERE nt = 'STORE' AND CAST(movement_ts AT TIME ZONE 'UTC' AS DATE) BETWEEN DATE '2024-08-01' AND DATE '2024-08-31'
+    GROUP BY 1, 2
+)
+SELECT w.node_id AS store_id, w.sku AS product_code, opening_qty, closing_qty, coalesce(net, 0) AS net_movement,
+       closing_qty - opening_qty AS observed_change
+FROM w LEFT JOIN mv USING (node_id, sku)
+WHERE closing_qty - opening_qty IS DISTINCT FROM coalesce(net, 0)
+"""

@@ -13,6 +13,7 @@ from storeloom.functions.columns import MONEY_TYPE, has_code, hours_between, mon
 from storeloom.plans import silver as S
 from storeloom.plans.attribution import attribute_campaign
 from storeloom.plans.gold import Star, build_fact_web_page_event
+from storeloom.plans.sqlparts import EC_LINES_CTE as _EC, STORE_LINES_CTE as _ST, phase as _phase
 
 # The 24 anomaly rules: rule id, reason code, in report order.
 ANOMALY_RULES = (
@@ -394,3 +395,67 @@ def approx_delivery_hours_quantiles(spark: SparkSession, root: str, accuracy: in
         F.col("_q")[1].alias("p90"),
         F.col("_q")[2].alias("p99"),
     )
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the raw tables
+# --------------------------------------------------------------------------
+
+
+REVENUE_WATERFALL_SQL = f"""
+WITH {_EC}, {_ST},
+a AS (SELECT coalesce(sum(gross), 0) AS g, coalesce(sum(gross) FILTER (WHERE status = 'CANCELLED'), 0) AS c,
+             coalesce(sum(ncr), 0) AS n FROM ec),
+b AS (SELECT coalesce(sum(gross), 0) AS g, coalesce(sum(disc), 0) AS d, coalesce(sum(net), 0) AS n FROM store)
+SELECT 1 AS step_order, 'GROSS_SALE_VALUE' AS step, CAST(a.g + b.g AS DECIMAL(18,2)) AS amount FROM a, b
+UNION ALL SELECT 2, 'CANCELLED_EC_REVENUE', CAST(-a.c AS DECIMAL(18,2)) FROM a
+UNION ALL SELECT 3, 'STORE_DISCOUNTS', CAST(-b.d AS DECIMAL(18,2)) FROM b
+UNION ALL SELECT 4, 'NET_CONFIRMED_REVENUE', CAST(a.n + b.n AS DECIMAL(18,2)) FROM a, b
+"""
+
+CAMPAIGN_LIFT_SQL = f"""
+WITH {_EC}, {_ST},
+v AS (SELECT date_iso, ncr AS v FROM ec UNION ALL SELECT date_iso, net FROM store),
+p AS (SELECT {_phase('date_iso')} AS ph, v FROM v),
+a AS (SELECT coalesce(sum(v) FILTER (WHERE ph = 'CAMPAIGN'), 0) AS c,
+             coalesce(sum(v) FILTER (WHERE ph = 'BASELINE'), 0) AS b FROM p)
+SELECT CAST(round(CAST(c AS DECIMAL(38,10)) / 21, 2) AS DECIMAL(18,2)) AS campaign_per_day,
+       CAST(round(CAST(b AS DECIMAL(38,10)) / 213, 2) AS DECIMAL(18,2)) AS baseline_per_day,
+       CASE WHEN b <> 0 THEN (CAST(c AS DOUBLE) / 21) / (CAST(b AS DOUBLE) / 213) - 1 END AS lift
+FROM a
+"""
+
+JOURNEY_FUNNEL_SQL = """
+WITH h AS (
+    SELECT session_id,
+           max(CASE WHEN t IN ('PAGE_VIEW', 'SEARCH', 'CLASSIFIED_VIEW') THEN 1 WHEN t = 'PRODUCT_VIEW' THEN 2
+                    WHEN t IN ('ADD_TO_CART', 'CART_ADD', 'ADD_CART') THEN 3
+                    WHEN t IN ('CHECKOUT_START', 'CHECKOUT_INIT', 'CHECKOUT_INITIATED') THEN 4
+                    WHEN t IN ('CHECKOUT_COMPLETE', 'PURCHASE', 'ORDER_CONFIRMED', 'ORDER_PLACED') THEN 5 END) AS m
+    FROM (SELECT session_id, upper(trim(event_type_code)) AS t FROM page_events) GROUP BY session_id
+),
+st AS (SELECT * FROM (VALUES (1, 'BROWSE'), (2, 'PRODUCT'), (3, 'CART'), (4, 'CHECKOUT'), (5, 'PURCHASE')) v(o, s)),
+c AS (SELECT o, s, (SELECT count(*) FROM h WHERE m >= o) AS n FROM st)
+SELECT CAST(o AS INTEGER) AS stage_order, s AS stage, n AS sessions, lag(n) OVER (ORDER BY o) AS previous_sessions
+FROM c
+"""
+
+TOP_MOVING_SKUS_SQL = """
+WITH m AS (
+    SELECT DISTINCT upper(trim(node_type)) AS node_type, movement_id, sku, movement_type, quantity FROM stock_movements
+),
+d AS (
+    SELECT sku, CASE WHEN upper(trim(movement_type)) IN ('SALE_PICK', 'PICK', 'DAMAGE', 'DMG', 'TRANSFER_OUT', 'XFER_OUT')
+                     THEN -quantity
+                     WHEN upper(trim(movement_type)) IN ('RECEIPT', 'INBOUND', 'RETURN', 'RTN', 'TRANSFER_IN', 'XFER_IN',
+                                                         'ADJUST', 'ADJ') THEN quantity END AS q
+    FROM m
+),
+s AS (
+    SELECT sku, count(*) AS movements, coalesce(sum(-q) FILTER (WHERE q < 0), 0) AS units_out,
+           coalesce(sum(q) FILTER (WHERE q > 0), 0) AS units_in
+    FROM d GROUP BY sku
+)
+SELECT CAST(row_number() OVER (ORDER BY movements DESC, sku) AS INTEGER) AS rank, sku, movements, units_out, units_in
+FROM s ORDER BY movements DESC, sku LIMIT 20
+"""

@@ -3,7 +3,7 @@
 import pytest
 
 from compare import assert_same
-from storeloom.plans import attribution, gold, identity, kpis, marketplace, marts, silver
+from storeloom.plans import attribution, checks, gold, identity, kpis, marketplace, marts, reports, silver
 
 CASES = {
     "kpi_gsv": (marts.kpi_gsv, kpis.GROSS_SALE_VALUE_SQL),
@@ -67,6 +67,14 @@ CASES = {
     "listing_rings": (marketplace.listing_rings, marketplace.LISTING_RINGS_SQL),
     "match_products": (marketplace.match_products, marketplace.TOKEN_MATCH_SQL),
     "catalogue_match": (marketplace.catalogue_match, marketplace.EDIT_MATCH_SQL),
+    "revenue_waterfall": (reports.revenue_waterfall, reports.REVENUE_WATERFALL_SQL),
+    "campaign_lift": (reports.campaign_lift, reports.CAMPAIGN_LIFT_SQL),
+    "journey_funnel": (reports.journey_funnel, reports.JOURNEY_FUNNEL_SQL),
+    "top_moving_skus": (reports.top_moving_skus, reports.TOP_MOVING_SKUS_SQL),
+    "check_temporal": (checks.check_temporal, checks.UNCORRECTED_DRIFT_SQL),
+    "check_additive": (checks.check_additive, checks.ADDITIVE_BREAKS_SQL),
+    "semi_additive_rollup": (checks.semi_additive_rollup, checks.SEMI_ADDITIVE_ROLLUP_SQL),
+    "check_inventory_balance": (checks.check_inventory_balance, checks.INVENTORY_BALANCE_SQL),
 }
 
 
