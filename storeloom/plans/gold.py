@@ -745,6 +745,73 @@ class Star:
         return build_fact_seller_performance_snapshot(self.src.listings, self.silver_listing_events())
 
 
+
+class SilverStar(Star):
+    """A star whose silver tables are written once to the silver layer and read back.
+
+    Jobs that build many facts (the full star, the marts) would otherwise
+    recompute the same silver transforms once per fact; here each transform
+    runs once, its output lands in the shared warehouse, and every fact
+    starts from those files.  The silver tables are built on first use.
+    """
+
+    SILVER = (
+        "silver_web_orders",
+        "silver_till",
+        "silver_payments",
+        "silver_deliveries",
+        "silver_store_snapshots",
+        "silver_warehouse_snapshots",
+        "silver_movements",
+        "silver_returns",
+        "silver_listings",
+        "silver_listing_events",
+    )
+
+    def __init__(self, spark: SparkSession, root: str, warehouse: str):
+        super().__init__(spark, root)
+        self.warehouse = warehouse
+        self._written: dict[str, DataFrame] = {}
+
+    def _silver(self, name: str) -> DataFrame:
+        from storeloom.sources.sinks import write_overwrite
+
+        if name not in self._written:
+            built = getattr(Star, name)(self)
+            self._written[name] = write_overwrite(built, self.warehouse, "silver", f"wide_{name}")
+        return self._written[name]
+
+    def silver_web_orders(self) -> DataFrame:
+        return self._silver("silver_web_orders")
+
+    def silver_till(self) -> DataFrame:
+        return self._silver("silver_till")
+
+    def silver_payments(self) -> DataFrame:
+        return self._silver("silver_payments")
+
+    def silver_deliveries(self) -> DataFrame:
+        return self._silver("silver_deliveries")
+
+    def silver_store_snapshots(self) -> DataFrame:
+        return self._silver("silver_store_snapshots")
+
+    def silver_warehouse_snapshots(self) -> DataFrame:
+        return self._silver("silver_warehouse_snapshots")
+
+    def silver_movements(self) -> DataFrame:
+        return self._silver("silver_movements")
+
+    def silver_returns(self) -> DataFrame:
+        return self._silver("silver_returns")
+
+    def silver_listings(self) -> DataFrame:
+        return self._silver("silver_listings")
+
+    def silver_listing_events(self) -> DataFrame:
+        return self._silver("silver_listing_events")
+
+
 # Gold tables checked for completeness, in the order they are built.
 GOLD_TABLES = (
     "dim_date",
@@ -1115,3 +1182,16 @@ SELECT seller_id, week_start, sum(created) AS listings_created, sum(c) AS contac
 FROM v GROUP BY seller_id, week_start
 HAVING sum(created) > 0 OR sum(c) > 0 OR sum(s) > 0 OR sum(r) > 0 OR sum(g) > 0
 """
+
+
+def dim_date(spark: SparkSession, root: str) -> DataFrame:
+    return Star(spark, root).dim_date()
+
+
+def fact_warehouse_inventory_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    return Star(spark, root).fact_warehouse_inventory_snapshot()
+
+
+def fact_classified_listing_event(spark: SparkSession, root: str) -> DataFrame:
+    return Star(spark, root).fact_classified_listing_event()
+

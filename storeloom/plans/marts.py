@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeloom.plans import kpis as K
-from storeloom.plans.gold import Star
+from storeloom.plans.gold import SilverStar, Star
 from storeloom.session import warehouse_root
 from storeloom.sources.sinks import layer_path, write_overwrite
 
@@ -136,8 +136,8 @@ def publish_marts(spark: SparkSession, root: str, database: str = MARTS_DATABASE
     its materialised table, so dashboards never recompute the star.
     Returns (view_name, location, row_count).
     """
-    star = Star(spark, root)
     wh = warehouse_root(spark, root)
+    star = SilverStar(spark, root, wh)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{layer_path(wh, 'marts', '_db')}'")
     published = []
     for name, kpi in K.KPIS.items():

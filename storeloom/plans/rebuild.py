@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeloom.plans.checks import FACT_GRAINS
-from storeloom.plans.gold import GOLD_TABLES, Star, gold_table
+from storeloom.plans.gold import GOLD_TABLES, SilverStar, Star, gold_table
 from storeloom.session import warehouse_root
 from storeloom.sources.sinks import layer_exists, read_layer, write_overwrite
 
@@ -52,9 +52,12 @@ def assert_grain(name: str, df: DataFrame, grain: list[str]) -> None:
 
 
 def build_star(spark: SparkSession, root: str, tables=STAR_TABLES) -> DataFrame:
-    """Write every dimension and fact to the gold layer; return (table_name, row_count)."""
-    star = Star(spark, root)
+    """Write every dimension and fact to the gold layer; return (table_name, row_count).
+
+    The silver tables are written first and every fact is built from them.
+    """
     wh = warehouse_root(spark, root)
+    star = SilverStar(spark, root, wh)
     parts = []
     for name in tables:
         written = write_overwrite(gold_table(star, name), wh, "gold", name)
@@ -77,8 +80,8 @@ def rebuild_affected(
     asserted before it is written.  Repairs keep the grain, so the delta
     must be 0.
     """
-    star = Star(spark, root)
     wh = warehouse_root(spark, root)
+    star = SilverStar(spark, root, wh)
     affected = [
         f for f, feeders in FACT_FEEDERS.items() if corrected is None or set(feeders) & set(corrected)
     ]
