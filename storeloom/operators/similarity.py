@@ -2,9 +2,8 @@
 
 ``best_token_match`` scores word overlap (Jaccard of token sets) with a
 token equi-join, so only pairs sharing a token are ever formed.
-``best_edit_match`` scores every record against a bounded reference list
-with Spark's built-in Levenshtein distance; the list is broadcast after its
-size is checked, so the work is one map-side pass over the records.
+``best_edit_match`` finds the exact best Levenshtein similarity with a
+word-sharing seed and a length band, so it also never forms all pairs.
 """
 
 from __future__ import annotations
@@ -12,15 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storeloom.operators.joins import require_broadcastable
-
-
 def token_set(text: Column) -> Column:
     """Lower-cased tokens split on every run of non-letters/digits, empties dropped, as a set."""
     parts = F.split(F.lower(text), r"[^\p{L}\p{N}]+")
     return F.array_distinct(F.filter(parts, lambda t: t != ""))
 
-
 def best_token_match(
     records: DataFrame,
     reference: DataFrame,
@@ -59,11 +54,9 @@ def best_token_match(
         F.col("_b._score").alias("score"),
     )
 
-
 def normalise_text(c: Column) -> Column:
     return F.regexp_replace(F.trim(F.lower(c)), r"\s+", " ")
 
-
 def best_edit_match(
     records: DataFrame,
     reference: DataFrame,
@@ -71,32 +64,70 @@ def best_edit_match(
     record_text: str,
     ref_id: str,
     ref_text: str,
-    max_reference_rows: int = 100_000,
 ) -> DataFrame:
-    """(record_id, ref_id, similarity) with similarity = 1 - levenshtein / longer length.
+    """(record_id, ref_id, similarity) with similarity = 1 - levenshtein / longer length; exact best.
+
+    Texts are trimmed, lower-cased and inner white space collapsed.  The
+    search never forms all pairs:
+
+    1. pairs sharing a word give each record a first best similarity ``s0``;
+    2. since ``similarity <= shorter length / longer length``, only entries
+       whose length lies in ``[ceil(la * s0), floor(la / s0)]`` can reach
+       ``s0``; each record is expanded to those lengths and equi-joined with
+       the reference on length, then the best pair wins.
 
-    Texts are trimmed, lower-cased and inner white space collapsed.  Every
-    record is compared with every reference entry, so the reference list
-    must be bounded; it is size-checked and broadcast, and the best entry
-    per record (ties to the smallest ``ref_id``) is a partial aggregation.
+    Ties go to the smallest ``ref_id``; both steps are partial aggregations.
+    A record sharing no word with any entry keeps the whole length range,
+    so the result is exact in every case.
     """
     rec = records.where(F.col(record_text).isNotNull()).select(
         F.col(record_id).alias("_rid"), normalise_text(F.col(record_text)).alias("_a")
-    )
+    ).withColumn("_la", F.length("_a"))
     ref = reference.where(F.col(ref_text).isNotNull()).select(
         F.col(ref_id).alias("_fid"), normalise_text(F.col(ref_text)).alias("_b")
+    ).withColumn("_lb", F.length("_b"))
+
+    def similarity(a, b):
+        longest = F.greatest(F.length(a), F.length(b))
+        return F.when(longest == 0, F.lit(1.0)).otherwise(
+            F.lit(1.0) - F.levenshtein(a, b) / longest.cast("double")
+        )
+
+    def best(pairs: DataFrame) -> DataFrame:
+        return pairs.groupBy("_rid").agg(
+            F.min_by(F.struct("_fid", "_sim"), F.struct(-F.col("_sim"), F.col("_fid"))).alias("_best")
+        )
+
+    rec_tok = rec.select("_rid", F.explode(token_set(F.col("_a"))).alias("_tok"))
+    ref_tok = ref.select("_fid", F.explode(token_set(F.col("_b"))).alias("_tok"))
+    seeds = (
+        rec_tok.join(ref_tok, "_tok").select("_rid", "_fid").distinct()
+        .join(rec, "_rid").join(ref, "_fid")
+        .select("_rid", "_fid", similarity(F.col("_a"), F.col("_b")).alias("_sim"))
     )
-    ref = require_broadcastable(ref, "reference list", max_reference_rows)
-    longest = F.greatest(F.length("_a"), F.length("_b"))
-    sim = F.when(longest == 0, F.lit(1.0)).otherwise(
-        F.lit(1.0) - F.levenshtein("_a", "_b") / longest.cast("double")
-    )
-    pairs = rec.join(ref, how="inner", on=F.lit(True)).select("_rid", "_fid", sim.alias("_sim"))
-    best = pairs.groupBy("_rid").agg(
-        F.min_by(F.struct("_fid", "_sim"), F.struct(-F.col("_sim"), F.col("_fid"))).alias("_b")
+    s0 = best(seeds).select("_rid", F.col("_best._sim").alias("_s0"))
+    max_len = ref.agg(F.max("_lb").alias("_max"))
+    bands = (
+        rec.join(s0, "_rid", "left")
+        .crossJoin(F.broadcast(max_len))
+        .withColumn("_s0", F.coalesce("_s0", F.lit(0.0)))
+        .select(
+            "_rid",
+            "_a",
+            F.explode(
+                F.sequence(
+                    F.when(F.col("_s0") > 0, F.ceil(F.col("_la") * F.col("_s0") - F.lit(1e-9))).otherwise(F.lit(0)).cast("int"),
+                    F.when(F.col("_s0") > 0, F.least(F.floor(F.col("_la") / F.col("_s0") + F.lit(1e-9)), F.col("_max")))
+                    .otherwise(F.col("_max"))
+                    .cast("int"),
+                )
+            ).alias("_lb"),
+        )
     )
-    return best.select(
+    pairs = bands.join(ref, "_lb").select("_rid", "_fid", similarity(F.col("_a"), F.col("_b")).alias("_sim"))
+    out = best(pairs)
+    return out.select(
         F.col("_rid").alias(record_id),
-        F.col("_b._fid").alias(ref_id),
-        F.col("_b._sim").alias("similarity"),
+        F.col("_best._fid").alias(ref_id),
+        F.col("_best._sim").alias("similarity"),
     )

@@ -241,7 +241,7 @@ def build_fact_store_sale_line(till: DataFrame, catalogue: DataFrame) -> DataFra
         F.coalesce(F.col("_line.discount_amount"), F.lit(0).cast(MONEY_TYPE)).alias("_disc_incl"),
         norm_code("loyalty_card_number").alias("loyalty_card"),
     )
-    costs = F.broadcast(product_costs(catalogue))
+    costs = product_costs(catalogue)
     gross = money(F.col("_gross_incl") / rate)
     disc = money(F.col("_disc_incl") / rate)
     return (
