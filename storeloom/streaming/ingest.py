@@ -236,7 +236,7 @@ def activity_batch(listing_events: DataFrame, late_hours: int = LATE_EVENT_LIMIT
 # --------------------------------------------------------------------------
 
 
-def _replay(spark: SparkSession, root: str, table: str, arrival_col: str, starter, slices: int = 8) -> str:
+def _replay(spark: SparkSession, root: str, table: str, arrival_col: str, starter, slices: int = 4) -> str:
     use_utc(spark)
     base = scratch_dir(spark, f"streams/{table}-{uuid.uuid4().hex[:12]}")
     landing, checkpoint, target = f"{base}/landing", f"{base}/checkpoint", f"{base}/silver"

@@ -181,3 +181,49 @@ def test_estimated_gmv_band_example(spark):
     listings = spark.createDataFrame([(1, Decimal("100.00"))], "listing_id long, asking_price decimal(18,2)")
     total = S.value_listing_events(df, listings).agg(F.sum("estimated_gmv")).collect()[0][0]
     assert total == Decimal("113.00")
+
+
+def test_after_sales_rules(spark):
+    from storeloom.plans import aftersales as A
+
+    reviews = spark.createDataFrame(
+        [
+            (1, "ec1", "sku-1", 5, ts(2024, 3, 9, 23, 0, 0), True),  # the day before delivery
+            (2, "EC1", "SKU-1", 3, ts(2024, 3, 10, 1, 0, 0), True),  # same day
+            (3, "EC2", "SKU-1", 4, ts(2024, 3, 1, 0, 0, 0), True),  # no delivery known
+        ],
+        "review_id long, order_number string, sku string, stars int, submitted_at timestamp, is_verified_purchase boolean",
+    )
+    deliveries = spark.createDataFrame([("EC1", ts(2024, 3, 10, 12, 0, 0))], "order_number string, delivered_ts timestamp")
+    checked = {r.review_id: r for r in A.unverify_early_reviews(reviews, deliveries).collect()}
+    assert not checked[1].is_verified_purchase and checked[1].anomaly_reason_code == "REVIEW_BEFORE_DELIVERY"
+    assert checked[2].is_verified_purchase and checked[3].is_verified_purchase
+    score = A.verified_review_scores(A.unverify_early_reviews(reviews, deliveries)).collect()
+    assert [(r.sku, r.star_sum, r.reviews) for r in score] == [("SKU-1", 7, 2)]
+
+    cases = spark.createDataFrame(
+        [
+            (10, 1, "web", "late", "INC-1", ts(2024, 1, 2), False),
+            (11, 1, "phone", "late", "inc-1 ", ts(2024, 1, 1), True),
+            (12, 1, "chat", "late", None, ts(2024, 1, 3), False),
+        ],
+        "case_id long, customer_id long, channel string, category string, incident_ref string, opened_at timestamp, is_duplicate_flag boolean",
+    )
+    canon = {r.case_id: r for r in A.canonical_cases(cases).collect()}
+    assert canon[10].canonical_case_id == 11 and canon[10].is_duplicate
+    assert canon[11].anomaly_reason_code == "DUPLICATE_COMPLAINT_CASE"
+    assert canon[12].canonical_case_id == 12 and not canon[12].is_duplicate
+    vol = A.complaint_counts(A.canonical_cases(cases)).collect()[0]
+    assert (vol.cases, vol.incidents) == (3, 2)
+
+    catalogue = spark.createDataFrame(
+        [("SKU-1", "Acme Steel Kettle 1.7L", "Acme", "Kitchen")], "sku string, product_name string, brand string, category string"
+    )
+    listings = spark.createDataFrame(
+        [(1, 9, "sku-1", "acme steel kettle, barely used"), (2, 9, "SKU-1", "mountain bike")],
+        "listing_id long, seller_id long, sku string, description string",
+    )
+    out = {r.listing_id: r for r in A.flag_sku_conflicts(listings, catalogue).collect()}
+    assert out[1].anomaly_reason_code is None
+    assert out[2].anomaly_reason_code == "SKU_MAPPED_TO_DIFFERENT_PRODUCTS"
+    assert out[2].canonical_product_name == "Acme Steel Kettle 1.7L"
