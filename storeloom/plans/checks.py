@@ -291,3 +291,26 @@ SELECT w.node_id AS store_id, w.sku AS product_code, opening_qty, closing_qty, c
 FROM w LEFT JOIN mv USING (node_id, sku)
 WHERE closing_qty - opening_qty IS DISTINCT FROM coalesce(net, 0)
 """
+
+PERIOD_COVERAGE_SQL = """
+SELECT 'fact_ecommerce_order_line' AS fact,
+       count(*) FILTER (WHERE CAST(o.placed_ts AT TIME ZONE 'UTC' AS DATE) BETWEEN DATE '2024-08-08' AND DATE '2024-08-28')
+           AS rows_in_window
+FROM (SELECT placed_ts, unnest(lines) AS l FROM web_orders) o
+UNION ALL
+SELECT 'fact_store_sale_line',
+       count(*) FILTER (WHERE CAST(t.txn_ts AT TIME ZONE 'UTC' AS DATE) BETWEEN DATE '2024-08-08' AND DATE '2024-08-28')
+FROM (SELECT txn_ts, unnest(lines) AS l FROM till_transactions) t
+UNION ALL
+SELECT 'fact_inventory_transaction',
+       count(*) FILTER (WHERE CAST(movement_ts AT TIME ZONE 'UTC' AS DATE) BETWEEN DATE '2024-08-08' AND DATE '2024-08-28')
+FROM (SELECT DISTINCT upper(trim(node_type)), movement_id, movement_ts FROM stock_movements)
+UNION ALL
+SELECT 'fact_web_page_event',
+       count(*) FILTER (WHERE CAST(event_ts AT TIME ZONE 'UTC' AS DATE) BETWEEN DATE '2024-08-08' AND DATE '2024-08-28')
+FROM (SELECT DISTINCT event_id, event_ts FROM page_events)
+"""
+
+PERIOD_COVERAGE_CHECK_SQL = f"""
+SELECT fact, rows_in_window, rows_in_window >= 1 AS passed FROM ({PERIOD_COVERAGE_SQL})
+"""

@@ -26,6 +26,7 @@ from storeloom.plans import silver as S
 from storeloom.session import use_utc
 from storeloom.sources.tables import Sources
 from storeloom.plans.sqlparts import ORDER_STATUS as ORDER_STATUS_SQL, money_div_12_10 as money_div_12_10_sql
+from storeloom.plans.silver import SILVER_STORE_SNAPSHOTS_SQL
 
 # Clickstream event type families.
 CART_TYPES = ("ADD_TO_CART", "CART_ADD", "ADD_CART")
@@ -1195,3 +1196,45 @@ def fact_warehouse_inventory_snapshot(spark: SparkSession, root: str) -> DataFra
 def fact_classified_listing_event(spark: SparkSession, root: str) -> DataFrame:
     return Star(spark, root).fact_classified_listing_event()
 
+
+STATIC_LOOKUPS_SQL = """
+WITH codes AS (
+    SELECT 'CHANNEL' AS lookup_type, c AS code FROM (VALUES ('EC'), ('STORE'), ('CLASSIFIED')) v(c)
+    UNION SELECT 'PAYMENT_METHOD', upper(trim(payment_method)) FROM till_transactions
+    UNION SELECT 'PAYMENT_METHOD', upper(trim(instrument_type)) FROM payment_captures
+    UNION SELECT 'DELIVERY_METHOD', upper(trim(delivery_method)) FROM web_orders
+    UNION SELECT 'RETURN_REASON', upper(trim(reason_code)) FROM return_cases
+    UNION SELECT 'MOVEMENT_CLASS', CASE upper(trim(movement_type))
+        WHEN 'SALE_PICK' THEN 'PICK' WHEN 'PICK' THEN 'PICK' WHEN 'RECEIPT' THEN 'RECEIPT' WHEN 'INBOUND' THEN 'RECEIPT'
+        WHEN 'RETURN' THEN 'RETURN' WHEN 'RTN' THEN 'RETURN' WHEN 'DAMAGE' THEN 'DAMAGE' WHEN 'DMG' THEN 'DAMAGE'
+        WHEN 'ADJUST' THEN 'ADJUSTMENT' WHEN 'ADJ' THEN 'ADJUSTMENT' WHEN 'TRANSFER_IN' THEN 'TRANSFER_IN'
+        WHEN 'XFER_IN' THEN 'TRANSFER_IN' WHEN 'TRANSFER_OUT' THEN 'TRANSFER_OUT' WHEN 'XFER_OUT' THEN 'TRANSFER_OUT'
+        ELSE 'UNMAPPED' END FROM stock_movements
+)
+SELECT lookup_type, code, sha256(lookup_type || ':' || code) AS lookup_key
+FROM codes WHERE code IS NOT NULL AND code <> ''
+"""
+
+STORE_SNAPSHOT_FACT_SQL = f"""
+WITH s AS ({SILVER_STORE_SNAPSHOTS_SQL})
+SELECT node_id AS store_id, sku AS product_code, snapshot_date, sha256(strftime(snapshot_date, '%Y-%m-%d')) AS date_key,
+       physical_qty, sellable_qty, is_reconstructed, anomaly_reason_code IS NOT NULL AS anomaly_flag,
+       metric_certainty_level
+FROM s
+"""
+
+ORDER_HEADER_SQL = f"""
+SELECT 'EC' AS channel, upper(trim(order_number)) AS order_ref, CAST(placed_ts AT TIME ZONE 'UTC' AS DATE) AS date_iso,
+       subtotal_excl_tax, tax_amount,
+       CAST(CASE WHEN {ORDER_STATUS_SQL} = 'CANCELLED' THEN 0 ELSE subtotal_excl_tax END AS DECIMAL(18,2))
+           AS confirmed_amount_excl_tax,
+       'CONFIRMED' AS metric_certainty_level
+FROM web_orders
+UNION ALL
+SELECT 'STORE', 'POS-' || CAST(txn_id AS VARCHAR), CAST(txn_ts AT TIME ZONE 'UTC' AS DATE), excl,
+       CAST(total_incl_tax - excl AS DECIMAL(18,2)),
+       CAST(CASE WHEN upper(trim(status_code)) IN ('CANCELLED', 'VOIDED') THEN 0 ELSE excl END AS DECIMAL(18,2)),
+       'CONFIRMED'
+FROM (SELECT *, CASE WHEN tax_amount IS NULL THEN {money_div_12_10_sql('total_incl_tax')}
+                     ELSE CAST(total_incl_tax - tax_amount AS DECIMAL(18,2)) END AS excl FROM till_transactions)
+"""

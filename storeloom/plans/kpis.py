@@ -17,6 +17,8 @@ from storeloom.functions.columns import MONEY_TYPE, SCORE_TYPE, has_code, money,
 from storeloom.plans.gold import Star
 from storeloom.plans import silver as S
 from storeloom.plans.sqlparts import EC_LINES_CTE, STORE_LINES_CTE, phase as _phase_sql
+from storeloom.plans.gold import ORDER_FULFILMENT_SQL
+from storeloom.plans.silver import SILVER_LISTINGS_SQL, SILVER_STORE_SNAPSHOTS_SQL
 
 # Classified contact events as the contact-rate KPIs define them.
 LISTING_CONTACT_CODES = ("CHAT", "PHN_REVEAL", "OFFER_ACC", "OFFER_MADE")
@@ -759,3 +761,42 @@ SELECT count(*) FILTER (WHERE captured_ts IS NULL) AS failed_numerator, count(*)
        'CONFIRMED' AS metric_certainty_level
 FROM f
 """
+
+ON_TIME_DELIVERY_SQL = f"""
+WITH f AS ({ORDER_FULFILMENT_SQL})
+SELECT count(*) FILTER (WHERE total_lifecycle_hours <= 120) AS on_time_numerator,
+       count(delivered_ts) AS delivered_denominator, 'CONFIRMED' AS metric_certainty_level
+FROM f
+"""
+
+INVENTORY_ACCURACY_SQL = f"""
+WITH s AS ({SILVER_STORE_SNAPSHOTS_SQL})
+SELECT count(*) FILTER (WHERE anomaly_reason_code IS NULL) AS accurate_numerator, count(*) AS snapshot_denominator,
+       'CONFIRMED' AS metric_certainty_level
+FROM s
+"""
+
+RELISTING_RATE_SQL = f"""
+WITH s AS ({SILVER_LISTINGS_SQL})
+SELECT count(*) FILTER (WHERE relist_count > 0 OR list_contains(string_split(anomaly_reason_code, ','), 'LISTING_SOLD_THEN_RELISTED'))
+           AS relisted_numerator,
+       count(*) AS listing_denominator, 'CONFIRMED' AS metric_certainty_level
+FROM s
+"""
+
+DUPLICATE_LISTING_INFLATION_SQL = f"""
+WITH s AS ({SILVER_LISTINGS_SQL})
+SELECT count(*) AS total_listings,
+       count(*) - count(*) FILTER (WHERE list_has_any(string_split(anomaly_reason_code, ','),
+                                   ['LISTING_SOLD_THEN_RELISTED', 'COORDINATED_FAKE_LISTING_RING'])) AS deduplicated_listings,
+       'CONFIRMED' AS metric_certainty_level
+FROM s
+"""
+
+VALIDATED_REPORT_RATE_SQL = f"""
+WITH s AS ({SILVER_LISTINGS_SQL})
+SELECT count(*) FILTER (WHERE list_contains(string_split(anomaly_reason_code, ','), 'COORDINATED_FAKE_LISTING_RING'))
+           AS corroborated_numerator,
+       count(*) FILTER (WHERE anomaly_flag) AS flagged_denominator, 'INFERRED' AS metric_certainty_level
+FROM s
+"""

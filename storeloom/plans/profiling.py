@@ -269,3 +269,42 @@ def discover_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
 def orphan_rows(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     return orphan_counts(spark, root)
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the raw tables
+# --------------------------------------------------------------------------
+
+ORPHAN_COUNTS_SQL = """
+WITH rel(relationship, child, parent) AS (
+    SELECT 'payment_captures.order_ref -> web_orders.order_number', upper(trim(p.order_ref)),
+           (SELECT count(*) FROM web_orders w WHERE upper(trim(w.order_number)) = upper(trim(p.order_ref)))
+    FROM payment_captures p WHERE p.order_ref IS NOT NULL
+    UNION ALL
+    SELECT 'courier_scans.order_ref -> web_orders.order_number', upper(trim(c.order_ref)),
+           (SELECT count(*) FROM web_orders w WHERE upper(trim(w.order_number)) = upper(trim(c.order_ref)))
+    FROM courier_scans c WHERE c.order_ref IS NOT NULL
+    UNION ALL
+    SELECT 'listing_events.listing_id -> listings.listing_id', CAST(e.listing_id AS VARCHAR),
+           (SELECT count(*) FROM listings l WHERE l.listing_id = e.listing_id)
+    FROM listing_events e WHERE e.listing_id IS NOT NULL
+    UNION ALL
+    SELECT 'listings.seller_id -> shoppers.account_id', CAST(l.seller_id AS VARCHAR),
+           (SELECT count(*) FROM shoppers s WHERE s.account_id = l.seller_id)
+    FROM listings l WHERE l.seller_id IS NOT NULL
+    UNION ALL
+    SELECT 'web_orders.customer_id -> shoppers.customer_id', CAST(w.customer_id AS VARCHAR),
+           (SELECT count(*) FROM shoppers s WHERE s.customer_id = w.customer_id)
+    FROM web_orders w WHERE w.customer_id IS NOT NULL
+    UNION ALL
+    SELECT 'stock_movements.sku -> catalogue.sku', upper(trim(m.sku)),
+           (SELECT count(*) FROM catalogue c WHERE upper(trim(c.sku)) = upper(trim(m.sku)))
+    FROM stock_movements m WHERE m.sku IS NOT NULL
+    UNION ALL
+    SELECT 'page_events.sku -> catalogue.sku', upper(trim(p.sku)),
+           (SELECT count(*) FROM catalogue c WHERE upper(trim(c.sku)) = upper(trim(p.sku)))
+    FROM page_events p WHERE p.sku IS NOT NULL
+)
+SELECT relationship, count(*) AS child_rows, count(*) FILTER (WHERE parent = 0) AS orphan_rows
+FROM rel GROUP BY relationship
+"""

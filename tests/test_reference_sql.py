@@ -3,7 +3,7 @@
 import pytest
 
 from compare import assert_same
-from storeloom.plans import attribution, checks, gold, identity, kpis, marketplace, marts, reports, silver
+from storeloom.plans import attribution, checks, gold, identity, kpis, marketplace, marts, profiling, reports, silver
 
 CASES = {
     "kpi_gsv": (marts.kpi_gsv, kpis.GROSS_SALE_VALUE_SQL),
@@ -75,6 +75,19 @@ CASES = {
     "check_additive": (checks.check_additive, checks.ADDITIVE_BREAKS_SQL),
     "semi_additive_rollup": (checks.semi_additive_rollup, checks.SEMI_ADDITIVE_ROLLUP_SQL),
     "check_inventory_balance": (checks.check_inventory_balance, checks.INVENTORY_BALANCE_SQL),
+    "orphan_rows": (profiling.orphan_rows, profiling.ORPHAN_COUNTS_SQL),
+    "dim_static_lookups": (gold.dim_static_lookups, gold.STATIC_LOOKUPS_SQL),
+    "fact_store_inventory_snapshot": (gold.fact_store_inventory_snapshot, gold.STORE_SNAPSHOT_FACT_SQL),
+    "fact_order_header": (gold.fact_order_header, gold.ORDER_HEADER_SQL),
+    "kpi_on_time_delivery_rate": (marts.kpi_on_time_delivery_rate, kpis.ON_TIME_DELIVERY_SQL),
+    "kpi_inventory_accuracy_rate": (marts.kpi_inventory_accuracy_rate, kpis.INVENTORY_ACCURACY_SQL),
+    "kpi_relisting_rate": (marts.kpi_relisting_rate, kpis.RELISTING_RATE_SQL),
+    "kpi_duplicate_listing_inflation_factor": (
+        marts.kpi_duplicate_listing_inflation_factor,
+        kpis.DUPLICATE_LISTING_INFLATION_SQL,
+    ),
+    "kpi_validated_report_rate": (marts.kpi_validated_report_rate, kpis.VALIDATED_REPORT_RATE_SQL),
+    "check_period_coverage": (checks.check_period_coverage, checks.PERIOD_COVERAGE_CHECK_SQL),
 }
 
 
