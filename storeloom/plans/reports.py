@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from storeloom.functions.calendar import phase, phase_of
 from storeloom.functions.columns import MONEY_TYPE, has_code, hours_between, money, norm_code
 from storeloom.plans import silver as S
-from storeloom.plans.attribution import attribute_campaign
+from storeloom.plans.attribution import CAMPAIGN_ATTRIBUTION_SQL, attribute_campaign
 from storeloom.plans.gold import Star, build_fact_web_page_event
 from storeloom.plans.sqlparts import EC_LINES_CTE as _EC, STORE_LINES_CTE as _ST, phase as _phase
 
@@ -459,3 +459,39 @@ s AS (
 SELECT CAST(row_number() OVER (ORDER BY movements DESC, sku) AS INTEGER) AS rank, sku, movements, units_out, units_in
 FROM s ORDER BY movements DESC, sku LIMIT 20
 """
+
+_RULES_VALUES = ", ".join(f"({i}, '{rid}', '{code}')" for i, (rid, code) in enumerate(ANOMALY_RULES))
+
+ANOMALY_DISCOVERY_SQL = f"""
+WITH wo AS ({S.SILVER_WEB_ORDERS_SQL}),
+ti AS ({S.SILVER_TILL_TRANSACTIONS_SQL}),
+pa AS ({S.SILVER_PAYMENTS_SQL}),
+de AS ({S.SILVER_DELIVERIES_SQL}),
+ss AS ({S.SILVER_STORE_SNAPSHOTS_SQL}),
+ws AS ({S.SILVER_WAREHOUSE_SNAPSHOTS_SQL}),
+mv AS ({S.SILVER_INVENTORY_MOVEMENTS_SQL}),
+re AS ({S.SILVER_RETURNS_SQL}),
+li AS ({S.SILVER_LISTINGS_SQL}),
+le AS ({S.SILVER_LISTING_EVENTS_SQL}),
+ca AS ({CAMPAIGN_ATTRIBUTION_SQL}),
+coded AS (
+    SELECT anomaly_reason_code AS c FROM wo UNION ALL SELECT anomaly_reason_code FROM ti
+    UNION ALL SELECT CASE WHEN anomaly_flag THEN 'PAYMENT_CAPTURED_AFTER_CANCELLATION' END FROM pa
+    UNION ALL SELECT CASE WHEN resolution_method IS NOT NULL THEN 'DELIVERED_BEFORE_SHIPPED' END FROM de
+    UNION ALL SELECT CASE WHEN collection_unconfirmed THEN 'BOPIS_PICKUP_CONFIRMATION_MISSING' END FROM de
+    UNION ALL SELECT anomaly_reason_code FROM ss UNION ALL SELECT anomaly_reason_code FROM ws
+    UNION ALL SELECT anomaly_reason_code FROM mv UNION ALL SELECT anomaly_reason_code FROM re
+    UNION ALL SELECT anomaly_reason_code FROM li UNION ALL SELECT anomaly_reason_code FROM le
+    UNION ALL SELECT 'CAMPAIGN_ATTRIBUTION_AMBIGUOUS' FROM ca
+),
+n AS (
+    SELECT code, count(*) AS k
+    FROM (SELECT unnest(list_distinct(string_split(c, ','))) AS code FROM coded WHERE c IS NOT NULL)
+    GROUP BY code
+),
+rules(o, anomaly_code, reason_code) AS (VALUES {_RULES_VALUES})
+SELECT anomaly_code, reason_code, CASE WHEN anomaly_code LIKE 'A%' THEN 'DEFECT' ELSE 'AMBIGUOUS' END AS category,
+       coalesce(k, 0) AS affected_rows
+FROM rules LEFT JOIN n ON n.code = rules.reason_code
+ORDER BY o
+"""

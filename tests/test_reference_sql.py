@@ -88,6 +88,7 @@ CASES = {
     ),
     "kpi_validated_report_rate": (marts.kpi_validated_report_rate, kpis.VALIDATED_REPORT_RATE_SQL),
     "check_period_coverage": (checks.check_period_coverage, checks.PERIOD_COVERAGE_CHECK_SQL),
+    "anomaly_discovery_summary": (reports.anomaly_discovery_summary, reports.ANOMALY_DISCOVERY_SQL),
 }
 
 
