@@ -232,8 +232,25 @@ def kpi_open_box_conversion_rate(star: Star) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
+def session_flags(page_events: DataFrame) -> DataFrame:
+    """Per session: reached cart, checkout start, purchase.
+
+    The flags are existence tests, which repeated hits cannot change, so
+    they are aggregated straight from the raw hits (one shuffle, combined
+    map-side) without first collapsing copies.
+    """
+    from storeloom.plans.gold import CART_TYPES, CHECKOUT_START_TYPES, PURCHASE_TYPES
+
+    t = norm_code("event_type_code")
+    return page_events.groupBy("session_id").agg(
+        F.max(t.isin(*CART_TYPES)).alias("has_cart"),
+        F.max(t.isin(*CHECKOUT_START_TYPES)).alias("has_checkout_start"),
+        F.max(t.isin(*PURCHASE_TYPES)).alias("has_purchase"),
+    )
+
+
 def kpi_cart_abandonment_rate(star: Star) -> DataFrame:
-    out = star.fact_web_session().agg(
+    out = session_flags(star.src.page_events).agg(
         F.count(F.when(F.col("has_cart") & ~F.col("has_purchase"), 1)).alias("abandoned_numerator"),
         F.count(F.when(F.col("has_cart"), 1)).alias("cart_sessions_denominator"),
     )
@@ -241,7 +258,7 @@ def kpi_cart_abandonment_rate(star: Star) -> DataFrame:
 
 
 def kpi_checkout_conversion_rate(star: Star) -> DataFrame:
-    out = star.fact_web_session().agg(
+    out = session_flags(star.src.page_events).agg(
         F.count(F.when(F.col("has_purchase"), 1)).alias("purchase_numerator"),
         F.count(F.when(F.col("has_checkout_start"), 1)).alias("checkout_init_denominator"),
     )
