@@ -22,6 +22,7 @@ from storeloom.functions.columns import (
     sha256_hex,
     whole_seconds,
 )
+from storeloom.operators.windows import next_time_in_group
 from storeloom.plans import silver as S
 from storeloom.session import use_utc
 from storeloom.sources.tables import Sources
@@ -518,25 +519,33 @@ def journey_step(t):
 
 
 def build_fact_web_page_event(page_events: DataFrame) -> DataFrame:
-    """Hit grain with time on page (to the next hit of the session) and the journey step."""
+    """Hit grain with time on page (to the next hit of the session) and the journey step.
+
+    The next hit is found per (session, minute) and carried across minutes,
+    so a very long or very busy session is spread over many tasks; the
+    session's campaign is a partial aggregation joined back.
+    """
     hits = distinct_hits(page_events)
-    order = Window.partitionBy("session_id").orderBy("event_ts", "event_id")
-    first_campaign = Window.partitionBy("session_id").orderBy("event_ts", "event_id").rowsBetween(
-        Window.unboundedPreceding, Window.unboundedFollowing
+    first = F.struct("event_ts", "event_id")
+    campaigns = hits.groupBy("session_id").agg(
+        F.min_by(
+            F.lower(F.trim("utm_campaign")), F.when(F.col("utm_campaign").isNotNull(), first)
+        ).alias("utm_campaign")
+    )
+    timed = next_time_in_group(
+        hits.drop("utm_campaign"), ["session_id"], "event_ts", "event_id", "_next_ts"
     )
     sku = norm_code("sku")
-    return hits.select(
+    return timed.join(campaigns, "session_id", "left").select(
         "session_id",
         "event_id",
         "event_type",
         "event_ts",
         F.to_date("event_ts").alias("date_iso"),
         sha256_hex(sku).alias("product_key"),
-        whole_seconds("event_ts", F.lead("event_ts").over(order)).alias("time_on_page_seconds"),
+        whole_seconds("event_ts", "_next_ts").alias("time_on_page_seconds"),
         journey_step(F.col("event_type")).alias("journey_step"),
-        F.lower(F.trim(F.first("utm_campaign", ignorenulls=True).over(first_campaign))).alias(
-            "utm_campaign"
-        ),
+        "utm_campaign",
     )
 
 

@@ -22,6 +22,7 @@ from storeloom.functions.columns import (
     money,
     norm_code,
 )
+from storeloom.operators.windows import earlier_matches
 from storeloom.session import use_utc, warehouse_root
 from storeloom.sources.sinks import write_overwrite
 from storeloom.sources.tables import Sources
@@ -669,33 +670,23 @@ def image_key(c="image_hash"):
 def flag_listings(listings: DataFrame) -> DataFrame:
     """Relists of sold or expired listings and photos shared by several sellers.
 
-    ``relist_count`` is a running count over the listings of one seller and
-    photo, ordered by creation; the ring size is a two-phase distinct count
-    per photo joined back, which adaptive execution splits when one photo is
-    hot.
+    ``relist_count`` counts the earlier closed listings of one seller and
+    photo (split by creation day, so a photo relisted thousands of times is
+    not one task); the ring size is a two-phase distinct count per photo
+    joined back, which adaptive execution splits when one photo is hot.
     """
-    df = listings.withColumn("_image", image_key()).withColumn("status", norm_code("status_code"))
-    earlier = (
-        Window.partitionBy("seller_id", "_image")
-        .orderBy("created_at", "listing_id")
-        .rowsBetween(Window.unboundedPreceding, -1)
+    df = (
+        listings.withColumn("_image", image_key())
+        .withColumn("status", norm_code("status_code"))
+        .withColumn("_closed", F.col("status").isin("SOLD", "EXPIRED"))
+    )
+    df = earlier_matches(
+        df, ["seller_id", "_image"], "created_at", "listing_id", "_closed", "relist_count", "_last_closed"
     )
-    closed = F.col("status").isin("SOLD", "EXPIRED")
     df = df.withColumn(
-        "relist_count",
-        F.when(
-            F.col("_image").isNotNull(),
-            F.coalesce(F.count(F.when(closed, 1)).over(earlier), F.lit(0)),
-        )
-        .otherwise(F.lit(0))
-        .cast("int"),
-    ).withColumn(
         "relisted_from_listing_id",
-        F.when(
-            (F.col("status") == "ACTIVE") & (F.col("relist_count") > 0),
-            F.last(F.when(closed, F.col("listing_id")), ignorenulls=True).over(earlier),
-        ),
-    )
+        F.when((F.col("status") == "ACTIVE") & (F.col("relist_count") > 0), F.col("_last_closed")),
+    ).drop("_closed", "_last_closed")
     rings = (
         df.where(F.col("_image").isNotNull())
         .groupBy("_image")

@@ -112,3 +112,36 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
     assert "PushedFilters: [IsNotNull(seller_id), EqualTo(seller_id,5)]" in plan
     assert "ReadSchema: struct<listing_id:bigint,seller_id:bigint>" in plan
 
+
+
+def test_bucketed_windows_equal_plain_windows(spark):
+    import datetime as dt
+
+    from pyspark.sql import Window
+
+    from storeloom.operators.windows import earlier_matches, next_time_in_group
+
+    rng = random.Random(11)
+    base = dt.datetime(2024, 1, 1)
+    rows = []
+    for i in range(2000):
+        g = 0 if i % 3 == 0 else rng.randint(1, 40)  # group 0 holds a third of the rows
+        t = base + dt.timedelta(seconds=rng.randint(0, 5 * 86400))
+        rows.append((i, g if i % 97 else None, t, rng.random() < 0.3))
+    df = spark.createDataFrame(rows, "id long, g long, ts timestamp, flag boolean")
+
+    w = Window.partitionBy("g").orderBy("ts", "id")
+    plain = df.withColumn("nxt", F.lead("ts").over(w))
+    got = next_time_in_group(df, ["g"], "ts", "id", "nxt", bucket_seconds=3600)
+    assert sorted(map(tuple, plain.where("g IS NOT NULL").select("id", "nxt").collect())) == sorted(
+        map(tuple, got.where("g IS NOT NULL").select("id", "nxt").collect())
+    )
+
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    plain = df.select(
+        "id",
+        F.when(F.col("g").isNotNull(), F.count(F.when(F.col("flag"), 1)).over(before)).otherwise(0).cast("int").alias("n"),
+        F.when(F.col("g").isNotNull(), F.last(F.when(F.col("flag"), F.col("id")), True).over(before)).alias("last"),
+    )
+    got = earlier_matches(df, ["g"], "ts", "id", "flag", "n", "last", bucket_seconds=3600).select("id", "n", "last")
+    assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, got.collect()))
