@@ -112,3 +112,19 @@ def bronze_manifest_check(spark: SparkSession, root: str, manifest: DataFrame |
     if not all(layer_exists(spark, wh, "bronze", n) for n in SOURCE_TABLES):
         ingest_bronze(spark, root, wh).collect()
     return manifest_check(spark, wh, manifest if manifest is not None else source_manifest(spark, root))
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the raw tables
+# --------------------------------------------------------------------------
+
+# Row count of every source table (what the bronze copies must hold).
+BRONZE_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in SOURCE_TABLES
+)
+
+# With the source counts as manifest, every table passes.
+SOURCE_MANIFEST_CHECK_SQL = f"""
+SELECT table_name, row_count AS expected_rows, row_count AS actual_rows, TRUE AS present, 'PASS' AS validation_status
+FROM ({BRONZE_ROW_COUNTS_SQL})
+"""

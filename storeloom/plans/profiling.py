@@ -308,3 +308,75 @@ WITH rel(relationship, child, parent) AS (
 SELECT relationship, count(*) AS child_rows, count(*) FILTER (WHERE parent = 0) AS orphan_rows
 FROM rel GROUP BY relationship
 """
+
+
+def _profile_sql() -> str:
+    from pyspark.sql.types import ArrayType as _Array, BooleanType as _Bool, DateType as _Date, TimestampType as _Ts
+
+    from storeloom.sources.tables import SCHEMAS
+
+    def text(expr: str, dtype) -> str:
+        if isinstance(dtype, _Ts):
+            return f"strftime(({expr}) AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S.%f')"
+        if isinstance(dtype, _Date):
+            return f"strftime({expr}, '%Y-%m-%d')"
+        if isinstance(dtype, _Bool):
+            return f"CASE WHEN {expr} THEN 'true' WHEN NOT {expr} THEN 'false' END"
+        return f"CAST({expr} AS VARCHAR)"
+
+    parts = []
+    for t, schema in SCHEMAS.items():
+        for f in schema.fields:
+            if isinstance(f.dataType, _Array):
+                parts.append(
+                    f"SELECT '{t}' AS table_name, '{f.name}' AS column_name, count(*) AS rows, "
+                    f"count(*) - count({f.name}) AS nulls, CAST(NULL AS BIGINT) AS distinct_values, "
+                    f"CAST(NULL AS VARCHAR) AS min_value, CAST(NULL AS VARCHAR) AS max_value FROM {t}"
+                )
+            else:
+                parts.append(
+                    f"SELECT '{t}' AS table_name, '{f.name}' AS column_name, count(*) AS rows, "
+                    f"count(*) - count({f.name}) AS nulls, count(DISTINCT {f.name}) AS distinct_values, "
+                    f"{text(f'min({f.name})', f.dataType)} AS min_value, "
+                    f"{text(f'max({f.name})', f.dataType)} AS max_value FROM {t}"
+                )
+    return "\nUNION ALL\n".join(parts)
+
+
+# Column profile of every source table, generated from the declared schemas.
+COLUMN_PROFILE_SQL = _profile_sql()
+
+
+def _foreign_key_sql() -> str:
+    from storeloom.sources.tables import SCHEMAS
+
+    cols = [
+        (t, f.name, f.dataType.simpleString())
+        for t, schema in SCHEMAS.items()
+        for f in schema.fields
+        if _is_scalar(f.dataType)
+    ]
+    parts = []
+    for ct, cc, ctype in cols:
+        for pt, pc, ptype in cols:
+            if ct == pt or cc != pc or ctype != ptype:
+                continue
+            parts.append(
+                f"SELECT '{ct}.{cc}' AS child, '{pt}.{pc}' AS parent, "
+                f"(SELECT count(DISTINCT {cc}) FROM {ct}) AS child_distinct, "
+                f"(SELECT count(*) FROM (SELECT DISTINCT {cc} AS v FROM {ct} WHERE {cc} IS NOT NULL) "
+                f"WHERE v IN (SELECT {pc} FROM {pt} WHERE {pc} IS NOT NULL)) AS matched_distinct, "
+                f"(SELECT count({pc}) = count(DISTINCT {pc}) FROM {pt}) AS parent_unique"
+            )
+    body = "\nUNION ALL\n".join(parts)
+    return f"""
+SELECT child, parent, child_distinct, matched_distinct,
+       CASE WHEN child_distinct > 0 THEN matched_distinct / child_distinct END AS containment, parent_unique,
+       CASE WHEN parent_unique THEN 'MANY_TO_ONE' ELSE 'MANY_TO_MANY' END AS cardinality
+FROM ({body})
+ORDER BY containment DESC NULLS LAST, child, parent
+"""
+
+
+# Containment of every same-name, same-type column pair, generated from the declared schemas.
+FOREIGN_KEY_CANDIDATES_SQL = _foreign_key_sql()

@@ -3,7 +3,7 @@
 import pytest
 
 from compare import assert_same
-from storeloom.plans import attribution, checks, gold, identity, kpis, marketplace, marts, profiling, reports, silver
+from storeloom.plans import attribution, bronze, checks, gold, identity, kpis, marketplace, marts, profiling, reports, silver
 
 CASES = {
     "kpi_gsv": (marts.kpi_gsv, kpis.GROSS_SALE_VALUE_SQL),
@@ -89,6 +89,10 @@ CASES = {
     "kpi_validated_report_rate": (marts.kpi_validated_report_rate, kpis.VALIDATED_REPORT_RATE_SQL),
     "check_period_coverage": (checks.check_period_coverage, checks.PERIOD_COVERAGE_CHECK_SQL),
     "anomaly_discovery_summary": (reports.anomaly_discovery_summary, reports.ANOMALY_DISCOVERY_SQL),
+    "profile_columns": (profiling.profile_columns, profiling.COLUMN_PROFILE_SQL),
+    "bronze_ingest": (bronze.bronze_ingest, bronze.BRONZE_ROW_COUNTS_SQL),
+    "bronze_manifest_check": (bronze.bronze_manifest_check, bronze.SOURCE_MANIFEST_CHECK_SQL),
+    "discover_foreign_keys": (profiling.discover_foreign_keys, profiling.FOREIGN_KEY_CANDIDATES_SQL),
 }
 
 
