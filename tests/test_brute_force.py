@@ -64,3 +64,39 @@ def test_seller_networks_brute_force(spark, odd):
         want.add((s, c, len(members[c]), listings))
     got = {tuple(r) for r in marketplace.seller_ring_components(spark, odd).collect()}
     assert got == want
+
+
+def test_customer_master_brute_force(spark, odd):
+    import re
+
+    shoppers = Star(spark, odd).src.shoppers.toPandas()
+    ent = {r.record_id: r.entity_id for r in identity.resolve_identities(spark, odd).collect()}
+    shoppers["entity_id"] = shoppers.record_id.map(ent)
+
+    def name(n):
+        n = re.sub(r"\s+", " ", n.strip(" "))
+        m = re.fullmatch(r"([^,]+),([^,]+)", n)
+        if m:
+            n = re.sub(r"\s+", " ", (m.group(2) + " " + m.group(1)).strip(" "))
+        return n
+
+    want = set()
+    for eid, g in shoppers.groupby("entity_id"):
+        g = g.sort_values(["updated_at", "record_id"])
+        latest = g.iloc[-1]
+        emails = g[g.email.notna()]
+        phones = g[g.phone.notna()]
+        email = re.sub(r"\s+", "", emails.iloc[-1].email.lower()) if len(emails) else None
+        phone = None
+        if len(phones):
+            d = re.sub(r"[^0-9]", "", phones.iloc[-1].phone)
+            phone = "+" + ("44" + d[1:] if d.startswith("0") else d)
+        loyal = g[(g.source_system.str.strip().str.upper() == "LOYALTY") & g.loyalty_tier.notna()]
+        tier = loyal.iloc[-1].loyalty_tier.strip().upper() if len(loyal) else None
+        cid = g.customer_id.dropna()
+        systems = ",".join(sorted(set(g.source_system.str.strip().str.upper())))
+        want.add(
+            (int(eid), int(cid.min()) if len(cid) else None, name(latest.full_name), email, phone, tier, systems, len(g))
+        )
+    got = {tuple(r) for r in identity.silver_customer_master(spark, odd).collect()}
+    assert got == want
