@@ -495,3 +495,39 @@ SELECT anomaly_code, reason_code, CASE WHEN anomaly_code LIKE 'A%' THEN 'DEFECT'
 FROM rules LEFT JOIN n ON n.code = rules.reason_code
 ORDER BY o
 """
+
+SILVER_QUALITY_REPORT_SQL = f"""
+WITH ec_orders AS ({S.SILVER_WEB_ORDERS_SQL}),
+pos_transactions AS ({S.SILVER_TILL_TRANSACTIONS_SQL}),
+returns_s AS ({S.SILVER_RETURNS_SQL}),
+store_snapshots AS ({S.SILVER_STORE_SNAPSHOTS_SQL}),
+codes AS (
+    SELECT 'ec_orders' AS t, anomaly_reason_code AS c FROM ec_orders
+    UNION ALL SELECT 'pos_transactions', anomaly_reason_code FROM pos_transactions
+    UNION ALL SELECT 'returns', anomaly_reason_code FROM returns_s
+    UNION ALL SELECT 'store_snapshots', anomaly_reason_code FROM store_snapshots
+),
+dist AS (
+    SELECT t, trim(m) AS m, count(*) AS n
+    FROM (SELECT t, unnest(CASE WHEN c IS NULL THEN ['CLEAN'] ELSE string_split(c, ',') END) AS m FROM codes)
+    GROUP BY t, trim(m)
+),
+parity AS (
+    SELECT 'ec_orders' AS t, (SELECT count(*) FROM ec_orders) AS s, (SELECT count(*) FROM web_orders) AS b
+    UNION ALL SELECT 'pos_transactions', (SELECT count(*) FROM pos_transactions), (SELECT count(*) FROM till_transactions)
+    UNION ALL SELECT 'returns', (SELECT count(*) FROM returns_s), (SELECT count(*) FROM return_cases)
+    UNION ALL SELECT 'store_snapshots', (SELECT count(*) FROM store_snapshots),
+        (SELECT count(*) FROM (SELECT DISTINCT * FROM stock_snapshots WHERE upper(trim(node_type)) = 'STORE'))
+)
+SELECT 'ANOMALY_DISTRIBUTION' AS check_type, t AS table_name, m AS metric_name, CAST(n AS VARCHAR) AS metric_value FROM dist
+UNION ALL
+SELECT 'LAYER_PARITY', t, 'ROW_COUNT_MATCH', CASE WHEN s = b THEN 'TRUE' ELSE 'FALSE' END || ' (' || CAST(s AS VARCHAR) || ')'
+FROM parity
+UNION ALL SELECT 'NULL_DISTRIBUTION', 'web_orders', 'session_id', CAST(count(*) - count(session_id) AS VARCHAR) FROM web_orders
+UNION ALL SELECT 'NULL_DISTRIBUTION', 'web_orders', 'promo_code', CAST(count(*) - count(promo_code) AS VARCHAR) FROM web_orders
+UNION ALL SELECT 'NULL_DISTRIBUTION', 'till_transactions', 'loyalty_card_number',
+    CAST(count(*) - count(loyalty_card_number) AS VARCHAR) FROM till_transactions
+UNION ALL SELECT 'NULL_DISTRIBUTION', 'return_cases', 'refund_amount',
+    CAST(count(*) - count(refund_amount) AS VARCHAR) FROM return_cases
+ORDER BY check_type, table_name, metric_name
+"""

@@ -93,6 +93,7 @@ CASES = {
     "bronze_ingest": (bronze.bronze_ingest, bronze.BRONZE_ROW_COUNTS_SQL),
     "bronze_manifest_check": (bronze.bronze_manifest_check, bronze.SOURCE_MANIFEST_CHECK_SQL),
     "discover_foreign_keys": (profiling.discover_foreign_keys, profiling.FOREIGN_KEY_CANDIDATES_SQL),
+    "silver_quality_report": (reports.silver_quality_report, reports.SILVER_QUALITY_REPORT_SQL),
 }
 
 
