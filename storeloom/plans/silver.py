@@ -949,22 +949,22 @@ FROM p
 SILVER_RETURNS_SQL = """
 WITH r AS (
     SELECT *,
-        upper(trim(inspection_status)) = 'PENDING' AND restocked_qty > 0 AS a7,
-        upper(trim(condition_on_receipt)) = 'OPENED' AND upper(trim(restocked_as_condition)) = 'NEW' AS a10,
-        refund_amount < sale_amount AND date_trunc('month', refund_date) > date_trunc('month', sale_date) AS b2
+        upper(trim(inspection_status)) = 'PENDING' AND restocked_qty > 0 AS pending_restock,
+        upper(trim(condition_on_receipt)) = 'OPENED' AND upper(trim(restocked_as_condition)) = 'NEW' AS open_as_new,
+        refund_amount < sale_amount AND date_trunc('month', refund_date) > date_trunc('month', sale_date) AS partial_later
     FROM return_cases
 )
 SELECT return_id,
-       CASE WHEN a7 THEN 0 ELSE restocked_qty END AS restocked_qty,
-       CASE WHEN a10 THEN 'OPEN_BOX' ELSE restocked_as_condition END AS restocked_as_condition,
-       CASE WHEN b2 THEN 'RECOGNISE_IN_RETURN_PERIOD' END AS b_classification,
+       CASE WHEN pending_restock THEN 0 ELSE restocked_qty END AS restocked_qty,
+       CASE WHEN open_as_new THEN 'OPEN_BOX' ELSE restocked_as_condition END AS restocked_as_condition,
+       CASE WHEN partial_later THEN 'RECOGNISE_IN_RETURN_PERIOD' END AS b_classification,
        CAST(CASE WHEN date_trunc('month', refund_date) <> date_trunc('month', sale_date)
                  THEN coalesce(refund_amount, 0) ELSE 0 END AS DECIMAL(18,2)) AS revenue_impact_return_period,
        coalesce(upper(trim(origin_channel)) = 'EC' AND upper(trim(return_channel)) = 'STORE', FALSE) AS is_boris_return,
        nullif(concat_ws(',',
-           CASE WHEN b2 THEN 'PARTIAL_REFUND_PERIOD_AMBIGUOUS' END,
-           CASE WHEN a10 THEN 'OPEN_BOX_SOLD_AS_NEW' END,
-           CASE WHEN a7 THEN 'RETURNED_STOCK_COUNTED_BEFORE_INSPECTION' END), '') AS anomaly_reason_code
+           CASE WHEN partial_later THEN 'PARTIAL_REFUND_PERIOD_AMBIGUOUS' END,
+           CASE WHEN open_as_new THEN 'OPEN_BOX_SOLD_AS_NEW' END,
+           CASE WHEN pending_restock THEN 'RETURNED_STOCK_COUNTED_BEFORE_INSPECTION' END), '') AS anomaly_reason_code
 FROM r
 """
 
