@@ -32,6 +32,22 @@ REBUILD_GRAINS = {
     "fact_classified_listing_event": ["event_id"],
 }
 
+# Date column and clustering key of the large facts, written one folder per month.
+FACT_LAYOUT = {
+    "fact_ecommerce_order_line": ("date_iso", ["order_number"]),
+    "fact_store_sale_line": ("date_iso", ["txn_id"]),
+    "fact_inventory_transaction": ("mdate", ["node_id", "product_code"]),
+    "fact_store_inventory_snapshot": ("snapshot_date", ["store_id", "product_code"]),
+    "fact_warehouse_inventory_snapshot": ("snapshot_date", ["warehouse_id", "sku"]),
+    "fact_web_page_event": ("date_iso", ["session_id"]),
+}
+
+
+def write_gold(df: DataFrame, warehouse: str, name: str) -> DataFrame:
+    date_col, keys = FACT_LAYOUT.get(name, (None, None))
+    return write_overwrite(df, warehouse, "gold", name, partition_month_of=date_col, cluster_by=keys)
+
+
 STAR_TABLES = GOLD_TABLES + (
     "fact_warehouse_inventory_snapshot",
     "fact_classified_listing_event",
@@ -60,7 +76,7 @@ def build_star(spark: SparkSession, root: str, tables=STAR_TABLES) -> DataFrame:
     star = SilverStar(spark, root, wh)
     parts = []
     for name in tables:
-        written = write_overwrite(gold_table(star, name), wh, "gold", name)
+        written = write_gold(gold_table(star, name), wh, name)
         parts.append(
             written.agg(F.count("*").alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
         )
@@ -88,11 +104,11 @@ def rebuild_affected(
     rows = []
     for name in affected:
         if not layer_exists(spark, wh, "gold", name):
-            write_overwrite(gold_table(star, name), wh, "gold", name)
+            write_gold(gold_table(star, name), wh, name)
         before = read_layer(spark, wh, "gold", name).count()
         fresh = gold_table(star, name)
         assert_grain(name, fresh, REBUILD_GRAINS[name])
-        after = write_overwrite(fresh, wh, "gold", name).count()
+        after = write_gold(fresh, wh, name).count()
         rows.append((name, before, after, after - before))
     return spark.createDataFrame(rows, "fact_name string, rows_before long, rows_after long, delta long")
 

@@ -7,6 +7,7 @@ files in the shared warehouse instead of recomputing the whole plan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 LAYERS = ("bronze", "silver", "gold", "marts", "quarantine")
 
@@ -15,9 +16,30 @@ def layer_path(root: str, layer: str, name: str) -> str:
     return f"{root.rstrip('/')}/{layer}/{name}"
 
 
-def write_overwrite(df: DataFrame, root: str, layer: str, name: str) -> DataFrame:
-    """Replace ``layer/name`` under ``root`` with ``df`` and return the written table."""
+def write_overwrite(
+    df: DataFrame,
+    root: str,
+    layer: str,
+    name: str,
+    partition_month_of: str | None = None,
+    cluster_by: list[str] | None = None,
+) -> DataFrame:
+    """Replace ``layer/name`` under ``root`` with ``df`` and return the written table.
+
+    With ``partition_month_of`` (a date column) the table is written in one
+    folder per month (``month_start``), so month filters prune whole folders.
+    Rows are first hash-distributed on (month, a hash of ``cluster_by``), so
+    a busy month is split over many tasks and each task writes few folders.
+    """
     path = layer_path(root, layer, name)
+    if partition_month_of:
+        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        spread = F.pmod(F.xxhash64(*(cluster_by or [partition_month_of])), F.lit(n))
+        laid_out = df.withColumn("month_start", F.trunc(partition_month_of, "month")).repartition(
+            n, "month_start", spread
+        )
+        laid_out.write.mode("overwrite").partitionBy("month_start").parquet(path)
+        return df.sparkSession.read.parquet(path)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 

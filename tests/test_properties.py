@@ -145,3 +145,21 @@ def test_bucketed_windows_equal_plain_windows(spark):
     )
     got = earlier_matches(df, ["g"], "ts", "id", "flag", "n", "last", bucket_seconds=3600).select("id", "n", "last")
     assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, got.collect()))
+
+
+def test_rebuild_keeps_rows_and_second_run_is_identical(spark):
+    import os
+
+    from storeloom.plans import rebuild
+    from storeloom.session import warehouse_root
+    from storeloom.sources.sinks import read_layer
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    first = rebuild.rebuild_affected(spark, root, corrected=("returns", "listings")).collect()
+    assert {r.fact_name for r in first} == {"fact_return_line", "fact_classified_listing_snapshot"}
+    assert all(r.delta == 0 for r in first)
+    wh = warehouse_root(spark, root)
+    snap1 = sorted(map(tuple, read_layer(spark, wh, "gold", "fact_return_line").collect()))
+    rebuild.rebuild_affected(spark, root, corrected=("returns",)).collect()
+    snap2 = sorted(map(tuple, read_layer(spark, wh, "gold", "fact_return_line").collect()))
+    assert snap1 == snap2
