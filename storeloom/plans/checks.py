@@ -314,3 +314,110 @@ FROM (SELECT DISTINCT event_id, event_ts FROM page_events)
 PERIOD_COVERAGE_CHECK_SQL = f"""
 SELECT fact, rows_in_window, rows_in_window >= 1 AS passed FROM ({PERIOD_COVERAGE_SQL})
 """
+
+
+def _gold_sql() -> dict[str, str]:
+    from storeloom.plans import gold as G
+    from storeloom.plans import kpis as KP
+
+    return {
+        "dim_date": """SELECT sha256(strftime(d, '%Y-%m-%d')) AS date_key, d AS date_iso
+                       FROM (SELECT CAST(unnest(generate_series(DATE '2024-01-01', DATE '2024-09-14', INTERVAL 1 DAY)) AS DATE) AS d)""",
+        "dim_product": G.DIM_PRODUCT_SQL,
+        "dim_static_lookups": G.STATIC_LOOKUPS_SQL,
+        "dim_customer_scd2": G.CUSTOMER_VERSIONS_SQL,
+        "fact_ecommerce_order_line": G.ECOMMERCE_ORDER_LINES_SQL,
+        "fact_store_sale_line": G.STORE_SALE_LINES_SQL,
+        "fact_return_line": G.RETURN_LINES_SQL,
+        "fact_order_fulfilment": G.ORDER_FULFILMENT_SQL,
+        "fact_inventory_transaction": G.INVENTORY_TRANSACTIONS_SQL,
+        "fact_store_inventory_snapshot": G.STORE_SNAPSHOT_FACT_SQL,
+        "fact_web_session": G.WEB_SESSIONS_SQL,
+        "fact_web_page_event": G.WEB_PAGE_EVENTS_SQL,
+        "fact_classified_listing_snapshot": G.LISTING_SNAPSHOT_SQL,
+        "fact_seller_performance_snapshot": G.SELLER_WEEKS_SQL,
+        "kpis": KP,
+    }
+
+
+def _completeness_sql() -> str:
+    g = _gold_sql()
+    parts = [f"SELECT '{n}' AS gold_table, (SELECT count(*) FROM ({g[n]})) AS row_count" for n in GOLD_TABLES]
+    return (
+        "SELECT gold_table, row_count, row_count > 0 AS passed FROM (\n"
+        + "\nUNION ALL\n".join(parts)
+        + "\n) ORDER BY row_count, gold_table"
+    )
+
+
+def _grain_sql() -> str:
+    g = _gold_sql()
+    parts = [
+        f"SELECT '{f}' AS fact, (SELECT count(*) FROM (SELECT {', '.join(cols)} FROM ({g[f]}) "
+        f"GROUP BY ALL HAVING count(*) > 1)) AS dup_groups"
+        for f, cols in FACT_GRAINS.items()
+    ]
+    return "SELECT fact, dup_groups, dup_groups = 0 AS passed FROM (\n" + "\nUNION ALL\n".join(parts) + "\n)"
+
+
+def _date_key_sql() -> str:
+    g = _gold_sql()
+    keys = [
+        ("fact_ecommerce_order_line", "date_key"),
+        ("fact_return_line", "request_date_key"),
+        ("fact_return_line", "receipt_date_key"),
+        ("fact_inventory_transaction", "date_key"),
+        ("fact_store_inventory_snapshot", "date_key"),
+    ]
+    parts = [
+        f"SELECT '{f}.{k}' AS fk, (SELECT count(*) FROM ({g[f]}) x WHERE x.{k} IS NOT NULL "
+        f"AND x.{k} NOT IN (SELECT date_key FROM ({g['dim_date']}))) AS orphan_rows"
+        for f, k in keys
+    ]
+    return "SELECT fk, orphan_rows, orphan_rows = 0 AS passed FROM (\n" + "\nUNION ALL\n".join(parts) + "\n)"
+
+
+def _certainty_complete_sql() -> str:
+    g = _gold_sql()
+    facts = (
+        "fact_ecommerce_order_line",
+        "fact_return_line",
+        "fact_order_fulfilment",
+        "fact_inventory_transaction",
+        "fact_store_inventory_snapshot",
+    )
+    parts = [
+        f"SELECT '{f}' AS fact, (SELECT count(*) FROM ({g[f]}) WHERE metric_certainty_level IS NULL) AS null_certainty"
+        for f in facts
+    ]
+    return "SELECT fact, null_certainty, null_certainty = 0 AS passed FROM (\n" + "\nUNION ALL\n".join(parts) + "\n)"
+
+
+def _segregation_sql() -> str:
+    KP = _gold_sql()["kpis"]
+    views = {
+        "kpi_gsv": KP.GROSS_SALE_VALUE_SQL,
+        "kpi_ncr": KP.NET_CONFIRMED_REVENUE_SQL,
+        "kpi_revenue_leakage": KP.REVENUE_LEAKAGE_SQL,
+        "kpi_gross_margin_by_channel": KP.GROSS_MARGIN_BY_CHANNEL_SQL,
+        "kpi_net_margin_after_fulfilment": KP.NET_MARGIN_SQL,
+        "kpi_confirmed_gmv": KP.CONFIRMED_GMV_BY_PHASE_SQL,
+        "kpi_estimated_classified_gmv": KP.ESTIMATED_CLASSIFIED_GMV_SQL,
+        "kpi_campaign_incremental_revenue": KP.CAMPAIGN_INCREMENTAL_REVENUE_SQL,
+    }
+    parts = []
+    for name, sql in views.items():
+        extra = " OR metric_certainty_level IS DISTINCT FROM 'ESTIMATED'" if name == "kpi_estimated_classified_gmv" else ""
+        parts.append(
+            f"SELECT '{name}' AS finance_view, (SELECT count(*) FROM ({sql}) WHERE "
+            f"(metric_certainty_level = 'ESTIMATED' AND coalesce(is_confirmed_transaction, FALSE)){extra}) AS bad_rows"
+        )
+    return "SELECT finance_view, bad_rows, bad_rows = 0 AS passed FROM (\n" + "\nUNION ALL\n".join(parts) + "\n)"
+
+
+# Gold checks restated over the reference SQL of each gold table.
+COMPLETENESS_SQL = _completeness_sql()
+GRAIN_SQL = _grain_sql()
+DATE_KEY_INTEGRITY_SQL = _date_key_sql()
+CERTAINTY_COMPLETE_SQL = _certainty_complete_sql()
+CERTAINTY_SEGREGATION_SQL = _segregation_sql()

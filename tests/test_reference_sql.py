@@ -94,6 +94,11 @@ CASES = {
     "bronze_manifest_check": (bronze.bronze_manifest_check, bronze.SOURCE_MANIFEST_CHECK_SQL),
     "discover_foreign_keys": (profiling.discover_foreign_keys, profiling.FOREIGN_KEY_CANDIDATES_SQL),
     "silver_quality_report": (reports.silver_quality_report, reports.SILVER_QUALITY_REPORT_SQL),
+    "check_completeness": (checks.check_completeness, checks.COMPLETENESS_SQL),
+    "check_grain": (checks.check_grain, checks.GRAIN_SQL),
+    "check_date_key_integrity": (checks.check_date_key_integrity, checks.DATE_KEY_INTEGRITY_SQL),
+    "check_certainty_complete": (checks.check_certainty_complete, checks.CERTAINTY_COMPLETE_SQL),
+    "check_certainty_segregation": (checks.check_certainty_segregation, checks.CERTAINTY_SEGREGATION_SQL),
 }
 
 
