@@ -27,7 +27,9 @@ from storeloom.plans import silver as S
 from storeloom.session import use_utc
 from storeloom.sources.tables import Sources
 from storeloom.plans.sqlparts import ORDER_STATUS as ORDER_STATUS_SQL, money_div_12_10 as money_div_12_10_sql
+from storeloom.plans.silver import SILVER_LISTING_EVENTS_SQL as _LISTING_EVENTS_SQL
 from storeloom.plans.silver import SILVER_STORE_SNAPSHOTS_SQL
+from storeloom.plans.silver import SILVER_WAREHOUSE_SNAPSHOTS_SQL as _WAREHOUSE_SQL
 
 # Clickstream event type families.
 CART_TYPES = ("ADD_TO_CART", "CART_ADD", "ADD_CART")
@@ -1247,3 +1249,17 @@ SELECT 'STORE', 'POS-' || CAST(txn_id AS VARCHAR), CAST(txn_ts AT TIME ZONE 'UTC
 FROM (SELECT *, CASE WHEN tax_amount IS NULL THEN {money_div_12_10_sql('total_incl_tax')}
                      ELSE CAST(total_incl_tax - tax_amount AS DECIMAL(18,2)) END AS excl FROM till_transactions)
 """
+
+
+WAREHOUSE_SNAPSHOT_FACT_SQL = f"""
+SELECT sku, node_id AS warehouse_id, snapshot_date, sha256(strftime(snapshot_date, '%Y-%m-%d')) AS date_key,
+       physical_qty, atp_qty, core_atp_qty, is_third_party, anomaly_reason_code, 'CONFIRMED' AS metric_certainty_level
+FROM ({_WAREHOUSE_SQL})
+"""
+
+LISTING_EVENT_FACT_SQL = f"""
+SELECT event_id, listing_id, event_type AS event_type_code, event_ts,
+       sha256(strftime(CAST(event_ts AT TIME ZONE 'UTC' AS DATE), '%Y-%m-%d')) AS date_key,
+       gmv_weight, estimated_gmv, anomaly_reason_code, metric_certainty_level
+FROM ({_LISTING_EVENTS_SQL})
+"""

@@ -150,3 +150,29 @@ def quarantine_split(spark: SparkSession, root: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the raw tables
+# --------------------------------------------------------------------------
+
+def _quarantine_sql() -> str:
+    from storeloom.plans import silver as S
+
+    tables = {
+        "silver_web_orders": S.SILVER_WEB_ORDERS_SQL,
+        "silver_till_transactions": S.SILVER_TILL_TRANSACTIONS_SQL,
+        "silver_returns": S.SILVER_RETURNS_SQL,
+        "silver_listings": S.SILVER_LISTINGS_SQL,
+    }
+    parts = [
+        f"SELECT '{n}' AS table_name, count(*) FILTER (WHERE anomaly_reason_code IS NULL) AS clean_rows, "
+        f"count(*) FILTER (WHERE anomaly_reason_code IS NOT NULL) AS quarantined_rows, count(*) AS total_rows "
+        f"FROM ({sql})"
+        for n, sql in tables.items()
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+# Clean and quarantined row counts of four silver tables.
+QUARANTINE_SPLIT_SQL = _quarantine_sql()

@@ -264,3 +264,34 @@ def clickstream_session_stream(spark: SparkSession, root: str) -> DataFrame:
 def listing_activity_stream(spark: SparkSession, root: str) -> DataFrame:
     target = _replay(spark, root, "listing_events", "recorded_at", start_activity_stream)
     return read_activity_table(spark, target)
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB): the batch meaning of each stream's final table
+# --------------------------------------------------------------------------
+
+def _stream_sql() -> tuple[str, str, str]:
+    from storeloom.plans.gold import WEB_SESSIONS_SQL
+    from storeloom.plans.silver import SILVER_INVENTORY_MOVEMENTS_SQL
+
+    movements = f"""
+WITH m AS ({SILVER_INVENTORY_MOVEMENTS_SQL}),
+r AS (SELECT upper(trim(node_type)) AS node_type, movement_id, min(recorded_at) AS recorded_at
+      FROM stock_movements GROUP BY 1, 2)
+SELECT m.node_type, m.movement_id, node_id, sku, movement_class, quantity_delta, movement_ts, r.recorded_at,
+       CAST(floor(epoch_us(r.recorded_at - movement_ts) / 1000000) AS BIGINT) AS arrival_delay_seconds
+FROM m JOIN r USING (node_type, movement_id)
+"""
+    activity = """
+WITH e AS (
+    SELECT DISTINCT event_id, listing_id, upper(trim(event_type_code)) AS event_type, event_ts FROM listing_events
+    WHERE epoch_us(recorded_at - event_ts) <= CAST(172800000000 AS BIGINT)
+)
+SELECT date_trunc('hour', event_ts AT TIME ZONE 'UTC') AS window_start, event_type, count(*) AS events,
+       count(DISTINCT listing_id) AS listings
+FROM e GROUP BY 1, 2
+"""
+    return movements, WEB_SESSIONS_SQL, activity
+
+
+MOVEMENT_STREAM_FINAL_SQL, SESSION_STREAM_FINAL_SQL, LISTING_ACTIVITY_FINAL_SQL = _stream_sql()

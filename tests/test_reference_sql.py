@@ -3,7 +3,21 @@
 import pytest
 
 from compare import assert_same
-from storeloom.plans import attribution, bronze, checks, gold, identity, kpis, marketplace, marts, profiling, reports, silver
+from storeloom.plans import (
+    attribution,
+    bronze,
+    checks,
+    gold,
+    identity,
+    kpis,
+    marketplace,
+    marts,
+    profiling,
+    rebuild,
+    reports,
+    silver,
+)
+from storeloom.streaming import ingest
 
 CASES = {
     "kpi_gsv": (marts.kpi_gsv, kpis.GROSS_SALE_VALUE_SQL),
@@ -99,6 +113,12 @@ CASES = {
     "check_date_key_integrity": (checks.check_date_key_integrity, checks.DATE_KEY_INTEGRITY_SQL),
     "check_certainty_complete": (checks.check_certainty_complete, checks.CERTAINTY_COMPLETE_SQL),
     "check_certainty_segregation": (checks.check_certainty_segregation, checks.CERTAINTY_SEGREGATION_SQL),
+    "quarantine_split": (rebuild.quarantine_split, rebuild.QUARANTINE_SPLIT_SQL),
+    "fact_warehouse_inventory_snapshot": (gold.fact_warehouse_inventory_snapshot, gold.WAREHOUSE_SNAPSHOT_FACT_SQL),
+    "fact_classified_listing_event": (gold.fact_classified_listing_event, gold.LISTING_EVENT_FACT_SQL),
+    "movement_stream_ingest": (ingest.movement_stream_ingest, ingest.MOVEMENT_STREAM_FINAL_SQL),
+    "clickstream_session_stream": (ingest.clickstream_session_stream, ingest.SESSION_STREAM_FINAL_SQL),
+    "listing_activity_stream": (ingest.listing_activity_stream, ingest.LISTING_ACTIVITY_FINAL_SQL),
 }
 
 
