@@ -100,3 +100,31 @@ def test_customer_master_brute_force(spark, odd):
         )
     got = {tuple(r) for r in identity.silver_customer_master(spark, odd).collect()}
     assert got == want
+
+
+def test_customer_channel_summary_brute_force(spark, odd):
+    from decimal import Decimal
+
+    star = Star(spark, odd)
+    shoppers = star.src.shoppers.toPandas()
+    ent = {r.record_id: r.entity_id for r in identity.resolve_identities(spark, odd).collect()}
+    shoppers["entity_id"] = shoppers.record_id.map(ent)
+    web = star.fact_ecommerce_order_line().select("customer_id", "confirmed_revenue_excl_tax").toPandas()
+    store = star.fact_store_sale_line().select("loyalty_card", "net_amount").toPandas()
+    listings = star.src.listings.select("seller_id").toPandas()
+    out = {}
+    for eid, g in shoppers.groupby("entity_id"):
+        custs = {int(c) for c in g.customer_id.dropna() if int(c) != 9999}
+        cards = {c.strip().upper() for c in g.loyalty_card_number.dropna()}
+        accts = {int(a) for a in g.account_id.dropna()}
+        w = web[web.customer_id.isin(custs)]
+        s = store[store.loyalty_card.isin(cards)]
+        n = int(listings.seller_id.isin(accts).sum())
+        if len(w) or len(s) or n:
+            out[int(eid)] = (
+                sum(w.confirmed_revenue_excl_tax.dropna(), Decimal("0.00")),
+                sum(s.net_amount.dropna(), Decimal("0.00")),
+                n,
+            )
+    got = {r.entity_id: (r.web_revenue, r.store_revenue, r.listings) for r in identity.customer_channel_summary(spark, odd).collect()}
+    assert got == out
