@@ -128,3 +128,39 @@ def test_customer_channel_summary_brute_force(spark, odd):
             )
     got = {r.entity_id: (r.web_revenue, r.store_revenue, r.listings) for r in identity.customer_channel_summary(spark, odd).collect()}
     assert got == out
+
+
+def test_approximate_queries_within_stated_error(spark, sf001):
+    import math
+
+    from pyspark.sql import functions as F
+
+    from storeloom.functions.columns import hours_between
+    from storeloom.plans import reports
+
+    star = Star(spark, sf001)
+    exact = {
+        r.d: (r.n, r.hits)
+        for r in star.src.page_events.groupBy(F.to_date("event_ts").alias("d"))
+        .agg(F.countDistinct("visitor_id").alias("n"), F.count("*").alias("hits"))
+        .collect()
+    }
+    for r in reports.approx_daily_visitors(spark, sf001).collect():
+        n, hits = exact[r.visit_date]
+        assert abs(r.approx_visitors - n) <= 0.05 * n and r.hits == hits
+
+    values = {}
+    d = star.silver_deliveries().where(F.col("pickup_ts").isNotNull() & F.col("delivered_ts").isNotNull())
+    for r in d.select("carrier_code", hours_between("pickup_ts", "delivered_ts").alias("h")).collect():
+        values.setdefault(r.carrier_code, []).append(r.h)
+    for r in reports.approx_delivery_hours_quantiles(spark, sf001).collect():
+        s = sorted(values[r.carrier_code])
+        n = len(s)
+        assert r.shipments == n
+        for q, got in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            if n < 100:
+                assert got == s[max(1, math.ceil(q * n)) - 1]
+            else:
+                lo = s[max(1, math.ceil((q - 0.01) * n)) - 1]
+                hi = s[min(n, math.ceil((q + 0.01) * n)) - 1]
+                assert lo <= got <= hi
