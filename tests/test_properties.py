@@ -163,3 +163,38 @@ def test_rebuild_keeps_rows_and_second_run_is_identical(spark):
     rebuild.rebuild_affected(spark, root, corrected=("returns",)).collect()
     snap2 = sorted(map(tuple, read_layer(spark, wh, "gold", "fact_return_line").collect()))
     assert snap1 == snap2
+
+
+def test_upsert_in_any_batches_equals_one_merge(spark, odd):
+    from storeloom.plans.identity import merge_batch, natural_keys, upsert_current_state
+
+    recs = natural_keys(Star(spark, odd).src.shoppers)
+    whole = sorted(map(tuple, upsert_current_state(recs).collect()))
+    parts = recs.randomSplit([0.5, 0.3, 0.2], seed=5)
+    current = upsert_current_state(parts[2])
+    for batch in (parts[0], parts[1]):
+        current = merge_batch(current, batch)
+    assert sorted(map(tuple, current.collect())) == whole
+
+
+def test_bronze_rerun_gives_same_copies(spark):
+    import datetime as dt
+    import os
+
+    from storeloom.plans.bronze import ingest_bronze
+    from storeloom.session import warehouse_root
+    from storeloom.sources.sinks import read_layer
+    from storeloom.sources.tables import read_table
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    wh = warehouse_root(spark, root)
+    run = dt.datetime(2024, 10, 1, tzinfo=dt.timezone.utc)
+    first = sorted(map(tuple, ingest_bronze(spark, root, wh, run_ts=run, tables=("listings",)).collect()))
+    copy1 = sorted(map(tuple, read_layer(spark, wh, "bronze", "listings").collect()))
+    second = sorted(map(tuple, ingest_bronze(spark, root, wh, run_ts=run, tables=("listings",)).collect()))
+    copy2 = sorted(map(tuple, read_layer(spark, wh, "bronze", "listings").collect()))
+    assert first == second and copy1 == copy2
+    source = read_table(spark, root, "listings")
+    assert sorted(map(tuple, read_layer(spark, wh, "bronze", "listings").select(source.columns).collect())) == sorted(
+        map(tuple, source.collect())
+    )
