@@ -196,7 +196,7 @@ p AS (
      AND s.session_start BETWEEN o.placed_ts - INTERVAL 120 MINUTE AND o.placed_ts
 )
 SELECT order_number, session_id, utm_campaign,
-       CAST(floor(epoch_us(placed_ts - session_start) / 1000000) AS BIGINT) AS lag_seconds
+       CAST(floor((epoch_us(placed_ts) - epoch_us(session_start)) / 1000000) AS BIGINT) AS lag_seconds
 FROM p WHERE rn = 1
 """
 
@@ -236,12 +236,12 @@ ol AS (
 c AS (
     SELECT p.node_type, p.movement_id, ol.order_number, ol.placed_ts,
            row_number() OVER (PARTITION BY p.node_type, p.movement_id
-                              ORDER BY abs(epoch_us(ol.placed_ts - p.movement_ts)), ol.placed_ts, ol.order_number) AS rn
+                              ORDER BY abs((epoch_us(ol.placed_ts) - epoch_us(p.movement_ts))), ol.placed_ts, ol.order_number) AS rn
     FROM picks p JOIN ol ON ol.sku = upper(trim(p.sku))
      AND ol.placed_ts BETWEEN p.movement_ts - INTERVAL 24 HOUR AND p.movement_ts + INTERVAL 24 HOUR
 )
 SELECT p.node_type, p.movement_id, p.sku, p.movement_ts, c.order_number AS nearest_order_number,
-       CAST(trunc(epoch_us(c.placed_ts - p.movement_ts) / 1000000) AS BIGINT) AS gap_seconds,
+       CAST(trunc((epoch_us(c.placed_ts) - epoch_us(p.movement_ts)) / 1000000) AS BIGINT) AS gap_seconds,
        'PROBABLE_MISSING_REF' AS b_classification
 FROM picks p LEFT JOIN c ON c.node_type = p.node_type AND c.movement_id = p.movement_id AND c.rn = 1
 """

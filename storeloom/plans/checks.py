@@ -247,9 +247,9 @@ def check_temporal(spark: SparkSession, root: str, max_h: int = 72) -> DataFrame
 
 UNCORRECTED_DRIFT_SQL = f"""
 WITH {_SCANS}
-SELECT count(*) FILTER (WHERE delivered - pickup >= -INTERVAL 72 HOUR AND delivered < pickup AND lvl <> 2)
+SELECT count(*) FILTER (WHERE epoch_us(delivered) - epoch_us(pickup) >= CAST(-259200000000 AS BIGINT) AND delivered < pickup AND lvl <> 2)
            AS uncorrected_violations,
-       count(*) FILTER (WHERE delivered - pickup >= -INTERVAL 72 HOUR AND delivered < pickup AND lvl <> 2) = 0 AS passed
+       count(*) FILTER (WHERE epoch_us(delivered) - epoch_us(pickup) >= CAST(-259200000000 AS BIGINT) AND delivered < pickup AND lvl <> 2) = 0 AS passed
 FROM ship3 WHERE pickup IS NOT NULL AND delivered IS NOT NULL
 """
 

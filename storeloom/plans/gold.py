@@ -988,7 +988,7 @@ SELECT session_id,
        arg_min(visitor_id, (event_ts, event_id)) AS visitor_id,
        min(customer_id) AS customer_id,
        min(event_ts) AS session_start_ts, max(event_ts) AS session_end_ts,
-       CAST(floor(epoch_us(max(event_ts) - min(event_ts)) / 1000000) AS BIGINT) AS duration_seconds,
+       CAST(floor((epoch_us(max(event_ts)) - epoch_us(min(event_ts))) / 1000000) AS BIGINT) AS duration_seconds,
        count(*) AS hit_count,
        count(*) FILTER (WHERE t IN ('PAGE_VIEW', 'PRODUCT_VIEW', 'CLASSIFIED_VIEW')) AS page_count,
        bool_or(t IN ('ADD_TO_CART', 'CART_ADD', 'ADD_CART')) AS has_cart,
@@ -1064,9 +1064,9 @@ scans AS (
     SELECT shipment_id, upper(trim(order_ref)) AS onum, upper(trim(carrier_code)) AS carrier,
            upper(trim(event_type)) AS t,
            coalesce(
-               try_strptime(trim(scan_time), '%Y-%m-%dT%H:%M:%SZ')::TIMESTAMP,
-               timezone('UTC', try_strptime(trim(scan_time), '%Y-%m-%dT%H:%M:%S%z')),
-               try_strptime(trim(scan_time), '%Y-%m-%d %H:%M:%S')::TIMESTAMP) AS ts
+               timezone('UTC', try_strptime(trim(scan_time), '%Y-%m-%dT%H:%M:%SZ')::TIMESTAMP),
+               try_strptime(trim(scan_time), '%Y-%m-%dT%H:%M:%S%z')::TIMESTAMPTZ,
+               timezone('UTC', try_strptime(trim(scan_time), '%Y-%m-%d %H:%M:%S')::TIMESTAMP)) AS ts
     FROM courier_scans
 ),
 ship AS (
@@ -1078,7 +1078,7 @@ ship AS (
 ),
 ship2 AS (
     SELECT *, raw_delivered < pickup AS drift,
-           raw_delivered < pickup AND pickup - raw_delivered <= INTERVAL 72 HOUR AS fixable
+           raw_delivered < pickup AND epoch_us(pickup) - epoch_us(raw_delivered) <= CAST(259200000000 AS BIGINT) AS fixable
     FROM ship
 ),
 ship3 AS (
@@ -1107,9 +1107,9 @@ sh AS (
     GROUP BY s.onum
 )
 SELECT o.order_number, o.status, o.delivery_method, o.placed_ts, pay.captured_ts, sh.picked_ts, sh.delivered_ts,
-       epoch_us(pay.captured_ts - o.placed_ts) / 1e6 / 3600 AS placed_to_captured_hours,
-       epoch_us(sh.delivered_ts - sh.picked_ts) / 1e6 / 3600 AS picked_to_delivered_hours,
-       epoch_us(sh.delivered_ts - o.placed_ts) / 1e6 / 3600 AS total_lifecycle_hours,
+       (epoch_us(pay.captured_ts) - epoch_us(o.placed_ts)) / 1e6 / 3600 AS placed_to_captured_hours,
+       (epoch_us(sh.delivered_ts) - epoch_us(sh.picked_ts)) / 1e6 / 3600 AS picked_to_delivered_hours,
+       (epoch_us(sh.delivered_ts) - epoch_us(o.placed_ts)) / 1e6 / 3600 AS total_lifecycle_hours,
        CASE sh.lvl WHEN 2 THEN 'UNRELIABLE' WHEN 1 THEN 'INFERRED' ELSE 'CONFIRMED' END AS metric_certainty_level,
        coalesce(sh.uncollected, FALSE) AS collection_unconfirmed
 FROM o LEFT JOIN pay USING (order_number) LEFT JOIN sh USING (order_number)
@@ -1127,7 +1127,7 @@ c AS (
 )
 SELECT h.session_id, event_id, t AS event_type, event_ts, CAST(event_ts AT TIME ZONE 'UTC' AS DATE) AS date_iso,
        sha256(upper(trim(sku))) AS product_key,
-       CAST(floor(epoch_us(lead(event_ts) OVER (PARTITION BY h.session_id ORDER BY event_ts, event_id) - event_ts)
+       CAST(floor((epoch_us(lead(event_ts) OVER (PARTITION BY h.session_id ORDER BY event_ts, event_id)) - epoch_us(event_ts))
                   / 1000000) AS BIGINT) AS time_on_page_seconds,
        CAST(CASE WHEN t IN ('PAGE_VIEW', 'SEARCH', 'CLASSIFIED_VIEW') THEN 1 WHEN t = 'PRODUCT_VIEW' THEN 2
                  WHEN t IN ('ADD_TO_CART', 'CART_ADD', 'ADD_CART') THEN 3

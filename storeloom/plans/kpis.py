@@ -767,7 +767,7 @@ f AS (SELECT o.*, pay.captured_ts FROM o LEFT JOIN pay USING (order_number))"""
 
 BOPIS_READINESS_SQL = f"""
 WITH {_FULFILMENT_CTE}
-SELECT CAST(round(avg(epoch_us(captured_ts - placed_ts) / 1e6 / 3600), 2) AS DECIMAL(18,2)) AS avg_readiness_hours,
+SELECT CAST(round(avg((epoch_us(captured_ts) - epoch_us(placed_ts)) / 1e6 / 3600), 2) AS DECIMAL(18,2)) AS avg_readiness_hours,
        count(captured_ts) AS bopis_orders, 'CONFIRMED' AS metric_certainty_level
 FROM f
 """

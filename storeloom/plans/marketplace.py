@@ -352,7 +352,7 @@ def listing_confidence(spark: SparkSession, root: str) -> DataFrame:
 LISTING_RINGS_SQL = """
 SELECT lower(trim(image_hash)) AS image_hash, count(DISTINCT seller_id) AS seller_count, count(*) AS listing_count,
        min(created_at) AS first_created_at, max(created_at) AS last_created_at,
-       epoch_us(max(created_at) - min(created_at)) / 1e6 / 3600 AS creation_span_hours
+       (epoch_us(max(created_at)) - epoch_us(min(created_at))) / 1e6 / 3600 AS creation_span_hours
 FROM listings WHERE image_hash IS NOT NULL
 GROUP BY 1 HAVING count(DISTINCT seller_id) >= 2
 """

@@ -1107,9 +1107,9 @@ SILVER_DELIVERIES_SQL = """
 WITH sc AS (
     SELECT shipment_id, upper(trim(order_ref)) AS onum, upper(trim(event_type)) AS t,
            coalesce(
-               try_strptime(trim(scan_time), '%Y-%m-%dT%H:%M:%SZ')::TIMESTAMP,
-               timezone('UTC', try_strptime(trim(scan_time), '%Y-%m-%dT%H:%M:%S%z')),
-               try_strptime(trim(scan_time), '%Y-%m-%d %H:%M:%S')::TIMESTAMP) AS ts
+               timezone('UTC', try_strptime(trim(scan_time), '%Y-%m-%dT%H:%M:%SZ')::TIMESTAMP),
+               try_strptime(trim(scan_time), '%Y-%m-%dT%H:%M:%S%z')::TIMESTAMPTZ,
+               timezone('UTC', try_strptime(trim(scan_time), '%Y-%m-%d %H:%M:%S')::TIMESTAMP)) AS ts
     FROM courier_scans
 ),
 per AS (
@@ -1126,7 +1126,7 @@ m AS (
 x AS (
     SELECT per.*, m.method,
            delivered_raw_ts < pickup_ts AS drift,
-           delivered_raw_ts < pickup_ts AND pickup_ts - delivered_raw_ts <= INTERVAL 72 HOUR AS fixable
+           delivered_raw_ts < pickup_ts AND epoch_us(pickup_ts) - epoch_us(delivered_raw_ts) <= CAST(259200000000 AS BIGINT) AS fixable
     FROM per LEFT JOIN m USING (order_number)
 )
 SELECT shipment_id, order_number, pickup_ts, delivered_raw_ts,

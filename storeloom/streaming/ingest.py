@@ -279,13 +279,13 @@ WITH m AS ({SILVER_INVENTORY_MOVEMENTS_SQL}),
 r AS (SELECT upper(trim(node_type)) AS node_type, movement_id, min(recorded_at) AS recorded_at
       FROM stock_movements GROUP BY 1, 2)
 SELECT m.node_type, m.movement_id, node_id, sku, movement_class, quantity_delta, movement_ts, r.recorded_at,
-       CAST(floor(epoch_us(r.recorded_at - movement_ts) / 1000000) AS BIGINT) AS arrival_delay_seconds
+       CAST(floor((epoch_us(r.recorded_at) - epoch_us(movement_ts)) / 1000000) AS BIGINT) AS arrival_delay_seconds
 FROM m JOIN r USING (node_type, movement_id)
 """
     activity = """
 WITH e AS (
     SELECT DISTINCT event_id, listing_id, upper(trim(event_type_code)) AS event_type, event_ts FROM listing_events
-    WHERE epoch_us(recorded_at - event_ts) <= CAST(172800000000 AS BIGINT)
+    WHERE (epoch_us(recorded_at) - epoch_us(event_ts)) <= CAST(172800000000 AS BIGINT)
 )
 SELECT date_trunc('hour', event_ts AT TIME ZONE 'UTC') AS window_start, event_type, count(*) AS events,
        count(DISTINCT listing_id) AS listings
