@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from storeloom.functions.columns import (
     MONEY_TYPE,
     SCORE_TYPE,
-    blank_to_null,
     codes_list,
     codes_text,
     money,
