@@ -32,6 +32,7 @@ from storeloom.sources.tables import SCHEMAS, read_table
 
 LATE_EVENT_LIMIT_HOURS = 48
 COPY_WATERMARK = "1 hour"
+FILES_PER_TRIGGER = 1000  # upper bound of files read by one micro-batch
 
 
 # --------------------------------------------------------------------------
@@ -132,7 +133,7 @@ def movement_stream(raw: DataFrame) -> DataFrame:
     )
 
 
-def start_movement_stream(spark, landing, checkpoint, target, files_per_batch=1) -> None:
+def start_movement_stream(spark, landing, checkpoint, target, files_per_batch=FILES_PER_TRIGGER) -> None:
     out = movement_stream(_landing_stream(spark, "stock_movements", landing, files_per_batch))
     run_available(
         out.writeStream.foreachBatch(versioned_sink(target)).option("checkpointLocation", checkpoint)
@@ -172,7 +173,7 @@ def session_stream(raw: DataFrame) -> DataFrame:
     return G.session_summary(hits)
 
 
-def start_session_stream(spark, landing, checkpoint, target, files_per_batch=1) -> None:
+def start_session_stream(spark, landing, checkpoint, target, files_per_batch=FILES_PER_TRIGGER) -> None:
     out = session_stream(_landing_stream(spark, "page_events", landing, files_per_batch))
     run_available(
         out.writeStream.outputMode("update")
@@ -207,7 +208,7 @@ def activity_stream(raw: DataFrame, late_hours: int = LATE_EVENT_LIMIT_HOURS) ->
     )
 
 
-def start_activity_stream(spark, landing, checkpoint, target, files_per_batch=1) -> None:
+def start_activity_stream(spark, landing, checkpoint, target, files_per_batch=FILES_PER_TRIGGER) -> None:
     out = activity_stream(_landing_stream(spark, "listing_events", landing, files_per_batch))
     run_available(
         out.writeStream.outputMode("update")
@@ -236,18 +237,37 @@ def activity_batch(listing_events: DataFrame, late_hours: int = LATE_EVENT_LIMIT
 # --------------------------------------------------------------------------
 
 
+def _landed_files(spark: SparkSession, folder: str) -> int:
+    """Number of Parquet files in ``folder`` (file system listing, no data read)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return 0
+    return sum(1 for st in fs.listStatus(path) if st.getPath().getName().endswith(".parquet"))
+
+
 def _replay(spark: SparkSession, root: str, table: str, arrival_col: str, starter, slices: int = 4) -> str:
+    """Backfill ``table`` through a stream: stage half the arrival slices, run, stop, stage the rest, resume.
+
+    Each micro-batch takes about one arrival slice (the files it landed as),
+    so batches follow arrival order whatever the file count per slice.
+    """
     use_utc(spark)
     base = scratch_dir(spark, f"streams/{table}-{uuid.uuid4().hex[:12]}")
     landing, checkpoint, target = f"{base}/landing", f"{base}/checkpoint", f"{base}/silver"
     df = read_table(spark, root, table)
     bounds = arrival_bounds(df, arrival_col, slices)
     n = len(bounds) + 1
-    half = n // 2
+    half = max(1, n // 2)
     stage_arrivals(df, arrival_col, landing, bounds, 0, half - 1)
-    starter(spark, landing, checkpoint, target)
-    stage_arrivals(df, arrival_col, landing, bounds, half, n - 1)
-    starter(spark, landing, checkpoint, target)
+    per_slice = max(1, -(-_landed_files(spark, landing) // half))
+    starter(spark, landing, checkpoint, target, per_slice)
+    if half < n:
+        before = _landed_files(spark, landing)
+        stage_arrivals(df, arrival_col, landing, bounds, half, n - 1)
+        per_slice = max(1, -(-(_landed_files(spark, landing) - before) // (n - half)))
+        starter(spark, landing, checkpoint, target, per_slice)
     return target
 
 
