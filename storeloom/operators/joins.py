@@ -1,4 +1,4 @@
-"""Join helpers: size-checked broadcast and the time-window (range) join.
+"""The time-window (range) join.
 
 Spark has no native range join; a join on a time range alone plans as a
 nested loop.  ``time_window_join`` always joins on an equality key plus a
@@ -11,36 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
-class TooLargeToBroadcast(RuntimeError):
-    pass
-
-
-def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` when its row count is proven small; otherwise leave the choice to Spark.
-
-    Above the bound the join falls back to a shuffled sort-merge or hash
-    join chosen by Catalyst and adaptive execution.
-    """
-    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
-
-
-def require_broadcastable(
-    df: DataFrame, what: str, max_rows: int = DEFAULT_BROADCAST_ROWS
-) -> DataFrame:
-    """Broadcast a reference list that an algorithm must see whole, after checking its size."""
-    if not row_count_at_most(df, max_rows):
-        raise TooLargeToBroadcast(f"{what} has more than {max_rows} rows")
-    return F.broadcast(df)
-
-
 def time_window_join(
     left: DataFrame,
     right: DataFrame,
