@@ -366,7 +366,7 @@ def delivery_milestones(parsed_scans: DataFrame, web_orders: DataFrame) -> DataF
             "b_classification",
             F.when(F.col("collection_unconfirmed"), F.lit("TREAT_AS_FULFILLED")),
         )
-        .withColumn("resolution_applied", drift | F.col("collection_unconfirmed"))
+        .withColumn("resolution_applied", repairable | F.col("collection_unconfirmed"))
         .drop("_collected")
     )
 
