@@ -24,7 +24,8 @@ def use_utc(spark: SparkSession) -> SparkSession:
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    """Whether all tasks run in this process: ``local`` or ``local[n]``, but not ``local-cluster``."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shared_dir(spark: SparkSession) -> str:

@@ -6,9 +6,15 @@ files in the shared warehouse instead of recomputing the whole plan.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storeloom.session import shared_dir
+
+#: Spark then deletes a query's shuffle files when the query ends, not when the driver collects garbage.
+CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 LAYERS = ("bronze", "silver", "gold", "marts", "quarantine")
 
 
@@ -54,3 +60,23 @@ def layer_exists(spark: SparkSession, root: str, layer: str, name: str) -> bool:
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     path = jvm.org.apache.hadoop.fs.Path(layer_path(root, layer, name))
     return bool(path.getFileSystem(conf).exists(path))
+
+
+def run_folder(spark: SparkSession, name: str) -> str:
+    """A new folder of this run under the shared folder; nothing else writes to it."""
+    return f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` to the new ``folder`` and read it back: the lineage ends at those files.
+
+    Once the files are complete, the shuffle files behind them are released.
+    """
+    spark = df.sparkSession
+    before = spark.conf.get(CLEAN_SHUFFLES, "false")
+    spark.conf.set(CLEAN_SHUFFLES, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(folder)
+    finally:
+        spark.conf.set(CLEAN_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(folder)
