@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeloom.llm import decontaminate, exact_dedup, packing, simhash, tokens, warc
+from storeloom.llm import decontaminate, exact_dedup, packing, simhash, tokens, toxicity, warc
 from storeloom.llm.storage import read_table
 
 END_ID = 2
@@ -59,3 +59,19 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pairs of a document and a benchmark item that it holds, verbatim or edited."""
     return decontaminate.find_leaks(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+
+
+def _held_out():
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(True))
+
+
+def toxicity_model(spark: SparkSession, sf_dir: str) -> toxicity.Model:
+    """Fitted on labelled documents; one id in five is held out for measuring."""
+    labels = read_table(spark, sf_dir, "labels").where(~_held_out())
+    return toxicity.fit(read_table(spark, sf_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score every document for toxicity."""
+    scored = toxicity.score(read_table(spark, sf_dir, "documents"), toxicity_model(spark, sf_dir))
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
