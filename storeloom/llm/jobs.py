@@ -9,7 +9,17 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeloom.llm import decontaminate, exact_dedup, packing, simhash, tokens, toxicity, warc
+from storeloom.llm import (
+    decontaminate,
+    exact_dedup,
+    packing,
+    repeated_text,
+    secret_scan,
+    simhash,
+    tokens,
+    toxicity,
+    warc,
+)
 from storeloom.llm.storage import read_table
 
 END_ID = 2
@@ -75,3 +85,27 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score every document for toxicity."""
     scored = toxicity.score(read_table(spark, sf_dir, "documents"), toxicity_model(spark, sf_dir))
     return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def _span_list(spans: str, kinds: tuple[str, ...]):
+    """``kind:start:end`` of the array's spans of these kinds, comma-joined in their order."""
+    wanted = F.filter(spans, lambda s: s["kind"].isin(*kinds))
+    return F.array_join(F.transform(wanted, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def _span_report(found: DataFrame, base: tuple[str, ...], kinds: tuple[str, ...]) -> DataFrame:
+    counts = [F.expr(f"cast(size(filter(spans, s -> s.kind = '{k}')) as long)").alias(f"n_{k}") for k in base]
+    sha = F.sha2(_span_list("spans", base), 256).alias("base_sha256")
+    return found.select("doc_id", *counts, sha, _span_list("spans", kinds).alias("spans"))
+
+
+def secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Places of secrets in every document."""
+    found = secret_scan.scan(read_table(spark, sf_dir, "documents"))
+    return _span_report(found, secret_scan.KINDS[:3], secret_scan.KINDS)
+
+
+def repeated_text_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without byte strings that occurred before."""
+    found = repeated_text.remove_repeats(read_table(spark, sf_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
