@@ -13,6 +13,7 @@ from storeloom.llm import (
     decontaminate,
     exact_dedup,
     packing,
+    personal_data,
     repeated_text,
     secret_scan,
     simhash,
@@ -109,3 +110,9 @@ def repeated_text_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of every document without byte strings that occurred before."""
     found = repeated_text.remove_repeats(read_table(spark, sf_dir, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Places of personal data in every document."""
+    found = personal_data.find_personal_data(read_table(spark, sf_dir, "documents"))
+    return _span_report(found, personal_data.BASE_KINDS, personal_data.KINDS)
