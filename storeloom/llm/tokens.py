@@ -10,7 +10,8 @@ A shard file holds ``magic``, the number of known ids and those ids by rank
 (unsigned 32-bit, little-endian like all numbers here), then blocks until the
 end of the file.  A block has three 64-bit numbers (documents, tokens, data
 bytes), for each document its id, a byte that is 0 for a null id and its
-number of tokens, and then the control and the data bytes.
+number of tokens, and then the control and the data bytes.  Each document starts
+a new control byte.
 
 Null texts count as empty, and rows with a null id come first.
 """
@@ -18,8 +19,11 @@ Null texts count as empty, and rows with a null id come first.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
+from uuid import uuid4
 
 import numpy as np
 import pandas as pd
@@ -35,7 +39,7 @@ BLOCK_TOKENS = 1 << 20
 #: Lengths in bytes of the four ranks that each control byte describes.
 LENGTHS = np.array([[(c >> 2 * i & 3) + 1 for i in range(4)] for c in range(256)], dtype=np.uint8)
 
-#: Chunks that one worker keeps with their ids; the memory is emptied when it is full.
+#: Chunks that one worker keeps with their ids; later ones are encoded each time.
 CACHED_CHUNKS = 400_000
 PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,!?:;]*)")
 #: These count as white space for Python but not for tokenizers.
@@ -69,20 +73,19 @@ class Encoder(dict):
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
     def _word(self, word: str) -> bytes:
-        letters = word.lower().encode().decode("latin-1").translate(self.letters)
-        return np.array([t.id for t in self.tokenizer.model.tokenize(letters)], dtype="<u4").tobytes()
+        word = word.lower()
+        letters = word if word.isascii() else word.encode().decode("latin-1").translate(self.letters)
+        return array("I", [t.id for t in self.tokenizer.model.tokenize(letters)]).tobytes()
 
     def __missing__(self, chunk: str) -> bytes:
-        if len(self) >= CACHED_CHUNKS:
-            self.clear()
-        plain = self.by_word and PLAIN_WORD.fullmatch(chunk)
-        if plain and plain[2]:
-            found = self[plain[1].lower()] + self[plain[2]]
-        elif plain:
+        if self.by_word and chunk.isascii() and chunk.isalpha():
             found = self._word(chunk)
+        elif self.by_word and (plain := PLAIN_WORD.fullmatch(chunk)):
+            found = self[plain[1]] + self[plain[2]] if plain[2] else self._word(chunk)
         else:
             found = self._whole(chunk)
-        self[chunk] = found
+        if len(self) < CACHED_CHUNKS:
+            self[chunk] = found
         return found
 
     def encode(self, text: str | None) -> bytes:
@@ -90,6 +93,8 @@ class Encoder(dict):
             return b""
         if not self.by_chunk or any(c in text for c in SEPARATORS):
             return self._whole(text)
+        if self.by_word and text.isascii() and "<|" not in text:
+            text = text.lower()
         return b"".join(map(self.__getitem__, text.split()))
 
 
@@ -118,20 +123,30 @@ def encode_corpus(
     return rows.mapInPandas(run, f"{kept}, n_tokens long, ids binary")
 
 
-def pack_ranks(ranks: np.ndarray) -> tuple[bytes, bytes]:
-    """Control bytes and data bytes of unsigned 32-bit ranks."""
-    ranks = ranks.astype("<u4")
-    extra = (ranks > 0xFF).astype(np.uint8) + (ranks > 0xFFFF) + (ranks > 0xFFFFFF)
-    four = np.zeros((len(ranks) + 3) // 4 * 4, dtype=np.uint8)
-    four[: len(ranks)] = extra
-    control = four.reshape(-1, 4) << np.array([0, 2, 4, 6], dtype=np.uint8)
-    data = ranks.view(np.uint8).reshape(-1, 4)[np.arange(4) <= extra[:, None]]
-    return np.bitwise_or.reduce(control, axis=1).astype(np.uint8).tobytes(), data.tobytes()
+def _in_use(sizes: np.ndarray) -> np.ndarray:
+    """Which places of the control bytes are taken: each document starts a new byte."""
+    padded = (sizes + 3) // 4 * 4
+    return np.arange(padded.sum()) - np.repeat(np.cumsum(padded) - padded, padded) < np.repeat(sizes, padded)
 
 
-def unpack_ranks(control: bytes, data: bytes, n: int) -> np.ndarray:
-    lengths = LENGTHS[np.frombuffer(control, dtype=np.uint8)].ravel()[:n]
-    out = np.zeros((n, 4), dtype=np.uint8)
+def pack_ranks(ranks: np.ndarray, sizes: np.ndarray) -> tuple[list[bytes], list[bytes]]:
+    """Control bytes and data bytes of each document, given all ranks and the documents' numbers of tokens."""
+    ranks = ranks.astype("<u4")
+    extra = (ranks > 0xFF).astype(np.uint8) + (ranks > 0xFFFF) + (ranks > 0xFFFFFF)
+    places = np.zeros(int(((sizes + 3) // 4 * 4).sum()), dtype=np.uint8)
+    places[_in_use(sizes)] = extra
+    control = np.bitwise_or.reduce(places.reshape(-1, 4) << np.array([0, 2, 4, 6], dtype=np.uint8), axis=1).tobytes()
+    data = ranks.view(np.uint8).reshape(-1, 4)[np.arange(4) <= extra[:, None]].tobytes()
+    control_ends = np.r_[0, np.cumsum((sizes + 3) // 4)]
+    data_ends = np.r_[0, np.cumsum(extra + 1, dtype=np.int64)][np.r_[0, np.cumsum(sizes)]]
+    cut = lambda whole, ends: [whole[a:b] for a, b in zip(ends[:-1], ends[1:])]
+    return cut(control, control_ends), cut(data, data_ends)
+
+
+def unpack_ranks(control: bytes, data: bytes, sizes: np.ndarray) -> np.ndarray:
+    """All ranks of consecutive documents."""
+    lengths = LENGTHS[np.frombuffer(control, dtype=np.uint8)].ravel()[_in_use(sizes)]
+    out = np.zeros((len(lengths), 4), dtype=np.uint8)
     out[np.arange(4) < lengths[:, None]] = np.frombuffer(data, dtype=np.uint8)
     return out.view("<u4").ravel()
 
@@ -155,47 +170,52 @@ def ids_by_rank(encoded: DataFrame) -> np.ndarray:
     return found["token"].to_numpy(dtype="<u4")
 
 
-def write_shards(encoded: DataFrame, folder: str) -> DataFrame:
-    """Write shards in ascending id order; returns their stored list (first_part, path, n_tokens)."""
-    spark = encoded.sparkSession
-    order = ids_by_rank(encoded)
+def _ranked(encoded: DataFrame, order: np.ndarray) -> DataFrame:
+    """(id, n_tokens, control, data): the documents' ids as packed ranks, a third of their size."""
     rank_of = np.zeros(int(order.max()) + 1 if len(order) else 1, dtype="<u4")
     rank_of[order] = np.arange(len(order), dtype="<u4")
-    shared = spark.sparkContext.broadcast((order, rank_of))
+    shared = encoded.sparkSession.sparkContext.broadcast(rank_of)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from uuid import uuid4
+        for batch in batches:
+            for i in range(0, len(batch), 1000):
+                part = batch.iloc[i : i + 1000]
+                ids = np.frombuffer(b"".join(part["ids"]), dtype="<u4")
+                control, data = pack_ranks(shared.value[ids], part["n_tokens"].to_numpy())
+                yield part.drop(columns="ids").assign(control=control, data=data)
+
+    return encoded.select("id", "n_tokens", "ids").mapInPandas(run, "id long, n_tokens long, control binary, data binary")
 
-        batch = next(batches, None)
-        while batch is not None and not len(batch):
-            batch = next(batches, None)
-        if batch is None:
+
+def write_shards(encoded: DataFrame, folder: str) -> DataFrame:
+    """Write shards in ascending id order; returns their stored list (part, path, n_tokens)."""
+    order = ids_by_rank(encoded)
+    head = MAGIC + np.array([len(order)], dtype="<u4").tobytes() + order.tobytes()
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        batches = filter(len, batches)
+        if (first := next(batches, None)) is None:
             return
-        known, ranks_of = shared.value
-        part, total = int(batch["part"].iloc[0]), 0
+        part, total = int(first["part"].iloc[0]), 0
         path = f"{folder}/shard-{part:06d}-{uuid4().hex}.ids"
         with new_file(path) as out:
-            out.write(MAGIC + np.array([len(known)], dtype="<u4").tobytes() + known.tobytes())
-            while batch is not None:
+            out.write(head)
+            for batch in chain([first], batches):
                 sizes = batch["n_tokens"].to_numpy()
                 cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // BLOCK_TOKENS)) + 1
                 for a, b in zip([0, *cuts], [*cuts, len(batch)]):
-                    if a == b:
-                        continue
                     rows = batch.iloc[a:b]
-                    ids = np.frombuffer(b"".join(rows["ids"]), dtype="<u4")
-                    control, data = pack_ranks(ranks_of[ids])
-                    out.write(np.array([len(rows), len(ids), len(data)], dtype="<u8").tobytes())
+                    data = b"".join(rows["data"])
+                    out.write(np.array([len(rows), sizes[a:b].sum(), len(data)], dtype="<u8").tobytes())
                     out.write(rows["id"].fillna(0).to_numpy(dtype="<i8").tobytes())
                     out.write(rows["id"].notna().to_numpy(dtype=np.uint8).tobytes())
-                    out.write(rows["n_tokens"].to_numpy(dtype="<u8").tobytes())
-                    out.write(control)
+                    out.write(sizes[a:b].astype("<u8").tobytes())
+                    out.write(b"".join(rows["control"]))
                     out.write(data)
-                    total += len(ids)
-                batch = next(batches, None)
+                total += int(sizes.sum())
         yield pd.DataFrame({"part": [part], "path": [path], "n_tokens": [total]})
 
-    ordered = encoded.select("id", "n_tokens", "ids").repartitionByRange("id").sortWithinPartitions("id", "ids")
+    ordered = _ranked(encoded, order).repartitionByRange("id").sortWithinPartitions("id", "data")
     numbered = ordered.withColumn("part", F.spark_partition_id())
     return stored(numbered.mapInPandas(run, "part long, path string, n_tokens long"), f"{folder}/list")
 
@@ -207,11 +227,11 @@ def read_shard(path: str) -> Iterator[tuple[list[int | None], np.ndarray, np.nda
             raise ValueError(f"{path} is no file of ranked ids")
         known = np.frombuffer(source.read(4 * int.from_bytes(source.read(4), "little")), dtype="<u4")
         while head := source.read(24):
-            docs, tokens, size = (int(x) for x in np.frombuffer(head, dtype="<u8"))
+            docs, _, size = (int(x) for x in np.frombuffer(head, dtype="<u8"))
             ids = np.frombuffer(source.read(8 * docs), dtype="<i8")
             has_id = np.frombuffer(source.read(docs), dtype=np.uint8)
             sizes = np.frombuffer(source.read(8 * docs), dtype="<u8").astype(np.int64)
-            ranks = unpack_ranks(source.read((tokens + 3) // 4), source.read(size), tokens)
+            ranks = unpack_ranks(source.read(int(((sizes + 3) // 4).sum())), source.read(size), sizes)
             yield [int(i) if h else None for i, h in zip(ids, has_id)], sizes, known[ranks]
 
 
