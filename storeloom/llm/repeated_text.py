@@ -83,7 +83,9 @@ def anchors(data: np.ndarray) -> tuple[np.ndarray, ...]:
         around = _mix(_mix(halves[first], halves[first + LENGTH - HALF]), halves[end - HALF])
         around = _mix(around, ((at - first) * 256 + count).astype(np.uint64))
         found.append((seeds[at], around, first + base, count))
-    return tuple(map(np.concatenate, zip(*found))) if found else tuple(np.zeros(0, dtype=np.int64) for _ in range(4))
+    if not found:
+        return tuple(np.zeros(0, dtype=kind) for kind in (np.uint64, np.uint64, np.int64, np.int64))
+    return tuple(map(np.concatenate, zip(*found)))
 
 
 def _bytes(text: str | None) -> np.ndarray:
@@ -119,7 +121,7 @@ def _rank_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _open_strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Hashes of the strings that are still open; repeats within the batch are known at once."""
+    """Hashes of the strings that are still open; runs of repeats within the batch are known at once."""
     for batch in batches:
         for i in range(0, len(batch), 2000):
             part = batch.iloc[i : i + 2000].sort_values(["id", "row"], na_position="first")
@@ -141,10 +143,14 @@ def _open_strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             string = np.concatenate(hashes).view(np.int64)
             known = np.ones(len(string), dtype=bool)
             known[np.unique(string, return_index=True)[1]] = False
-            yield pd.DataFrame({
+            frame = pd.DataFrame({
                 "string": string, "id": pd.array(ids, dtype="Int64").repeat(sizes), "row": np.repeat(rows, sizes),
                 "place": np.concatenate(places), "known": known,
             })
+            row, place = frame["row"].to_numpy(), frame["place"].to_numpy()
+            goes_on = known[1:] & known[:-1] & (row[1:] == row[:-1]) & (place[1:] == place[:-1] + 1)
+            first = np.flatnonzero(np.r_[True, ~goes_on][: len(known)])
+            yield frame.iloc[first].assign(n=np.diff(np.r_[first, len(known)]))
 
 
 def _spans(frame: pd.DataFrame) -> pd.DataFrame:
@@ -171,8 +177,8 @@ def repeated_spans(docs: DataFrame, folder: str) -> DataFrame:
         marks.where("not settled").groupBy("row").agg(F.collect_list(F.struct("first", "n")).alias("spans")),
         f"{folder}/edges",
     )
-    strings = docs.join(if_small(edges, 256), "row").mapInPandas(
-        _open_strings, "string long, id long, row long, place long, known boolean"
+    strings = docs.join(edges, "row").mapInPandas(
+        _open_strings, "string long, id long, row long, place long, known boolean, n long"
     )
 
     def repeats(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -181,8 +187,8 @@ def repeated_spans(docs: DataFrame, folder: str) -> DataFrame:
             string = batch["string"].to_numpy()
             again = np.r_[string[0] == last, string[1:] == string[:-1]] | batch["known"].to_numpy()
             last = string[-1]
-            place = batch["place"].to_numpy()[again]
-            yield pd.DataFrame({"row": batch["row"].to_numpy()[again], "a": place, "b": place + LENGTH})
+            found = batch[again]
+            yield pd.DataFrame({"row": found["row"], "a": found["place"], "b": found["place"] + found["n"] - 1 + LENGTH})
 
     ordered = strings.repartition("string").sortWithinPartitions("string", "id", "row", "place")
     spans = ordered.mapInPandas(repeats, "row long, a long, b long").unionAll(
