@@ -8,6 +8,7 @@ import zlib
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from storeloom.llm import (
     decontaminate,
@@ -33,7 +34,7 @@ def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-@F.pandas_udf("long")
+@F.pandas_udf(LongType())
 def _crc32(data: pd.Series) -> pd.Series:
     return data.map(zlib.crc32)
 
