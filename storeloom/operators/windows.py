@@ -87,3 +87,45 @@ def earlier_matches(
         .withColumn(last_out, F.when(keyed, F.coalesce("_last_in", "_last_prior")))
         .drop("_b", "_hit", "_cnt_in", "_last_in", "_cnt_prior", "_last_prior")
     )
+
+
+def nearest_in_group(
+    df: DataFrame, points: DataFrame, group: list[str], ts: str, point_ts: str, label: str, within_seconds: int,
+    bucket_seconds: int = 900,
+) -> DataFrame:
+    """Add to each row the (``point_ts``, ``label``) of the group's nearest point, at most ``within_seconds`` away.
+
+    Of equally near points the earlier wins, then the smaller label.  Rows and
+    points are sorted together, never paired, so the work grows with their
+    number however often a group occurs.  Rows without a point get NULLs.
+    """
+    marks = points.groupBy(*group, F.col(point_ts).alias("_t")).agg(F.min(label).alias("_label"))
+    mark = F.struct("_t", "_label")
+    row = F.struct(*df.columns)
+    both = df.select(*group, F.col(ts).alias("_t"), row.alias("_row")).unionByName(
+        marks.select(*group, "_t", mark.alias("_mark")), allowMissingColumns=True
+    ).withColumn("_b", _bucket("_t", bucket_seconds))
+    inside = Window.partitionBy(*group, "_b")
+    upto = (Window.unboundedPreceding, Window.currentRow)
+    known = F.last("_mark", ignorenulls=True)
+    both = both.withColumn("_before", known.over(inside.orderBy("_t").rangeBetween(*upto))).withColumn(
+        "_after", known.over(inside.orderBy(F.desc("_t")).rangeBetween(*upto))
+    )
+    ends = both.groupBy(*group, "_b").agg(F.min("_mark").alias("_first"), F.max("_mark").alias("_last"))
+    across, earlier = Window.partitionBy(*group), (Window.unboundedPreceding, -1)
+    ends = ends.select(
+        *group,
+        "_b",
+        F.last("_last", ignorenulls=True).over(across.orderBy("_b").rowsBetween(*earlier)).alias("_prior"),
+        F.last("_first", ignorenulls=True).over(across.orderBy(F.desc("_b")).rowsBetween(*earlier)).alias("_next"),
+    )
+    found = both.where(F.col("_row").isNotNull()).join(ends, [*group, "_b"], "left")
+    found = found.select("_row", "_t", F.coalesce("_before", "_prior").alias("_before"), F.coalesce("_after", "_next").alias("_after"))
+    gaps = [F.abs(F.unix_micros(f"{side}._t") - F.unix_micros("_t")) for side in ("_before", "_after")]
+    limit = within_seconds * 1_000_000
+    near = F.when((gaps[0] <= limit) & (gaps[0] <= F.coalesce(gaps[1], gaps[0])), F.col("_before")).when(
+        gaps[1] <= limit, F.col("_after")
+    )
+    return found.select("_row.*", near.alias("_near")).select(
+        *df.columns, F.col("_near._t").alias(point_ts), F.col("_near._label").alias(label)
+    )

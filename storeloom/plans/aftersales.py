@@ -30,7 +30,7 @@ def unverify_early_reviews(reviews: DataFrame, deliveries: DataFrame) -> DataFra
     )
     r = reviews.withColumn("order_number", norm_code("order_number")).join(delivered, "order_number", "left")
     days = F.datediff(F.to_date("submitted_at"), F.to_date("delivered_ts"))
-    early = F.coalesce(days < 0, F.lit(False))
+    early = F.coalesce(F.col("submitted_at") < F.col("delivered_ts"), F.lit(False))
     return r.select(
         "review_id",
         "order_number",
@@ -62,6 +62,7 @@ def canonical_cases(cases: DataFrame) -> DataFrame:
     ``cases``: case_id, customer_id, channel, category, incident_ref, opened_at, is_duplicate_flag.
     The incident key is (customer_id, incident_ref); the canonical case is a
     grouped ``min_by``, joined back, so a large incident is reduced map-side.
+    A canonical case is never a duplicate, whatever its source flagged.
     """
     key = ["customer_id", "_incident"]
     df = cases.withColumn("_incident", norm_code("incident_ref"))
@@ -73,7 +74,7 @@ def canonical_cases(cases: DataFrame) -> DataFrame:
     out = df.join(canon, key, "left").withColumn(
         "canonical_case_id", F.coalesce("canonical_case_id", "case_id")
     )
-    dup = F.coalesce(F.col("is_duplicate_flag"), F.lit(False)) | (F.col("case_id") != F.col("canonical_case_id"))
+    dup = F.col("case_id") != F.col("canonical_case_id")
     return out.select(
         "case_id",
         "customer_id",

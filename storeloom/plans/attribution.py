@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from storeloom.functions.calendar import phase
 from storeloom.functions.columns import SCORE_TYPE, norm_code, whole_seconds
 from storeloom.operators.joins import time_window_join
+from storeloom.operators.windows import nearest_in_group
 from storeloom.plans import silver as S
 from storeloom.session import use_utc
 from storeloom.sources.tables import Sources
@@ -129,26 +130,15 @@ def nearest_order_for_picks(
         )
         .select("order_number", "placed_ts", norm_code(F.col("_l.sku")).alias("_sku"))
         .where(F.col("_sku").isNotNull())
-        .distinct()
     )
-    pairs = time_window_join(
-        picks.drop("sku"), order_skus, ["_sku"], "movement_ts", "placed_ts", window_seconds, window_seconds
-    )
-    gap = F.unix_micros("placed_ts") - F.unix_micros("movement_ts")
-    best = pairs.groupBy("node_type", "movement_id").agg(
-        F.min_by(
-            F.struct("order_number", "placed_ts"),
-            F.struct(F.abs(gap), F.col("placed_ts"), F.col("order_number")),
-        ).alias("_b")
-    )
-    out = picks.join(best, ["node_type", "movement_id"], "left")
-    signed = F.unix_micros("_b.placed_ts") - F.unix_micros("movement_ts")
+    out = nearest_in_group(picks, order_skus, ["_sku"], "movement_ts", "placed_ts", "order_number", window_seconds)
+    signed = F.unix_micros("placed_ts") - F.unix_micros("movement_ts")
     return out.select(
         "node_type",
         "movement_id",
         "sku",
         "movement_ts",
-        F.col("_b.order_number").alias("nearest_order_number"),
+        F.col("order_number").alias("nearest_order_number"),
         (signed / F.lit(1_000_000)).cast("long").alias("gap_seconds"),
         F.lit("PROBABLE_MISSING_REF").alias("b_classification"),
     )

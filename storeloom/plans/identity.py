@@ -4,10 +4,13 @@ the golden customer master, per-system upserts and per-person channel spend.
 
 from __future__ import annotations
 
+from decimal import Decimal
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeloom.functions.columns import MONEY_TYPE, SCORE_TYPE, collapse_spaces, money, norm_code
+from storeloom.functions.columns import MONEY_TYPE, collapse_spaces, money, norm_code
 from storeloom.operators.components import connected_components
 from storeloom.plans.gold import Star
 from storeloom.session import use_utc, warehouse_root
@@ -233,15 +236,21 @@ def merge_batch(current: DataFrame, batch: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
-def identity_pairs(shoppers: DataFrame) -> DataFrame:
-    """Scored cross-channel pairs of customer records, linear in the number of records.
+#: Shared attributes and the confidence that two records with all of them in common are one person.
+MERGE_EVIDENCE = (
+    (("phone", "name"), "0.85"),
+    (("phone", "name", "has_customer"), "0.90"),
+    (("phone", "name", "country"), "0.95"),
+    (("phone", "name", "country", "has_customer"), "1.00"),
+)
+
+
+def merge_keys(shoppers: DataFrame, threshold: str = "0.90") -> DataFrame:
+    """(record_id, key) of records that agree, across source systems, with at least ``threshold`` confidence.
 
-    Records are blocked on (E.164 phone, normalised name); every record of a
-    block is paired with the block's anchor, its smallest record id, so a
-    large block yields one pair per record, never all pairs among them.
-    Confidence adds evidence: same phone 0.45, same name 0.40, same country
-    0.10, and 0.05 when both records carry a customer id.  Only pairs from
-    different source systems are cross-channel candidates.
+    Two records of different systems match when they share a key.  Within a
+    key that two systems hold, every record has such a partner, so the links
+    between all matching pairs are stated with one row per record and key.
     """
     recs = shoppers.select(
         "record_id",
@@ -249,42 +258,38 @@ def identity_pairs(shoppers: DataFrame) -> DataFrame:
         phone_e164(F.col("phone")).alias("phone"),
         F.lower(reorder_name(F.col("full_name"))).alias("name"),
         norm_code("country_code").alias("country"),
-        F.col("customer_id").isNotNull().alias("has_customer"),
-    ).where(F.col("phone").isNotNull() & F.col("name").isNotNull())
-    anchors = recs.groupBy("phone", "name").agg(F.min("record_id").alias("left_id"))
-    l = recs.select([F.col(c).alias(f"l_{c}") for c in recs.columns])
-    j = (
-        recs.join(anchors, ["phone", "name"])
-        .where(F.col("record_id") != F.col("left_id"))
-        .join(l, F.col("left_id") == F.col("l_record_id"))
+        F.when(F.col("customer_id").isNotNull(), F.lit("customer")).alias("has_customer"),
     )
-    score = (
-        F.lit(0.85)
-        + F.when(F.col("l_country") == F.col("country"), F.lit(0.10)).otherwise(F.lit(0.0))
-        + F.when(F.col("l_has_customer") & F.col("has_customer"), F.lit(0.05)).otherwise(F.lit(0.0))
-    )
-    return j.where(F.col("l_system") != F.col("system")).select(
-        "left_id",
-        F.col("record_id").alias("right_id"),
-        F.round(score, 6).cast(SCORE_TYPE).alias("confidence"),
-    )
-
-
-def merge_identity_pairs(shoppers: DataFrame, pairs: DataFrame, threshold: str = "0.90") -> DataFrame:
-    """Merge pairs at or above ``threshold`` transitively; keep the latest record's attributes."""
-    kept = pairs.where(F.col("confidence") >= F.lit(threshold).cast(SCORE_TYPE))
-    memberships = kept.select(F.col("left_id").alias("record_id"), F.concat(F.lit("M:"), F.col("left_id").cast("string")).alias("key")).unionByName(
-        kept.select(F.col("right_id").alias("record_id"), F.concat(F.lit("M:"), F.col("left_id").cast("string")).alias("key"))
-    )
-    comps = connected_components(memberships, node="record_id", key="key")
-    recs = shoppers.join(comps, "record_id")
+    keys = [
+        F.when(
+            reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in shared]),
+            F.to_json(F.struct(F.lit(i).alias("evidence"), *shared)),
+        )
+        for i, (shared, confidence) in enumerate(MERGE_EVIDENCE)
+        if Decimal(confidence) >= Decimal(threshold)
+    ]
+    held = recs.select("record_id", "system", F.explode(F.array_compact(F.array(*keys))).alias("key"))
+    across = held.groupBy("key").agg(F.min("system").alias("a"), F.max("system").alias("b")).where("a < b")
+    return held.join(across, "key", "left_semi").select("record_id", "key")
+
+
+def merge_records(shoppers: DataFrame, keys: DataFrame) -> DataFrame:
+    """One row per merged record: its person, and the latest attributes known of that person."""
+    comps = connected_components(keys, node="record_id", key="key")
     latest = F.struct("updated_at", "record_id")
-    return recs.groupBy(F.col("component").alias("merged_id")).agg(
+    people = shoppers.join(comps, "record_id").groupBy("component").agg(
         F.count("*").alias("merged_records"),
-        F.array_sort(F.collect_list("record_id")).alias("record_ids"),
         F.max_by("full_name", latest).alias("full_name"),
         F.max_by("email", F.when(F.col("email").isNotNull(), latest)).alias("email"),
         F.max_by("phone", F.when(F.col("phone").isNotNull(), latest)).alias("phone"),
+    )
+    return comps.join(people, "component").select(
+        "record_id",
+        F.col("component").alias("merged_id"),
+        "merged_records",
+        "full_name",
+        "email",
+        "phone",
         F.lit("MERGED").alias("b_classification"),
         F.lit("CROSS_CHANNEL_IDENTITY_AMBIGUOUS").alias("anomaly_reason_code"),
     )
@@ -389,7 +394,7 @@ def customer_channel_summary(spark: SparkSession, root: str) -> DataFrame:
 def identity_merge(spark: SparkSession, root: str, threshold: str = "0.90") -> DataFrame:
     use_utc(spark)
     shoppers = Sources(spark, root).shoppers
-    return merge_identity_pairs(shoppers, identity_pairs(shoppers), threshold)
+    return merge_records(shoppers, merge_keys(shoppers, threshold))
 
 
 # --------------------------------------------------------------------------

@@ -134,21 +134,18 @@ def _ratio(num: Column, den: Column) -> Column:
 
 
 def raw_seller_signals(listings: DataFrame, listing_events: DataFrame) -> DataFrame:
-    """Per seller, eight raw behaviour ratios from listings and their distinct events."""
+    """Per seller, eight raw behaviour ratios from listings and their distinct events.
+
+    A sale is late when the seller declares it over ``LATE_SALE_HOURS`` after accepting an offer.
+    """
     flagged = S.flag_listings(listings)
     per_listing_events = (
         S.distinct_listing_events(listing_events)
         .withColumn("t", norm_code("event_type_code"))
         .groupBy("listing_id")
         .agg(
-            F.count(F.when(F.col("t") == "SELLER_SOLD", 1)).alias("sold_events"),
-            F.count(
-                F.when(
-                    (F.col("t") == "SELLER_SOLD")
-                    & (hours_between("event_ts", "recorded_at") > LATE_SALE_HOURS),
-                    1,
-                )
-            ).alias("late_sold_events"),
+            F.min(F.when(F.col("t") == "OFFER_ACC", F.col("event_ts"))).alias("accepted_at"),
+            F.max(F.when(F.col("t") == "SELLER_SOLD", F.col("event_ts"))).alias("sold_at"),
             F.count(F.when(F.col("t") == "REPORTED", 1)).alias("reports"),
             F.count(F.when(F.col("t").isin(*CONTACT_EVENTS), 1)).alias("contacts"),
             F.max(F.col("t") == "OFFER_ACC").alias("offer_accepted"),
@@ -162,8 +159,8 @@ def raw_seller_signals(listings: DataFrame, listing_events: DataFrame) -> DataFr
     agg = df.groupBy("seller_id").agg(
         F.count("*").alias("listings"),
         F.count(F.when(status == "REMOVED", 1)).alias("removed"),
-        F.sum(F.coalesce("sold_events", F.lit(0))).alias("sold"),
-        F.sum(F.coalesce("late_sold_events", F.lit(0))).alias("late"),
+        F.count(F.when(F.col("sold_at") >= F.col("accepted_at"), 1)).alias("sold"),
+        F.count(F.when(hours_between("accepted_at", "sold_at") > LATE_SALE_HOURS, 1)).alias("late"),
         F.sum(F.coalesce("reports", F.lit(0))).alias("reports"),
         F.sum(F.coalesce("contacts", F.lit(0))).alias("contacts"),
         F.count(

@@ -52,7 +52,7 @@ FUNNEL_STAGES = ("BROWSE", "PRODUCT", "CART", "CHECKOUT", "PURCHASE")
 
 
 def flagged_silver_tables(star: Star) -> dict[str, DataFrame]:
-    """Silver outputs carrying reason codes, each with (anomaly_reason_code, resolution_applied)."""
+    """Silver outputs carrying reason codes, each with (anomaly_reason_code, resolved_codes)."""
     attributed = attribute_campaign(star.src.web_orders, star.src.page_events).select(
         F.lit("CAMPAIGN_ATTRIBUTION_AMBIGUOUS").alias("anomaly_reason_code"),
         F.lit(True).alias("resolution_applied"),
@@ -73,7 +73,14 @@ def flagged_silver_tables(star: Star) -> dict[str, DataFrame]:
         "listing_events": star.silver_listing_events(),
         "campaign_attribution": attributed,
     }
-    return {k: v.select("anomaly_reason_code", "resolution_applied") for k, v in tables.items()}
+    codes = F.split("anomaly_reason_code", ",")
+    return {
+        k: v.select(
+            "anomaly_reason_code",
+            "resolved_codes" if "resolved_codes" in v.columns else F.when(F.col("resolution_applied"), codes).alias("resolved_codes"),
+        )
+        for k, v in tables.items()
+    }
 
 
 def code_counts(tables: dict[str, DataFrame]) -> DataFrame:
@@ -83,8 +90,8 @@ def code_counts(tables: dict[str, DataFrame]) -> DataFrame:
         parts.append(
             df.where(F.col("anomaly_reason_code").isNotNull()).select(
                 F.explode(F.array_distinct(F.split("anomaly_reason_code", ","))).alias("reason_code"),
-                F.coalesce("resolution_applied", F.lit(False)).alias("resolved"),
-            )
+                "resolved_codes",
+            ).select("reason_code", F.expr("array_contains(resolved_codes, reason_code)").alias("resolved"))
         )
     allc = parts[0]
     for p in parts[1:]:

@@ -366,7 +366,13 @@ def delivery_milestones(parsed_scans: DataFrame, web_orders: DataFrame) -> DataF
             "b_classification",
             F.when(F.col("collection_unconfirmed"), F.lit("TREAT_AS_FULFILLED")),
         )
-        .withColumn("resolution_applied", repairable | F.col("collection_unconfirmed"))
+        .withColumn(
+            "resolved_codes",
+            codes_list(
+                (repairable, "DELIVERED_BEFORE_SHIPPED"),
+                (F.col("collection_unconfirmed"), "BOPIS_PICKUP_CONFIRMATION_MISSING"),
+            ),
+        )
         .drop("_collected")
     )
 

@@ -189,15 +189,17 @@ def test_after_sales_rules(spark):
     reviews = spark.createDataFrame(
         [
             (1, "ec1", "sku-1", 5, ts(2024, 3, 9, 23, 0, 0), True),  # the day before delivery
-            (2, "EC1", "SKU-1", 3, ts(2024, 3, 10, 1, 0, 0), True),  # same day
+            (2, "EC1", "SKU-1", 3, ts(2024, 3, 10, 11, 59, 0), True),  # a minute before delivery
             (3, "EC2", "SKU-1", 4, ts(2024, 3, 1, 0, 0, 0), True),  # no delivery known
+            (4, "EC1", "SKU-1", 3, ts(2024, 3, 10, 12, 0, 0), True),  # at delivery
         ],
         "review_id long, order_number string, sku string, stars int, submitted_at timestamp, is_verified_purchase boolean",
     )
     deliveries = spark.createDataFrame([("EC1", ts(2024, 3, 10, 12, 0, 0))], "order_number string, delivered_ts timestamp")
     checked = {r.review_id: r for r in A.unverify_early_reviews(reviews, deliveries).collect()}
     assert not checked[1].is_verified_purchase and checked[1].anomaly_reason_code == "REVIEW_BEFORE_DELIVERY"
-    assert checked[2].is_verified_purchase and checked[3].is_verified_purchase
+    assert not checked[2].is_verified_purchase
+    assert checked[3].is_verified_purchase and checked[4].is_verified_purchase
     score = A.verified_review_scores(A.unverify_early_reviews(reviews, deliveries)).collect()
     assert [(r.sku, r.star_sum, r.reviews) for r in score] == [("SKU-1", 7, 2)]
 
@@ -211,7 +213,8 @@ def test_after_sales_rules(spark):
     )
     canon = {r.case_id: r for r in A.canonical_cases(cases).collect()}
     assert canon[10].canonical_case_id == 11 and canon[10].is_duplicate
-    assert canon[11].anomaly_reason_code == "DUPLICATE_COMPLAINT_CASE"
+    assert canon[10].anomaly_reason_code == "DUPLICATE_COMPLAINT_CASE"
+    assert canon[11].canonical_case_id == 11 and not canon[11].is_duplicate  # flagged at the source, yet the first
     assert canon[12].canonical_case_id == 12 and not canon[12].is_duplicate
     vol = A.complaint_counts(A.canonical_cases(cases)).collect()[0]
     assert (vol.cases, vol.incidents) == (3, 2)
