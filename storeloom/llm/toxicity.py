@@ -21,6 +21,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from string import ascii_uppercase
 
 import numpy as np
 import pandas as pd
@@ -47,7 +48,7 @@ def stems(word: str) -> set[str]:
 def pattern_votes(text: str) -> list[bool]:
     letters = max(1, len(text))
     return [
-        sum(map(str.isupper, text[::7])) * 14 > letters,
+        sum(map(text.count, ascii_uppercase)) * 2 > letters,
         text.count("!!") * 40 > letters,
         MASKED.search(text) is not None,
         JIBE.search(text) is not None,
