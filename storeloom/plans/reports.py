@@ -350,7 +350,7 @@ def anomaly_impact(spark: SparkSession, root: str) -> DataFrame:
     parts = [
         row(web, "CANCELLED_ORDER_IN_REVENUE", "MONEY", F.col("subtotal_excl_tax"), F.col("confirmed_revenue_excl_tax"), F.col("subtotal_excl_tax"), "CONFIRMED"),
         row(till_void, "CANCELLED_ORDER_IN_REVENUE", "MONEY", F.col("amount_excl_tax"), F.col("confirmed_amount_excl_tax"), F.col("amount_excl_tax"), "CONFIRMED"),
-        row(till, "TAX_SHIPPING_INCLUSION_MISMATCH", "MONEY", F.col("total_incl_tax"), F.col("amount_excl_tax"), F.col("total_incl_tax") / F.lit(1.2), "CONFIRMED"),
+        row(till, "TAX_SHIPPING_INCLUSION_MISMATCH", "MONEY", F.col("total_incl_tax"), F.col("amount_excl_tax"), F.col("total_incl_tax") / F.lit("1.2").cast("decimal(2,1)"), "CONFIRMED"),
         row(pays, "PAYMENT_CAPTURED_AFTER_CANCELLATION", "MONEY", F.col("amount"), F.lit(0), F.col("amount"), "CONFIRMED"),
         row(ev, "CLASSIFIED_SOLD_AS_CONFIRMED_REVENUE", "MONEY", F.col("asking_price"), F.col("estimated_gmv"), F.lit(0), "ESTIMATED"),
         row(wh.where(has_code("anomaly_reason_code", "ATP_MISMATCH_WEBSITE_VS_WAREHOUSE")), "ATP_MISMATCH_WEBSITE_VS_WAREHOUSE", "UNITS", F.col("original_atp_qty"), F.col("atp_qty"), F.col("physical_qty"), "CONFIRMED"),
