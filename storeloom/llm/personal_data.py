@@ -134,7 +134,8 @@ def _loose(placed: DataFrame, folder: str, rows: int) -> DataFrame | None:
     )
     scored = lambda df: trees.transform(vectors.transform(df)).withColumn("score", vector_to_array("probability")[1])
     best_first = Window.partitionBy("kind_id").orderBy(F.desc("score"))
-    precise = scored(sample.where(part >= 7)).withColumn("precision", F.avg(F.col("valid").cast("double")).over(best_first))
+    levels = scored(sample.where(part >= 7)).groupBy("kind_id", "score").agg(F.count_if("valid").alias("hits"), F.count("*").alias("n"))
+    precise = levels.withColumn("precision", F.sum("hits").over(best_first) / F.sum("n").over(best_first))
     limits = {r[0]: r[1] for r in precise.where(F.col("precision") >= PRECISION).groupBy("kind_id").agg(F.min("score")).collect()}
     enough = F.lit(False)
     for kind_id, limit in limits.items():
