@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeloom.functions.calendar import phase
+from storeloom.functions.columns import norm_code
 from storeloom.plans.gold import GOLD_TABLES, Star, gold_table
 from storeloom.plans import kpis as K
 from storeloom.plans.gold import SCAN_TIMES_CTE as _SCANS
 from storeloom.plans.silver import SILVER_STORE_SNAPSHOTS_SQL as _STORE
-from storeloom.plans.sqlparts import STORE_LINES_CTE as _ST
+from storeloom.plans.silver import ORDER_STATUS_SYNONYMS
+from storeloom.plans.sqlparts import ORDER_STATUS, STORE_LINES_CTE as _ST
 
 DEFAULT_TOLERANCE = "0.01"
 
@@ -240,6 +242,36 @@ def check_temporal(spark: SparkSession, root: str, max_h: int = 72) -> DataFrame
     return uncorrected_drift(Star(spark, root).silver_deliveries(), max_h)
 
 
+#: Status column and known codes of each system that reports one.
+STATUS_CODES = {
+    "WEB": ("web_orders", "order_status", ("PLACED", "PAID", "PROCESSING", "SHIPPED", "DELIVERED", "CANCELLED", "RETURNED")),
+    "TILL": ("till_transactions", "status_code", ("COMPLETED", "VOIDED", "CANCELLED", "REFUNDED")),
+    "PAYMENT": ("payment_captures", "status_code", ("CAPTURED", "DECLINED", "AUTHORISED", "VOIDED", "REFUNDED")),
+    "LISTING": ("listings", "status_code", ("ACTIVE", "SOLD", "EXPIRED", "REMOVED", "DRAFT")),
+    "MARKETPLACE": ("marketplace_orders", "status_code", ("PLACED", "SHIPPED", "DELIVERED", "CANCELLED", "RETURNED")),
+}
+
+
+def check_status_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Every status code in use, what it means, and whether any mapping covers it."""
+    src = Star(spark, root).src
+    parts = []
+    for source, (table, column, known) in STATUS_CODES.items():
+        meaning = dict(zip(known, known)) | (ORDER_STATUS_SYNONYMS if source == "WEB" else {})
+        canonical = F.create_map(*[F.lit(x) for pair in meaning.items() for x in pair])[F.col("code")]
+        counts = src.table(table).groupBy(norm_code(column).alias("code")).agg(F.count("*").alias("row_count"))
+        parts.append(
+            counts.where(F.col("code").isNotNull()).select(
+                F.lit(source).alias("source"),
+                "code",
+                canonical.alias("canonical_status"),
+                canonical.isNotNull().alias("is_mapped"),
+                "row_count",
+            )
+        )
+    return _union(parts)
+
+
 # --------------------------------------------------------------------------
 # Reference SQL (DuckDB) over the raw tables
 # --------------------------------------------------------------------------
@@ -421,3 +453,19 @@ GRAIN_SQL = _grain_sql()
 DATE_KEY_INTEGRITY_SQL = _date_key_sql()
 CERTAINTY_COMPLETE_SQL = _certainty_complete_sql()
 CERTAINTY_SEGREGATION_SQL = _segregation_sql()
+
+
+def _status_sql() -> str:
+    parts = []
+    for source, (table, column, known) in STATUS_CODES.items():
+        code = f"upper(trim({column}))"
+        status = ORDER_STATUS if source == "WEB" else code
+        codes = ", ".join(f"'{k}'" for k in known)
+        parts.append(
+            f"SELECT '{source}' AS source, {code} AS code, CASE WHEN {status} IN ({codes}) THEN {status} END AS canonical_status, "
+            f"{status} IN ({codes}) AS is_mapped, count(*) AS row_count FROM {table} WHERE {column} IS NOT NULL GROUP BY ALL"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+STATUS_CODES_SQL = _status_sql()

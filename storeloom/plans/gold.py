@@ -23,7 +23,9 @@ from storeloom.functions.columns import (
     whole_seconds,
 )
 from storeloom.operators.windows import next_time_in_group
+from storeloom.plans import aftersales, dimensions, payments
 from storeloom.plans import silver as S
+from storeloom.plans.marketplace import trust_of_sellers
 from storeloom.session import use_utc
 from storeloom.sources.tables import Sources
 from storeloom.plans.sqlparts import ORDER_STATUS as ORDER_STATUS_SQL, money_div_12_10 as money_div_12_10_sql
@@ -709,6 +711,16 @@ class Star:
     def dim_customer_scd2(self) -> DataFrame:
         return build_dim_customer_scd2(self.src.shoppers)
 
+    def dim_store(self) -> DataFrame:
+        s = self.src
+        return dimensions.build_dim_store(s.till_transactions, s.web_orders, s.stock_snapshots, s.stock_movements)
+
+    def dim_promotion(self) -> DataFrame:
+        return dimensions.build_dim_promotion(self.src.web_orders)
+
+    def dim_seller(self) -> DataFrame:
+        return dimensions.build_dim_seller(trust_of_sellers(self.src))
+
     # facts
     def fact_ecommerce_order_line(self) -> DataFrame:
         return build_fact_ecommerce_order_line(self.silver_web_orders())
@@ -727,6 +739,19 @@ class Star:
             self.silver_web_orders(), self.silver_payments(), self.silver_deliveries()
         )
 
+    def fact_payment(self) -> DataFrame:
+        return payments.build_fact_payment(self.silver_payments())
+
+    def fact_refund(self) -> DataFrame:
+        return payments.build_fact_refund(self.silver_returns())
+
+    def fact_customer_review(self) -> DataFrame:
+        checked = aftersales.unverify_early_reviews(self.src.reviews, self.silver_deliveries())
+        return aftersales.build_fact_customer_review(checked)
+
+    def fact_customer_complaint(self) -> DataFrame:
+        return aftersales.build_fact_customer_complaint(aftersales.canonical_cases(self.src.support_cases))
+
     def fact_delivery(self) -> DataFrame:
         return build_fact_delivery(self.silver_deliveries())
 
@@ -824,6 +849,19 @@ class SilverStar(Star):
         return self._silver("silver_listing_events")
 
 
+class MartStar(SilverStar):
+    """Also writes the facts that several KPIs read once, instead of building them for each KPI."""
+
+    def fact_ecommerce_order_line(self) -> DataFrame:
+        return self._silver("fact_ecommerce_order_line")
+
+    def fact_store_sale_line(self) -> DataFrame:
+        return self._silver("fact_store_sale_line")
+
+    def fact_order_fulfilment(self) -> DataFrame:
+        return self._silver("fact_order_fulfilment")
+
+
 # Gold tables checked for completeness, in the order they are built.
 GOLD_TABLES = (
     "dim_date",

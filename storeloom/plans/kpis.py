@@ -444,9 +444,9 @@ def kpi_validated_report_rate(star: Star) -> DataFrame:
 
 def kpi_seller_risk_score_distribution(star: Star) -> DataFrame:
     """Sellers per risk band, risk = 1 - trust; a seller with no score lands in LOW, as NULL compares false."""
-    from storeloom.plans.marketplace import seller_trust_scores
+    from storeloom.plans.marketplace import trust_of_sellers
 
-    scores = seller_trust_scores(star.src.listings, star.src.listing_events)
+    scores = trust_of_sellers(star.src)
     risk = (F.lit(1).cast(SCORE_TYPE) - F.col("trust_score")).cast(SCORE_TYPE)
     band = None
     for name, edge in RISK_BANDS:

@@ -11,6 +11,7 @@ from storeloom.functions.columns import SCORE_TYPE, has_code, hours_between, nor
 from storeloom.operators.components import connected_components
 from storeloom.operators.similarity import best_edit_match, best_token_match
 from storeloom.plans import silver as S
+from storeloom.plans.aftersales import canonical_cases
 from storeloom.session import use_utc
 from storeloom.sources.tables import Sources
 
@@ -133,67 +134,102 @@ def _ratio(num: Column, den: Column) -> Column:
     return F.coalesce(F.try_divide(num.cast("double"), F.when(den > 0, den).cast("double")), F.lit(0.0))
 
 
-def raw_seller_signals(listings: DataFrame, listing_events: DataFrame) -> DataFrame:
-    """Per seller, eight raw behaviour ratios from listings and their distinct events.
+def _seller_counts(df: DataFrame, **conditions: Column) -> DataFrame:
+    """Rows per seller that meet each condition."""
+    return df.where(F.col("seller_id").isNotNull()).groupBy("seller_id").agg(
+        *[F.count(F.when(c, 1)).alias(name) for name, c in conditions.items()]
+    )
+
+
+def _listing_counts(listings: DataFrame, listing_events: DataFrame) -> DataFrame:
+    """Per private seller: listings, the trouble with them, and how offers and contacts ended.
 
     A sale is late when the seller declares it over ``LATE_SALE_HOURS`` after accepting an offer.
     """
-    flagged = S.flag_listings(listings)
-    per_listing_events = (
+    event = F.col("t")
+    activity = (
         S.distinct_listing_events(listing_events)
         .withColumn("t", norm_code("event_type_code"))
         .groupBy("listing_id")
         .agg(
-            F.min(F.when(F.col("t") == "OFFER_ACC", F.col("event_ts"))).alias("accepted_at"),
-            F.max(F.when(F.col("t") == "SELLER_SOLD", F.col("event_ts"))).alias("sold_at"),
-            F.count(F.when(F.col("t") == "REPORTED", 1)).alias("reports"),
-            F.count(F.when(F.col("t").isin(*CONTACT_EVENTS), 1)).alias("contacts"),
-            F.max(F.col("t") == "OFFER_ACC").alias("offer_accepted"),
-            F.max(F.col("t").isin(*SELLER_SIDE_EVENTS)).alias("seller_responded"),
+            F.min(F.when(event == "OFFER_ACC", F.col("event_ts"))).alias("accepted_at"),
+            F.max(F.when(event == "SELLER_SOLD", F.col("event_ts"))).alias("sold_at"),
+            F.max(event == "REPORTED").alias("reported"),
+            F.max(event.isin(*CONTACT_EVENTS)).alias("contacted"),
+            F.max(event.isin(*SELLER_SIDE_EVENTS)).alias("responded"),
         )
     )
-    df = flagged.join(per_listing_events, "listing_id", "left")
-    status = F.col("status")
-    contacted = F.coalesce(F.col("contacts"), F.lit(0)) > 0
-    accepted = F.coalesce(F.col("offer_accepted"), F.lit(False))
-    agg = df.groupBy("seller_id").agg(
-        F.count("*").alias("listings"),
-        F.count(F.when(status == "REMOVED", 1)).alias("removed"),
-        F.count(F.when(F.col("sold_at") >= F.col("accepted_at"), 1)).alias("sold"),
-        F.count(F.when(hours_between("accepted_at", "sold_at") > LATE_SALE_HOURS, 1)).alias("late"),
-        F.sum(F.coalesce("reports", F.lit(0))).alias("reports"),
-        F.sum(F.coalesce("contacts", F.lit(0))).alias("contacts"),
-        F.count(
-            F.when(
-                has_code("anomaly_reason_code", "LISTING_SOLD_THEN_RELISTED")
-                | (F.col("relist_count") > 0),
-                1,
-            )
-        ).alias("duplicates"),
-        F.count(F.when(accepted, 1)).alias("accepted"),
-        F.count(F.when(accepted & (status != "SOLD"), 1)).alias("fell_through"),
-        F.count(F.when(has_code("anomaly_reason_code", "COORDINATED_FAKE_LISTING_RING"), 1)).alias(
-            "ring_listings"
-        ),
-        F.count(F.when(contacted, 1)).alias("contacted"),
-        F.count(F.when(contacted & F.coalesce("seller_responded", F.lit(False)), 1)).alias(
-            "responded"
-        ),
+    ring = has_code("anomaly_reason_code", "COORDINATED_FAKE_LISTING_RING")
+    relisted = has_code("anomaly_reason_code", "LISTING_SOLD_THEN_RELISTED") | (F.col("relist_count") > 0)
+    return _seller_counts(
+        S.flag_listings(listings).join(activity, "listing_id", "left"),
+        listings=F.lit(True),
+        moderated=ring | (F.col("status") == "REMOVED"),
+        ring_listings=ring,
+        duplicates=relisted,
+        reported=F.col("reported"),
+        accepted=F.col("accepted_at").isNotNull(),
+        fell_through=F.col("accepted_at").isNotNull() & (F.col("status") != "SOLD"),
+        sold=F.col("sold_at") >= F.col("accepted_at"),
+        sold_late=hours_between("accepted_at", "sold_at") > LATE_SALE_HOURS,
+        contacted=F.col("contacted"),
+        responded=F.col("contacted") & F.col("responded"),
+    )
+
+
+def _order_counts(orders: DataFrame, support_cases: DataFrame) -> DataFrame:
+    """Per business seller: orders, how they ended, and complaints not put down to somebody else."""
+    status = norm_code("status_code")
+    fault = F.coalesce("fault_party", F.lit("SELLER"))
+    complaints = canonical_cases(support_cases).where(~F.col("is_duplicate") & (fault == "SELLER")).select(
+        F.regexp_extract(norm_code("incident_ref"), "^MP-([0-9]{1,18})$", 1).try_cast("long").alias("seller_order_id")
+    )
+    complained = complaints.join(orders.select("seller_order_id", "seller_id"), "seller_order_id")
+    counts = _seller_counts(
+        orders,
+        orders=F.lit(True),
+        cancelled=status == "CANCELLED",
+        shipped=F.col("shipped_at").isNotNull(),
+        shipped_late=F.col("shipped_at") > F.col("promised_ship_at"),
+        delivered=status.isin("DELIVERED", "RETURNED"),
+        returned=status == "RETURNED",
+        asked=F.col("buyer_asked_at").isNotNull(),
+        replied=F.col("buyer_asked_at").isNotNull() & F.col("seller_replied_at").isNotNull(),
+    )
+    return counts.unionByName(_seller_counts(complained, complaints=F.lit(True)), allowMissingColumns=True)
+
+
+def raw_seller_signals(
+    listings: DataFrame, listing_events: DataFrame, offers: DataFrame, orders: DataFrame, support_cases: DataFrame
+) -> DataFrame:
+    """Per seller, eight raw ratios of trouble over classified listings and marketplace orders together.
+
+    Each feed is counted per seller before the counts meet, so a busy seller is a few rows by then.
+    """
+    counts = (
+        _listing_counts(listings, listing_events)
+        .unionByName(_order_counts(orders, support_cases), allowMissingColumns=True)
+        .unionByName(_seller_counts(offers, offers=F.lit(True)), allowMissingColumns=True)
     )
-    return agg.select(
+    n = {c: F.col(c) for c in counts.columns}
+    total = counts.groupBy("seller_id").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts.columns if c != "seller_id"]
+    )
+    requests = n["contacted"] + n["asked"]
+    return total.select(
         "seller_id",
         "listings",
-        _ratio(F.col("removed"), F.col("listings")).alias("cancellation_risk"),
-        _ratio(F.col("late"), F.col("sold")).alias("late_fulfilment_risk"),
-        _ratio(F.col("reports"), F.col("contacts") + F.col("reports")).alias("complaint_risk"),
-        _ratio(F.col("duplicates"), F.col("listings")).alias("duplicate_listing_risk"),
-        _ratio(F.col("reports"), F.col("listings")).alias("report_risk"),
-        _ratio(F.col("fell_through"), F.col("accepted")).alias("return_risk"),
-        _ratio(F.col("ring_listings"), F.col("listings")).alias("moderation_risk"),
-        (F.lit(1.0) - F.when(F.col("contacted") > 0, _ratio(F.col("responded"), F.col("contacted"))).otherwise(F.lit(1.0))).alias(
-            "non_response_risk"
-        ),
-        (F.col("ring_listings") > 0).alias("flagged"),
+        "offers",
+        "orders",
+        _ratio(n["cancelled"] + n["fell_through"], n["orders"] + n["accepted"]).alias("cancellation_risk"),
+        _ratio(n["shipped_late"] + n["sold_late"], n["shipped"] + n["sold"]).alias("late_fulfilment_risk"),
+        _ratio(n["complaints"], n["orders"]).alias("complaint_risk"),
+        _ratio(n["duplicates"], n["listings"]).alias("duplicate_listing_risk"),
+        _ratio(n["reported"], n["listings"]).alias("report_risk"),
+        _ratio(n["returned"], n["delivered"]).alias("return_risk"),
+        _ratio(n["moderated"], n["listings"]).alias("moderation_risk"),
+        _ratio(requests - n["responded"] - n["replied"], requests).alias("non_response_risk"),
+        (n["ring_listings"] > 0).alias("flagged"),
     )
 
 
@@ -220,11 +256,15 @@ def normalise_signals(raw: DataFrame) -> DataFrame:
         .alias(n)
         for n in names
     ]
-    return j.select("seller_id", "listings", *scaled, "flagged")
+    return j.select("seller_id", "listings", "offers", "orders", *scaled, "flagged")
 
 
-def seller_signals(listings: DataFrame, listing_events: DataFrame) -> DataFrame:
-    return normalise_signals(raw_seller_signals(listings, listing_events))
+def seller_signals(src: Sources) -> DataFrame:
+    return normalise_signals(
+        raw_seller_signals(
+            src.listings, src.listing_events, src.marketplace_offers, src.marketplace_orders, src.support_cases
+        )
+    )
 
 
 def trust_tier(score: Column) -> Column:
@@ -258,8 +298,8 @@ def score_trust(signals: DataFrame) -> DataFrame:
     )
 
 
-def seller_trust_scores(listings: DataFrame, listing_events: DataFrame) -> DataFrame:
-    return score_trust(seller_signals(listings, listing_events))
+def trust_of_sellers(src: Sources) -> DataFrame:
+    return score_trust(seller_signals(src))
 
 
 # --------------------------------------------------------------------------
@@ -326,13 +366,11 @@ def catalogue_match(spark: SparkSession, root: str) -> DataFrame:
 
 
 def seller_risk_signals(spark: SparkSession, root: str) -> DataFrame:
-    s = _src(spark, root)
-    return seller_signals(s.listings, s.listing_events).drop("flagged")
+    return seller_signals(_src(spark, root)).drop("flagged")
 
 
 def seller_trust(spark: SparkSession, root: str) -> DataFrame:
-    s = _src(spark, root)
-    return seller_trust_scores(s.listings, s.listing_events).select(
+    return trust_of_sellers(_src(spark, root)).select(
         "seller_id", "trust_score", "base_tier", "trust_tier", "escalated", "anomaly_reason_code"
     )
 

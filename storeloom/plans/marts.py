@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeloom.plans import kpis as K
-from storeloom.plans.gold import SilverStar, Star
+from storeloom.plans.gold import MartStar, Star
 from storeloom.session import warehouse_root
 from storeloom.sources.sinks import layer_path, write_overwrite
 
@@ -129,15 +129,18 @@ def kpi_validated_report_rate(spark: SparkSession, root: str) -> DataFrame:
     return K.kpi_validated_report_rate(Star(spark, root))
 
 
-def publish_marts(spark: SparkSession, root: str, database: str = MARTS_DATABASE) -> DataFrame:
+def publish_marts(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
     """Materialise every KPI in the marts layer and expose it as ``<database>.vw_<kpi>``.
 
     The marts database lives in the shared warehouse folder; each view reads
-    its materialised table, so dashboards never recompute the star.
+    its materialised table, so dashboards never recompute the star.  The
+    default database carries the tag of the source folder, so the marts of
+    two folders stand side by side.
     Returns (view_name, location, row_count).
     """
     wh = warehouse_root(spark, root)
-    star = SilverStar(spark, root, wh)
+    database = database or f"{MARTS_DATABASE}_{wh.rsplit('/', 1)[-1]}"
+    star = MartStar(spark, root, wh)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{layer_path(wh, 'marts', '_db')}'")
     published = []
     for name, kpi in K.KPIS.items():

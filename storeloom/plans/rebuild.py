@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from storeloom.plans.checks import FACT_GRAINS
 from storeloom.plans.gold import GOLD_TABLES, SilverStar, Star, gold_table
 from storeloom.session import warehouse_root
-from storeloom.sources.sinks import layer_exists, read_layer, write_overwrite
+from storeloom.sources.sinks import layer_exists, read_layer, run_folder, stored, write_overwrite
 
 # Facts and the silver tables that feed them.
 FACT_FEEDERS = {
@@ -53,6 +53,13 @@ STAR_TABLES = GOLD_TABLES + (
     "fact_classified_listing_event",
     "fact_order_header",
     "fact_delivery",
+    "dim_store",
+    "dim_promotion",
+    "dim_seller",
+    "fact_payment",
+    "fact_refund",
+    "fact_customer_review",
+    "fact_customer_complaint",
 )
 
 
@@ -106,7 +113,7 @@ def rebuild_affected(
         if not layer_exists(spark, wh, "gold", name):
             write_gold(gold_table(star, name), wh, name)
         before = read_layer(spark, wh, "gold", name).count()
-        fresh = gold_table(star, name)
+        fresh = stored(gold_table(star, name), run_folder(spark, f"rebuilt-{name}"))
         assert_grain(name, fresh, REBUILD_GRAINS[name])
         after = write_gold(fresh, wh, name).count()
         rows.append((name, before, after, after - before))
@@ -126,24 +133,25 @@ def quarantine_split(spark: SparkSession, root: str) -> DataFrame:
     star = Star(spark, root)
     wh = warehouse_root(spark, root)
     tables = {
-        "silver_web_orders": star.silver_web_orders(),
-        "silver_till_transactions": star.silver_till(),
-        "silver_returns": star.silver_returns(),
-        "silver_listings": star.silver_listings(),
+        "silver_web_orders": (star.silver_web_orders(), star.src.web_orders),
+        "silver_till_transactions": (star.silver_till(), star.src.till_transactions),
+        "silver_returns": (star.silver_returns(), star.src.return_cases),
+        "silver_listings": (star.silver_listings(), star.src.listings),
     }
     parts = []
-    for name, df in tables.items():
+    for name, (df, source) in tables.items():
         flagged = F.col("anomaly_reason_code").isNotNull()
         clean = write_overwrite(df.where(~flagged), wh, "silver", f"{name}_clean")
         held = write_overwrite(df.where(flagged), wh, "quarantine", name)
         c = clean.agg(F.count("*").alias("clean_rows"))
         q = held.agg(F.count("*").alias("quarantined_rows"))
+        total = source.agg(F.count("*").alias("total_rows"))
         parts.append(
-            c.crossJoin(q).select(
+            c.crossJoin(q).crossJoin(total).select(
                 F.lit(name).alias("table_name"),
                 "clean_rows",
                 "quarantined_rows",
-                (F.col("clean_rows") + F.col("quarantined_rows")).alias("total_rows"),
+                "total_rows",
             )
         )
     out = parts[0]

@@ -11,8 +11,19 @@ from pyspark.sql import functions as F
 from storeloom.functions.calendar import phase, phase_of
 from storeloom.functions.columns import MONEY_TYPE, has_code, hours_between, money, norm_code
 from storeloom.plans import silver as S
+from storeloom.plans.aftersales import (
+    COMPLAINT_FACT_SQL,
+    REVIEW_FACT_SQL,
+    SKU_CONFLICTS_SQL,
+    canonical_cases,
+    flag_sku_conflicts,
+    unverify_early_reviews,
+)
+from storeloom.plans.analysis import interpolate_store_stock
 from storeloom.plans.attribution import CAMPAIGN_ATTRIBUTION_SQL, attribute_campaign
 from storeloom.plans.gold import Star, build_fact_web_page_event
+from storeloom.plans.identity import NORMALISED_CONTACTS_SQL, merge_keys
+from storeloom.plans.marketplace import classify_catalogue_match, trust_of_sellers
 from storeloom.plans.sqlparts import EC_LINES_CTE as _EC, STORE_LINES_CTE as _ST, phase as _phase
 
 # The 24 anomaly rules: rule id, reason code, in report order.
@@ -53,10 +64,17 @@ FUNNEL_STAGES = ("BROWSE", "PRODUCT", "CART", "CHECKOUT", "PURCHASE")
 
 def flagged_silver_tables(star: Star) -> dict[str, DataFrame]:
     """Silver outputs carrying reason codes, each with (anomaly_reason_code, resolved_codes)."""
-    attributed = attribute_campaign(star.src.web_orders, star.src.page_events).select(
-        F.lit("CAMPAIGN_ATTRIBUTION_AMBIGUOUS").alias("anomaly_reason_code"),
-        F.lit(True).alias("resolution_applied"),
-    )
+    src = star.src
+
+    def judged(df: DataFrame, code: str) -> DataFrame:
+        """Rows that are ambiguous by nature and carry a chosen reading."""
+        return df.select(F.lit(code).alias("anomaly_reason_code"), F.lit(True).alias("resolution_applied"))
+
+    def repaired(df: DataFrame) -> DataFrame:
+        return df.withColumn("resolution_applied", F.col("resolution_method").isNotNull())
+
+    merged = merge_keys(src.shoppers).select("record_id").distinct()
+    deliveries = star.silver_deliveries()
     movements = star.silver_movements().withColumn(
         "resolution_applied", F.col("b_classification").isNotNull()
     )
@@ -64,14 +82,24 @@ def flagged_silver_tables(star: Star) -> dict[str, DataFrame]:
         "web_orders": star.silver_web_orders(),
         "till_transactions": star.silver_till(),
         "payments": star.silver_payments(),
-        "deliveries": star.silver_deliveries(),
+        "deliveries": deliveries,
         "store_snapshots": star.silver_store_snapshots(),
         "warehouse_snapshots": star.silver_warehouse_snapshots(),
         "inventory_movements": movements,
         "returns": star.silver_returns(),
         "listings": star.silver_listings(),
         "listing_events": star.silver_listing_events(),
-        "campaign_attribution": attributed,
+        "sku_conflicts": repaired(flag_sku_conflicts(src.marketplace_offers, src.catalogue)),
+        "reviews": repaired(unverify_early_reviews(src.reviews, deliveries)),
+        "cases": repaired(canonical_cases(src.support_cases)),
+        "campaign_attribution": judged(
+            attribute_campaign(src.web_orders, src.page_events), "CAMPAIGN_ATTRIBUTION_AMBIGUOUS"
+        ),
+        "catalogue_match": judged(
+            classify_catalogue_match(src.listings, src.catalogue), "CLASSIFIED_PRODUCT_IDENTITY_AMBIGUOUS"
+        ),
+        "identity_merge": judged(merged, "CROSS_CHANNEL_IDENTITY_AMBIGUOUS"),
+        "seller_trust": judged(trust_of_sellers(src), "SELLER_TRUST_SCORE_DESIGN_AMBIGUOUS"),
     }
     codes = F.split("anomaly_reason_code", ",")
     return {
@@ -175,7 +203,8 @@ def silver_quality_report(spark: SparkSession, root: str) -> DataFrame:
                 "metric_value",
             )
         )
-        n_silver = df.agg(F.count("*").alias("ns"))
+        counted = df.where(~F.col("is_reconstructed")) if "is_reconstructed" in df.columns else df
+        n_silver = counted.agg(F.count("*").alias("ns"))
         n_source = sources[name].agg(F.count("*").alias("nb"))
         parity.append(
             n_silver.crossJoin(n_source).select(
@@ -318,54 +347,80 @@ def anomaly_impact(spark: SparkSession, root: str) -> DataFrame:
 
     ``claimed_value`` is what the raw data would report, ``corrected_value``
     what the repair reports, and ``rejected_alternative_value`` the figure
-    of the repair that was considered and not applied.
+    of another repair that was weighed and not applied; it is null where the
+    repair has no alternative.
     """
     star = Star(spark, root)
-    zero = F.lit(0).cast("decimal(38,2)")
+    total = "decimal(38,2)"
 
-    def row(df, code, unit, claimed, corrected, alternative, certainty):
-        return df.agg(
-            F.coalesce(F.sum(claimed), zero).cast("decimal(38,2)").alias("claimed_value"),
-            F.coalesce(F.sum(corrected), zero).cast("decimal(38,2)").alias("corrected_value"),
-            F.coalesce(F.sum(alternative), zero).cast("decimal(38,2)").alias("rejected_alternative_value"),
+    def row(df, code, unit, claimed, corrected, alternative=None, certainty="CONFIRMED"):
+        def summed(c):
+            return F.coalesce(F.sum(c), F.lit(0)).cast(total)
+
+        flagged = df.where(has_code("anomaly_reason_code", code)) if "anomaly_reason_code" in df.columns else df
+        return flagged.agg(
+            summed(claimed).alias("claimed_value"),
+            summed(corrected).alias("corrected_value"),
+            (F.lit(None).cast(total) if alternative is None else summed(alternative)).alias("rejected_alternative_value"),
         ).select(
             F.lit(code).alias("reason_code"),
             F.lit(unit).alias("unit"),
+            F.lit(certainty).alias("metric_certainty_level"),
             "claimed_value",
             "corrected_value",
             (F.col("claimed_value") - F.col("corrected_value")).alias("delta"),
             "rejected_alternative_value",
-            F.lit(certainty).alias("metric_certainty_level"),
         )
 
-    web = star.silver_web_orders().where(has_code("anomaly_reason_code", "CANCELLED_ORDER_IN_REVENUE"))
-    till = star.silver_till()
-    till_void = till.where(has_code("anomaly_reason_code", "CANCELLED_ORDER_IN_REVENUE"))
-    pays = star.silver_payments().where(F.col("anomaly_flag"))
-    wh = star.silver_warehouse_snapshots()
-    rets = star.silver_returns()
-    ev = star.silver_listing_events().where(F.col("event_type") == "SELLER_SOLD")
-    prices = star.src.listings.select("listing_id", "asking_price")
-    ev = ev.join(prices, "listing_id", "left")
+    c, nothing = F.col, F.lit(0)
+    web, till, returns = star.silver_web_orders(), star.silver_till(), star.silver_returns()
+    # Both channels report cancelled sales under one code.
+    cancelled = web.select("anomaly_reason_code", c("subtotal_excl_tax").alias("raw"), c("confirmed_revenue_excl_tax").alias("kept")).unionByName(
+        till.select("anomaly_reason_code", c("amount_excl_tax").alias("raw"), c("confirmed_amount_excl_tax").alias("kept"))
+    )
+    guests = web.where(has_code("anomaly_reason_code", "PLACEHOLDER_CUSTOMER_ID_COLLISION")).groupBy("customer_id").agg(
+        F.countDistinct("customer_key").alias("guests")
+    )
+    warehouse = star.silver_warehouse_snapshots()
+    store = star.src.stock_snapshots.where(norm_code("node_type") == "STORE").distinct().where("sellable_qty < 0")
+    negative = warehouse.where(has_code("anomaly_reason_code", "NEGATIVE_ATP") & (c("original_atp_qty") < 0)).select(
+        c("original_atp_qty").alias("raw")
+    ).unionByName(store.select(c("sellable_qty").alias("raw")))
+    # The last count stands in for a missing day; a line between two counts was the alternative.
+    missing = star.silver_store_snapshots().where("is_reconstructed").select(c("physical_qty").alias("last"), nothing.alias("line")).unionByName(
+        interpolate_store_stock(star.src.stock_snapshots).select(nothing.alias("last"), c("physical_qty").alias("line"))
+    )
+    events = star.silver_listing_events().join(star.src.listings.select("listing_id", "asking_price"), "listing_id", "left")
+    declared = events.where(c("event_type") == "SELLER_SOLD")
+    rate = F.lit(S.STORE_TAX_RATE).cast("decimal(2,1)")
     parts = [
-        row(web, "CANCELLED_ORDER_IN_REVENUE", "MONEY", F.col("subtotal_excl_tax"), F.col("confirmed_revenue_excl_tax"), F.col("subtotal_excl_tax"), "CONFIRMED"),
-        row(till_void, "CANCELLED_ORDER_IN_REVENUE", "MONEY", F.col("amount_excl_tax"), F.col("confirmed_amount_excl_tax"), F.col("amount_excl_tax"), "CONFIRMED"),
-        row(till, "TAX_SHIPPING_INCLUSION_MISMATCH", "MONEY", F.col("total_incl_tax"), F.col("amount_excl_tax"), F.col("total_incl_tax") / F.lit("1.2").cast("decimal(2,1)"), "CONFIRMED"),
-        row(pays, "PAYMENT_CAPTURED_AFTER_CANCELLATION", "MONEY", F.col("amount"), F.lit(0), F.col("amount"), "CONFIRMED"),
-        row(ev, "CLASSIFIED_SOLD_AS_CONFIRMED_REVENUE", "MONEY", F.col("asking_price"), F.col("estimated_gmv"), F.lit(0), "ESTIMATED"),
-        row(wh.where(has_code("anomaly_reason_code", "ATP_MISMATCH_WEBSITE_VS_WAREHOUSE")), "ATP_MISMATCH_WEBSITE_VS_WAREHOUSE", "UNITS", F.col("original_atp_qty"), F.col("atp_qty"), F.col("physical_qty"), "CONFIRMED"),
-        row(rets.where(has_code("anomaly_reason_code", "RETURNED_STOCK_COUNTED_BEFORE_INSPECTION")), "RETURNED_STOCK_COUNTED_BEFORE_INSPECTION", "UNITS", F.col("original_restocked_qty"), F.col("restocked_qty"), F.col("original_restocked_qty"), "CONFIRMED"),
-        row(rets.where(has_code("anomaly_reason_code", "PARTIAL_REFUND_PERIOD_AMBIGUOUS")), "PARTIAL_REFUND_PERIOD_AMBIGUOUS", "MONEY", F.lit(0), F.col("revenue_impact_return_period"), F.col("refund_amount"), "INFERRED"),
+        row(cancelled, "CANCELLED_ORDER_IN_REVENUE", "MONEY", c("raw"), c("kept")),
+        # Alternative: one flat rate for every till, whatever tax it recorded.
+        row(till, "TAX_SHIPPING_INCLUSION_MISMATCH", "MONEY", c("total_incl_tax"), c("amount_excl_tax"), money(c("total_incl_tax") / rate)),
+        # Alternative: reverse only what was captured strictly after the cancellation.
+        row(star.silver_payments(), "PAYMENT_CAPTURED_AFTER_CANCELLATION", "MONEY", c("amount"), nothing, F.when(~c("strictly_after"), c("amount"))),
+        # Alternative: leave sales that only the seller declares out of every figure.
+        row(declared, "CLASSIFIED_SOLD_AS_CONFIRMED_REVENUE", "MONEY", c("asking_price"), c("estimated_gmv"), nothing, "ESTIMATED"),
+        # Alternative: estimate from declared sales alone.
+        row(
+            events.where(c("estimated_gmv").isNotNull()).drop("anomaly_reason_code"), "ESTIMATED_CLASSIFIED_GMV", "MONEY", c("asking_price"),
+            c("estimated_gmv"), F.when(c("event_type") == "SELLER_SOLD", c("estimated_gmv")), "ESTIMATED",
+        ),
+        row(warehouse, "ATP_MISMATCH_WEBSITE_VS_WAREHOUSE", "UNITS", c("original_atp_qty"), c("atp_qty")),
+        # Alternative: read a negative count as one with the wrong sign.
+        row(negative, "NEGATIVE_ATP", "UNITS", c("raw"), nothing, -c("raw")),
+        row(missing, "MISSING_INVENTORY_SNAPSHOT_DAY", "UNITS", nothing, c("last"), c("line"), "INFERRED"),
+        row(returns, "RETURNED_STOCK_COUNTED_BEFORE_INSPECTION", "UNITS", c("original_restocked_qty"), c("restocked_qty")),
+        row(returns, "OPEN_BOX_SOLD_AS_NEW", "UNITS", c("original_restocked_qty"), nothing),
+        # Alternative: charge the refund to the month of the sale.
+        row(returns, "PARTIAL_REFUND_PERIOD_AMBIGUOUS", "MONEY", nothing, c("revenue_impact_return_period"), nothing, "INFERRED"),
+        # Alternative: leave guests out of the customer count.
+        row(guests, "PLACEHOLDER_CUSTOMER_ID_COLLISION", "CUSTOMERS", F.lit(1), c("guests"), nothing),
     ]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.groupBy("reason_code", "unit", "metric_certainty_level").agg(
-        F.sum("claimed_value").alias("claimed_value"),
-        F.sum("corrected_value").alias("corrected_value"),
-        F.sum("delta").alias("delta"),
-        F.sum("rejected_alternative_value").alias("rejected_alternative_value"),
-    )
+    return out
 
 
 # --------------------------------------------------------------------------
@@ -481,7 +536,28 @@ re AS ({S.SILVER_RETURNS_SQL}),
 li AS ({S.SILVER_LISTINGS_SQL}),
 le AS ({S.SILVER_LISTING_EVENTS_SQL}),
 ca AS ({CAMPAIGN_ATTRIBUTION_SQL}),
+contacts AS ({NORMALISED_CONTACTS_SQL}),
+person AS (
+    SELECT record_id, upper(trim(source_system)) AS system, phone_e164 AS phone, upper(trim(country_code)) AS country,
+           CASE WHEN customer_id IS NOT NULL THEN 1 END AS known,
+           lower(trim(regexp_replace(regexp_replace(trim(full_name), '^([^,]+),([^,]+)$', '\\2 \\1'), '\\s+', ' ', 'g'))) AS name
+    FROM shoppers JOIN (SELECT DISTINCT * FROM contacts) USING (record_id)
+),
+same AS (
+    SELECT record_id, min(system) OVER c < max(system) OVER c AND country IS NOT NULL
+                      OR min(system) OVER k < max(system) OVER k AND known IS NOT NULL AS merged
+    FROM person WHERE phone IS NOT NULL AND name IS NOT NULL
+    WINDOW c AS (PARTITION BY phone, name, country), k AS (PARTITION BY phone, name, known)
+),
+seller AS (SELECT seller_id FROM listings UNION SELECT seller_id FROM marketplace_offers UNION SELECT seller_id FROM marketplace_orders),
 coded AS (
+    SELECT 'CROSS_CHANNEL_IDENTITY_AMBIGUOUS' AS c FROM (SELECT DISTINCT record_id FROM same WHERE merged)
+    UNION ALL SELECT 'SELLER_TRUST_SCORE_DESIGN_AMBIGUOUS' FROM seller WHERE seller_id IS NOT NULL
+    UNION ALL SELECT 'CLASSIFIED_PRODUCT_IDENTITY_AMBIGUOUS' FROM listings WHERE title IS NOT NULL
+    UNION ALL SELECT 'SKU_MAPPED_TO_DIFFERENT_PRODUCTS' FROM ({SKU_CONFLICTS_SQL})
+    UNION ALL SELECT anomaly_reason_code FROM ({REVIEW_FACT_SQL})
+    UNION ALL SELECT CASE WHEN is_duplicate THEN 'DUPLICATE_COMPLAINT_CASE' END FROM ({COMPLAINT_FACT_SQL})
+    UNION ALL
     SELECT anomaly_reason_code AS c FROM wo UNION ALL SELECT anomaly_reason_code FROM ti
     UNION ALL SELECT CASE WHEN anomaly_flag THEN 'PAYMENT_CAPTURED_AFTER_CANCELLATION' END FROM pa
     UNION ALL SELECT CASE WHEN resolution_method IS NOT NULL THEN 'DELIVERED_BEFORE_SHIPPED' END FROM de
@@ -523,7 +599,7 @@ parity AS (
     SELECT 'ec_orders' AS t, (SELECT count(*) FROM ec_orders) AS s, (SELECT count(*) FROM web_orders) AS b
     UNION ALL SELECT 'pos_transactions', (SELECT count(*) FROM pos_transactions), (SELECT count(*) FROM till_transactions)
     UNION ALL SELECT 'returns', (SELECT count(*) FROM returns_s), (SELECT count(*) FROM return_cases)
-    UNION ALL SELECT 'store_snapshots', (SELECT count(*) FROM store_snapshots),
+    UNION ALL SELECT 'store_snapshots', (SELECT count(*) FROM store_snapshots WHERE NOT is_reconstructed),
         (SELECT count(*) FROM (SELECT DISTINCT * FROM stock_snapshots WHERE upper(trim(node_type)) = 'STORE'))
 )
 SELECT 'ANOMALY_DISTRIBUTION' AS check_type, t AS table_name, m AS metric_name, CAST(n AS VARCHAR) AS metric_value FROM dist

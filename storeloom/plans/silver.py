@@ -200,23 +200,21 @@ SILVER_TILL_COLUMNS = [
 # --------------------------------------------------------------------------
 
 
-def order_cancellations(web_orders: DataFrame) -> DataFrame:
-    """One row per normalised order number with its earliest cancellation time.
+def first_cancelled_epoch():
+    """Earliest cancellation of an order row, in epoch seconds.
 
-    The status history is an array inside the order row, so the earliest
-    cancellation is computed with higher-order functions, without exploding.
+    The status history is an array inside the order row, so higher-order
+    functions reduce it without exploding.
     """
-    cancelled_epochs = F.transform(
-        F.filter(
-            "status_history",
-            lambda h: norm_code(h["status"]).isin("CANCELLED", "CANCELED"),
-        ),
-        lambda h: h["status_epoch"],
-    )
+    cancelled = F.filter("status_history", lambda h: norm_code(h["status"]).isin("CANCELLED", "CANCELED"))
+    return F.array_min(F.transform(cancelled, lambda h: h["status_epoch"]))
+
+
+def order_cancellations(web_orders: DataFrame) -> DataFrame:
+    """One row per normalised order number with its earliest cancellation time."""
     return (
         web_orders.select(
-            norm_code("order_number").alias("order_number"),
-            F.array_min(cancelled_epochs).alias("cancelled_epoch"),
+            norm_code("order_number").alias("order_number"), first_cancelled_epoch().alias("cancelled_epoch")
         )
         .groupBy("order_number")
         .agg(F.min("cancelled_epoch").alias("cancelled_epoch"))
@@ -401,13 +399,10 @@ def _node_rows(snapshots: DataFrame, node_type: str) -> DataFrame:
     )
 
 
-def clean_store_snapshots(snapshots: DataFrame) -> DataFrame:
-    """Clamp negative store stock and fill missing days up to the latest snapshot date.
+def present_store_days(snapshots: DataFrame) -> DataFrame:
+    """Counted store days with negative stock clamped; ``_next`` is the next counted day of the series.
 
-    A series is (node_id, sku).  Each present day is followed by the filled
-    days up to the next present day (or up to the latest date ``D`` of any
-    store snapshot), generated with ``sequence`` on the row itself, so the
-    fill never joins against a calendar.
+    After the last count of a series, ``_next`` is the day after the latest date of any store snapshot.
     """
     present = _node_rows(snapshots, "STORE").select(
         "node_id", "sku", "snapshot_date", "physical_qty", "sellable_qty"
@@ -415,7 +410,7 @@ def clean_store_snapshots(snapshots: DataFrame) -> DataFrame:
     last_date = present.agg(F.max("snapshot_date").alias("_d"))
     negative = (F.col("physical_qty") < 0) | (F.col("sellable_qty") < 0)
     series = Window.partitionBy("node_id", "sku").orderBy("snapshot_date")
-    repaired = (
+    return (
         present.crossJoin(F.broadcast(last_date))
         .withColumn("_negative", F.coalesce(negative, F.lit(False)))
         .withColumn(
@@ -426,10 +421,19 @@ def clean_store_snapshots(snapshots: DataFrame) -> DataFrame:
             "sellable_qty",
             F.when(F.col("sellable_qty") < 0, F.lit(0).cast("long")).otherwise(F.col("sellable_qty")),
         )
-        .withColumn(
-            "_next", F.coalesce(F.lead("snapshot_date").over(series), F.date_add("_d", 1))
-        )
+        .withColumn("_next", F.coalesce(F.lead("snapshot_date").over(series), F.date_add("_d", 1)))
     )
+
+
+def clean_store_snapshots(snapshots: DataFrame) -> DataFrame:
+    """Clamp negative store stock and fill missing days up to the latest snapshot date.
+
+    A series is (node_id, sku).  Each present day is followed by the filled
+    days up to the next present day (or up to the latest date ``D`` of any
+    store snapshot), generated with ``sequence`` on the row itself, so the
+    fill never joins against a calendar.
+    """
+    repaired = present_store_days(snapshots)
     present_rows = repaired.select(
         "node_id",
         "sku",

@@ -34,16 +34,14 @@ def write_overwrite(
 
     With ``partition_month_of`` (a date column) the table is written in one
     folder per month (``month_start``), so month filters prune whole folders.
-    Rows are first hash-distributed on (month, a hash of ``cluster_by``), so
-    a busy month is split over many tasks and each task writes few folders.
+    Rows are gathered by month, and adaptive execution splits or joins the
+    months to its advisory partition size, so files follow the size of the data.
+    Within a file, rows are sorted by ``cluster_by``.
     """
     path = layer_path(root, layer, name)
     if partition_month_of:
-        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        spread = F.pmod(F.xxhash64(*(cluster_by or [partition_month_of])), F.lit(n))
-        laid_out = df.withColumn("month_start", F.trunc(partition_month_of, "month")).repartition(
-            n, "month_start", spread
-        )
+        monthly = df.withColumn("month_start", F.trunc(partition_month_of, "month"))
+        laid_out = monthly.hint("rebalance", F.col("month_start")).sortWithinPartitions("month_start", *(cluster_by or []))
         laid_out.write.mode("overwrite").partitionBy("month_start").parquet(path)
         return df.sparkSession.read.parquet(path)
     df.write.mode("overwrite").parquet(path)

@@ -201,6 +201,57 @@ SCHEMAS: dict[str, StructType] = {
 
 SOURCE_TABLES: tuple[str, ...] = tuple(SCHEMAS)
 
+# Feeds of customer care and of third-party sellers. Jobs read them in place; they have no bronze copy.
+FEED_SCHEMAS: dict[str, StructType] = {
+    "reviews": _schema(
+        ("review_id", LongType()),
+        ("order_number", StringType()),
+        ("customer_id", LongType()),
+        ("review_type", StringType()),
+        ("sku", StringType()),
+        ("stars", IntegerType()),
+        ("submitted_at", TimestampType()),
+        ("is_verified_purchase", BooleanType()),
+        ("body", StringType()),
+    ),
+    "support_cases": _schema(
+        ("case_id", LongType()),
+        ("customer_id", LongType()),
+        ("channel", StringType()),
+        ("category", StringType()),
+        ("incident_ref", StringType()),
+        ("opened_at", TimestampType()),
+        ("closed_at", TimestampType()),
+        ("outcome", StringType()),
+        ("fault_party", StringType()),
+        ("is_duplicate_flag", BooleanType()),
+    ),
+    "marketplace_offers": _schema(
+        ("offer_id", LongType()),
+        ("seller_id", LongType()),
+        ("sku", StringType()),
+        ("title", StringType()),
+        ("description", StringType()),
+        ("offer_price", MONEY),
+        ("fulfilled_by", StringType()),
+        ("updated_at", TimestampType()),
+    ),
+    "marketplace_orders": _schema(
+        ("seller_order_id", LongType()),
+        ("offer_id", LongType()),
+        ("seller_id", LongType()),
+        ("customer_id", LongType()),
+        ("status_code", StringType()),
+        ("placed_at", TimestampType()),
+        ("promised_ship_at", TimestampType()),
+        ("shipped_at", TimestampType()),
+        ("amount_excl_tax", MONEY),
+        ("buyer_asked_at", TimestampType()),
+        ("seller_replied_at", TimestampType()),
+    ),
+}
+_READABLE = {**SCHEMAS, **FEED_SCHEMAS}
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -208,7 +259,7 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one raw source table from ``root`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    return spark.read.schema(_READABLE[name]).parquet(table_path(root, name))
 
 
 class Sources:
@@ -219,7 +270,7 @@ class Sources:
         self.root = root
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in SCHEMAS:
+        if name in _READABLE:
             return read_table(self.spark, self.root, name)
         raise AttributeError(name)
 

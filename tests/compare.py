@@ -22,6 +22,10 @@ SOURCE_TABLES = (
     "listings",
     "listing_events",
     "page_events",
+    "reviews",
+    "support_cases",
+    "marketplace_offers",
+    "marketplace_orders",
 )
 
 

@@ -188,28 +188,30 @@ def test_after_sales_rules(spark):
 
     reviews = spark.createDataFrame(
         [
-            (1, "ec1", "sku-1", 5, ts(2024, 3, 9, 23, 0, 0), True),  # the day before delivery
-            (2, "EC1", "SKU-1", 3, ts(2024, 3, 10, 11, 59, 0), True),  # a minute before delivery
-            (3, "EC2", "SKU-1", 4, ts(2024, 3, 1, 0, 0, 0), True),  # no delivery known
-            (4, "EC1", "SKU-1", 3, ts(2024, 3, 10, 12, 0, 0), True),  # at delivery
+            (1, "ec1", "product", "sku-1", 5, ts(2024, 3, 9, 23, 0, 0), True),  # the day before delivery
+            (2, "EC1", "PRODUCT", "SKU-1", 3, ts(2024, 3, 10, 11, 59, 0), True),  # a minute before delivery
+            (3, "EC2", "PRODUCT", "SKU-1", 4, ts(2024, 3, 1, 0, 0, 0), True),  # no delivery known
+            (4, "EC1", "PRODUCT", "SKU-1", 3, ts(2024, 3, 10, 12, 0, 0), True),  # at delivery
+            (5, "EC1", "ORDER", None, 5, ts(2024, 3, 9, 0, 0, 0), True),  # about the ordering, not the parcel
         ],
-        "review_id long, order_number string, sku string, stars int, submitted_at timestamp, is_verified_purchase boolean",
+        "review_id long, order_number string, review_type string, sku string, stars int, submitted_at timestamp, is_verified_purchase boolean",
     )
     deliveries = spark.createDataFrame([("EC1", ts(2024, 3, 10, 12, 0, 0))], "order_number string, delivered_ts timestamp")
     checked = {r.review_id: r for r in A.unverify_early_reviews(reviews, deliveries).collect()}
     assert not checked[1].is_verified_purchase and checked[1].anomaly_reason_code == "REVIEW_BEFORE_DELIVERY"
     assert not checked[2].is_verified_purchase
-    assert checked[3].is_verified_purchase and checked[4].is_verified_purchase
+    assert all(checked[i].is_verified_purchase for i in (3, 4, 5))
     score = A.verified_review_scores(A.unverify_early_reviews(reviews, deliveries)).collect()
     assert [(r.sku, r.star_sum, r.reviews) for r in score] == [("SKU-1", 7, 2)]
 
     cases = spark.createDataFrame(
         [
-            (10, 1, "web", "late", "INC-1", ts(2024, 1, 2), False),
-            (11, 1, "phone", "late", "inc-1 ", ts(2024, 1, 1), True),
-            (12, 1, "chat", "late", None, ts(2024, 1, 3), False),
+            (10, None, "web", "late", "INC-1", ts(2024, 1, 2), None, None, None, False),
+            (11, 1, "phone", "late", "inc-1 ", ts(2024, 1, 1), None, None, None, True),
+            (12, 1, "chat", "late", None, ts(2024, 1, 3), None, None, None, False),
         ],
-        "case_id long, customer_id long, channel string, category string, incident_ref string, opened_at timestamp, is_duplicate_flag boolean",
+        "case_id long, customer_id long, channel string, category string, incident_ref string, opened_at timestamp, "
+        "closed_at timestamp, outcome string, fault_party string, is_duplicate_flag boolean",
     )
     canon = {r.case_id: r for r in A.canonical_cases(cases).collect()}
     assert canon[10].canonical_case_id == 11 and canon[10].is_duplicate
@@ -223,10 +225,13 @@ def test_after_sales_rules(spark):
         [("SKU-1", "Acme Steel Kettle 1.7L", "Acme", "Kitchen")], "sku string, product_name string, brand string, category string"
     )
     listings = spark.createDataFrame(
-        [(1, 9, "sku-1", "acme steel kettle, barely used"), (2, 9, "SKU-1", "mountain bike")],
-        "listing_id long, seller_id long, sku string, description string",
+        [
+            (1, 9, "sku-1", "Kettle", "acme steel kettle, " + "barely used, works well, sold with its box " * 9),
+            (2, 9, "SKU-1", "Mountain bike", None),
+        ],
+        "offer_id long, seller_id long, sku string, title string, description string",
     )
-    out = {r.listing_id: r for r in A.flag_sku_conflicts(listings, catalogue).collect()}
+    out = {r.offer_id: r for r in A.flag_sku_conflicts(listings, catalogue).collect()}
     assert out[1].anomaly_reason_code is None
     assert out[2].anomaly_reason_code == "SKU_MAPPED_TO_DIFFERENT_PRODUCTS"
     assert out[2].canonical_product_name == "Acme Steel Kettle 1.7L"

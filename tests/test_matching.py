@@ -2,10 +2,12 @@
 
 import datetime as dt
 import random
+from collections import Counter
 
 from storeloom.operators.windows import nearest_in_group
-from storeloom.plans import identity, marketplace, reports
+from storeloom.plans import analysis, dimensions, identity, marketplace, reports
 from storeloom.plans import silver as S
+from storeloom.sources.tables import FEED_SCHEMAS
 
 DAY = dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)
 
@@ -85,5 +87,64 @@ def test_late_fulfilment_counts_from_the_accepted_offer(spark):
         [(e, l, None, t, None, hour(a), hour(b)) for e, l, t, a, b in events],
         "event_id long, listing_id long, actor_id long, event_type_code string, offer_amount decimal(18,2), event_ts timestamp, recorded_at timestamp",
     )
-    raw = {r.seller_id: r.late_fulfilment_risk for r in marketplace.raw_seller_signals(listings, events).collect()}
-    assert raw == {1: 0.0, 2: 1.0}
+    feeds = {t: spark.createDataFrame([], FEED_SCHEMAS[t]) for t in ("marketplace_offers", "support_cases")}
+    orders = [
+        # Seller 2 also ships one of two orders late; seller 3 has orders only, one of them complained about.
+        (1, 2, "SHIPPED", hour(0), hour(1)),
+        (2, 2, "SHIPPED", hour(0), hour(-1)),
+        (3, 3, "returned", hour(0), hour(-1)),
+        (4, 3, "CANCELLED", hour(0), None),
+    ]
+    orders = spark.createDataFrame(
+        [(i, 1, s, 1, status, DAY, due, sent, None, None, None) for i, s, status, due, sent in orders],
+        FEED_SCHEMAS["marketplace_orders"],
+    )
+    cases = spark.createDataFrame(
+        [(i, None, "CHAT", "LATE", "mp-3 ", hour(i), None, None, None, False) for i in (1, 2)], FEED_SCHEMAS["support_cases"]
+    )
+    raw = marketplace.raw_seller_signals(listings, events, feeds["marketplace_offers"], orders, cases)
+    raw = {r.seller_id: r for r in raw.collect()}
+    assert {s: r.late_fulfilment_risk for s, r in raw.items()} == {1: 0.0, 2: 2 / 3, 3: 0.0}
+    assert (raw[3].cancellation_risk, raw[3].return_risk, raw[3].complaint_risk) == (0.5, 1.0, 0.5)
+
+
+def test_cohorts_match_brute_force(spark, sf001):
+    rows = spark.read.parquet(f"{sf001}/shoppers.parquet").select("record_id", "customer_id", "loyalty_card_number").collect()
+    entity = {r.record_id: r.entity_id for r in identity.resolve_identities(spark, sf001).collect()}
+    owner = {}
+    for r in rows:
+        if r.customer_id not in (None, 9999):
+            owner["C", r.customer_id] = entity[r.record_id]
+        if r.loyalty_card_number:
+            owner["L", r.loyalty_card_number.strip().upper()] = entity[r.record_id]
+    months = {}
+    bought = [
+        ("C", o.customer_id, o.placed_ts)
+        for o in spark.read.parquet(f"{sf001}/web_orders.parquet").collect()
+        if o.order_status.strip().upper() not in ("CANCELLED", "CANCELED")
+    ] + [
+        ("L", (t.loyalty_card_number or "").strip().upper(), t.txn_ts)
+        for t in spark.read.parquet(f"{sf001}/till_transactions.parquet").collect()
+        if t.status_code.strip().upper() == "COMPLETED"
+    ]
+    for kind, buyer, when in bought:
+        if (kind, buyer) in owner:
+            months.setdefault(owner[kind, buyer], set()).add(when.year * 12 + when.month - 1)
+    want = Counter((min(m), k - min(m)) for m in months.values() for k in m)
+    got = analysis.customer_cohort_retention(spark, sf001).collect()
+    assert {(r.cohort_month.year * 12 + r.cohort_month.month - 1, r.months_later): r.buyers for r in got} == want
+    assert all(r.cohort_size == r.buyers for r in got if r.months_later == 0)
+
+
+def test_every_seller_has_a_type_and_a_risk(spark, sf001):
+    sellers = dimensions.dim_seller(spark, sf001).collect()
+    assert len({s.seller_id for s in sellers}) == len(sellers)
+    assert {s.seller_type for s in sellers} == {"BUSINESS", "PRIVATE", "BOTH"}
+    assert all(0 <= s.seller_risk_score <= 1 for s in sellers)
+
+
+def test_impact_names_each_code_once(spark, sf001):
+    rows = {r.reason_code: r for r in reports.anomaly_impact(spark, sf001).collect()}
+    assert len(rows) == 12
+    assert all(r.delta == r.claimed_value - r.corrected_value for r in rows.values())
+    assert rows["NEGATIVE_ATP"].claimed_value < 0 == rows["NEGATIVE_ATP"].corrected_value

@@ -4,14 +4,18 @@ import pytest
 
 from compare import assert_same
 from storeloom.plans import (
+    aftersales,
+    analysis,
     attribution,
     bronze,
     checks,
+    dimensions,
     gold,
     identity,
     kpis,
     marketplace,
     marts,
+    payments,
     profiling,
     rebuild,
     reports,
@@ -116,6 +120,18 @@ CASES = {
     "quarantine_split": (rebuild.quarantine_split, rebuild.QUARANTINE_SPLIT_SQL),
     "fact_warehouse_inventory_snapshot": (gold.fact_warehouse_inventory_snapshot, gold.WAREHOUSE_SNAPSHOT_FACT_SQL),
     "fact_classified_listing_event": (gold.fact_classified_listing_event, gold.LISTING_EVENT_FACT_SQL),
+    "fact_customer_review": (aftersales.fact_customer_review, aftersales.REVIEW_FACT_SQL),
+    "fact_customer_complaint": (aftersales.fact_customer_complaint, aftersales.COMPLAINT_FACT_SQL),
+    "fact_payment": (payments.fact_payment, payments.PAYMENT_FACT_SQL),
+    "fact_refund": (payments.fact_refund, payments.REFUND_FACT_SQL),
+    "payment_reconciliation": (payments.payment_reconciliation, payments.PAYMENT_RECONCILIATION_SQL),
+    "revenue_restatement": (payments.revenue_restatement, payments.REVENUE_RESTATEMENT_SQL),
+    "dim_store": (dimensions.dim_store, dimensions.STORES_SQL),
+    "dim_promotion": (dimensions.dim_promotion, dimensions.PROMOTIONS_SQL),
+    "sales_hierarchy_rollup": (analysis.sales_hierarchy_rollup, analysis.SALES_HIERARCHY_SQL),
+    "abandonment_by_stock": (analysis.abandonment_by_stock, analysis.CARTS_BY_STOCK_SQL),
+    "store_stock_interpolated": (analysis.store_stock_interpolated, analysis.INTERPOLATED_STOCK_SQL),
+    "check_status_codes": (checks.check_status_codes, checks.STATUS_CODES_SQL),
     "movement_stream_ingest": (ingest.movement_stream_ingest, ingest.MOVEMENT_STREAM_FINAL_SQL),
     "clickstream_session_stream": (ingest.clickstream_session_stream, ingest.SESSION_STREAM_FINAL_SQL),
     "listing_activity_stream": (ingest.listing_activity_stream, ingest.LISTING_ACTIVITY_FINAL_SQL),
