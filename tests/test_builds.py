@@ -30,5 +30,5 @@ def test_manifest_check_fails_what_differs(spark, sf001):
     manifest = spark.createDataFrame(
         [(" Catalogue", rows), ("listings", -1), ("no_such_table", 5)], "table_name string, expected_rows long"
     )
-    found = {r.table_name: (r.present, r.validation_status) for r in bronze.check_manifest(spark, warehouse_root(spark, sf001), manifest).collect()}
+    found = {r.table_name: (r.present, r.validation_status) for r in bronze.manifest_check(spark, warehouse_root(spark, sf001), manifest).collect()}
     assert found == {" Catalogue": (True, "PASS"), "listings": (True, "FAIL"), "no_such_table": (False, "FAIL")}
