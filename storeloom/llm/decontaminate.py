@@ -1,13 +1,12 @@
-"""Benchmark decontamination: rare n-gram seeds, then Smith-Waterman alignment.
+"""Benchmark decontamination: n-gram seeds, then Smith-Waterman alignment.
 
 Training texts are searched for runs of ``seed_words`` words that also occur
 in a test item.  Where they fall close to one diagonal, the passage around
-them becomes a candidate for that item.  Seeds are counted over the whole
-corpus, and candidates whose seeds are all common phrases are put aside: a
-seed is rare if it occurs in no more than ``COMMON`` times as many passages as
-the median seed of its item.  Each remaining passage is aligned with the item
-word by word.  The score is the alignment's share of the item's best possible
-score: 1 for a verbatim copy, less for one that was edited or paraphrased.
+them becomes a candidate for that item, however common its words are.  A passage
+that shares too few words with the item to reach the least score in any order
+is put aside; every other one is aligned with the item word by word.  The score
+is the alignment's share of the item's best possible score: 1 for a verbatim
+copy, less for one that was edited or paraphrased.
 
 Words are compared without case and surrounding punctuation.  Test items go
 to the tasks in blocks of bounded size, so a large benchmark needs more scans,
@@ -26,10 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storeloom.sources.sinks import run_folder, stored
-
 BLOCK_BYTES = 16 << 20
-COMMON = 4
 #: Alignment scores for an equal word, a replaced word, and a word without a partner.
 EQUAL, REPLACED, GAP = 2, -1, -1
 EDGE = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~«»„“”‘’…–—"
@@ -85,17 +81,46 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
     return best
 
 
-def _passages(words: np.ndarray, hits: np.ndarray, starts: np.ndarray, length: int) -> Iterator[tuple[int, int, np.ndarray]]:
-    """Stretches of a text around hits that agree on where the item would start."""
+class Aligner:
+    """Scores passages against test items; copies of a passage are aligned once."""
+
+    def __init__(self, items: list[np.ndarray], least: float):
+        self.items, self.least = items, least
+        self.counts = [np.unique(item, return_counts=True) for item in items]
+        self.known: dict[tuple[int, bytes], tuple[float, int] | None] = {}
+        self.words = 0
+
+    def score(self, item: int, passage: np.ndarray) -> tuple[float, int] | None:
+        """The share of the best possible score, and the word after the match; None below the least share."""
+        key = int(item), passage.tobytes()
+        if key not in self.known:
+            if self.words >= CACHED_WORDS:
+                self.known.clear()
+                self.words = 0
+            self.words += len(passage)
+            self.known[key] = self._score(item, passage)
+        return self.known[key]
+
+    def _score(self, item: int, passage: np.ndarray) -> tuple[float, int] | None:
+        (words, held), best = self.counts[item], EQUAL * len(self.items[item])
+        at = np.minimum(np.searchsorted(words, passage), len(words) - 1)
+        shared = np.minimum(np.bincount(at[words[at] == passage], minlength=len(words)), held).sum()
+        if EQUAL * shared / best < self.least:
+            return None
+        score, _, end = align(self.items[item], passage)
+        return (score / best, end) if score / best >= self.least else None
+
+
+def _passages(words: np.ndarray, starts: np.ndarray, length: int) -> Iterator[tuple[int, int]]:
+    """Stretches of a text around seeds that agree on where the item would start."""
     slack = length // 4 + 4
-    order = np.argsort(starts, kind="stable")
-    for near in np.split(order, np.flatnonzero(np.diff(starts[order]) > slack) + 1):
-        a, b = starts[near[0]] - slack, starts[near[-1]] + length + slack
-        yield max(0, int(a)), min(len(words), int(b)), hits[near]
+    starts = np.unique(starts)
+    for near in np.split(starts, np.flatnonzero(np.diff(starts) > slack) + 1):
+        yield max(0, int(near[0]) - slack), min(len(words), int(near[-1]) + length + slack)
 
 
-def _scan(docs: DataFrame, items: pd.DataFrame, seed_words: int) -> DataFrame:
-    """Candidate passages (id, item, first_word, words, seeds) for a block of items."""
+def _scan(docs: DataFrame, items: pd.DataFrame, seed_words: int, least: float) -> DataFrame:
+    """Passages (id, item_id, score, end_word) that reach the least score, for a block of items."""
     shared = docs.sparkSession.sparkContext.broadcast(items)
     loaded: list = []
 
@@ -113,11 +138,12 @@ def _scan(docs: DataFrame, items: pd.DataFrame, seed_words: int) -> DataFrame:
                 codes, owner, at = map(np.concatenate, zip(*parts))
                 order = np.argsort(codes, kind="stable")
                 tables[n] = codes[order], owner[order], at[order]
-            loaded.append((vocabulary, [len(x) for x in numbers], tables))
+            loaded.append((vocabulary, Aligner(numbers, least), tables))
         return loaded[0]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        vocabulary, lengths, tables = seeds()
+        vocabulary, aligner, tables = seeds()
+        item_ids = shared.value["item_id"].astype("Int64")
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["id"].astype("Int64"), batch["text"]):
@@ -135,33 +161,13 @@ def _scan(docs: DataFrame, items: pd.DataFrame, seed_words: int) -> DataFrame:
                     seed = np.concatenate([np.arange(a, b) for a, b in zip(low, high)])
                     for item in np.unique(owner[seed]):
                         own = owner[seed] == item
-                        parts = _passages(words, codes[seed[own]], place[own] - at[seed[own]], lengths[item])
-                        for a, b, used in parts:
-                            rows.append((doc_id, item, a, words[a:b].tolist(), np.unique(used).view(np.int64).tolist()))
-            yield pd.DataFrame(rows, columns=["id", "item", "first_word", "words", "seeds"])
-
-    schema = "id long, item long, first_word long, words array<long>, seeds array<long>"
-    return docs.mapInPandas(run, schema)
-
-
-def _aligned(candidates: DataFrame, items: pd.DataFrame, least: float) -> DataFrame:
-    shared = candidates.sparkSession.sparkContext.broadcast(items)
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        vocabulary = Vocabulary(list(shared.value["text"]))
-        ids, numbers = shared.value["item_id"].astype("Int64"), {}
-        for batch in batches:
-            rows = []
-            for doc_id, item, first, words in zip(batch["id"].astype("Int64"), batch["item"], batch["first_word"], batch["words"]):
-                if item not in numbers:
-                    numbers[item] = vocabulary.numbers(shared.value["text"].iloc[item])
-                score, _, end = align(numbers[item], np.asarray(words))
-                share = score / (EQUAL * len(numbers[item]))
-                if share >= least:
-                    rows.append((doc_id, ids.iloc[item], share, first + end))
+                        for a, b in _passages(words, place[own] - at[seed[own]], len(aligner.items[item])):
+                            if match := aligner.score(item, words[a:b]):
+                                share, end = match
+                                rows.append((doc_id, item_ids.iloc[item], share, a + end))
             yield pd.DataFrame(rows, columns=["id", "item_id", "score", "end_word"])
 
-    return candidates.mapInPandas(run, "id long, item_id long, score double, end_word long")
+    return docs.mapInPandas(run, "id long, item_id long, score double, end_word long")
 
 
 def find_leaks(
@@ -173,7 +179,6 @@ def find_leaks(
     text_col: str = "text",
 ) -> DataFrame:
     """(id, ``item_id``, ``score``, ``end_word``, ``passages``): each text that holds a test item, with its best passage."""
-    folder = run_folder(docs.sparkSession, "decontamination")
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     wanted = benchmark.select(
         F.col("item_id").cast("long").alias("item_id"), F.coalesce("text", F.lit("")).alias("text")
@@ -183,13 +188,7 @@ def find_leaks(
     found = []
     for block in range(blocks):
         items = wanted.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).distinct().toPandas()
-        passages = stored(_scan(rows, items, seed_words), f"{folder}/{block}/passages")
-        uses = passages.select("item", F.explode("seeds").alias("seed")).groupBy("item", "seed").count()
-        usual = uses.groupBy("item").agg(F.percentile_approx("count", 0.5).alias("usual"))
-        rare = stored(uses.join(usual, "item").where(F.col("count") <= COMMON * F.col("usual")), f"{folder}/{block}/rare")
-        seeds = rare.groupBy("item").agg(F.collect_set("seed").alias("rare"))
-        candidates = passages.join(seeds, "item").where(F.arrays_overlap("seeds", "rare"))
-        found.append(_aligned(candidates.select("id", "item", "first_word", "words"), items, least_score))
+        found.append(_scan(rows, items, seed_words, least_score))
     best = reduce(DataFrame.unionAll, found).groupBy("id", "item_id").agg(
         F.max(F.struct("score", "end_word")).alias("best"), F.count("*").alias("passages")
     )
