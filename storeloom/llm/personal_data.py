@@ -6,9 +6,10 @@ numbers) are taken as they are.  Looser candidates, such as phone numbers
 without a country code or card numbers with a wrong digit, need more
 evidence.  Gradient-boosted trees score all candidates by their format and
 the words around them.  The trees learn from a bounded sample of candidates
-whose strict checks serve as labels, and never see those checks.  For each kind,
-the threshold is the lowest score at which candidates of a calibration share
-pass their checks often enough; a loose candidate above it is added.
+whose strict checks serve as labels, and never see those checks.  Each kind and
+outcome has its share of the sample, so a frequent one leaves room for the others.
+For each kind, the threshold is the lowest score at which all candidates outside
+the sample pass their checks often enough; a loose candidate above it is added.
 
 Spans are (kind, start, end) in code points, end exclusive.  Null texts count as
 empty.  Without enough candidates of both outcomes no loose span is added.
@@ -47,8 +48,11 @@ FEATURES = (
     "kind_id", "letters", "digits", "groups", "longest_group", "plus", "brackets", "dots", "dashes", "spaces",
     "first_digit", "after_letter", "before_letter", *(f"hint_{h}" for h in HINTS),
 )
+#: Candidates that the trees are fitted on, about; at least three in ten of each kind and outcome are left for the thresholds.
 SAMPLE_ROWS = 20_000
+MOST_SAMPLED = 0.7
 PRECISION = 0.95
+SCORE_LEVELS = 1000
 
 
 def _matches(text: Column, kind: str) -> Column:
@@ -118,30 +122,47 @@ def _placed(found: DataFrame) -> DataFrame:
     )
 
 
+def _limits(levels: list) -> dict[int, int]:
+    """The lowest score level of each kind from which on candidates pass their checks often enough."""
+    limits, hits, n = {}, {}, {}
+    for kind, level, passed, seen in sorted(levels, reverse=True):
+        hits[kind], n[kind] = hits.get(kind, 0) + passed, n.get(kind, 0) + seen
+        if level * 2 >= SCORE_LEVELS and hits[kind] >= PRECISION * n[kind]:
+            limits[kind] = level
+    return limits
+
+
 def _loose(placed: DataFrame, folder: str, rows: int) -> DataFrame | None:
     """Candidates that fail the strict checks but look like those that pass; None if nothing can be learned."""
-    known = placed.where(F.col("kind").isin("ip", "card", "phone"))
-    sample = stored(
-        known.withColumn("order", F.xxhash64("row", "start", "kind")).orderBy("order").limit(rows), f"{folder}/sample"
-    )
-    sizes = {r["valid"]: r["count"] for r in sample.groupBy("valid").count().collect()}
-    if min(sizes.get(True, 0), sizes.get(False, 0)) < 20:
+    known = F.col("kind").isin("ip", "card", "phone")
+    sizes = {(r["kind"], r["valid"]): r["count"] for r in placed.where(known).groupBy("kind", "valid").count().collect()}
+    if min(sum(n for (_, valid), n in sizes.items() if valid == outcome) for outcome in (True, False)) < 20:
         return None
+    share = F.lit(0.0)
+    for (kind, valid), n in sizes.items():
+        own = (F.col("kind") == kind) & (F.col("valid") == valid)
+        share = F.when(own, min(MOST_SAMPLED, rows / len(sizes) / n)).otherwise(share)
+    drawn = F.pmod(F.xxhash64("row", "start", "kind"), F.lit(1 << 30)) / (1 << 30)
+    placed = placed.withColumn("share", share).withColumn("sampled", drawn < F.col("share"))
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    part = F.pmod("order", F.lit(10))
-    trees = GBTClassifier(labelCol="label", maxIter=12, maxDepth=4, seed=7).fit(
-        vectors.transform(sample.where(part < 7).withColumn("label", F.col("valid").cast("double")))
+    sample = stored(placed.where("sampled").withColumn("label", F.col("valid").cast("double")), f"{folder}/sample")
+    trees = GBTClassifier(labelCol="label", maxIter=12, maxDepth=4, seed=7).fit(vectors.transform(sample))
+    level = F.floor(vector_to_array("probability")[1] * SCORE_LEVELS).alias("level")
+    scored = stored(
+        trees.transform(vectors.transform(placed.where("kind != 'email' and not sampled or not valid"))).select(
+            "row", "kind", "start", "end", "valid", "kind_id", "share", "sampled", level
+        ),
+        f"{folder}/scored",
+    )
+    weight = 1 / (1 - F.col("share"))
+    levels = scored.where(known & ~F.col("sampled")).groupBy("kind_id", "level").agg(
+        F.sum(F.when(F.col("valid"), weight).otherwise(0.0)), F.sum(weight)
     )
-    scored = lambda df: trees.transform(vectors.transform(df)).withColumn("score", vector_to_array("probability")[1])
-    best_first = Window.partitionBy("kind_id").orderBy(F.desc("score"))
-    levels = scored(sample.where(part >= 7)).groupBy("kind_id", "score").agg(F.count_if("valid").alias("hits"), F.count("*").alias("n"))
-    precise = levels.withColumn("precision", F.sum("hits").over(best_first) / F.sum("n").over(best_first))
-    limits = {r[0]: r[1] for r in precise.where(F.col("precision") >= PRECISION).groupBy("kind_id").agg(F.min("score")).collect()}
     enough = F.lit(False)
-    for kind_id, limit in limits.items():
-        enough = enough | ((F.col("kind_id") == kind_id) & (F.col("score") >= max(limit, 0.5)))
+    for kind_id, limit in _limits(levels.collect()).items():
+        enough = enough | ((F.col("kind_id") == kind_id) & (F.col("level") >= limit))
     name = F.concat(F.lit("maybe_"), F.regexp_replace("kind", "local_", ""))
-    return scored(placed.where("not valid")).where(enough).select("row", name.alias("kind"), "start", "end")
+    return scored.where("not valid").where(enough).select("row", name.alias("kind"), "start", "end")
 
 
 def find_personal_data(
