@@ -179,3 +179,15 @@ def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str =
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     return rows.mapInPandas(run, "id long, score double").withColumnRenamed("id", id_col)
+
+
+def clean(docs: DataFrame, model: Model, limit: float = 0.5, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose texts score below ``limit``."""
+
+    @F.pandas_udf("double")
+    def scores(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        voters = Voters(model.stems)
+        for batch in texts:
+            yield pd.Series([model.score(voters.of(t)) for t in batch], dtype="float64")
+
+    return docs.where(scores(text_col) < limit)
