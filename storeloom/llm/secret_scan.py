@@ -27,10 +27,12 @@ ASSIGNED = re.compile(
 )
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEXADECIMAL = re.compile(r"[0-9a-f]{24,}")
-#: Wider than ASSIGNED: other names, "is" or a scheme instead of a sign, and any characters up to a space or quote.
+#: Wider than ASSIGNED: other names, also at the end of longer ones, "is" or a scheme instead of a sign, and any
+#: characters up to a space or quote.
 CONTEXT = re.compile(
-    r"""\b(?:passphrase|password|passwd|pwd|pin|secret|credentials?|private[_-]?key|access[_-]?key|auth[_-]?key|token|bearer)"""
-    r"""\b["']?(?:\x20{0,3}(?::=|[:=])|\x20is\b)\x20{0,3}["']?([^\s"'<>]{6,})""",
+    r"""(?:passphrase|password|passwd|pwd|(?<![A-Za-z0-9])pin|secret|credentials?|(?:private|access|auth|secret|api)[_-]?key|token"""
+    r"""|(?P<scheme>bearer))\b["']?(?:\x20{0,3}(?::=|[:=])|(?P<prose>\x20is\b)|(?(scheme)\x20|(?!)))\x20{0,3}["']?(?:bearer\x20{1,3})?"""
+    r"""(?P<value>[^\s"'<>]{6,})""",
     re.ASCII | re.IGNORECASE,
 )
 LEAST_COST = 10.0
@@ -88,7 +90,7 @@ def find_secrets(text: str | None, least_cost: float = LEAST_COST) -> list[tuple
     found = [("assign", *m.span()) for m in ASSIGNED.finditer(text) if len(m[2]) >= 6]
     found += [("access", *m.span()) for m in ACCESS_KEY.finditer(text)]
     found += [("hex", *m.span()) for m in HEXADECIMAL.finditer(text)]
-    found += [("guess", *m.span(1)) for m in CONTEXT.finditer(text) if guess_cost(m[1]) >= least_cost]
+    found += [("guess", *m.span("value")) for m in CONTEXT.finditer(text) if guess_cost(m["value"]) >= least_cost]
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
