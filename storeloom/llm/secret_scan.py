@@ -3,10 +3,14 @@
 Three formats are certain enough by themselves: values assigned to a
 credential's name, access key ids and long hexadecimal strings.  Beyond
 them, any value in a credential context is priced: dynamic programming splits
-it into the cheapest series of common words, dates, repeats, keyboard walks
-and brute-force characters.  Values that cost at least ``10 ** least_cost``
+it into the cheapest series of words, dates, repeats, keyboard walks and
+brute-force characters.  Values that cost at least ``10 ** least_cost``
 guesses become ``guess`` spans; "letmein2024" is too cheap to be a secret.
 
+A word costs its rank: among frequent parts of passwords, or among all words of
+the corpus by the number of texts that hold them.  Values assigned to a
+credential do not count as text, so a secret never makes itself a word.
+
 Spans are (kind, start, end) in code points, end exclusive, and may overlap.
 Null texts count as empty.
 """
@@ -14,13 +18,17 @@ Null texts count as empty.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterator, Mapping
 from math import log10
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storeloom.llm.storage import if_small
+from storeloom.sources.sinks import run_folder, stored
+
 KINDS = ("assign", "access", "hex", "guess")
 ASSIGNED = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE
@@ -46,7 +54,14 @@ COMMON_WORDS = (
     "september october november december monday friday sunday"
 ).split()
 RANKS = {word: rank for rank, word in enumerate(COMMON_WORDS, 2)}
-LONGEST_WORD = max(map(len, COMMON_WORDS))
+WORD = re.compile(r"\b[^\W\d_]{3,}\b")
+LETTERS = re.compile(r"[^\W\d_]{3,}")
+#: Words are looked up within a longer run of letters up to this length, and whole runs at any length.
+PIECE_LETTERS = 32
+#: Words that a task counts before it passes them on.
+COUNTED_WORDS = 500_000
+#: Frequencies are told apart by an eighth of a power of two.
+LEVELS = 8
 PLAIN_LETTERS = str.maketrans("4301$5@7", "aeolssat")
 DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])(?:[-/.]?(?:0[1-9]|[12]\d|3[01]))?)?")
 KEY_ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz")
@@ -57,10 +72,26 @@ def _brute_force(char: str) -> float:
     return log10(10 if char.isdigit() else 26 if char.isalpha() else 33)
 
 
-def guess_cost(value: str) -> float:
-    """Decimal logarithm of the guesses that the cheapest segmentation of ``value`` needs."""
-    lower = value.lower()
-    plain = lower.translate(PLAIN_LETTERS)
+def _forms(value: str) -> tuple[str, str]:
+    """The value in lower case, as it is and with letters for look-alike signs; both keep its length."""
+    lower = "".join(c.lower() if len(c.lower()) == 1 else c for c in value)
+    return lower, lower.translate(PLAIN_LETTERS)
+
+
+def pieces(value: str) -> set[str]:
+    """All parts of a value that could be words."""
+    found = set()
+    for run in {m[0] for form in _forms(value) for m in LETTERS.finditer(form)}:
+        found.add(run)
+        found.update(run[i : i + n] for n in range(3, min(PIECE_LETTERS, len(run)) + 1) for i in range(len(run) - n + 1))
+    return found
+
+
+def guess_cost(value: str, words: Mapping[str, float] | None = None) -> float:
+    """Decimal logarithm of the guesses that the cheapest segmentation of ``value`` needs; ``words`` adds ranks."""
+    lower, plain = _forms(value)
+    ranks = RANKS if not words else {**words, **{w: min(r, words.get(w, r)) for w, r in RANKS.items()}}
+    sizes = sorted({len(word) for word in ranks})
     cost = [0.0] + [float("inf")] * len(value)
     repeat = walk = 0
     for i, char in enumerate(value):
@@ -73,9 +104,11 @@ def guess_cost(value: str) -> float:
             cost[i + 1] = min(cost[i + 1], cost[repeat] + _brute_force(char) + log10(i - repeat + 1))
         if i - walk >= 2:
             cost[i + 1] = min(cost[i + 1], cost[walk] + log10(len(NEXT_TO)) + log10(i - walk + 1))
-        for size in range(3, min(LONGEST_WORD, len(value) - i) + 1):
+        for size in sizes:
+            if size > len(value) - i:
+                break
             for text, extra in ((lower, 0.0), (plain, 0.5)):
-                if rank := RANKS.get(text[i : i + size]):
+                if rank := ranks.get(text[i : i + size]):
                     capitals = 0.3 if value[i : i + size] != lower[i : i + size] else 0.0
                     cost[i + size] = min(cost[i + size], cost[i] + log10(rank) + extra + capitals)
         if date := DATE.match(value, i):
@@ -84,24 +117,104 @@ def guess_cost(value: str) -> float:
     return cost[-1]
 
 
-def find_secrets(text: str | None, least_cost: float = LEAST_COST) -> list[tuple[str, int, int]]:
-    """Spans of one text, by start and then by the order of :data:`KINDS`."""
-    text = text or ""
+def _formats(text: str) -> list[tuple[str, int, int]]:
     found = [("assign", *m.span()) for m in ASSIGNED.finditer(text) if len(m[2]) >= 6]
     found += [("access", *m.span()) for m in ACCESS_KEY.finditer(text)]
-    found += [("hex", *m.span()) for m in HEXADECIMAL.finditer(text)]
+    return found + [("hex", *m.span()) for m in HEXADECIMAL.finditer(text)]
+
+
+def find_secrets(text: str | None, least_cost: float = LEAST_COST) -> list[tuple[str, int, int]]:
+    """Spans of one text, by start and then by the order of :data:`KINDS`; only parts of passwords count as words."""
+    text = text or ""
+    found = _formats(text)
     found += [("guess", *m.span("value")) for m in CONTEXT.finditer(text) if guess_cost(m["value"]) >= least_cost]
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
-def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_cost: float = LEAST_COST) -> DataFrame:
-    """(id, ``spans``) for each row: an array of (kind, start, end)."""
+def _scan(rows: DataFrame, least_cost: float) -> DataFrame:
+    """A row for each text with its spans and doubtful ``values``, and rows (word, texts) that count words."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts: Counter[str] = Counter()
+
+        def counted() -> pd.DataFrame:
+            columns = {"id": None, "spans": None, "values": None, "word": list(counts), "texts": list(counts.values())}
+            counts.clear()
+            return pd.DataFrame(columns, dtype="object").astype({"id": "Int64", "texts": "Int64"})
+
+        for batch in batches:
+            spans, values = [], []
+            for text in batch["text"]:
+                text = text or ""
+                found, rest, at = [], [], 0
+                for m in CONTEXT.finditer(text):
+                    a, b = m.span("value")
+                    if not m["prose"] and not m["scheme"]:
+                        rest.append(text[at:a])
+                        at = b
+                    if guess_cost(m["value"]) >= least_cost:
+                        found.append({"value": m["value"], "start": a, "end": b})
+                counts.update(set(WORD.findall(" ".join([*rest, text[at:]]).lower())))
+                spans.append([{"kind": k, "start": a, "end": b} for k, a, b in _formats(text)])
+                values.append(found)
+                if len(counts) >= COUNTED_WORDS:
+                    yield counted()
+            columns = {"id": batch["id"].astype("Int64"), "spans": spans, "values": values, "word": None, "texts": None}
+            yield pd.DataFrame(columns, dtype="object").astype({"id": "Int64", "texts": "Int64"})
+        yield counted()
+
+    schema = (
+        "id long, spans array<struct<kind: string, start: long, end: long>>, "
+        "values array<struct<value: string, start: long, end: long>>, word string, texts long"
+    )
+    return rows.mapInPandas(run, schema)
+
+
+def _secret_values(found: DataFrame, least_cost: float, folder: str) -> DataFrame:
+    """The distinct doubtful values that stay expensive with all words of the corpus."""
+    level = F.floor(F.log2(F.sum("texts")) * LEVELS).alias("level")
+    words = stored(found.where("word is not null").groupBy("word").agg(level), f"{folder}/words")
+    ranks, rank = {}, 1
+    for step, n in sorted(words.groupBy("level").count().collect(), reverse=True):
+        rank += n
+        ranks[step] = rank
+    values = found.select(F.explode("values.value").alias("value")).distinct()
+    values = stored(values.withColumn("number", F.monotonically_increasing_id()), f"{folder}/values")
+
+    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            spans = [[{"kind": k, "start": a, "end": b} for k, a, b in find_secrets(t, least_cost)] for t in batch["text"]]
-            yield pd.DataFrame({"id": batch["id"].astype("Int64"), "spans": spans})
+            for i in range(0, len(batch), 100):
+                some = batch.iloc[i : i + 100]
+                rows = [(word, number) for number, value in zip(some["number"], some["value"]) for word in pieces(value)]
+                yield pd.DataFrame(rows, columns=["word", "number"], dtype="object").astype({"number": "int64"})
 
+    def price(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            known = ({p["word"]: ranks[p["level"]] for p in own} if own is not None else None for own in batch["known"])
+            dear = [guess_cost(value, own) >= least_cost for value, own in zip(batch["value"], known)]
+            yield batch.loc[dear, ["value"]].astype("object")
+
+    parts = stored(values.mapInPandas(split, "word string, number long"), f"{folder}/pieces")
+    known = words.join(if_small(parts, 64), "word").groupBy("number").agg(F.collect_list(F.struct("word", "level")).alias("known"))
+    return stored(values.join(known, "number", "left").select("value", "known").mapInPandas(price, "value string"), f"{folder}/secret")
+
+
+def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_cost: float = LEAST_COST) -> DataFrame:
+    """(id, ``spans``) for each row: an array of (kind, start, end), by start and then by the order of :data:`KINDS`."""
+    folder = run_folder(docs.sparkSession, "secrets")
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    schema = "id long, spans array<struct<kind: string, start: long, end: long>>"
-    return rows.mapInPandas(run, schema).withColumnRenamed("id", id_col)
+    found = stored(_scan(rows, least_cost).withColumn("row", F.monotonically_increasing_id()), f"{folder}/found")
+    secret = _secret_values(found, least_cost, folder)
+    longest = secret.agg(F.max(F.octet_length("value"))).first()[0] or 0
+    guess = F.struct(F.lit("guess").alias("kind"), F.col("v.start").alias("start"), F.col("v.end").alias("end"))
+    doubtful = found.where("size(values) > 0").select("row", F.explode("values").alias("v"))
+    guesses = doubtful.join(if_small(secret, longest + 32), F.col("v.value") == F.col("value")).groupBy("row").agg(
+        F.collect_list(guess).alias("guesses")
+    )
+    texts = found.where("word is null").select("row", "id", "spans")
+    guesses = stored(guesses, f"{folder}/guesses")
+    both = F.concat("spans", F.coalesce("guesses", F.array().cast("array<struct<kind: string, start: bigint, end: bigint>>")))
+    rank = lambda s: F.array_position(F.array(*map(F.lit, KINDS)), s["kind"])
+    ordered = F.array_sort(F.transform(both, lambda s: F.struct(s["start"].alias("start"), rank(s).alias("rank"), s["end"].alias("end"), s["kind"].alias("kind"))))
+    plain = F.transform(ordered, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
+    return texts.join(if_small(guesses, 128), "row", "left").select(F.col("id").alias(id_col), plain.alias("spans"))
