@@ -12,7 +12,9 @@ from pyspark.sql.types import LongType
 
 from storeloom.llm import (
     decontaminate,
+    embedding_links,
     exact_dedup,
+    filter_audit,
     packing,
     personal_data,
     repeated_text,
@@ -117,3 +119,14 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Places of personal data in every document."""
     found = personal_data.find_personal_data(read_table(spark, sf_dir, "documents"))
     return _span_report(found, personal_data.BASE_KINDS, personal_data.KINDS)
+
+
+def filter_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each of five filters removes from the documents, in every order of the filters."""
+    counts = filter_audit.failure_counts(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
+    return filter_audit.replay_orders(counts)
+
+
+def embedding_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Links and near-duplicate component of every embedding."""
+    return embedding_links.near_duplicates(read_table(spark, sf_dir, "embeddings"))

@@ -47,6 +47,13 @@ def open_file(uri: str):
     return fs.open_input_stream(path, compression=None)
 
 
+def read_range(uri: str, start: int, size: int) -> bytes:
+    """``size`` bytes from ``start`` of a file that :func:`new_file` wrote."""
+    fs, path = pafs.FileSystem.from_uri(uri if "://" in uri or uri.startswith("file:") else f"file://{uri}")
+    with fs.open_input_file(path) as source:
+        return source.read_at(size, start)
+
+
 def whole_groups(batches: Iterator[pd.DataFrame], key: str, least: int = 200_000) -> Iterator[pd.DataFrame]:
     """Regroup batches that are sorted by ``key`` so that no group is cut; each frame has about ``least`` rows."""
     held: list[pd.DataFrame] = []
