@@ -1,8 +1,8 @@
-"""Store, promotion and seller dimensions: the current values of every key that the source systems use."""
+"""Store, promotion and seller dimensions with the current values of every key in use, and versioned products."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storeloom.functions.calendar import DEFAULT_PHASES, phase_of
@@ -10,6 +10,7 @@ from storeloom.functions.columns import any_true, norm_code, sha256_hex
 from storeloom.plans.marketplace import trust_of_sellers
 from storeloom.plans.sqlparts import phase as _phase, utc_date as _utc_date
 from storeloom.session import use_utc
+from storeloom.sources.standing import merge_batch
 from storeloom.sources.tables import Sources
 
 
@@ -60,6 +61,40 @@ def build_dim_seller(trust: DataFrame) -> DataFrame:
     )
 
 
+PRODUCT_VALUES = ("product_name", "category", "unit_cost", "list_price")
+#: Every delivered record; those that changed a value start a version.
+PRODUCT_RECORDS = (
+    "sku string, effective_at timestamp, delivery int, product_name string, category string, "
+    "unit_cost decimal(18,2), list_price decimal(18,2), starts_version boolean"
+)
+
+
+def mark_product_versions(records: DataFrame) -> DataFrame:
+    """The last delivered record of each product and time, marked where it differs from the record before."""
+    each = records.groupBy("sku", "effective_at").agg(F.max_by(F.struct("delivery", *PRODUCT_VALUES), "delivery").alias("v"))
+    values, by_time = F.struct(*PRODUCT_VALUES), Window.partitionBy("sku").orderBy("effective_at")
+    return each.select("sku", "effective_at", "v.*").withColumn("starts_version", ~F.lag(values).over(by_time).eqNullSafe(values))
+
+
+def merge_product_changes(changes: DataFrame, path: str) -> DataFrame:
+    """Merge delivered changes into the standing product history at ``path``; returns the versioned dimension.
+
+    ``changes`` has the catalogue's columns, ``effective_at`` and the number
+    of its ``delivery``.  The history keeps records that changed nothing, so
+    that a late one can split a period in two or join its neighbours:
+    deliveries may come in any order, in parts and more than once.
+    """
+    changes = changes.where(F.col("sku").isNotNull()).withColumn("starts_version", F.lit(None))
+    history = merge_batch(changes, path, ["sku"], PRODUCT_RECORDS, mark_product_versions)
+    by_time, until = Window.partitionBy("sku").orderBy("effective_at"), F.col("valid_to")
+    return (
+        history.where("starts_version")
+        .withColumn("version", F.row_number().over(by_time))
+        .withColumn("valid_to", F.lead("effective_at").over(by_time))
+        .select("sku", "version", *PRODUCT_VALUES, F.col("effective_at").alias("valid_from"), "valid_to", until.isNull().alias("is_current"))
+    )
+
+
 def dim_store(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     s = Sources(spark, root)

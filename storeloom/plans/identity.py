@@ -14,7 +14,8 @@ from storeloom.functions.columns import MONEY_TYPE, collapse_spaces, money, norm
 from storeloom.operators.components import connected_components
 from storeloom.plans.gold import Star
 from storeloom.session import use_utc, warehouse_root
-from storeloom.sources.sinks import write_overwrite
+from storeloom.sources.sinks import layer_path, write_overwrite
+from storeloom.sources.standing import merge_batch
 from storeloom.sources.tables import Sources
 
 DEFAULT_CALLING_CODE = "44"
@@ -159,75 +160,41 @@ def natural_keys(shoppers: DataFrame) -> DataFrame:
     )
 
 
-def upsert_current_state(records: DataFrame) -> DataFrame:
-    """Latest version per (system, source_key): largest updated_at, then largest record_id.
+RECORD_VALUES = ("full_name", "email", "phone", "loyalty_tier")
+#: Every merged record with its key; the latest of each key holds the key's values and the number of its records.
+CUSTOMER_RECORDS = (
+    "system string, source_key long, record_id long, updated_at timestamp, "
+    "full_name string, email string, phone string, loyalty_tier string, versions long"
+)
 
-    The merge is an aggregation with ``max_by``, which is associative and
-    commutative, so applying batches in any order and any grouping gives
-    the same table.
-    """
-    latest = F.struct("updated_at", "record_id")
-    keyed = records.where(F.col("source_key").isNotNull())
-    agg = keyed.groupBy("system", "source_key").agg(
-        F.max_by(
-            F.struct("record_id", "full_name", "email", "phone", "loyalty_tier", "updated_at"), latest
-        ).alias("_v"),
-        F.count("*").alias("versions"),
-    )
-    return agg.select(
-        "system",
-        "source_key",
-        "_v.record_id",
-        "_v.full_name",
-        "_v.email",
-        "_v.phone",
-        "_v.loyalty_tier",
-        "_v.updated_at",
-        "versions",
-    )
 
+def mark_current_records(records: DataFrame) -> DataFrame:
+    """Each record once, by its latest delivery; only the latest record of a key keeps its values.
 
-def merge_batch(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Upsert one batch of keyed records into a current-state table (later version wins)."""
-    cur = current.select(
-        "system",
-        "source_key",
-        "record_id",
-        "full_name",
-        "email",
-        "phone",
-        "loyalty_tier",
-        "updated_at",
-        F.col("versions").alias("_n"),
+    Maxima and counts do not depend on order, so batches may come in any
+    order, in any parts and more than once.
+    """
+    once = records.groupBy("system", "source_key", "record_id").agg(
+        F.max_by(F.struct("updated_at", *RECORD_VALUES), "updated_at").alias("v")
     )
-    new = batch.where(F.col("source_key").isNotNull()).select(
-        "system",
-        "source_key",
-        "record_id",
-        "full_name",
-        "email",
-        "phone",
-        "loyalty_tier",
-        "updated_at",
-        F.lit(1).cast("long").alias("_n"),
+    once = once.select("system", "source_key", "record_id", "v.*")
+    last = once.groupBy(F.col("system").alias("of_system"), F.col("source_key").alias("of_key")).agg(
+        F.max(F.struct("updated_at", "record_id")).alias("last"), F.count("*").alias("versions")
     )
-    latest = F.struct("updated_at", "record_id")
-    agg = cur.unionByName(new).groupBy("system", "source_key").agg(
-        F.max_by(
-            F.struct("record_id", "full_name", "email", "phone", "loyalty_tier", "updated_at"), latest
-        ).alias("_v"),
-        F.sum("_n").alias("versions"),
+    same_key = F.col("system").eqNullSafe(F.col("of_system")) & (F.col("source_key") == F.col("of_key"))
+    current = F.col("record_id") == F.col("last.record_id")
+    return once.join(last, same_key).select(
+        "system", "source_key", "record_id", "updated_at",
+        *(F.when(current, F.col(c)).alias(c) for c in (*RECORD_VALUES, "versions")),
     )
-    return agg.select(
-        "system",
-        "source_key",
-        "_v.record_id",
-        "_v.full_name",
-        "_v.email",
-        "_v.phone",
-        "_v.loyalty_tier",
-        "_v.updated_at",
-        "versions",
+
+
+def merge_customer_records(records: DataFrame, path: str) -> DataFrame:
+    """Merge keyed records into the standing table at ``path``; returns the current state of every key it holds."""
+    keyed = records.where(F.col("source_key").isNotNull()).withColumn("versions", F.lit(None))
+    merged = merge_batch(keyed, path, ["system", "source_key"], CUSTOMER_RECORDS, mark_current_records)
+    return merged.where(F.col("versions").isNotNull()).select(
+        "system", "source_key", "record_id", *RECORD_VALUES, "updated_at", "versions"
     )
 
 
@@ -326,7 +293,7 @@ def silver_customer_master(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_record_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Merge keyed records into the current-state table; records without a key go to quarantine."""
+    """Merge keyed records into the standing current-state table; records without a key go to quarantine."""
     use_utc(spark)
     src = Sources(spark, root)
     wh = warehouse_root(spark, root)
@@ -339,7 +306,7 @@ def customer_record_upsert(spark: SparkSession, root: str) -> DataFrame:
         "quarantine",
         "customer_records_without_key",
     )
-    return write_overwrite(upsert_current_state(recs), wh, "silver", "customer_current")
+    return merge_customer_records(recs, layer_path(wh, "silver", "customer_records"))
 
 
 def customer_channel_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from storeloom.plans import kpis as K
 from storeloom.plans.gold import MartStar, Star
 from storeloom.session import warehouse_root
-from storeloom.sources.sinks import layer_path, write_overwrite
+from storeloom.sources.sinks import layer_folder, layer_path, write_overwrite
 
 MARTS_DATABASE = "marts"
 
@@ -145,17 +145,16 @@ def publish_marts(spark: SparkSession, root: str, database: str | None = None) -
     published = []
     for name, kpi in K.KPIS.items():
         table = write_overwrite(kpi(star), wh, "marts", name)
+        location = layer_folder(spark, wh, "marts", name)
         view = f"vw_{name[len('kpi_'):]}"
         spark.sql(f"DROP VIEW IF EXISTS {database}.{view}")
         spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
-        spark.sql(
-            f"CREATE TABLE {database}.{name} USING parquet LOCATION '{layer_path(wh, 'marts', name)}'"
-        )
+        spark.sql(f"CREATE TABLE {database}.{name} USING parquet LOCATION '{location}'")
         spark.sql(f"CREATE VIEW {database}.{view} AS SELECT * FROM {database}.{name}")
         published.append(
             table.agg(F.count("*").alias("row_count")).select(
                 F.lit(f"{database}.{view}").alias("view_name"),
-                F.lit(layer_path(wh, "marts", name)).alias("location"),
+                F.lit(location).alias("location"),
                 "row_count",
             )
         )

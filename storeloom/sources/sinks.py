@@ -1,4 +1,9 @@
-"""Writing warehouse tables: overwrite a layer table and read it back.
+"""Writing warehouse tables: replace a layer table and read it back.
+
+Each write goes into a new version folder of the table.  A version counts
+once Spark has put its ``_SUCCESS`` file there, which it does last; until
+then, and if the write fails, readers see the version before.  Queries that
+still read an older version are not disturbed, as nothing is deleted.
 
 Reading the written table back cuts the lineage, so later steps start from
 files in the shared warehouse instead of recomputing the whole plan.
@@ -22,6 +27,24 @@ def layer_path(root: str, layer: str, name: str) -> str:
     return f"{root.rstrip('/')}/{layer}/{name}"
 
 
+def _found(spark: SparkSession, pattern: str) -> list[str]:
+    """Full paths that match ``pattern``, in their order by name."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(status.getPath().toString() for status in found or [])
+
+
+def complete_versions(spark: SparkSession, path: str) -> list[str]:
+    """Version folders of the table at ``path`` whose write ended well, oldest first."""
+    return [done.rpartition("/")[0] for done in _found(spark, f"{path}/v*/_SUCCESS")]
+
+
+def new_version(spark: SparkSession, path: str) -> str:
+    """The folder for the table's next version; unfinished ones keep their numbers."""
+    last = [int(folder.rpartition("/v")[2]) for folder in _found(spark, f"{path}/v*")]
+    return f"{path}/v{max(last, default=0) + 1:09d}"
+
+
 def write_overwrite(
     df: DataFrame,
     root: str,
@@ -38,26 +61,31 @@ def write_overwrite(
     months to its advisory partition size, so files follow the size of the data.
     Within a file, rows are sorted by ``cluster_by``.
     """
-    path = layer_path(root, layer, name)
+    path = new_version(df.sparkSession, layer_path(root, layer, name))
     if partition_month_of:
         monthly = df.withColumn("month_start", F.trunc(partition_month_of, "month"))
         laid_out = monthly.hint("rebalance", F.col("month_start")).sortWithinPartitions("month_start", *(cluster_by or []))
-        laid_out.write.mode("overwrite").partitionBy("month_start").parquet(path)
-        return df.sparkSession.read.parquet(path)
-    df.write.mode("overwrite").parquet(path)
+        laid_out.write.partitionBy("month_start").parquet(path)
+    else:
+        df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
+def layer_folder(spark: SparkSession, root: str, layer: str, name: str) -> str | None:
+    """The folder that holds the current version of ``layer/name``, None if it was never written."""
+    return next(reversed(complete_versions(spark, layer_path(root, layer, name))), None)
+
+
 def read_layer(spark: SparkSession, root: str, layer: str, name: str) -> DataFrame:
-    return spark.read.parquet(layer_path(root, layer, name))
+    folder = layer_folder(spark, root, layer, name)
+    if folder is None:
+        raise FileNotFoundError(f"{layer}/{name} has not been written under {root}")
+    return spark.read.parquet(folder)
 
 
 def layer_exists(spark: SparkSession, root: str, layer: str, name: str) -> bool:
-    """Whether ``layer/name`` has been written (Hadoop file system check)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(layer_path(root, layer, name))
-    return bool(path.getFileSystem(conf).exists(path))
+    """Whether ``layer/name`` has been written in full."""
+    return layer_folder(spark, root, layer, name) is not None
 
 
 def run_folder(spark: SparkSession, name: str) -> str:

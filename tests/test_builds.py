@@ -5,13 +5,14 @@ import os
 from storeloom.plans import bronze, marts, rebuild
 from storeloom.plans.gold import Star
 from storeloom.session import warehouse_root
+from storeloom.sources.sinks import layer_folder
 
 
 def test_star_is_written_whole_and_in_few_files(spark, sf001):
     counts = {r.table_name: r.row_count for r in rebuild.gold_star_build(spark, sf001).collect()}
     assert set(counts) == set(rebuild.STAR_TABLES)
     assert counts["fact_payment"] == Star(spark, sf001).src.payment_captures.count()
-    gold = warehouse_root(spark, sf001).removeprefix("file:") + "/gold/fact_inventory_transaction"
+    gold = layer_folder(spark, warehouse_root(spark, sf001), "gold", "fact_inventory_transaction").removeprefix("file:")
     files = [f for _, _, names in os.walk(gold) for f in names if f.endswith(".parquet")]
     assert len(files) <= 2 * 9  # nine months of a table that fits in one file each
 

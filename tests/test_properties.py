@@ -166,15 +166,15 @@ def test_rebuild_keeps_rows_and_second_run_is_identical(spark):
 
 
 def test_upsert_in_any_batches_equals_one_merge(spark, odd):
-    from storeloom.plans.identity import merge_batch, natural_keys, upsert_current_state
+    from storeloom.plans.identity import merge_customer_records, natural_keys
+    from storeloom.sources.sinks import run_folder
 
     recs = natural_keys(Star(spark, odd).src.shoppers)
-    whole = sorted(map(tuple, upsert_current_state(recs).collect()))
-    parts = recs.randomSplit([0.5, 0.3, 0.2], seed=5)
-    current = upsert_current_state(parts[2])
-    for batch in (parts[0], parts[1]):
-        current = merge_batch(current, batch)
-    assert sorted(map(tuple, current.collect())) == whole
+    whole = sorted(map(tuple, merge_customer_records(recs, run_folder(spark, "customers")).collect()), key=str)
+    parts, path = recs.randomSplit([0.5, 0.3, 0.2], seed=5), run_folder(spark, "customers")
+    for batch in (parts[2], parts[0], parts[2], parts[1]):
+        current = merge_customer_records(batch, path)
+    assert sorted(map(tuple, current.collect()), key=str) == whole
 
 
 def test_bronze_rerun_gives_same_copies(spark):
