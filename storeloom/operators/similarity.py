@@ -1,9 +1,7 @@
 """Text similarity matching of free-text records against a reference list.
 
-``best_token_match`` scores word overlap (Jaccard of token sets) with a
-token equi-join, so only pairs sharing a token are ever formed.
-``best_edit_match`` finds the exact best Levenshtein similarity with a
-word-sharing seed and a length band, so it also never forms all pairs.
+Both matches are exact: they return what comparing all pairs would.  Texts
+that occur many times are matched once.
 """
 
 from __future__ import annotations
@@ -11,11 +9,49 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Texts with up to so many words are found by the sets of words that they share.
+MAX_SET_WORDS = 8
+#: Letters in a sequence that the edit match looks up.
+SEQUENCE = 3
+#: Absorbs rounding where an edit distance is derived from a similarity.
+ROUNDING = 1e-9
+
+
 def token_set(text: Column) -> Column:
     """Lower-cased tokens split on every run of non-letters/digits, empties dropped, as a set."""
     parts = F.split(F.lower(text), r"[^\p{L}\p{N}]+")
     return F.array_distinct(F.filter(parts, lambda t: t != ""))
 
+
+def _subsets(words: str) -> Column:
+    """All non-empty subsets of an array without repeats, in its order."""
+    return F.expr(
+        f"transform(sequence(1L, shiftleft(1L, size({words})) - 1), "
+        f"chosen -> filter({words}, (w, i) -> getbit(chosen, i) = 1))"
+    )
+
+
+def word_set_candidates(texts: DataFrame, names: DataFrame) -> DataFrame:
+    """(words, k, m, ref_id): for each set of words that a text shares with a name, the best name that holds it.
+
+    The score k / (n + m - k) of a text with n and a name with m words only
+    depends on m once the k shared words are known.  So the index keeps one
+    name for each set, the shortest with the smallest id, and the number of
+    candidates of a text does not depend on the number of names.
+    """
+    found = names.select("ref_id", F.size("words").alias("m"), F.explode(_subsets("words")).alias("shared"))
+    index = found.groupBy("shared").agg(F.min(F.struct("m", "ref_id")).alias("best"))
+    asked = texts.select("words", F.explode(_subsets("words")).alias("shared"))
+    return asked.join(index, "shared").select("words", F.size("shared").alias("k"), "best.m", "best.ref_id")
+
+
+def _shared_word_candidates(texts: DataFrame, names: DataFrame) -> DataFrame:
+    """The same columns for every pair with a word in common."""
+    word = names.select("ref_id", F.size("words").alias("m"), F.explode("words").alias("word"))
+    pairs = texts.select("words", F.explode("words").alias("word")).join(word, "word")
+    return pairs.groupBy("words", "m", "ref_id").agg(F.count("*").cast("int").alias("k")).select("words", "k", "m", "ref_id")
+
+
 def best_token_match(
     records: DataFrame,
     reference: DataFrame,
@@ -26,37 +62,56 @@ def best_token_match(
 ) -> DataFrame:
     """(record_id, ref_id, score) of the best Jaccard match sharing at least one token.
 
-    Ties go to the smallest ``ref_id``.  Pairs are generated only through a
-    shared token; the per-record best is a partial aggregation (``min_by``).
+    Ties go to the smallest ``ref_id``.  Texts with more than
+    ``MAX_SET_WORDS`` words are compared with all that share a word.
     """
-    rec = records.where(F.col(record_text).isNotNull()).select(
-        F.col(record_id).alias("_rid"), token_set(F.col(record_text)).alias("_rt")
-    )
-    ref = reference.where(F.col(ref_text).isNotNull()).select(
-        F.col(ref_id).alias("_fid"), token_set(F.col(ref_text)).alias("_ft")
-    )
-    rec_tok = rec.select("_rid", F.size("_rt").alias("_rn"), F.explode("_rt").alias("_tok"))
-    ref_tok = ref.select("_fid", F.size("_ft").alias("_fn"), F.explode("_ft").alias("_tok"))
-    shared = (
-        rec_tok.join(ref_tok, "_tok")
-        .groupBy("_rid", "_fid", "_rn", "_fn")
-        .agg(F.count("*").alias("_k"))
-    )
-    scored = shared.withColumn(
-        "_score", F.col("_k") / (F.col("_rn") + F.col("_fn") - F.col("_k")).cast("double")
+    sets = lambda df, text: df.where(F.col(text).isNotNull()).withColumn("words", F.array_sort(token_set(F.col(text))))
+    rec = sets(records, record_text).select(F.col(record_id).alias("record"), "words")
+    names = sets(reference, ref_text).groupBy("words").agg(F.min(ref_id).alias("ref_id")).where(F.size("words") > 0)
+    texts = rec.where(F.size("words") > 0).select("words").distinct()
+    short = F.size("words") <= MAX_SET_WORDS
+    candidates = (
+        word_set_candidates(texts.where(short), names.where(short))
+        .unionByName(_shared_word_candidates(texts.where(short), names.where(~short)))
+        .unionByName(_shared_word_candidates(texts.where(~short), names))
     )
-    best = scored.groupBy("_rid").agg(
-        F.min_by(F.struct("_fid", "_score"), F.struct(-F.col("_score"), F.col("_fid"))).alias("_b")
-    )
-    return best.select(
-        F.col("_rid").alias(record_id),
-        F.col("_b._fid").alias(ref_id),
-        F.col("_b._score").alias("score"),
+    score = F.col("k") / (F.size("words") + F.col("m") - F.col("k")).cast("double")
+    best = candidates.groupBy("words").agg(F.min(F.struct((-score).alias("worse"), "ref_id")).alias("best"))
+    return rec.join(best, "words").select(
+        F.col("record").alias(record_id), F.col("best.ref_id").alias(ref_id), (-F.col("best.worse")).alias("score")
     )
 
+
 def normalise_text(c: Column) -> Column:
     return F.regexp_replace(F.trim(F.lower(c)), r"\s+", " ")
 
+
+def edit_similarity(a: str, b: str) -> Column:
+    longest = F.greatest(F.length(a), F.length(b)).cast("double")
+    return F.when(F.col(a) == F.col(b), F.lit(1.0)).otherwise(F.lit(1.0) - F.levenshtein(a, b) / longest)
+
+
+def _sequences(text: str) -> Column:
+    """Distinct sequences of ``SEQUENCE`` letters."""
+    starts = F.when(F.length(text) >= SEQUENCE, F.sequence(F.lit(1), F.length(text) - (SEQUENCE - 1)))
+    return F.array_distinct(F.transform(starts, lambda i: F.col(text).substr(i, F.lit(SEQUENCE))))
+
+
+def sequence_candidates(texts: DataFrame, names: DataFrame) -> DataFrame:
+    """(a, b) of every name within ``edits`` of a text (a, edits, sequences), and some others.
+
+    One edit touches at most ``SEQUENCE`` sequences.  So a name within d
+    edits holds one of any SEQUENCE * d + 1 sequences of the text, and its
+    rarest among the names are looked up.
+    """
+    index = names.select("b", F.explode(_sequences("b")).alias("sequence"))
+    uses = index.groupBy("sequence").agg(F.count("*").alias("uses"))
+    asked = texts.select("a", "edits", F.explode("sequences").alias("sequence")).join(uses, "sequence", "left")
+    rarest = asked.groupBy("a", "edits").agg(F.array_sort(F.collect_list(F.struct(F.coalesce("uses", F.lit(0)), "sequence"))).alias("all"))
+    looked_up = rarest.select("a", F.explode(F.slice("all", F.lit(1), SEQUENCE * F.col("edits") + 1)).alias("x"))
+    return looked_up.select("a", F.col("x.sequence").alias("sequence")).join(index, "sequence").select("a", "b").distinct()
+
+
 def best_edit_match(
     records: DataFrame,
     reference: DataFrame,
@@ -67,67 +122,37 @@ def best_edit_match(
 ) -> DataFrame:
     """(record_id, ref_id, similarity) with similarity = 1 - levenshtein / longer length; exact best.
 
-    Texts are trimmed, lower-cased and inner white space collapsed.  The
-    search never forms all pairs:
-
-    1. pairs sharing a word give each record a first best similarity ``s0``;
-    2. since ``similarity <= shorter length / longer length``, only entries
-       whose length lies in ``[ceil(la * s0), floor(la / s0)]`` can reach
-       ``s0``; each record is expanded to those lengths and equi-joined with
-       the reference on length, then the best pair wins.
-
-    Ties go to the smallest ``ref_id``; both steps are partial aggregations.
-    A record sharing no word with any entry keeps the whole length range,
-    so the result is exact in every case.
+    Texts are trimmed, lower-cased and inner white space collapsed.  The best
+    match by words gives each text a similarity s to beat.  A name of equal
+    or better similarity is at most la / s long and at most (1 - s) * la / s
+    edits away, so it is found by the text's rarest letter sequences.  Texts
+    too far from every name for that are compared with all names of a
+    possible length; such texts are mostly generic ones that occur often,
+    and each is compared once.  Ties go to the smallest ``ref_id``.
     """
     rec = records.where(F.col(record_text).isNotNull()).select(
-        F.col(record_id).alias("_rid"), normalise_text(F.col(record_text)).alias("_a")
-    ).withColumn("_la", F.length("_a"))
-    ref = reference.where(F.col(ref_text).isNotNull()).select(
-        F.col(ref_id).alias("_fid"), normalise_text(F.col(ref_text)).alias("_b")
-    ).withColumn("_lb", F.length("_b"))
-
-    def similarity(a, b):
-        longest = F.greatest(F.length(a), F.length(b))
-        return F.when(longest == 0, F.lit(1.0)).otherwise(
-            F.lit(1.0) - F.levenshtein(a, b) / longest.cast("double")
-        )
-
-    def best(pairs: DataFrame) -> DataFrame:
-        return pairs.groupBy("_rid").agg(
-            F.min_by(F.struct("_fid", "_sim"), F.struct(-F.col("_sim"), F.col("_fid"))).alias("_best")
-        )
-
-    rec_tok = rec.select("_rid", F.explode(token_set(F.col("_a"))).alias("_tok"))
-    ref_tok = ref.select("_fid", F.explode(token_set(F.col("_b"))).alias("_tok"))
-    seeds = (
-        rec_tok.join(ref_tok, "_tok").select("_rid", "_fid").distinct()
-        .join(rec, "_rid").join(ref, "_fid")
-        .select("_rid", "_fid", similarity(F.col("_a"), F.col("_b")).alias("_sim"))
+        F.col(record_id).alias("record"), normalise_text(F.col(record_text)).alias("a")
     )
-    s0 = best(seeds).select("_rid", F.col("_best._sim").alias("_s0"))
-    max_len = ref.agg(F.max("_lb").alias("_max"))
-    bands = (
-        rec.join(s0, "_rid", "left")
-        .crossJoin(F.broadcast(max_len))
-        .withColumn("_s0", F.coalesce("_s0", F.lit(0.0)))
-        .select(
-            "_rid",
-            "_a",
-            F.explode(
-                F.sequence(
-                    F.when(F.col("_s0") > 0, F.ceil(F.col("_la") * F.col("_s0") - F.lit(1e-9))).otherwise(F.lit(0)).cast("int"),
-                    F.when(F.col("_s0") > 0, F.least(F.floor(F.col("_la") / F.col("_s0") + F.lit(1e-9)), F.col("_max")))
-                    .otherwise(F.col("_max"))
-                    .cast("int"),
-                )
-            ).alias("_lb"),
-        )
+    ref = reference.where(F.col(ref_text).isNotNull()).withColumn("b", normalise_text(F.col(ref_text)))
+    names = ref.groupBy("b").agg(F.min(ref_id).alias("ref_id"))
+    texts = rec.select("a").distinct()
+
+    by_words = best_token_match(texts.withColumn("text", F.col("a")), names, "a", "text", "b", "b").select("a", "b")
+    first = texts.join(by_words, "a", "left").select("a", F.coalesce(edit_similarity("a", "b"), F.lit(0.0)).alias("least"))
+    edits = F.floor((1 - F.col("least")) * F.length("a") / F.col("least") + ROUNDING)
+    bounded = first.select("a", "least", F.when(F.col("least") > 0, edits).cast("int").alias("edits"), _sequences("a").alias("sequences"))
+    indexed = F.coalesce(F.size("sequences") > SEQUENCE * F.col("edits"), F.lit(False))
+
+    longest = names.agg(F.max(F.length("b")).alias("longest"))
+    shortest = F.ceil(F.length("a") * F.col("least") - ROUNDING).cast("int")
+    furthest = F.least(F.when(F.col("least") > 0, F.floor(F.length("a") / F.col("least") + ROUNDING)), F.col("longest")).cast("int")
+    lengths = F.when(furthest >= shortest, F.sequence(shortest, furthest))
+    by_length = (
+        bounded.where(~indexed).crossJoin(F.broadcast(longest)).select("a", F.explode(lengths).alias("length"))
+        .join(names.withColumn("length", F.length("b")), "length").select("a", "b")
     )
-    pairs = bands.join(ref, "_lb").select("_rid", "_fid", similarity(F.col("_a"), F.col("_b")).alias("_sim"))
-    out = best(pairs)
-    return out.select(
-        F.col("_rid").alias(record_id),
-        F.col("_best._fid").alias(ref_id),
-        F.col("_best._sim").alias("similarity"),
+    pairs = sequence_candidates(bounded.where(indexed), names).unionByName(by_length).join(names, "b")
+    best = pairs.groupBy("a").agg(F.min(F.struct((-edit_similarity("a", "b")).alias("worse"), "ref_id")).alias("best"))
+    return rec.join(best, "a").select(
+        F.col("record").alias(record_id), F.col("best.ref_id").alias(ref_id), (-F.col("best.worse")).alias("similarity")
     )
