@@ -36,6 +36,9 @@ from storeloom.sources.sinks import run_folder, stored
 
 MAGIC = b"RANKIDS1"
 BLOCK_TOKENS = 1 << 20
+#: Tokens of a shard, and the most shards that a corpus is written to.
+SHARD_TOKENS = 4 << 20
+MAX_SHARDS = 20_000
 #: Lengths in bytes of the four ranks that each control byte describes.
 LENGTHS = np.array([[(c >> 2 * i & 3) + 1 for i in range(4)] for c in range(256)], dtype=np.uint8)
 
@@ -151,8 +154,8 @@ def unpack_ranks(control: bytes, data: bytes, sizes: np.ndarray) -> np.ndarray:
     return out.view("<u4").ravel()
 
 
-def ids_by_rank(encoded: DataFrame) -> np.ndarray:
-    """All ids that occur, the most frequent first.  Their number is bounded by the vocabulary."""
+def ids_by_rank(encoded: DataFrame) -> tuple[np.ndarray, int]:
+    """All ids that occur, the most frequent first, and the number of tokens.  The vocabulary bounds their number."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(0, dtype=np.int64)
@@ -167,11 +170,20 @@ def ids_by_rank(encoded: DataFrame) -> np.ndarray:
 
     counts = encoded.select("ids").mapInPandas(run, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
     found = counts.toPandas().sort_values(["n", "token"], ascending=[False, True])
-    return found["token"].to_numpy(dtype="<u4")
+    return found["token"].to_numpy(dtype="<u4"), int(found["n"].sum())
 
 
-def _ranked(encoded: DataFrame, order: np.ndarray) -> DataFrame:
-    """(id, n_tokens, control, data): the documents' ids as packed ranks, a third of their size."""
+def shard_bounds(encoded: DataFrame, n_tokens: int) -> np.ndarray:
+    """The first document id of each shard but the first, from the stored ids."""
+    shards = min(MAX_SHARDS, -(-n_tokens // SHARD_TOKENS))
+    if shards < 2:
+        return np.zeros(0, dtype=np.int64)
+    found = encoded.agg(F.percentile_approx("id", [i / shards for i in range(1, shards)], 2 * MAX_SHARDS)).first()[0]
+    return np.unique(np.array(found or [], dtype=np.int64))
+
+
+def _ranked(encoded: DataFrame, order: np.ndarray, bounds: np.ndarray) -> DataFrame:
+    """(part, id, n_tokens, control, data): each document's shard, and its ids as packed ranks, a third of their size."""
     rank_of = np.zeros(int(order.max()) + 1 if len(order) else 1, dtype="<u4")
     rank_of[order] = np.arange(len(order), dtype="<u4")
     shared = encoded.sparkSession.sparkContext.broadcast(rank_of)
@@ -182,14 +194,16 @@ def _ranked(encoded: DataFrame, order: np.ndarray) -> DataFrame:
                 part = batch.iloc[i : i + 1000]
                 ids = np.frombuffer(b"".join(part["ids"]), dtype="<u4")
                 control, data = pack_ranks(shared.value[ids], part["n_tokens"].to_numpy())
-                yield part.drop(columns="ids").assign(control=control, data=data)
+                shard = np.where(part["id"].isna(), 0, np.searchsorted(bounds, part["id"].fillna(0), side="right"))
+                yield part.drop(columns="ids").assign(part=shard, control=control, data=data)
 
-    return encoded.select("id", "n_tokens", "ids").mapInPandas(run, "id long, n_tokens long, control binary, data binary")
+    return encoded.select("id", "n_tokens", "ids").mapInPandas(run, "part int, id long, n_tokens long, control binary, data binary")
 
 
 def write_shards(encoded: DataFrame, folder: str) -> DataFrame:
     """Write shards in ascending id order; returns their stored list (part, path, n_tokens)."""
-    order = ids_by_rank(encoded)
+    order, n_tokens = ids_by_rank(encoded)
+    bounds = shard_bounds(encoded, n_tokens)
     head = MAGIC + np.array([len(order)], dtype="<u4").tobytes() + order.tobytes()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -215,9 +229,8 @@ def write_shards(encoded: DataFrame, folder: str) -> DataFrame:
                 total += int(sizes.sum())
         yield pd.DataFrame({"part": [part], "path": [path], "n_tokens": [total]})
 
-    ordered = _ranked(encoded, order).repartitionByRange("id").sortWithinPartitions("id", "data")
-    numbered = ordered.withColumn("part", F.spark_partition_id())
-    return stored(numbered.mapInPandas(run, "part long, path string, n_tokens long"), f"{folder}/list")
+    dealt = _ranked(encoded, order, bounds).repartitionById(len(bounds) + 1, "part")
+    return stored(dealt.sortWithinPartitions("id", "data").mapInPandas(run, "part long, path string, n_tokens long"), f"{folder}/list")
 
 
 def read_shard(path: str) -> Iterator[tuple[list[int | None], np.ndarray, np.ndarray]]:
