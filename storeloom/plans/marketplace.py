@@ -1,10 +1,10 @@
-"""Classifieds marketplace: fake-listing rings, seller networks, product matching,
+"""Classifieds marketplace: fake-listing rings, bursts of one photo, seller networks, product matching,
 seller risk signals, seller trust and listing confidence.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storeloom.functions.columns import SCORE_TYPE, has_code, hours_between, norm_code
@@ -104,6 +104,40 @@ def seller_networks(listings: DataFrame) -> DataFrame:
     )
 
 
+def bursts_of_one_photo(listings: DataFrame, gap_hours: int = 24) -> DataFrame:
+    """Runs of listings with one photo, each created within ``gap_hours`` of the one before, by two sellers or more.
+
+    Listings created within the same stretch of ``gap_hours`` always belong
+    together.  So they are summed up by stretch first, and only one row per
+    stretch is put in order: a photo posted very often stays spread.
+    """
+    gap, photo = gap_hours * 3_600_000_000, F.lower(F.trim("image_hash"))
+    stretches = (
+        listings.where(photo != "")
+        .groupBy(photo.alias("image_hash"), F.floor(F.unix_micros("created_at") / gap).alias("stretch"))
+        .agg(
+            F.min("created_at").alias("first"), F.max("created_at").alias("last"),
+            F.count("*").alias("n"), F.collect_set("seller_id").alias("sellers"),
+        )
+    )
+    in_order = Window.partitionBy("image_hash").orderBy("stretch")
+    pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order))
+    numbered = stretches.withColumn("starts", (F.coalesce(pause, F.lit(gap + 1)) > gap).cast("int"))
+    bursts = numbered.withColumn("burst", F.sum("starts").over(in_order)).groupBy("image_hash", "burst").agg(
+        F.min("first").alias("first_created_at"), F.max("last").alias("last_created_at"), F.sum("n").alias("listing_count"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("sellers")))).alias("seller_ids"),
+    )
+    span = (F.unix_micros("last_created_at") - F.unix_micros("first_created_at")) / F.lit(1e6) / 3600
+    return bursts.where(F.size("seller_ids") > 1).select(
+        "image_hash", "first_created_at", "last_created_at", span.alias("span_hours"), "listing_count", "seller_ids"
+    )
+
+
+def listing_bursts(spark: SparkSession, root: str) -> DataFrame:
+    use_utc(spark)
+    return bursts_of_one_photo(Sources(spark, root).listings)
+
+
 # --------------------------------------------------------------------------
 # Product matching
 # --------------------------------------------------------------------------
@@ -434,3 +468,21 @@ SELECT listing_id, sku, similarity,
            AS match_status
 FROM s WHERE rn = 1
 """
+
+# Listings of one photo, each within 24 hours of the one before, posted by two sellers or more.
+LISTING_BURSTS_SQL = """
+WITH l AS (
+    SELECT lower(trim(image_hash)) AS image_hash, created_at, seller_id, listing_id FROM listings WHERE trim(image_hash) <> ''
+),
+s AS (
+    SELECT *, coalesce(epoch_us(created_at) - epoch_us(lag(created_at) OVER w) > 86400000000, TRUE) AS starts
+    FROM l WINDOW w AS (PARTITION BY image_hash ORDER BY created_at, listing_id)
+),
+b AS (
+    SELECT *, sum(CAST(starts AS INTEGER)) OVER (PARTITION BY image_hash ORDER BY created_at, listing_id ROWS UNBOUNDED PRECEDING) AS burst FROM s
+)
+SELECT image_hash, min(created_at) AS first_created_at, max(created_at) AS last_created_at,
+       (epoch_us(max(created_at)) - epoch_us(min(created_at))) / 1e6 / 3600 AS span_hours,
+       count(*) AS listing_count, list_sort(list(DISTINCT seller_id)) AS seller_ids
+FROM b GROUP BY image_hash, burst HAVING count(DISTINCT seller_id) > 1
+"""

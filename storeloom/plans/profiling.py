@@ -7,6 +7,8 @@ counted for the relationships the model relies on.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -14,13 +16,15 @@ from pyspark.sql.types import (
     BooleanType,
     DateType,
     MapType,
+    StringType,
     StructType,
     TimestampType,
 )
 
 from storeloom.functions.columns import norm_code
 from storeloom.session import shared_dir, use_utc
-from storeloom.sources.tables import SOURCE_TABLES, read_table
+from storeloom.sources.sinks import run_folder, stored
+from storeloom.sources.tables import FEED_SCHEMAS, SOURCE_TABLES, read_table
 
 
 def _as_text(c: str, dtype) -> F.Column:
@@ -194,6 +198,51 @@ def discover_keys(tables: dict[str, DataFrame]) -> DataFrame:
     ).orderBy(F.desc_nulls_last("containment"), "child", "parent")
 
 
+def _text_values(name: str, df: DataFrame) -> DataFrame:
+    """(column, value, first, last) of each distinct text: digests of the text and of two rows that hold it.
+
+    ``first`` and ``last`` differ if rows that are not copies of each other
+    share the text, so the column is no key.
+    """
+    texts = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
+    held = F.array(*(F.struct(F.lit(f"{name}.{c}").alias("column"), norm_code(c).alias("text")) for c in texts))
+    rows = df.select(F.explode(held).alias("t"), F.struct(F.xxhash64(*df.columns), F.xxhash64(F.lit(1), *df.columns)).alias("row"))
+    return rows.where(F.col("t.text") != "").groupBy("t.column", F.unhex(F.md5("t.text")).alias("value")).agg(
+        F.min("row").alias("first"), F.max("row").alias("last")
+    )
+
+
+def renamed_keys(tables: dict[str, DataFrame]) -> DataFrame:
+    """Text columns that hold values of another table's key under a different column name.
+
+    Each distinct value is met once, with the list of all columns that hold
+    it.  Only digests are shuffled, however long the texts are, and a list
+    is never longer than the number of columns.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    parts = [_text_values(n, df) for n, df in tables.items() if any(isinstance(f.dataType, StringType) for f in df.schema.fields)]
+    values = stored(reduce(DataFrame.unionByName, parts), run_folder(spark, "text-values"))
+    columns = values.groupBy("column").agg(F.count("*").alias("distinct"), F.every(F.col("first") == F.col("last")).alias("is_key"))
+    holders = values.groupBy("value").agg(F.collect_set("column").alias("columns")).where(F.size("columns") > 1)
+    shared = (
+        holders.select(F.explode("columns").alias("child"), "columns").select("child", F.explode("columns").alias("parent"))
+        .where(F.substring_index("child", ".", 1) != F.substring_index("parent", ".", 1))
+        .where(F.substring_index("child", ".", -1) != F.substring_index("parent", ".", -1))
+        .groupBy("child", "parent").agg(F.count("*").alias("matched_distinct"))
+    )
+    keys = columns.where("is_key").select(F.col("column").alias("parent"))
+    children = columns.select(F.col("column").alias("child"), F.col("distinct").alias("child_distinct"))
+    return shared.join(F.broadcast(keys), "parent").join(F.broadcast(children), "child").select(
+        "child", "parent", "child_distinct", "matched_distinct",
+        (F.col("matched_distinct") / F.col("child_distinct").cast("double")).alias("containment"),
+    )
+
+
+def discover_renamed_keys(spark: SparkSession, root: str) -> DataFrame:
+    use_utc(spark)
+    return renamed_keys({name: read_table(spark, root, name) for name in (*SOURCE_TABLES, *FEED_SCHEMAS)})
+
+
 def orphan_counts(spark: SparkSession, root: str) -> DataFrame:
     def t(name: str) -> DataFrame:
         return read_table(spark, root, name)
@@ -380,3 +429,29 @@ ORDER BY containment DESC NULLS LAST, child, parent
 
 # Containment of every same-name, same-type column pair, generated from the declared schemas.
 FOREIGN_KEY_CANDIDATES_SQL = _foreign_key_sql()
+
+
+def _renamed_keys_sql() -> str:
+    from storeloom.sources.tables import FEED_SCHEMAS, SCHEMAS
+
+    parts = [
+        f"SELECT '{t}.{f.name}' AS c, '{t}' AS t, '{f.name}' AS n, upper(trim({f.name})) AS v, count(*) AS rows "
+        f"FROM (SELECT DISTINCT * FROM {t}) WHERE trim({f.name}) <> '' GROUP BY ALL"
+        for t, schema in {**SCHEMAS, **FEED_SCHEMAS}.items()
+        for f in schema.fields
+        if isinstance(f.dataType, StringType)
+    ]
+    body = "\nUNION ALL\n".join(parts)
+    return f"""
+WITH v AS ({body}),
+k AS (SELECT c FROM v GROUP BY c HAVING max(rows) = 1),
+d AS (SELECT c, count(*) AS child_distinct FROM v GROUP BY c)
+SELECT a.c AS child, b.c AS parent, any_value(d.child_distinct) AS child_distinct, count(*) AS matched_distinct,
+       count(*) / any_value(d.child_distinct) AS containment
+FROM v a JOIN v b ON a.v = b.v AND a.t <> b.t AND a.n <> b.n JOIN k ON k.c = b.c JOIN d ON d.c = a.c
+GROUP BY a.c, b.c
+"""
+
+
+# Text columns that share values with another table's key of a different name, generated from the declared schemas.
+RENAMED_KEYS_SQL = _renamed_keys_sql()

@@ -6,6 +6,7 @@ from compare import assert_same
 from storeloom.plans import (
     aftersales,
     analysis,
+    assortment,
     attribution,
     bronze,
     checks,
@@ -131,6 +132,10 @@ CASES = {
     "sales_hierarchy_rollup": (analysis.sales_hierarchy_rollup, analysis.SALES_HIERARCHY_SQL),
     "abandonment_by_stock": (analysis.abandonment_by_stock, analysis.CARTS_BY_STOCK_SQL),
     "store_stock_interpolated": (analysis.store_stock_interpolated, analysis.INTERPOLATED_STOCK_SQL),
+    "frequently_bought_together": (assortment.frequently_bought_together, assortment.BOUGHT_TOGETHER_SQL),
+    "store_stock_cover": (assortment.store_stock_cover, assortment.STORE_STOCK_COVER_SQL),
+    "listing_bursts": (marketplace.listing_bursts, marketplace.LISTING_BURSTS_SQL),
+    "discover_renamed_keys": (profiling.discover_renamed_keys, profiling.RENAMED_KEYS_SQL),
     "check_status_codes": (checks.check_status_codes, checks.STATUS_CODES_SQL),
     "movement_stream_ingest": (ingest.movement_stream_ingest, ingest.MOVEMENT_STREAM_FINAL_SQL),
     "clickstream_session_stream": (ingest.clickstream_session_stream, ingest.SESSION_STREAM_FINAL_SQL),
