@@ -1,18 +1,19 @@
-"""Benchmark decontamination: n-gram seeds, then Smith-Waterman alignment.
+"""Benchmark decontamination: rare word pairs as seeds, then Smith-Waterman alignment.
 
-Training texts are searched for runs of ``seed_words`` words that also occur
-in a test item.  Where they fall close to one diagonal, the passage around
-them becomes a candidate for that item, however common its words are.  A passage
-that shares too few words with the item to reach the least score in any order
-is put aside; every other one is aligned with the item word by word.  The score
-is the alignment's share of the item's best possible score: 1 for a verbatim
-copy, less for one that was edited or paraphrased.
+A passage scores the alignment's share of a test item's best possible score:
+1 for a verbatim copy, less for one that was edited or paraphrased.  The
+least score limits how many neighbouring words of the item can be torn
+apart, so every passage that reaches it holds a known number of the item's
+word pairs within a known distance.  Texts are searched for these pairs, the
+rarest of each item; where enough of them meet, the stretch is aligned with
+the item word by word.  Nothing that would reach the least score is lost.
 
 Words are compared without case and surrounding punctuation.  Test items go
 to the tasks in blocks of bounded size, so a large benchmark needs more scans,
-not more memory.  Null texts count as empty; items with fewer words than a seed
-match only where their words stand as a whole, and items without words never.
-Rows with null ids take part like all others.
+not more memory.  Items too short or too repetitive for pairs are sought by
+single words.  Null texts count as empty, and items without words match
+nothing.  Rows that repeat an id, or have none, count as one text: the result
+has one row for each id and item, with the best passage of all.
 """
 
 from __future__ import annotations
@@ -58,8 +59,7 @@ class Vocabulary(dict):
 
 
 def grams(words: np.ndarray, n: int) -> np.ndarray:
-    """A hash for each run of ``n`` words; a shorter text is one run."""
-    n = max(1, min(n, len(words)))
+    """A hash for each run of ``n`` words."""
     out = np.zeros(max(0, len(words) - n + 1), dtype=np.uint64)
     for i in range(n):
         out = (out ^ words[i : i + len(out)].astype(np.uint64)) * FACTOR
@@ -111,60 +111,85 @@ class Aligner:
         return (score / best, end) if score / best >= self.least else None
 
 
-def _passages(words: np.ndarray, starts: np.ndarray, length: int) -> Iterator[tuple[int, int]]:
-    """Stretches of a text around seeds that agree on where the item would start."""
-    slack = length // 4 + 4
-    starts = np.unique(starts)
-    for near in np.split(starts, np.flatnonzero(np.diff(starts) > slack) + 1):
-        yield max(0, int(near[0]) - slack), min(len(words), int(near[-1]) + length + slack)
-
-
-def _scan(docs: DataFrame, items: pd.DataFrame, seed_words: int, least: float) -> DataFrame:
+class Seeds:
+    """For runs of ``size`` words: which items hold them, and how many of an item's seeds a passage must hold."""
+
+    def __init__(self, size: int, n_items: int):
+        self.size, self.need, self.reach = size, np.full(n_items, np.iinfo(np.int64).max), np.zeros(n_items, dtype=np.int64)
+        self.of: dict[int, np.ndarray] = {}
+
+    def add(self, item: int, codes: np.ndarray, need: int, reach: int) -> None:
+        self.of[item], self.need[item], self.reach[item] = codes, need, reach
+
+    def seal(self) -> None:
+        codes = np.concatenate([*self.of.values(), np.zeros(0, dtype=np.uint64)])
+        owner = np.repeat(list(self.of), [len(c) for c in self.of.values()]).astype(np.int64)
+        order = np.argsort(codes, kind="stable")
+        self.codes, self.owner = codes[order], owner[order]
+
+    def passages(self, words: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """(item, start, end) of each stretch of ``words`` where enough seeds of an item meet."""
+        if len(words) < self.size or not len(self.codes):
+            return
+        found = grams(words, self.size)
+        distinct = np.unique(found)
+        low, high = np.searchsorted(self.codes, distinct), np.searchsorted(self.codes, distinct, side="right")
+        held = [self.owner[a:b] for a, b in zip(low[high > low], high[high > low])]
+        if not held:
+            return
+        for item in np.flatnonzero(np.bincount(np.concatenate(held), minlength=len(self.need)) >= self.need):
+            need, reach = self.need[item], self.reach[item]
+            places = np.flatnonzero(np.isin(found, self.of[item]))
+            first, last = places[: len(places) - need + 1], places[need - 1 :]
+            meet = last - first <= reach
+            starts, ends = np.maximum(0, first[meet] - reach), last[meet] + reach + self.size
+            apart = np.flatnonzero(starts[1:] > ends[:-1]) + 1
+            for own in np.split(np.arange(len(starts)), apart):
+                if len(own):
+                    yield item, int(starts[own[0]]), int(ends[own[-1]])
+
+
+def plan_seeds(items: list[np.ndarray], least: float) -> list[Seeds]:
+    """Seeds that every passage with at least the ``least`` score must hold.
+
+    An inserted word costs one point and parts one pair of neighbours; any
+    other edit costs more for each pair.  So the points that may be lost
+    bound the pairs that may be missing, and the words that may be inserted.
+    """
+    pairs, words = Seeds(2, len(items)), Seeds(1, len(items))
+    own = [np.unique(grams(item, 2)) if len(item) > 1 else np.zeros(0, dtype=np.uint64) for item in items]
+    codes, uses = np.unique(np.concatenate([*own, np.zeros(0, dtype=np.uint64)]), return_counts=True)
+    for i, item in enumerate(items):
+        lost = int(EQUAL * len(item) * (1 - least) / -GAP + 1e-9)
+        need = len(own[i]) - lost
+        if need > 0:
+            spared = need // 2
+            by_use = np.argsort(uses[np.searchsorted(codes, own[i])], kind="stable")
+            pairs.add(i, own[i][by_use[: len(by_use) - spared]], need - spared, len(item) + lost)
+        elif len(item):
+            single = np.unique(grams(item, 1))
+            words.add(i, single, max(1, len(single) - int(len(item) * (1 - least) + 1e-9)), len(item) + lost)
+    for seeds in (pairs, words):
+        seeds.seal()
+    return [pairs, words]
+
+
+def _scan(docs: DataFrame, items: pd.DataFrame, least: float) -> DataFrame:
     """Passages (id, item_id, score, end_word) that reach the least score, for a block of items."""
     shared = docs.sparkSession.sparkContext.broadcast(items)
-    loaded: list = []
-
-    def seeds():
-        if not loaded:
-            vocabulary = Vocabulary(list(shared.value["text"]))
-            numbers = [vocabulary.numbers(t) for t in shared.value["text"]]
-            by_size: dict[int, list] = {}
-            for i, words in enumerate(numbers):
-                if len(words):
-                    own = grams(words, seed_words)
-                    by_size.setdefault(min(seed_words, len(words)), []).append((own, np.full(len(own), i), np.arange(len(own))))
-            tables = {}
-            for n, parts in by_size.items():
-                codes, owner, at = map(np.concatenate, zip(*parts))
-                order = np.argsort(codes, kind="stable")
-                tables[n] = codes[order], owner[order], at[order]
-            loaded.append((vocabulary, Aligner(numbers, least), tables))
-        return loaded[0]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        vocabulary, aligner, tables = seeds()
+        vocabulary = Vocabulary(list(shared.value["text"]))
+        numbers = [vocabulary.numbers(t) for t in shared.value["text"]]
+        aligner, planned = Aligner(numbers, least), plan_seeds(numbers, least)
         item_ids = shared.value["item_id"].astype("Int64")
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["id"].astype("Int64"), batch["text"]):
                 words = vocabulary.numbers(text)
-                for n, (codes, owner, at) in tables.items():
-                    if len(words) < n:
-                        continue
-                    found = grams(words, n)
-                    low = np.searchsorted(codes, found)
-                    hit = np.flatnonzero(codes[np.minimum(low, len(codes) - 1)] == found)
-                    if not len(hit):
-                        continue
-                    low, high = low[hit], np.searchsorted(codes, found[hit], side="right")
-                    place = np.repeat(hit, high - low)
-                    seed = np.concatenate([np.arange(a, b) for a, b in zip(low, high)])
-                    for item in np.unique(owner[seed]):
-                        own = owner[seed] == item
-                        for a, b in _passages(words, place[own] - at[seed[own]], len(aligner.items[item])):
-                            if match := aligner.score(item, words[a:b]):
-                                share, end = match
-                                rows.append((doc_id, item_ids.iloc[item], share, a + end))
+                for item, start, end in (passage for seeds in planned for passage in seeds.passages(words)):
+                    if match := aligner.score(item, words[start:end]):
+                        rows.append((doc_id, item_ids.iloc[item], match[0], start + match[1]))
             yield pd.DataFrame(rows, columns=["id", "item_id", "score", "end_word"])
 
     return docs.mapInPandas(run, "id long, item_id long, score double, end_word long")
@@ -174,7 +199,6 @@ def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
     least_score: float = 0.6,
-    seed_words: int = 4,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -188,7 +212,7 @@ def find_leaks(
     found = []
     for block in range(blocks):
         items = wanted.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).distinct().toPandas()
-        found.append(_scan(rows, items, seed_words, least_score))
+        found.append(_scan(rows, items, least_score))
     best = reduce(DataFrame.unionAll, found).groupBy("id", "item_id").agg(
         F.max(F.struct("score", "end_word")).alias("best"), F.count("*").alias("passages")
     )
