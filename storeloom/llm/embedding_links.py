@@ -24,8 +24,6 @@ from uuid import uuid4
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.feature import PCA
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +35,7 @@ from storeloom.sources.sinks import run_folder, stored
 BLOCK_ROWS = 1024
 #: Leading principal dimensions that order the vectors and bound the intervals.
 GRID_DIMS = 12
+AXIS_COMPONENTS = 256
 #: Each interval splits into 2 ** SPLIT_BITS smaller ones.
 SPLIT_BITS = 3
 #: Rounding of projections may not separate vectors that are just near enough.
@@ -54,12 +53,27 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 
 
 def principal_axes(vectors: DataFrame, dims: int) -> np.ndarray:
-    """Columns are the leading principal axes of ``vector``; distances along them never exceed real ones."""
+    """Columns are the leading principal axes of ``vector``; distances along them never exceed real ones.
+
+    They are sought among the first ``AXIS_COMPONENTS`` components, so that
+    what the driver reads does not grow with the vectors.
+    """
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = 0
+        for batch in batches:
+            if len(batch):
+                unit = _unit(np.stack(batch["vector"]).astype(float))[:, :AXIS_COMPONENTS]
+                total = total + unit.T @ unit
+        if np.ndim(total):
+            i, j = np.indices(total.shape)
+            yield pd.DataFrame({"i": i.ravel(), "j": j.ravel(), "moment": total.ravel()})
+
+    moments = vectors.select("vector").mapInPandas(run, "i int, j int, moment double").groupBy("i", "j").agg(F.sum("moment").alias("m"))
+    found = moments.toPandas().pivot(index="i", columns="j", values="m").to_numpy()
+    leading = np.linalg.eigh(found)[1][:, ::-1][:, :dims]
     length = vectors.agg(F.max(F.size("vector"))).first()[0]
-    scaled = F.expr("transform(vector, x -> x / array_max(transform(vector, y -> abs(y))))")
-    norm = F.sqrt(F.aggregate("scaled", F.lit(0.0), lambda total, x: total + x * x))
-    unit = vectors.select(scaled.alias("scaled")).select(array_to_vector(F.transform("scaled", lambda x: x / norm)).alias("unit"))
-    return PCA(k=min(dims, length), inputCol="unit", outputCol="place").fit(unit).pc.toArray()
+    return np.pad(leading, ((0, length - len(leading)), (0, 0)))
 
 
 def _in_grid_order(vectors: DataFrame, axes: np.ndarray, reach: float) -> DataFrame:
