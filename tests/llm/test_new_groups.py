@@ -90,7 +90,7 @@ def test_embedding_links_equal_all_pairs(spark, monkeypatch, block_rows):
     assert got == expected and sum(n > 0 for n, _, _ in expected.values()) > 20
     assert embedding_links.near_duplicates(table.limit(0)).count() == 0
     named = embedding_links.near_duplicates(table.where("vec_id < 2").selectExpr("if(vec_id = 0, null, vec_id) as vec_id", "embedding", "label"))
-    assert sorted(map(tuple, named.collect()), key=str) == [(1, 1, True), (None, 1, 1, False)] or named.count() == 2
+    assert sorted(map(tuple, named.collect()), key=str) == [(1, 1, 1, True), (None, 1, 1, False)]
 
 
 def _one_edit(a, b):
