@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeloom.functions.calendar import DEFAULT_PHASES, phase_of
+from storeloom.functions.calendar import DEFAULT_PHASES, Phase, phase_of
 from storeloom.functions.columns import MONEY_TYPE, SCORE_TYPE, has_code, money, norm_code
 from storeloom.plans.gold import Star
 from storeloom.plans import silver as S
@@ -56,20 +56,20 @@ def channel_values(star: Star, ec_value: str, store_value: str) -> DataFrame:
     return ec.unionByName(store)
 
 
-def _by_channel_phase(values: DataFrame, out: str) -> DataFrame:
-    phased = values.withColumn("campaign_phase", phase_of("date_iso", DEFAULT_PHASES)).where(
+def _by_channel_phase(values: DataFrame, out: str, phases: tuple[Phase, ...]) -> DataFrame:
+    phased = values.withColumn("campaign_phase", phase_of("date_iso", phases)).where(
         F.col("campaign_phase").isNotNull()
     )
     agg = phased.groupBy("channel", "campaign_phase").agg(_sum_money("value").alias(out))
     return _labels(agg, confirmed=True)
 
 
-def kpi_gsv(star: Star) -> DataFrame:
-    return _by_channel_phase(channel_values(star, "line_subtotal_excl_tax", "gross_amount"), "gsv")
+def kpi_gsv(star: Star, phases: tuple[Phase, ...] = DEFAULT_PHASES) -> DataFrame:
+    return _by_channel_phase(channel_values(star, "line_subtotal_excl_tax", "gross_amount"), "gsv", phases)
 
 
-def kpi_ncr(star: Star) -> DataFrame:
-    return _by_channel_phase(channel_values(star, "confirmed_revenue_excl_tax", "net_amount"), "ncr")
+def kpi_ncr(star: Star, phases: tuple[Phase, ...] = DEFAULT_PHASES) -> DataFrame:
+    return _by_channel_phase(channel_values(star, "confirmed_revenue_excl_tax", "net_amount"), "ncr", phases)
 
 
 def kpi_revenue_leakage(star: Star) -> DataFrame:
@@ -116,9 +116,9 @@ def kpi_net_margin_after_fulfilment(star: Star) -> DataFrame:
     return _labels(out, confirmed=True)
 
 
-def kpi_confirmed_gmv(star: Star) -> DataFrame:
+def kpi_confirmed_gmv(star: Star, phases: tuple[Phase, ...] = DEFAULT_PHASES) -> DataFrame:
     values = channel_values(star, "confirmed_revenue_excl_tax", "net_amount")
-    phased = values.withColumn("campaign_phase", phase_of("date_iso")).where(
+    phased = values.withColumn("campaign_phase", phase_of("date_iso", phases)).where(
         F.col("campaign_phase").isNotNull()
     )
     out = phased.groupBy("campaign_phase").agg(_sum_money("value").alias("confirmed_gmv"))
@@ -146,8 +146,9 @@ def kpi_estimated_classified_gmv(star: Star) -> DataFrame:
     return _labels(out, level="ESTIMATED", confirmed=False)
 
 
-def kpi_campaign_incremental_revenue(star: Star) -> DataFrame:
-    lines = star.fact_ecommerce_order_line().withColumn("p", phase_of("date_iso"))
+def kpi_campaign_incremental_revenue(star: Star, phases: tuple[Phase, ...] = DEFAULT_PHASES) -> DataFrame:
+    """Revenue of the phase CAMPAIGN against the daily rate of the phase BASELINE."""
+    lines = star.fact_ecommerce_order_line().withColumn("p", phase_of("date_iso", phases))
     agg = lines.agg(
         F.sum(F.when(F.col("p") == "CAMPAIGN", F.col("confirmed_revenue_excl_tax"))).alias("nc"),
         F.sum(F.when(F.col("p") == "BASELINE", F.col("confirmed_revenue_excl_tax"))).alias("nb"),

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -42,13 +42,19 @@ def _is_scalar(dtype) -> bool:
     return not isinstance(dtype, (ArrayType, StructType, MapType))
 
 
+def _short_form(text: Column) -> Column:
+    """At most 16 bytes that tell texts apart: shorter ones as they are, longer ones by their digest of 16 bytes."""
+    return F.when(F.octet_length(text) < 16, F.encode(text, "UTF-8")).otherwise(F.unhex(F.md5(text)))
+
+
 def profile_table(name: str, df: DataFrame) -> DataFrame:
     """One row per top-level column: rows, nulls, exact distinct values, min and max as text.
 
     Counts, nulls and ranges come from one wide aggregate (min and max in the
     column's own type).  Distinct values are counted after unpivoting to
     (column, value) and deduplicating, which avoids one expanded copy of the
-    table per column.
+    table per column.  Long values are told apart by their digests, so what
+    is shuffled does not grow with the length of texts.
     """
     fields = df.schema.fields
     scalars = [f for f in fields if _is_scalar(f.dataType)]
@@ -85,7 +91,7 @@ def profile_table(name: str, df: DataFrame) -> DataFrame:
             F.explode(
                 F.array(*[F.struct(F.lit(f.name).alias("c"), F.col(f.name).cast("string").alias("v")) for f in scalars])
             ).alias("p")
-        ).select("p.c", "p.v").where(F.col("v").isNotNull())
+        ).where("p.v is not null").select("p.c", _short_form(F.col("p.v")).alias("v"))
         distinct = values.distinct().groupBy(F.col("c").alias("column_name")).agg(
             F.count("*").alias("distinct_values")
         )

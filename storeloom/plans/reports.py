@@ -21,10 +21,11 @@ from storeloom.plans.aftersales import (
 )
 from storeloom.plans.analysis import interpolate_store_stock
 from storeloom.plans.attribution import CAMPAIGN_ATTRIBUTION_SQL, attribute_campaign
-from storeloom.plans.gold import Star, build_fact_web_page_event
+from storeloom.plans.gold import SilverStar, Star, build_fact_web_page_event
 from storeloom.plans.identity import NORMALISED_CONTACTS_SQL, merge_keys
 from storeloom.plans.marketplace import classify_catalogue_match, trust_of_sellers
 from storeloom.plans.sqlparts import EC_LINES_CTE as _EC, STORE_LINES_CTE as _ST, phase as _phase
+from storeloom.session import warehouse_root
 
 # The 24 anomaly rules: rule id, reason code, in report order.
 ANOMALY_RULES = (
@@ -154,15 +155,20 @@ def anomaly_summary(star: Star) -> DataFrame:
     )
 
 
+def _written_star(spark: SparkSession, root: str) -> SilverStar:
+    """A star whose silver tables are written once: the summaries read most of them several times."""
+    return SilverStar(spark, root, warehouse_root(spark, root))
+
+
 def anomaly_discovery_summary(spark: SparkSession, root: str) -> DataFrame:
-    s = anomaly_summary(Star(spark, root))
+    s = anomaly_summary(_written_star(spark, root))
     return s.select(
         "anomaly_code", "reason_code", "category", F.col("total_flagged").alias("affected_rows")
     )
 
 
 def anomaly_resolution_summary(spark: SparkSession, root: str) -> DataFrame:
-    return anomaly_summary(Star(spark, root)).drop("rule_order")
+    return anomaly_summary(_written_star(spark, root)).drop("rule_order")
 
 
 # --------------------------------------------------------------------------
