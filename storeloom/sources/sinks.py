@@ -27,7 +27,7 @@ def layer_path(root: str, layer: str, name: str) -> str:
     return f"{root.rstrip('/')}/{layer}/{name}"
 
 
-def _found(spark: SparkSession, pattern: str) -> list[str]:
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """Full paths that match ``pattern``, in their order by name."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
     found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
@@ -36,12 +36,12 @@ def _found(spark: SparkSession, pattern: str) -> list[str]:
 
 def complete_versions(spark: SparkSession, path: str) -> list[str]:
     """Version folders of the table at ``path`` whose write ended well, oldest first."""
-    return [done.rpartition("/")[0] for done in _found(spark, f"{path}/v*/_SUCCESS")]
+    return [done.rpartition("/")[0] for done in matching_paths(spark, f"{path}/v*/_SUCCESS")]
 
 
 def new_version(spark: SparkSession, path: str) -> str:
     """The folder for the table's next version; unfinished ones keep their numbers."""
-    last = [int(folder.rpartition("/v")[2]) for folder in _found(spark, f"{path}/v*")]
+    last = [int(folder.rpartition("/v")[2]) for folder in matching_paths(spark, f"{path}/v*")]
     return f"{path}/v{max(last, default=0) + 1:09d}"
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from storeloom.sources.sinks import _found, complete_versions, new_version
+from storeloom.sources.sinks import complete_versions, matching_paths, new_version
 
 #: Parts of a table that is kept by hash of its key.  A table keeps the number that it began with.
 BUCKETS = 32
@@ -23,7 +23,7 @@ BUCKETS = 32
 def part_folders(spark: SparkSession, path: str) -> dict[str, str]:
     """The current folder of each part of the table at ``path``."""
     complete = set(complete_versions(spark, path))
-    folders = [f for f in _found(spark, f"{path}/v*/part=*") if f.rpartition("/")[0] in complete]
+    folders = [f for f in matching_paths(spark, f"{path}/v*/part=*") if f.rpartition("/")[0] in complete]
     return {folder.rpartition("/part=")[2]: folder for folder in folders}
 
 
