@@ -6,9 +6,11 @@ size from ``Content-Length`` and verifies its digest; it never holds more than
 one record.  Of pages with equal payloads from ``min_revisit_bytes`` on, that with
 the largest page id is stored as a response, and the others are revisit
 records that refer to it and repeat its payload digest, without the payload.
+If several pages share that id, one of them is the response.
 
 Null payloads count as empty.  Pages with a null id are stored without
-``X-Page-Id`` and are never referred to unless all pages of a group lack one.
+``X-Page-Id`` and are never referred to; if all pages of a group lack an id, each
+of them is a response.
 """
 
 from __future__ import annotations
@@ -118,13 +120,21 @@ def read_records(source) -> Iterator[tuple[dict[str, str], dict[str, str], bytes
 
 
 def _with_kinds(pages: DataFrame, least: int, folder: str) -> DataFrame:
-    """Add ``target``: for revisits, the row that holds the payload."""
-    rows = pages.withColumn("digest", F.unhex(F.sha1("payload")))
+    """Add ``target``: for revisits, the id of the page that holds the payload."""
+    rows = pages.withColumn("digest", F.unhex(F.sha1("payload"))).withColumn("row", F.monotonically_increasing_id())
+    named = F.col("page_id").isNotNull()
     groups = rows.where(F.length("payload") >= least).groupBy("digest").agg(
-        F.max("page_id").alias("target"), F.count("*").alias("n")
+        F.max(F.when(named, F.struct("page_id", "row"))).alias("last"),
+        F.max(F.when(named, F.struct("page_id", (-F.col("row")).alias("row")))).alias("first"),
+        F.count("*").alias("n"),
     )
-    repeated = stored(groups.where("n > 1").drop("n"), f"{folder}/repeated")
-    return rows.join(if_small(repeated, 64), "digest", "left")
+    one_of_many = F.when(F.col("last.row") != -F.col("first.row"), F.col("last.row")).alias("response")
+    repeated = stored(
+        groups.where("n > 1 and last is not null").select("digest", F.col("last.page_id").alias("largest"), one_of_many),
+        f"{folder}/repeated",
+    )
+    is_response = F.col("page_id").eqNullSafe(F.col("largest")) & F.coalesce(F.col("row") == F.col("response"), F.lit(True))
+    return rows.join(if_small(repeated, 80), "digest", "left").withColumn("target", F.when(~is_response, F.col("largest")))
 
 
 def write_archives(
@@ -148,7 +158,7 @@ def write_archives(
             for batch in chain([first], batches):
                 for row in batch.astype({"page_id": "Int64", "target": "Int64"}).itertuples(index=False):
                     page_id = None if row.page_id is pd.NA else int(row.page_id)
-                    target = None if row.target is pd.NA or page_id == row.target else int(row.target)
+                    target = None if row.target is pd.NA else int(row.target)
                     kind = "response" if target is None else "revisit"
                     out.write(record(kind, row.url, date, row.payload, page_id, target))
                 records += len(batch)
