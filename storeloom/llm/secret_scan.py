@@ -56,8 +56,10 @@ COMMON_WORDS = (
 RANKS = {word: rank for rank, word in enumerate(COMMON_WORDS, 2)}
 WORD = re.compile(r"\b[^\W\d_]{3,}\b")
 LETTERS = re.compile(r"[^\W\d_]{3,}")
-#: Words are looked up within a longer run of letters up to this length, and whole runs at any length.
+#: Parts of values are looked up by at most so many letters; longer words are found by their first ones.
 PIECE_LETTERS = 32
+#: Parts of values that a task holds before it passes them on.
+HELD_PIECES = 200_000
 #: Words that a task counts before it passes them on.
 COUNTED_WORDS = 500_000
 #: Frequencies are told apart by an eighth of a power of two.
@@ -78,13 +80,22 @@ def _forms(value: str) -> tuple[str, str]:
     return lower, lower.translate(PLAIN_LETTERS)
 
 
-def pieces(value: str) -> set[str]:
-    """All parts of a value that could be words."""
-    found = set()
+def pieces(value: str) -> Iterator[str]:
+    """All parts of a value that could be words, or the first letters of longer ones; some come more than once."""
     for run in {m[0] for form in _forms(value) for m in LETTERS.finditer(form)}:
-        found.add(run)
-        found.update(run[i : i + n] for n in range(3, min(PIECE_LETTERS, len(run)) + 1) for i in range(len(run) - n + 1))
-    return found
+        for i in range(len(run) - 2):
+            yield from (run[i:end] for end in range(i + 3, min(i + PIECE_LETTERS, len(run)) + 1))
+
+
+def least_with_words(value: str, longest: int) -> float:
+    """What :func:`guess_cost` cannot fall below, whatever words of up to ``longest`` letters are known.
+
+    Only a word or a date goes on where neighbouring characters neither repeat nor lie side by side on the
+    keyboard, so the number of such places gives the fewest segments.
+    """
+    lower = _forms(value)[0]
+    places = sum(a != b and a + b not in NEXT_TO for a, b in zip(lower, lower[1:]))
+    return log10(2) * (places + 1) / max(longest, *map(len, RANKS), len("2000-12-31"))
 
 
 def guess_cost(value: str, words: Mapping[str, float] | None = None) -> float:
@@ -174,19 +185,31 @@ def _secret_values(found: DataFrame, least_cost: float, folder: str) -> DataFram
     """The distinct doubtful values that stay expensive with all words of the corpus."""
     level = F.floor(F.log2(F.sum("texts")) * LEVELS).alias("level")
     words = stored(found.where("word is not null").groupBy("word").agg(level), f"{folder}/words")
-    ranks, rank = {}, 1
-    for step, n in sorted(words.groupBy("level").count().collect(), reverse=True):
-        rank += n
+    ranks, rank, longest = {}, 1, 0
+    levels = words.groupBy("level").agg(F.count("*"), F.max(F.char_length("word")))
+    for step, n, letters in sorted(levels.collect(), reverse=True):
+        rank, longest = rank + n, max(longest, letters)
         ranks[step] = rank
     values = found.select(F.explode("values.value").alias("value")).distinct()
     values = stored(values.withColumn("number", F.monotonically_increasing_id()), f"{folder}/values")
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = set()
+
+        def rows() -> pd.DataFrame:
+            found = pd.DataFrame(list(held), columns=["start", "number"], dtype="object").astype({"number": "int64"})
+            held.clear()
+            return found
+
         for batch in batches:
-            for i in range(0, len(batch), 100):
-                some = batch.iloc[i : i + 100]
-                rows = [(word, number) for number, value in zip(some["number"], some["value"]) for word in pieces(value)]
-                yield pd.DataFrame(rows, columns=["word", "number"], dtype="object").astype({"number": "int64"})
+            for number, value in zip(batch["number"], batch["value"]):
+                if least_with_words(value, longest) >= least_cost:
+                    continue
+                for piece in pieces(value):
+                    held.add((piece, number))
+                    if len(held) >= HELD_PIECES:
+                        yield rows()
+        yield rows()
 
     def price(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -194,8 +217,10 @@ def _secret_values(found: DataFrame, least_cost: float, folder: str) -> DataFram
             dear = [guess_cost(value, own) >= least_cost for value, own in zip(batch["value"], known)]
             yield batch.loc[dear, ["value"]].astype("object")
 
-    parts = stored(values.mapInPandas(split, "word string, number long"), f"{folder}/pieces")
-    known = words.join(if_small(parts, 64), "word").groupBy("number").agg(F.collect_list(F.struct("word", "level")).alias("known"))
+    parts = stored(values.mapInPandas(split, "start string, number long"), f"{folder}/pieces")
+    starts = words.withColumn("start", F.left("word", F.lit(PIECE_LETTERS)))
+    found_words = starts.join(if_small(parts, 4 * PIECE_LETTERS + 32), "start")
+    known = found_words.groupBy("number").agg(F.collect_set(F.struct("word", "level")).alias("known"))
     return stored(values.join(known, "number", "left").select("value", "known").mapInPandas(price, "value string"), f"{folder}/secret")
 
 
@@ -213,8 +238,9 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_
     )
     texts = found.where("word is null").select("row", "id", "spans")
     guesses = stored(guesses, f"{folder}/guesses")
+    most = guesses.agg(F.max(F.size("guesses"))).first()[0] or 0
     both = F.concat("spans", F.coalesce("guesses", F.array().cast("array<struct<kind: string, start: bigint, end: bigint>>")))
     rank = lambda s: F.array_position(F.array(*map(F.lit, KINDS)), s["kind"])
     ordered = F.array_sort(F.transform(both, lambda s: F.struct(s["start"].alias("start"), rank(s).alias("rank"), s["end"].alias("end"), s["kind"].alias("kind"))))
     plain = F.transform(ordered, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
-    return texts.join(if_small(guesses, 128), "row", "left").select(F.col("id").alias(id_col), plain.alias("spans"))
+    return texts.join(if_small(guesses, 64 * most + 32), "row", "left").select(F.col("id").alias(id_col), plain.alias("spans"))
