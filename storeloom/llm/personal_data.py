@@ -12,7 +12,8 @@ For each kind, the threshold is the lowest score at which all candidates outside
 the sample pass their checks often enough; a loose candidate above it is added.
 
 Spans are (kind, start, end) in code points, end exclusive.  Null texts count as
-empty.  Without enough candidates of both outcomes no loose span is added.
+empty.  If all candidates pass their strict checks, or none does, there is nothing
+to learn from and no loose span is added.
 """
 
 from __future__ import annotations
@@ -48,7 +49,8 @@ FEATURES = (
     "kind_id", "letters", "digits", "groups", "longest_group", "plus", "brackets", "dots", "dashes", "spaces",
     "first_digit", "after_letter", "before_letter", *(f"hint_{h}" for h in HINTS),
 )
-#: Candidates that the trees are fitted on, about; at least three in ten of each kind and outcome are left for the thresholds.
+#: Candidates that the trees are fitted on, about: one at least of each kind and outcome, and seven in ten at most, so
+#: that the others can set the thresholds.
 SAMPLE_ROWS = 20_000
 MOST_SAMPLED = 0.7
 PRECISION = 0.95
@@ -135,15 +137,16 @@ def _limits(levels: list) -> dict[int, int]:
 def _loose(placed: DataFrame, folder: str, rows: int) -> DataFrame | None:
     """Candidates that fail the strict checks but look like those that pass; None if nothing can be learned."""
     known = F.col("kind").isin("ip", "card", "phone")
-    sizes = {(r["kind"], r["valid"]): r["count"] for r in placed.where(known).groupBy("kind", "valid").count().collect()}
-    if min(sum(n for (_, valid), n in sizes.items() if valid == outcome) for outcome in (True, False)) < 20:
-        return None
-    share = F.lit(0.0)
-    for (kind, valid), n in sizes.items():
-        own = (F.col("kind") == kind) & (F.col("valid") == valid)
-        share = F.when(own, min(MOST_SAMPLED, rows / len(sizes) / n)).otherwise(share)
     drawn = F.pmod(F.xxhash64("row", "start", "kind"), F.lit(1 << 30)) / (1 << 30)
-    placed = placed.withColumn("share", share).withColumn("sampled", drawn < F.col("share"))
+    sizes = placed.where(known).groupBy("kind", "valid").agg(F.count("*").alias("n"), F.min(drawn).alias("first")).collect()
+    if len({own["valid"] for own in sizes}) < 2:
+        return None
+    share, first = F.lit(0.0), F.lit(-1.0)
+    for own in sizes:
+        same = (F.col("kind") == own["kind"]) & (F.col("valid") == own["valid"])
+        share = F.when(same, min(MOST_SAMPLED, rows / len(sizes) / own["n"])).otherwise(share)
+        first = F.when(same, own["first"]).otherwise(first)
+    placed = placed.withColumn("share", share).withColumn("sampled", (drawn < F.col("share")) | (drawn == first))
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     sample = stored(placed.where("sampled").withColumn("label", F.col("valid").cast("double")), f"{folder}/sample")
     trees = GBTClassifier(labelCol="label", maxIter=12, maxDepth=4, seed=7).fit(vectors.transform(sample))
