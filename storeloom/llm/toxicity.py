@@ -11,8 +11,9 @@ weight.  A logistic regression then learns from the posterior labels of the
 sample and scores every whole text.
 
 Only texts are inputs of a score.  Null and empty texts are scored like any
-other: no voter speaks.  Without labelled rows of both classes nothing can be
-learned and every score is 0.
+other: no voter speaks.  Of texts that share an id, one is learned from.  If no
+stem stands out, the patterns vote alone.  Without labelled texts of both classes
+nothing can be learned and every score is 0.
 """
 
 from __future__ import annotations
@@ -87,7 +88,7 @@ class Model:
         return float(1 / (1 + np.exp(-np.clip(self.bias + self.weights[votes].sum(), -30, 30))))
 
 
-def standing_out(sample: DataFrame, most: int = MAX_STEMS) -> list[str]:
+def standing_out(sample: DataFrame, sizes: dict[int, int], most: int = MAX_STEMS) -> list[str]:
     """Stems that toxic texts of the sample hold far more often than the others, by log odds."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -99,9 +100,6 @@ def standing_out(sample: DataFrame, most: int = MAX_STEMS) -> list[str]:
             for toxic, found in counts.items():
                 yield pd.DataFrame({"stem": list(found), "toxic": toxic, "n": list(found.values())})
 
-    sizes = dict(sample.groupBy("toxic").count().collect())
-    if not sizes.get(0) or not sizes.get(1):
-        return []
     counts = sample.select("text", "toxic").mapInPandas(run, "stem string, toxic int, n long")
     both = counts.groupBy("stem").agg(
         F.sum(F.expr("if(toxic = 1, n, 0)")).alias("hits"), F.sum(F.expr("if(toxic = 0, n, 0)")).alias("misses")
@@ -150,11 +148,12 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     folder = run_folder(docs.sparkSession, "toxicity")
     known = labels.select(F.col(id_col).alias("id"), F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)")
     chosen = stored(known.groupBy("id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("id")).limit(rows), f"{folder}/chosen")
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    sample = stored(texts.join(F.broadcast(chosen), "id"), f"{folder}/sample")
-    found = standing_out(sample)
-    if not found:
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id")
+    sample = stored(texts.groupBy("id", "toxic").agg(F.min("text").alias("text")), f"{folder}/sample")
+    sizes = dict(sample.groupBy("toxic").count().collect())
+    if not sizes.get(0) or not sizes.get(1):
         return Model([], np.zeros(len(PATTERNS)), -30.0)
+    found = standing_out(sample, sizes)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         voters = Voters(found)
@@ -165,6 +164,8 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     votes = np.zeros((len(spoken), len(found) + len(PATTERNS)))
     for row, at in enumerate(spoken["votes"]):
         votes[row, at] = 1
+    toxic = spoken["toxic"].to_numpy() == 1
+    votes[:, votes[toxic].mean(0) <= votes[~toxic].mean(0)] = 0
     posterior = label_model(votes, float(np.clip(spoken["toxic"].mean(), 0.01, 0.5)))
     return Model(found, *_regression(votes, posterior))
 
