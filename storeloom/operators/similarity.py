@@ -6,17 +6,28 @@ that occur many times are matched once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storeloom.sources.sinks import run_folder, stored
+
 #: Texts with up to so many words are found by the sets of words that they share.
 MAX_SET_WORDS = 8
-#: Letters in a sequence that the edit match looks up.
-SEQUENCE = 3
+#: Names of one length that a text is compared with at a time.
+SLICE = 1000
+#: Similarities that names are searched for one after the other, until each text has found some.
+LEVELS = (0.8, 0.6, 0.0)
 #: Absorbs rounding where an edit distance is derived from a similarity.
 ROUNDING = 1e-9
 
 
+def _tasks(spark: SparkSession) -> int:
+    """Tasks for steps that make many rows of few: Spark would deal them by their small input, to one task at worst."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def token_set(text: Column) -> Column:
     """Lower-cased tokens split on every run of non-letters/digits, empties dropped, as a set."""
     parts = F.split(F.lower(text), r"[^\p{L}\p{N}]+")
@@ -67,8 +78,9 @@ def best_token_match(
     """
     sets = lambda df, text: df.where(F.col(text).isNotNull()).withColumn("words", F.array_sort(token_set(F.col(text))))
     rec = sets(records, record_text).select(F.col(record_id).alias("record"), "words")
-    names = sets(reference, ref_text).groupBy("words").agg(F.min(ref_id).alias("ref_id")).where(F.size("words") > 0)
-    texts = rec.where(F.size("words") > 0).select("words").distinct()
+    tasks = _tasks(records.sparkSession)
+    names = sets(reference, ref_text).where(F.size("words") > 0).repartition(tasks, "words").groupBy("words").agg(F.min(ref_id).alias("ref_id"))
+    texts = rec.where(F.size("words") > 0).select("words").repartition(tasks, "words").distinct()
     short = F.size("words") <= MAX_SET_WORDS
     candidates = (
         word_set_candidates(texts.where(short), names.where(short))
@@ -91,25 +103,40 @@ def edit_similarity(a: str, b: str) -> Column:
     return F.when(F.col(a) == F.col(b), F.lit(1.0)).otherwise(F.lit(1.0) - F.levenshtein(a, b) / longest)
 
 
-def _sequences(text: str) -> Column:
-    """Distinct sequences of ``SEQUENCE`` letters."""
-    starts = F.when(F.length(text) >= SEQUENCE, F.sequence(F.lit(1), F.length(text) - (SEQUENCE - 1)))
-    return F.array_distinct(F.transform(starts, lambda i: F.col(text).substr(i, F.lit(SEQUENCE))))
+def _with_marks(texts: DataFrame, text: str, side: str) -> DataFrame:
+    """Adds the letters of ``text``, each numbered by repetition, as 128 bits in two columns.
+
+    One edit takes away at most one such letter and adds at most one, so a
+    text has no more marks that the other lacks than edits between them.
+    """
+    letters = texts.withColumn("letters", F.array_sort(F.filter(F.split(text, ""), lambda c: c != "")))
+    numbered = "transform(letters, (c, i) -> cast(pmod(xxhash64(c, i - array_position(letters, c)), 128) as int))"
+    half = "aggregate(marks, 0L, (held, mark) -> if(mark div 64 = {}, held | shiftleft(1L, mark % 64), held))"
+    marked = letters.withColumn("marks", F.expr(numbered))
+    return marked.withColumns({f"{side}{i}": F.expr(half.format(i)) for i in (0, 1)}).drop("letters", "marks")
 
 
-def sequence_candidates(texts: DataFrame, names: DataFrame) -> DataFrame:
-    """(a, b) of every name within ``edits`` of a text (a, edits, sequences), and some others.
+def _at_least(texts: DataFrame, names: DataFrame, sizes: DataFrame, tasks: int) -> DataFrame:
+    """(a, ref_id, similarity) of all names whose similarity to a text (a, least, a0, a1) is ``least`` or better.
 
-    One edit touches at most ``SEQUENCE`` sequences.  So a name within d
-    edits holds one of any SEQUENCE * d + 1 sequences of the text, and its
-    rarest among the names are looked up.
+    Lengths and letters rule out most pairs before any edits are counted.
+    Texts meet the names of each length in slices of about ``SLICE``, so
+    the work is spread evenly over the ``tasks`` however small the tables are.
     """
-    index = names.select("b", F.explode(_sequences("b")).alias("sequence"))
-    uses = index.groupBy("sequence").agg(F.count("*").alias("uses"))
-    asked = texts.select("a", "edits", F.explode("sequences").alias("sequence")).join(uses, "sequence", "left")
-    rarest = asked.groupBy("a", "edits").agg(F.array_sort(F.collect_list(F.struct(F.coalesce("uses", F.lit(0)), "sequence"))).alias("all"))
-    looked_up = rarest.select("a", F.explode(F.slice("all", F.lit(1), SEQUENCE * F.col("edits") + 1)).alias("x"))
-    return looked_up.select("a", F.col("x.sequence").alias("sequence")).join(index, "sequence").select("a", "b").distinct()
+    most = F.floor((1 - F.col("least")) * F.greatest(F.length("a"), "length") + ROUNDING).cast("int")
+    longer = F.col("length") - F.length("a")
+    asked = (
+        texts.join(F.broadcast(sizes), F.abs(longer) <= most)
+        .select("*", most.alias("edits"), F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"))
+        .withColumns({"lost": F.col("edits") - F.greatest(longer, F.lit(0)), "added": F.col("edits") - F.greatest(-longer, F.lit(0))})
+        .drop("slices").repartition(tasks, "length", "slice")
+    )
+    near = F.expr(
+        "bit_count(a0 & ~b0) + bit_count(a1 & ~b1) <= lost and bit_count(b0 & ~a0) + bit_count(b1 & ~a1) <= added "
+        "and levenshtein(a, b, edits) >= 0"
+    )
+    pairs = asked.join(names.repartition(tasks, "length", "slice"), ["length", "slice"]).where(near)
+    return pairs.select("a", "ref_id", edit_similarity("a", "b").alias("similarity"))
 
 
 def best_edit_match(
@@ -123,36 +150,35 @@ def best_edit_match(
     """(record_id, ref_id, similarity) with similarity = 1 - levenshtein / longer length; exact best.
 
     Texts are trimmed, lower-cased and inner white space collapsed.  The best
-    match by words gives each text a similarity s to beat.  A name of equal
-    or better similarity is at most la / s long and at most (1 - s) * la / s
-    edits away, so it is found by the text's rarest letter sequences.  Texts
-    too far from every name for that are compared with all names of a
-    possible length; such texts are mostly generic ones that occur often,
-    and each is compared once.  Ties go to the smallest ``ref_id``.
+    match by words gives each text a similarity to beat.  Passes over the
+    names that can reach it find the best similarity, close names first, so
+    that only texts unlike every name are compared with most of them.  A last
+    pass finds the names that have it; ties go to the smallest ``ref_id``.
+    So no task holds more than one number for each of its texts.
     """
+    spark = records.sparkSession
+    tasks = _tasks(spark)
+    folder = run_folder(spark, "edit-match")
     rec = records.where(F.col(record_text).isNotNull()).select(
         F.col(record_id).alias("record"), normalise_text(F.col(record_text)).alias("a")
     )
     ref = reference.where(F.col(ref_text).isNotNull()).withColumn("b", normalise_text(F.col(ref_text)))
-    names = ref.groupBy("b").agg(F.min(ref_id).alias("ref_id"))
-    texts = rec.select("a").distinct()
+    names = ref.groupBy("b").agg(F.min(ref_id).alias("ref_id")).withColumn("length", F.length("b"))
+    sizes = names.groupBy("length").agg(F.ceil(F.count("*") / SLICE).cast("int").alias("slices"))
+    dealt = names.join(F.broadcast(sizes), "length").withColumn("slice", F.expr("cast(pmod(xxhash64(b), slices) as int)"))
+    names = stored(_with_marks(dealt.drop("slices"), "b", "b"), f"{folder}/names")
+    sizes = names.groupBy("length").agg((F.max("slice") + 1).alias("slices"))
 
+    texts = rec.select("a").distinct()
     by_words = best_token_match(texts.withColumn("text", F.col("a")), names, "a", "text", "b", "b").select("a", "b")
     first = texts.join(by_words, "a", "left").select("a", F.coalesce(edit_similarity("a", "b"), F.lit(0.0)).alias("least"))
-    edits = F.floor((1 - F.col("least")) * F.length("a") / F.col("least") + ROUNDING)
-    bounded = first.select("a", "least", F.when(F.col("least") > 0, edits).cast("int").alias("edits"), _sequences("a").alias("sequences"))
-    indexed = F.coalesce(F.size("sequences") > SEQUENCE * F.col("edits"), F.lit(False))
-
-    longest = names.agg(F.max(F.length("b")).alias("longest"))
-    shortest = F.ceil(F.length("a") * F.col("least") - ROUNDING).cast("int")
-    furthest = F.least(F.when(F.col("least") > 0, F.floor(F.length("a") / F.col("least") + ROUNDING)), F.col("longest")).cast("int")
-    lengths = F.when(furthest >= shortest, F.sequence(shortest, furthest))
-    by_length = (
-        bounded.where(~indexed).crossJoin(F.broadcast(longest)).select("a", F.explode(lengths).alias("length"))
-        .join(names.withColumn("length", F.length("b")), "length").select("a", "b")
-    )
-    pairs = sequence_candidates(bounded.where(indexed), names).unionByName(by_length).join(names, "b")
-    best = pairs.groupBy("a").agg(F.min(F.struct((-edit_similarity("a", "b")).alias("worse"), "ref_id")).alias("best"))
-    return rec.join(best, "a").select(
-        F.col("record").alias(record_id), F.col("best.ref_id").alias(ref_id), (-F.col("best.worse")).alias("similarity")
-    )
+    texts = stored(_with_marks(first, "a", "a"), f"{folder}/texts")
+    reached = []
+    for i, level in enumerate(LEVELS):
+        tried = texts.withColumn("least", F.greatest("least", F.lit(level)))
+        highest = _at_least(tried, names, sizes, tasks).groupBy("a").agg(F.max("similarity").alias("least"))
+        reached.append(stored(texts.drop("least").join(highest, "a"), f"{folder}/reached{i}"))
+        texts = texts.join(reached[-1], "a", "left_anti")
+    reached = reduce(DataFrame.unionByName, reached)
+    best = _at_least(reached, names, sizes, tasks).groupBy("a").agg(F.min("ref_id").alias("ref_id"), F.max("similarity").alias("similarity"))
+    return rec.join(best, "a").select(F.col("record").alias(record_id), F.col("ref_id").alias(ref_id), "similarity")

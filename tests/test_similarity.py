@@ -3,6 +3,8 @@
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from storeloom.operators import similarity as S
 
 BRANDS = "orrin kestrell ostbay norwynd sarnel juniper isola gantry".split()
@@ -68,3 +70,17 @@ def test_candidates_grow_like_the_texts(spark):
         return S.word_set_candidates(sets([t for t in _titles(pick, names, n) if t and _words(t)]), refs).count()
 
     assert candidates(2000) < 14 * candidates(200)
+
+
+def test_pairs_of_small_tables_are_compared_in_many_tasks(spark):
+    pick = random.Random(3)
+    names = _names(pick, 40)
+    ref = spark.createDataFrame([(f"S{i:03d}", n) for i, n in enumerate(names)], "sku string, name string")
+    rec = spark.createDataFrame(list(enumerate(_titles(pick, names, 40))), "id int, title string")
+    marked = lambda df, text, side: S._with_marks(df.select(F.lower(text).alias(side)).distinct(), side, side)
+    texts = marked(rec.where("title is not null"), "title", "a").withColumn("least", F.lit(0.0))
+    refs = marked(ref, "name", "b").selectExpr("*", "b as ref_id", "length(b) as length", "0 as slice")
+    sizes = refs.select("length", F.lit(1).alias("slices")).distinct()
+    pairs = S._at_least(texts, refs, sizes, 16).withColumn("task", F.spark_partition_id()).cache()
+    assert pairs.count() == texts.count() * refs.count()
+    assert pairs.select("task").distinct().count() > 4
