@@ -31,7 +31,7 @@ LETTERS = "A-Za-zÀ-ÿ"
 #: Letters of about equal total frequency in European languages; the last part takes all others.
 PARTS = ("ejxq", "nsfüö", "aldvk", "tiyßéè")
 #: Distinct words that a task counts before it hands them on.
-COUNTED_WORDS = 500_000
+COUNTED_WORDS = 100_000
 #: A variant's form is at least so many times as frequent.
 FORM_RATIO = 10
 
