@@ -8,6 +8,8 @@ Catalyst prune every column a KPI does not read.
 
 from __future__ import annotations
 
+from threading import Lock
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -809,14 +811,17 @@ class SilverStar(Star):
         super().__init__(spark, root)
         self.warehouse = warehouse
         self._written: dict[str, DataFrame] = {}
+        self._locks: dict[str, Lock] = {}
 
     def _silver(self, name: str) -> DataFrame:
         from storeloom.sources.sinks import write_overwrite
 
-        if name not in self._written:
-            built = getattr(Star, name)(self)
-            self._written[name] = write_overwrite(built, self.warehouse, "silver", f"wide_{name}")
-        return self._written[name]
+        # Facts built side by side wait for the one that writes a table they share.
+        with self._locks.setdefault(name, Lock()):
+            if name not in self._written:
+                built = getattr(Star, name)(self)
+                self._written[name] = write_overwrite(built, self.warehouse, "silver", f"wide_{name}")
+            return self._written[name]
 
     def silver_web_orders(self) -> DataFrame:
         return self._silver("silver_web_orders")

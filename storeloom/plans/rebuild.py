@@ -4,13 +4,16 @@ silver tables, and the quarantine split of flagged silver rows.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.util import inheritable_thread_target
 
 from storeloom.plans.checks import FACT_GRAINS
 from storeloom.plans.gold import GOLD_TABLES, SilverStar, Star, gold_table
 from storeloom.session import warehouse_root
-from storeloom.sources.sinks import layer_exists, read_layer, run_folder, stored, write_overwrite
+from storeloom.sources.sinks import layer_exists, read_layer, write_overwrite
 
 # Facts and the silver tables that feed them.
 FACT_FEEDERS = {
@@ -48,6 +51,9 @@ def write_gold(df: DataFrame, warehouse: str, name: str) -> DataFrame:
     return write_overwrite(df, warehouse, "gold", name, partition_month_of=date_col, cluster_by=keys)
 
 
+# Facts rebuilt side by side, so that the last tasks of one leave no cores idle.
+FACTS_AT_ONCE = 4
+
 STAR_TABLES = GOLD_TABLES + (
     "fact_warehouse_inventory_snapshot",
     "fact_classified_listing_event",
@@ -102,21 +108,28 @@ def rebuild_affected(
     (built in full first if absent); the grain of every rebuilt fact is
     asserted before it is written.  Repairs keep the grain, so the delta
     must be 0.
+
+    Facts start from silver tables that are written once, so the grain is
+    read from there and each rebuilt fact is written only to its own place.
     """
     wh = warehouse_root(spark, root)
     star = SilverStar(spark, root, wh)
-    affected = [
-        f for f, feeders in FACT_FEEDERS.items() if corrected is None or set(feeders) & set(corrected)
-    ]
-    rows = []
-    for name in affected:
+
+    def rebuilt(name: str) -> tuple[str, int, int, int]:
         if not layer_exists(spark, wh, "gold", name):
             write_gold(gold_table(star, name), wh, name)
         before = read_layer(spark, wh, "gold", name).count()
-        fresh = stored(gold_table(star, name), run_folder(spark, f"rebuilt-{name}"))
+        fresh = gold_table(star, name)
         assert_grain(name, fresh, REBUILD_GRAINS[name])
         after = write_gold(fresh, wh, name).count()
-        rows.append((name, before, after, after - before))
+        return name, before, after, after - before
+
+    affected = [
+        f for f, feeders in FACT_FEEDERS.items() if corrected is None or set(feeders) & set(corrected)
+    ]
+    with ThreadPoolExecutor(FACTS_AT_ONCE) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(rebuilt), name) for name in affected]
+        rows = [fact.result() for fact in running]
     return spark.createDataFrame(rows, "fact_name string, rows_before long, rows_after long, delta long")
 
 

@@ -1,11 +1,12 @@
 """Builds that write whole layers: the star schema, the marts and the manifest check."""
 
 import os
+import threading
 
 from storeloom.plans import bronze, marts, rebuild
 from storeloom.plans.gold import Star
 from storeloom.session import warehouse_root
-from storeloom.sources.sinks import layer_folder
+from storeloom.sources.sinks import complete_versions, layer_folder, layer_path
 
 
 def test_star_is_written_whole_and_in_few_files(spark, sf001):
@@ -33,3 +34,22 @@ def test_manifest_check_fails_what_differs(spark, sf001):
     )
     found = {r.table_name: (r.present, r.validation_status) for r in bronze.manifest_check(spark, warehouse_root(spark, sf001), manifest).collect()}
     assert found == {" Catalogue": (True, "PASS"), "listings": (True, "FAIL"), "no_such_table": (False, "FAIL")}
+
+
+def test_facts_are_rebuilt_side_by_side_and_written_once_each(spark, tmp_path, monkeypatch):
+    facts = {
+        "fact_return_line": spark.range(3).withColumnRenamed("id", "return_id"),
+        "fact_classified_listing_event": spark.range(5).withColumnRenamed("id", "event_id"),
+    }
+    both, check = threading.Barrier(2, timeout=60), rebuild.assert_grain
+
+    def check_together(*fact):
+        both.wait()
+        check(*fact)
+
+    monkeypatch.setattr(rebuild, "gold_table", lambda star, name: facts[name])
+    monkeypatch.setattr(rebuild, "assert_grain", check_together)
+    rows = rebuild.rebuild_affected(spark, str(tmp_path), corrected=("returns", "listing_events")).collect()
+    assert sorted(map(tuple, rows)) == [("fact_classified_listing_event", 5, 5, 0), ("fact_return_line", 3, 3, 0)]
+    gold = layer_path(warehouse_root(spark, str(tmp_path)), "gold", "fact_return_line")
+    assert len(complete_versions(spark, gold)) == 2  # the full build and the rebuild
