@@ -15,6 +15,8 @@ from storeloom.sources.sinks import run_folder, stored
 
 #: Texts with up to so many words are found by the sets of words that they share.
 MAX_SET_WORDS = 8
+#: Texts and names whose word sets one task holds; each text has up to 2 ** ``MAX_SET_WORDS`` sets.
+TEXTS_PER_TASK = 2000
 #: Names of one length that a text is compared with at a time.
 SLICE = 1000
 #: Similarities that names are searched for one after the other, until each text has found some.
@@ -42,18 +44,20 @@ def _subsets(words: str) -> Column:
     )
 
 
-def word_set_candidates(texts: DataFrame, names: DataFrame) -> DataFrame:
+def word_set_candidates(texts: DataFrame, names: DataFrame, tasks: int = 200) -> DataFrame:
     """(words, k, m, ref_id): for each set of words that a text shares with a name, the best name that holds it.
 
     The score k / (n + m - k) of a text with n and a name with m words only
     depends on m once the k shared words are known.  So the index keeps one
     name for each set, the shortest with the smallest id, and the number of
-    candidates of a text does not depend on the number of names.
+    candidates of a text does not depend on the number of names.  The index
+    grows with the names, so both sides are dealt to ``tasks`` by their sets.
     """
     found = names.select("ref_id", F.size("words").alias("m"), F.explode(_subsets("words")).alias("shared"))
     index = found.groupBy("shared").agg(F.min(F.struct("m", "ref_id")).alias("best"))
     asked = texts.select("words", F.explode(_subsets("words")).alias("shared"))
-    return asked.join(index, "shared").select("words", F.size("shared").alias("k"), "best.m", "best.ref_id")
+    dealt = index.repartition(tasks, "shared").hint("merge")
+    return asked.repartition(tasks, "shared").join(dealt, "shared").select("words", F.size("shared").alias("k"), "best.m", "best.ref_id")
 
 
 def _shared_word_candidates(texts: DataFrame, names: DataFrame) -> DataFrame:
@@ -78,12 +82,12 @@ def best_token_match(
     """
     sets = lambda df, text: df.where(F.col(text).isNotNull()).withColumn("words", F.array_sort(token_set(F.col(text))))
     rec = sets(records, record_text).select(F.col(record_id).alias("record"), "words")
-    tasks = _tasks(records.sparkSession)
+    tasks = max(_tasks(records.sparkSession), (records.count() + reference.count()) // TEXTS_PER_TASK)
     names = sets(reference, ref_text).where(F.size("words") > 0).repartition(tasks, "words").groupBy("words").agg(F.min(ref_id).alias("ref_id"))
     texts = rec.where(F.size("words") > 0).select("words").repartition(tasks, "words").distinct()
     short = F.size("words") <= MAX_SET_WORDS
     candidates = (
-        word_set_candidates(texts.where(short), names.where(short))
+        word_set_candidates(texts.where(short), names.where(short), tasks)
         .unionByName(_shared_word_candidates(texts.where(short), names.where(~short)))
         .unionByName(_shared_word_candidates(texts.where(~short), names))
     )
@@ -157,7 +161,6 @@ def best_edit_match(
     So no task holds more than one number for each of its texts.
     """
     spark = records.sparkSession
-    tasks = _tasks(spark)
     folder = run_folder(spark, "edit-match")
     rec = records.where(F.col(record_text).isNotNull()).select(
         F.col(record_id).alias("record"), normalise_text(F.col(record_text)).alias("a")
@@ -168,6 +171,7 @@ def best_edit_match(
     dealt = names.join(F.broadcast(sizes), "length").withColumn("slice", F.expr("cast(pmod(xxhash64(b), slices) as int)"))
     names = stored(_with_marks(dealt.drop("slices"), "b", "b"), f"{folder}/names")
     sizes = names.groupBy("length").agg((F.max("slice") + 1).alias("slices"))
+    tasks = max(_tasks(spark), names.count() // SLICE)
 
     texts = rec.select("a").distinct()
     by_words = best_token_match(texts.withColumn("text", F.col("a")), names, "a", "text", "b", "b").select("a", "b")

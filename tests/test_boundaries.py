@@ -88,6 +88,16 @@ def test_return_rules_fire_on_original_values(spark):
     assert again.restocked_qty == 0 and again.restocked_as_condition == "OPEN_BOX"
 
 
+def test_long_ledgers_are_dealt_to_more_tasks(spark, monkeypatch):
+    at = dt.datetime(2024, 3, 1)
+    rows = [(i % 900, "STORE", 1, "SKU-1", "PICK", 2, None, at, at) for i in range(1000)]
+    ledger = spark.createDataFrame(rows, SCHEMAS["stock_movements"])
+    monkeypatch.setattr(S, "MOVEMENTS_PER_TASK", 25)
+    out = S.classify_movements(ledger).withColumn("task", F.spark_partition_id()).cache()
+    assert sorted(r.movement_id for r in out.collect()) == list(range(900))
+    assert out.groupBy("task").count().agg(F.max("count")).first()[0] < 60
+
+
 def test_store_gap_fill_middle_and_end(spark):
     snaps = spark.createDataFrame(
         [

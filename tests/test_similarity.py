@@ -72,6 +72,13 @@ def test_candidates_grow_like_the_texts(spark):
     assert candidates(2000) < 14 * candidates(200)
 
 
+def test_word_sets_are_dealt_to_the_given_tasks(spark):
+    sets = spark.range(300).selectExpr("array(concat('a', id), concat('b', id % 40)) as words", "cast(id as string) as ref_id")
+    found = S.word_set_candidates(sets.select("words"), sets, 50).withColumn("task", F.spark_partition_id())
+    assert found.count() == 900
+    assert found.groupBy("task").count().agg(F.max("count")).first()[0] < 90
+
+
 def test_pairs_of_small_tables_are_compared_in_many_tasks(spark):
     pick = random.Random(3)
     names = _names(pick, 40)
