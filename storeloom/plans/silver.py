@@ -57,8 +57,9 @@ MOVEMENT_CLASSES = {
 }
 OUTBOUND_CLASSES = ("PICK", "DAMAGE", "TRANSFER_OUT")
 INBOUND_CLASSES = ("RECEIPT", "RETURN", "TRANSFER_IN")
-# Stock movements that one task sorts to find redelivered copies.
+# Stock movements, and snapshots or listing events, that one task sorts to find redelivered copies.
 MOVEMENTS_PER_TASK = 1_000_000
+ROWS_PER_TASK = 500_000
 
 # Estimated-GMV weight of each classified buyer signal.
 GMV_WEIGHTS = {
@@ -81,6 +82,18 @@ def _map_values(c, mapping: dict[str, str], default=None):
     return expr.otherwise(default if default is not None else c)
 
 
+def _dealt(rows: DataFrame, count: int, per_task: int, *key: str) -> DataFrame:
+    """Rows to be grouped by ``key``; those of a long table are dealt to tasks of about ``per_task``.
+
+    Left alone, Spark joins tasks by their compressed size, and these tables
+    compress so well that one task would sort millions of rows.
+    """
+    spark = rows.sparkSession
+    usual = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    tasks = count // per_task
+    return rows.repartition(tasks, *key) if tasks > usual else rows
+
+
 # --------------------------------------------------------------------------
 # Web orders
 # --------------------------------------------------------------------------
@@ -396,7 +409,8 @@ SILVER_DELIVERY_COLUMNS = [
 
 def _node_rows(snapshots: DataFrame, node_type: str) -> DataFrame:
     """Rows of one node type with repeated copies collapsed (copies share the grain)."""
-    return snapshots.where(norm_code("node_type") == node_type).dropDuplicates(
+    rows = snapshots.where(norm_code("node_type") == node_type)
+    return _dealt(rows, snapshots.count(), ROWS_PER_TASK, "node_id", "sku").dropDuplicates(
         ["node_id", "sku", "snapshot_date"]
     )
 
@@ -409,7 +423,7 @@ def present_store_days(snapshots: DataFrame) -> DataFrame:
     present = _node_rows(snapshots, "STORE").select(
         "node_id", "sku", "snapshot_date", "physical_qty", "sellable_qty"
     )
-    last_date = present.agg(F.max("snapshot_date").alias("_d"))
+    last_date = snapshots.where(norm_code("node_type") == "STORE").agg(F.max("snapshot_date").alias("_d"))
     negative = (F.col("physical_qty") < 0) | (F.col("sellable_qty") < 0)
     series = Window.partitionBy("node_id", "sku").orderBy("snapshot_date")
     return (
@@ -580,10 +594,7 @@ def classify_movements(movements: DataFrame) -> DataFrame:
     """
     key = ["node_type", "movement_id"]
     rows = classify_movement_rows(movements)
-    tasks = movements.count() // MOVEMENTS_PER_TASK
-    if tasks > int(movements.sparkSession.conf.get("spark.sql.shuffle.partitions")):
-        rows = rows.repartition(tasks, *key)
-    return rows.dropDuplicates(key)
+    return _dealt(rows, movements.count(), MOVEMENTS_PER_TASK, *key).dropDuplicates(key)
 
 
 SILVER_MOVEMENT_COLUMNS = [
@@ -765,7 +776,7 @@ def gmv_weight(event_type):
 
 def distinct_listing_events(events: DataFrame) -> DataFrame:
     """Listing events with redelivered copies collapsed (copies share the event id)."""
-    return events.dropDuplicates(["event_id"])
+    return _dealt(events, events.count(), ROWS_PER_TASK, "event_id").dropDuplicates(["event_id"])
 
 
 def value_listing_events(events: DataFrame, listings: DataFrame) -> DataFrame:

@@ -98,6 +98,28 @@ def test_long_ledgers_are_dealt_to_more_tasks(spark, monkeypatch):
     assert out.groupBy("task").count().agg(F.max("count")).first()[0] < 60
 
 
+def test_long_tables_are_dealt_by_rows_whatever_the_shuffle_partitions(spark, monkeypatch):
+    at = dt.datetime(2024, 3, 1)
+    moves = [(i % 900, "STORE", 1, "SKU-1", "PICK", 2, None, at, at) for i in range(1000)]
+    counts = [("STORE", 1, f"SKU-{i % 900}", at.date(), 3, 3, 3, False) for i in range(1000)]
+    events = [(i % 900, 1, 1, "CHAT_START", None, at, at) for i in range(1000)]
+    monkeypatch.setattr(S, "MOVEMENTS_PER_TASK", 25)
+    monkeypatch.setattr(S, "ROWS_PER_TASK", 25)
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        for table, rows, step in (
+            ("stock_movements", moves, S.classify_movements),
+            ("stock_snapshots", counts, S.clean_store_snapshots),
+            ("listing_events", events, S.distinct_listing_events),
+        ):
+            out = step(spark.createDataFrame(rows, SCHEMAS[table]))
+            sizes = [r["count"] for r in out.groupBy(F.spark_partition_id()).count().collect()]
+            assert sum(sizes) == 900 and max(sizes) < 60, table
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
 def test_store_gap_fill_middle_and_end(spark):
     snaps = spark.createDataFrame(
         [
